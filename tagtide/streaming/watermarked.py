@@ -1,0 +1,55 @@
+"""Counts that are appended once, when a watermark closes their window.
+
+This suits readers that cannot take corrections. State is bounded by the lateness allowed, and a post
+that comes after its window has closed is dropped, so what counts depends on the order of arrival.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tagtide.operators.hashtags import with_hashtags
+from tagtide.operators.sentiment import Scorer, class_counts, score_posts
+from tagtide.sources.schemas import HASHTAGS, POSTS, SENTIMENTS, TableSpec
+from tagtide.streaming.run import Run
+
+LATENESS = timedelta(minutes=2)
+
+
+def with_lateness(posts: DataFrame, lateness: timedelta, deduplicate: bool = False) -> DataFrame:
+    """Let posts trail the newest one by ``lateness``, and optionally pass a redelivered post only once."""
+    bounded = posts.withWatermark("posted_at", f"{lateness.total_seconds()} seconds")
+    return bounded.dropDuplicates(POSTS.key) if deduplicate else bounded
+
+
+def close_hashtag_windows(
+    posts: DataFrame, output: str, run: Run, lateness: timedelta = LATENESS, deduplicate: bool = False
+) -> StreamingQuery:
+    """Append each minute's final hashtag counts to a Parquet folder."""
+    counts = (
+        with_hashtags(with_lateness(posts, lateness, deduplicate))
+        .withColumn("hashtag", F.explode("hashtags"))
+        .groupBy("hashtag", F.window("posted_at", "1 minute"))
+        .agg(F.count("*").alias("counts"))
+    )
+    return _append(counts, HASHTAGS, output, run)
+
+
+def close_sentiment_windows(
+    posts: DataFrame,
+    scorer: Scorer,
+    output: str,
+    run: Run,
+    lateness: timedelta = LATENESS,
+    deduplicate: bool = False,
+) -> StreamingQuery:
+    """Append each minute's final sentiment counts to a Parquet folder."""
+    scored = score_posts(with_lateness(posts, lateness, deduplicate), scorer)
+    return _append(scored.groupBy(F.window("posted_at", "1 minute")).agg(*class_counts()), SENTIMENTS, output, run)
+
+
+def _append(counts: DataFrame, spec: TableSpec, output: str, run: Run) -> StreamingQuery:
+    rows = counts.withColumn("window_end", F.col("window.end")).select(*spec.columns)
+    return run.start(rows.writeStream.format("parquet").option("path", output))
