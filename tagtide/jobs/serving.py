@@ -36,7 +36,7 @@ def export_activity(store: Logs, as_of: datetime, output: str, page_size: int =
 
 def export_recent_posts(store: Logs, output: str, n: int = 100) -> DataFrame:
     """One document with the newest posts: ``length`` and the parallel arrays ``date`` and ``content``."""
-    recent = materialize(exports.recent_posts(store.log(POSTS).standing(), n))
+    recent = materialize(exports.recent_posts(store.log(POSTS).newest(n).standing(), n))
     publish_documents(exports.recent_posts_document(recent), output)
     return recent
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import words
@@ -62,14 +62,16 @@ class TrainedScorer:
 
 def with_terms(df: DataFrame) -> DataFrame:
     """Add ``_terms``: the lower-case words of ``sentence``, marked where they are negated."""
+    negations = F.lit(list(NEGATIONS))
 
-    def marked(word, index):
+    def marked(word: Column, index: Column) -> Column:
         reach = F.least(index, F.lit(NEGATION_REACH))
-        negated = F.arrays_overlap(F.slice("_words", index - reach + 1, reach), F.lit(list(NEGATIONS)))
+        negated = F.arrays_overlap(F.slice("_words", index - reach + 1, reach), negations)
         return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
     split = df.withColumn("_words", F.coalesce(words("sentence"), F.array()))
-    return split.select(*df.columns, F.transform("_words", marked).alias("_terms"))
+    terms = F.when(F.arrays_overlap("_words", negations), F.transform("_words", marked)).otherwise(F.col("_words"))
+    return split.select(*df.columns, terms.alias("_terms"))
 
 
 def fit_vocabulary(terms: DataFrame) -> CountVectorizerModel:

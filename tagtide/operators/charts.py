@@ -49,7 +49,7 @@ def hourly_sentiment_stack(scored: DataFrame) -> DataFrame:
         .groupBy(window_start("posted_at", HOUR).alias("hour_start"))
         .agg(*sentiment.class_counts("fold"))
     )
-    return diverging_bands(counts, "hour_start").drop("signed_count")
+    return diverging_bands(materialize(counts), "hour_start").drop("signed_count")
 
 
 def term_frequencies(windows: DataFrame, stop_words: DataFrame, weight: TermWeight) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.session import materialize, materialize_with
+from tagtide.session import cached, materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,41 +40,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = 1_000_000) -> DataFrame:
     """Weighted PageRank of ``(source, target, weight)`` edges: ``node``, ``incoming`` weight and ``rank``.
 
     A rank is an even share, the same for all, plus what the node ``received`` over edges. Most nodes
     of a social graph never receive anything, so the edges that leave them are summed up once and
-    only the others are joined in each iteration.
+    only the others are joined in each iteration. A node with very many edges sends over several lanes.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) as (node, outgoing, incoming)")
-    nodes, n_nodes = materialize_with(
-        ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming")),
-        F.count("*"),
+    degrees = ends.groupBy("node").agg(
+        F.sum("outgoing").alias("outgoing"),
+        F.sum("incoming").alias("incoming"),
+        F.expr(f"1 + count_if(outgoing > 0) div {edges_per_lane} as n_lanes"),
     )
+    nodes, n_nodes = materialize_with(degrees, F.count("*"))
     if not n_nodes:
         return nodes.selectExpr("node", "incoming", "0D as rank")
 
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", "incoming", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").withColumns(
+        {"share": damping * F.col("weight") / F.col("outgoing"), "lane": F.pmod(F.xxhash64("target"), "n_lanes")}
     )
-    from_even_shares = materialize(shares.groupBy("target").agg(F.sum("share").alias("share")))
-    from_receivers = materialize(shares.where("incoming > 0").drop("incoming"))
+    summed = shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("share"))
+    from_even_shares = materialize(summed.join(nodes, "node").select("node", "n_lanes", "share"))
+    # Cached as partitioned, these edges are shuffled once and not in every iteration.
+    from_receivers = shares.where("incoming > 0").select("source", "lane", "target", "share")
 
     even_share = 1 / n_nodes
-    received = nodes.selectExpr("node as source", "0D as received").limit(0)
-    for _ in range(iterations):
-        passed = from_even_shares.select("target", (F.col("share") * even_share).alias("amount")).union(
-            from_receivers.join(received, "source").selectExpr("target", "share * received")
-        )
-        totals = passed.groupBy("target").sum("amount").toDF("source", "received")
-        received, passed_in_all = materialize_with(totals, F.sum("received"))
-        # Whatever did not travel along an edge, by damping or for lack of one, is spread evenly.
-        even_share = (1 - passed_in_all) / n_nodes
+    received = from_even_shares.withColumnRenamed("share", "received").limit(0)
+    with cached(from_receivers.repartition("source", "lane")) as links:
+        for _ in range(iterations):
+            senders = received.selectExpr("node as source", "explode(sequence(0, n_lanes - 1)) as lane", "received")
+            passed = links.join(senders.hint("shuffle_hash"), ["source", "lane"])
+            totals = (
+                from_even_shares.withColumn("share", F.col("share") * even_share)
+                .union(passed.selectExpr("target", "1L", "share * received"))
+                .groupBy("node")
+                .agg(F.max("n_lanes").alias("n_lanes"), F.sum("share").alias("received"))
+            )
+            received, passed_in_all = materialize_with(totals, F.sum("received"))
+            # Whatever did not travel along an edge, by damping or for lack of one, is spread evenly.
+            even_share = (1 - passed_in_all) / n_nodes
 
     rank = F.coalesce("received", F.lit(0.0)) + even_share
-    ranked = nodes.join(received.toDF("node", "received"), "node", "left")
+    ranked = nodes.join(received, "node", "left")
     return ranked.select("node", "incoming", rank.alias("rank"))
 
 

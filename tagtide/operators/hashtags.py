@@ -66,7 +66,8 @@ def trending(windows: DataFrame, n: int = 5) -> DataFrame:
 
     That place is found by counting the tags ahead of it, so no window is ever sorted whole.
     """
-    counted = windows.where("counts is not null")
+    # With the same null checks on all three uses below, Spark computes their common input only once.
+    counted = windows.where("counts is not null and hashtag is not null and window_end is not null")
     current = leaders(counted, n)
     earlier = counted.select(shifted("window_end", MINUTE).alias("window_end"), "hashtag", "counts")
     previous = (

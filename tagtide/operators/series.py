@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import MINUTE, micros
+from tagtide.session import materialize
 
 # A long range is generated in blocks of this many steps, so that no single array has to hold it.
 _STEPS_PER_BLOCK = 100_000
@@ -29,5 +30,7 @@ def every_step(span: DataFrame, step: timedelta, time: str) -> DataFrame:
 
 def fill_windows(counts: DataFrame, span: DataFrame | None = None, length: timedelta = MINUTE) -> DataFrame:
     """One row per ``window_end`` of a span, by default that of ``counts``, with 0 for whatever is missing."""
-    span = span_of(counts, "window_end") if span is None else span
+    if span is None:
+        counts = materialize(counts)
+        span = span_of(counts, "window_end")
     return every_step(span, length, "window_end").join(counts, "window_end", "left").fillna(0)

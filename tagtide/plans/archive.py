@@ -18,25 +18,25 @@ def archive_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each saved word search finds."""
     data = Dataset(spark, data_dir)
-    return search.search_text(data.read("raw_events"), data.read("saved_searches"))
+    return search.search_text(data.read_texts("raw_events"), data.read("saved_searches"))
 
 
 def archive_field_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each saved search for an exact value finds."""
     data = Dataset(spark, data_dir)
-    return search.match_fields(data.read("raw_events"), data.read("saved_searches"))
+    return search.match_fields(data.read_texts("raw_events"), data.read("saved_searches"))
 
 
 def archive_within_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that lie in each map area."""
     data = Dataset(spark, data_dir)
-    return geo.within_areas(data.read("raw_events"), data.read("map_areas"))
+    return geo.within_areas(data.read_texts("raw_events"), data.read("map_areas"))
 
 
 def area_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local trends: the five commonest platform hashtags in each map area."""
     data = Dataset(spark, data_dir)
-    return geo.top_hashtags_per_area(data.read("raw_events"), data.read("map_areas"))
+    return geo.top_hashtags_per_area(data.read_texts("raw_events"), data.read("map_areas"))
 
 
 def archive_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ READ_TIME = datetime(2025, 3, 13, 12, 30, tzinfo=UTC)
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).read("raw_events")
+    return Dataset(spark, data_dir).read_texts("raw_events")
 
 
 def lexicon_scorer(data: Dataset) -> LexiconScorer:

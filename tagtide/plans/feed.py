@@ -60,7 +60,7 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post message that the digest would set aside, with the reason."""
-    decoded = events.decode_posts(Dataset(spark, data_dir).read("post_messages"))
+    decoded = events.decode_posts(Dataset(spark, data_dir).read_texts("post_messages"))
     return events.rejected(decoded).select("msg_id", "reason", "payload")
 
 

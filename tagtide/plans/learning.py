@@ -16,24 +16,24 @@ from tagtide.streaming.counts import ARRIVAL_SENTIMENTS, count_arrival_sentiment
 def lexicon_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lexicon scorer against human labels."""
     data = Dataset(spark, data_dir)
-    return confusion_matrix(data.read("labelled_sentences"), lexicon_scorer(data))
+    return confusion_matrix(data.read_texts("labelled_sentences"), lexicon_scorer(data))
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights learned from labelled sentences, beside those of the current lexicon."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "lexicon")
-    return training.learn_lexicon(data.read("labelled_sentences"), data.read("lexicon"), output)
+    return training.learn_lexicon(data.read_texts("labelled_sentences"), data.read("lexicon"), output)
 
 
 def train_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a newly trained scorer predicts for the fifth of the sentences that it did not see."""
-    labelled = Dataset(spark, data_dir).read("labelled_sentences")
+    labelled = Dataset(spark, data_dir).read_texts("labelled_sentences")
     return training.train_scorer(labelled, scratch_folder(spark, "scorer"))
 
 
 def tune_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scorer settings compared by three-fold cross-validation."""
-    labelled = Dataset(spark, data_dir).read("labelled_sentences")
+    labelled = Dataset(spark, data_dir).read_texts("labelled_sentences")
     return training.tune_scorer(labelled, scratch_folder(spark, "scorer"))
 
 
@@ -58,5 +58,5 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_scorer(data: Dataset) -> TrainedScorer:
     location = scratch_folder(data.spark, "scorer")
-    training.fit_scorer(data.read("labelled_sentences"), location)
+    training.fit_scorer(data.read_texts("labelled_sentences"), location)
     return training.load_scorer(data.spark, location)

@@ -39,7 +39,7 @@ def backfill_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     data, store = Dataset(spark, data_dir), new_store(spark)
     table = store.table(POSTS).create()
     table.upsert(data.read("posts"))
-    changes = maintenance.backfill_posts(data.read("raw_events"), store, f"{store.root}/quarantine")
+    changes = maintenance.backfill_posts(data.read_texts("raw_events"), store, f"{store.root}/quarantine")
     return table.read().join(changes, POSTS.key, "left").fillna({"merge_action": "unchanged"})
 
 

@@ -1,5 +1,6 @@
 """Sentiment by the lexicon scorer: of sentences and posts, over time, and by topic, person and place."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from tagtide.operators.series import fill_windows
 from tagtide.plans.common import lexicon_scorer, tracked_keywords
 from tagtide.sources.schemas import POSTS
 from tagtide.sources.store import Dataset
-from tagtide.sources.tables import WriteLog
 
 
 def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,48 +21,47 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post with the class of its longest sentence."""
-    return _scored_posts(Dataset(spark, data_dir)).standing().select(*POSTS.key, "sentence", "score")
+    return _scored_posts(Dataset(spark, data_dir)).select(*POSTS.key, "sentence", "score")
 
 
 def sentiment_counts_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute sentiment series rebuilt from the posts, with zeros for empty minutes."""
-    return fill_windows(sentiment.count_per_window(_scored_posts(Dataset(spark, data_dir)).standing()))
+    return fill_windows(sentiment.count_per_window(_scored_posts(Dataset(spark, data_dir))))
 
 
 def sentiment_stack_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diverging sentiment chart over the whole history, per hour."""
-    return charts.hourly_sentiment_stack(_scored_posts(Dataset(spark, data_dir)).standing())
+    return charts.hourly_sentiment_stack(_scored_posts(Dataset(spark, data_dir)))
 
 
 def keyword_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and tone of the posts that mention each tracked keyword, hour by hour."""
     data = Dataset(spark, data_dir)
-    posts = _scored_posts(data).derive(tracked_keywords(data).attach)
-    return sentiment.per_keyword_and_hour(posts.standing())
+    return sentiment.per_keyword_and_hour(_scored_posts(data, tracked_keywords(data).attach))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and tone of the posts that carry each hashtag, per day."""
-    posts = _scored_posts(Dataset(spark, data_dir)).derive(with_hashtags)
-    return sentiment.per_hashtag_and_day(posts.standing())
+    return sentiment.per_hashtag_and_day(_scored_posts(Dataset(spark, data_dir), with_hashtags))
 
 
 def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's tone, for finding persistently hostile or friendly voices."""
-    return sentiment.per_user(_scored_posts(Dataset(spark, data_dir)).standing())
+    return sentiment.per_user(_scored_posts(Dataset(spark, data_dir)))
 
 
 def language_sentiment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per author language, by posts and by the followers that they reach."""
     data = Dataset(spark, data_dir)
-    return sentiment.per_language(data.read("raw_events"), lexicon_scorer(data))
+    return sentiment.per_language(data.read_texts("raw_events"), lexicon_scorer(data))
 
 
 def geo_sentiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mean score of located posts on a one-degree grid."""
     data = Dataset(spark, data_dir)
-    return sentiment.per_map_cell(data.read("raw_events"), lexicon_scorer(data))
+    return sentiment.per_map_cell(data.read_texts("raw_events"), lexicon_scorer(data))
 
 
-def _scored_posts(data: Dataset) -> WriteLog:
-    return data.log(POSTS).derive(partial(sentiment.score_posts, scorer=lexicon_scorer(data)))
+def _scored_posts(data: Dataset, *further_steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    score = partial(sentiment.score_posts, scorer=lexicon_scorer(data))
+    return data.log(POSTS).derive(score, *further_steps).standing()

@@ -48,7 +48,7 @@ def hashtag_streamgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty hashtags most associated with each tracked keyword."""
     data = Dataset(spark, data_dir)
-    posts = data.log(POSTS).derive(hashtags.with_hashtags).derive(tracked_keywords(data).attach)
+    posts = data.log(POSTS).derive(hashtags.with_hashtags, tracked_keywords(data).attach)
     return hashtags.per_keyword(posts.standing())
 
 
@@ -64,7 +64,7 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hashtag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users used each hashtag per day, in any version of a post."""
-    return sketches.hashtag_audience(hashtags.with_hashtags(Dataset(spark, data_dir).read("posts")))
+    return sketches.hashtag_audience(hashtags.with_hashtags(Dataset(spark, data_dir).read_texts("posts")))
 
 
 def _tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark does not cut files finer than the first size, but parsing text pays for a task from the second on.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTHWHILE_TASK_BYTES = 128 * 2**10
+
 # These make jobs faster; no result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,6 +71,14 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return materialize(df.observe(observation, aggregate.alias("value"))), observation.get.get("value")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores ahead of costly per-row work. A large one is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(cores, n_bytes // _WORTHWHILE_TASK_BYTES)
+    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SMALLEST_SPLIT_BYTES else df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions inside the block, and release it afterwards."""
@@ -85,3 +97,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def fan_out(df: DataFrame, *writes: Callable[[], object]) -> None:
+    """Compute ``df`` once, then run several writes that are built on it at the same time."""
+    with cached(df):
+        df.count()
+        run_together(df.sparkSession, *writes)

@@ -1,5 +1,7 @@
 """Listing and moving files through Hadoop, so that a location may be on any file system Spark can use."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,9 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        entry = copy(self)
+        entry.uri, entry._path = f"{self.uri}/{name}", self._path.suffix(f"/{name}")
+        return entry
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

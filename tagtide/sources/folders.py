@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import utc_date
+from tagtide.functions.times import HOUR, utc_date, window_start
 from tagtide.sources.files import Location
 
 # A stream takes a backlog in micro-batches of at most this much Parquet.
@@ -86,17 +86,21 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def stage(df: DataFrame, root: Location, label: str | None, partition: str | None) -> Location:
+def stage(df: DataFrame, root: Location, label: str | None, time: str | None = None) -> Location:
     """Write ``df`` out of readers' sight below ``root``, unless a write with this label is complete.
 
     The caller then moves the files into place. That makes a labelled write happen exactly once: a
-    repeat finds the complete stage and moves only the files that are still in it.
+    repeat finds the complete stage and moves only the files that are still in it. With ``time``,
+    the rows are partitioned by their ``day`` column.
     """
     attempts = Versions(df.sparkSession, f"{root.uri}/_staged/{label or uuid.uuid4().hex}")
     if staged := attempts.latest():
         return staged
-    # Rebalancing gives few, large files per partition, and still spreads a hot partition over many tasks.
-    writer = df.hint("rebalance", partition).write.partitionBy(partition) if partition else df.write
+    writer = df.write
+    if time:
+        # Rebalancing by hour gives few files, each of a narrow time range, and still splits a hot hour.
+        by_hour = df.withColumn("_hour", window_start(time, HOUR)).hint("rebalance", "_hour")
+        writer = by_hour.drop("_hour").write.partitionBy("day")
     with attempts.publishing() as staged:
         writer.parquet(staged.uri)
     return staged
@@ -120,7 +124,7 @@ class AppendFolder:
         self.root.make_folder()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        stage(rows, self.root, label, None).move_files_into(self.root)
+        stage(rows, self.root, label).move_files_into(self.root)
 
     def read(self) -> DataFrame:
         return read_folders(self.spark, [self.root] if self.root.names() else [], self.schema)
@@ -137,7 +141,8 @@ class DailyFolder(AppendFolder):
         self.time = time
 
     def append(self, rows: DataFrame, label: str) -> None:
-        stage(rows.withColumn("day", utc_date(self.time)), self.root, label, "day").move_files_into(self.root)
+        by_day = rows.withColumn("day", utc_date(self.time))
+        stage(by_day, self.root, label, self.time).move_files_into(self.root)
 
     def read_days_of(self, df: DataFrame, day: Column) -> DataFrame:
         """The stored rows of the days that occur in ``df``. Other days are not even listed."""

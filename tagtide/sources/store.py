@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.session import spread
 from tagtide.sources import schemas
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS, STORED_TABLES, TableSpec
@@ -72,6 +73,10 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
+    def read_texts(self, name: str) -> DataFrame:
+        """A table whose every row is about to be parsed."""
+        return spread(self.read(name))
+
     def stream(self, name: str) -> DataFrame:
         return self.channel(name).stream()
 

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import as_utc, instant, shifted
 from tagtide.operators.grouping import latest_per_key
-from tagtide.session import cached
+from tagtide.session import cached, spread
 from tagtide.sources.files import Location
 from tagtide.sources.folders import Versions, read_folders, stage
 from tagtide.sources.schemas import TableSpec
@@ -24,9 +25,15 @@ class WriteLog:
     spec: TableSpec
     writes: DataFrame
 
-    def derive(self, add_columns: Callable[[DataFrame], DataFrame]) -> "WriteLog":
+    def derive(self, *steps: Callable[[DataFrame], DataFrame]) -> "WriteLog":
         """Add columns to every write, so that a read shuffles a post's tags or score instead of its text."""
-        return WriteLog(self.spec, add_columns(self.writes))
+        return WriteLog(self.spec, reduce(DataFrame.transform, steps, spread(self.writes)))
+
+    def newest(self, n: int) -> "WriteLog":
+        """The writes at the ``n`` latest times, which hold the ``n`` newest rows of a table without deletions."""
+        time = self.spec.time
+        latest_times = self.writes.select(time).distinct().orderBy(F.desc(time)).limit(n)
+        return WriteLog(self.spec, self.writes.where(F.col(time) >= latest_times.agg(F.min(time)).scalar()))
 
     def last_writes(self) -> DataFrame:
         """The last write of each key, even if it is a deletion."""
@@ -168,7 +175,7 @@ class KeyedTable:
             "deleted" if "deleted" in given else F.lit(False).alias("deleted"),
             self.spec.day().alias("day"),
         )
-        return stage(complete, self.root, label, "day")
+        return stage(complete, self.root, label, self.spec.time)
 
     def _versions(self, day: str) -> Versions:
         return Versions(self.spark, f"{self.root.uri}/day={day}")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions.times import HOUR, window_start
 from tagtide.operators.events import EVENT, with_fields
 from tagtide.operators.wordlists import Keywords
-from tagtide.session import cached, run_together
+from tagtide.session import fan_out
 from tagtide.sources.channels import Channel
 from tagtide.sources.folders import AppendFolder, DailyFolder
 from tagtide.sources.schemas import MESSAGES
@@ -35,14 +35,16 @@ def collect(
     forward.create()
 
     def write(batch: DataFrame, label: str) -> None:
+        events = keywords.attach(with_fields(batch, text=EVENT["text"].string()), "text")
         # Dropped messages stay as rows without a payload, so that they can still be counted.
-        kept_payload = F.expr("if(is_object and size(keywords) > 0, payload, null) as payload")
-        with cached(keywords.attach(batch, "text").select("msg_id", "received_at", kept_payload)) as marked:
-            kept = marked.where("payload is not null")
-            per_hour = marked.groupBy(window_start("received_at", HOUR)).count().toDF("hour_start", "received")
-            outputs = [(open_archive(spark, archive), kept), (forward, kept)]
-            if intake:
-                outputs.append((open_intake(spark, intake), per_hour))
-            run_together(spark, *[partial(output.append, rows, label) for output, rows in outputs])
-
-    return run.for_each_batch(with_fields(messages, text=EVENT["text"].string()), write)
+        marked = events.selectExpr(
+            "msg_id", "received_at", "if(is_object and size(keywords) > 0, payload, null) as payload"
+        )
+        kept = marked.where("payload is not null")
+        outputs = [(open_archive(spark, archive), kept), (forward, kept)]
+        if intake:
+            per_hour = marked.groupBy(window_start("received_at", HOUR)).count()
+            outputs.append((open_intake(spark, intake), per_hour.toDF("hour_start", "received")))
+        fan_out(marked, *[partial(output.append, rows, label) for output, rows in outputs])
+
+    return run.for_each_batch(messages, write)

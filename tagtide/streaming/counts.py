@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions.times import shifted, window_end
 from tagtide.operators import hashtags, monitoring, sentiment
 from tagtide.operators.sentiment import CLASSES, Scorer
-from tagtide.session import cached, run_together
+from tagtide.session import run_together
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import HASHTAGS, POSTS, SENTIMENTS, TableSpec
 from tagtide.sources.store import Store
@@ -89,17 +89,16 @@ def count_on_time(
     is_late = F.col("written_at") >= shifted(minute, grace)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            counts = (
-                hashtags.with_hashtags(batch)
-                .withColumn("hashtag", F.explode("hashtags"))
-                .groupBy("hashtag", minute.alias("window_end"))
-                .agg(F.count_if(~is_late).alias("counts"), F.count_if(is_late).alias("missed"))
-            )
-            run_together(
-                store.spark,
-                lambda: table.accumulate(counts, label),
-                lambda: late_posts(store).append(batch.where(is_late), label),
-            )
+        counts = (
+            hashtags.with_hashtags(batch)
+            .withColumn("hashtag", F.explode("hashtags"))
+            .groupBy("hashtag", minute.alias("window_end"))
+            .agg(F.count_if(~is_late).alias("counts"), F.count_if(is_late).alias("missed"))
+        )
+        run_together(
+            store.spark,
+            lambda: table.accumulate(counts, label),
+            lambda: late_posts(store).append(batch.where(is_late), label),
+        )
 
     return run.for_each_batch(posts, write)

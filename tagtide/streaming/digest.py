@@ -8,7 +8,7 @@ from tagtide.functions.times import MINUTE, shifted, window_end
 from tagtide.operators import events, hashtags, sentiment
 from tagtide.operators.sentiment import Scorer
 from tagtide.operators.series import fill_windows, span_of
-from tagtide.session import cached, run_together
+from tagtide.session import fan_out
 from tagtide.sources.channels import Channel
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS
 from tagtide.sources.store import Store
@@ -22,24 +22,21 @@ def digest(source: Channel, store: Store, scorer: Scorer, run: Run) -> Streaming
     Messages that cannot be decoded are set aside in the store.
     """
     store.create_tables()
-    # In a stream the clock gives the time of the batch, which stays the same when the batch is replayed.
-    decoded = events.decode_posts(source.stream()).withColumns(
-        {"write_id": F.col("msg_id"), "written_at": F.current_timestamp()}
-    )
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            posts = events.accepted(batch)
-            run_together(
-                store.spark,
-                lambda: store.table(POSTS).upsert(posts, label),
-                lambda: store.table(ACTIVITY).upsert(posts, label),
-                lambda: store.table(HASHTAGS).accumulate(_tag_counts(posts), label),
-                lambda: store.table(SENTIMENTS).accumulate(_sentiment_counts(posts, scorer, store), label),
-                lambda: store.undecodable().append(events.rejected(batch), label),
-            )
-
-    return run.for_each_batch(events.without_accepted_payloads(decoded), write)
+        decoded = events.without_accepted_payloads(events.decode_posts(batch))
+        posts = events.accepted(decoded).withColumnRenamed("msg_id", "write_id")
+        fan_out(
+            decoded,
+            lambda: store.table(POSTS).upsert(posts, label),
+            lambda: store.table(ACTIVITY).upsert(posts, label),
+            lambda: store.table(HASHTAGS).accumulate(_tag_counts(posts), label),
+            lambda: store.table(SENTIMENTS).accumulate(_sentiment_counts(posts, scorer, store), label),
+            lambda: store.undecodable().append(events.rejected(decoded), label),
+        )
+
+    # In a stream the clock gives the time of the batch, which stays the same when the batch is replayed.
+    return run.for_each_batch(source.stream().withColumn("written_at", F.current_timestamp()), write)
 
 
 def _tag_counts(posts: DataFrame) -> DataFrame:

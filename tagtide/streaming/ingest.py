@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators import events
-from tagtide.session import cached, run_together
+from tagtide.session import fan_out
 from tagtide.sources.channels import Channel
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import REJECTED_MESSAGES
@@ -18,17 +18,16 @@ def open_quarantine(spark: SparkSession, location: str) -> AppendFolder:
 
 def ingest(source: Channel, publish: Channel, quarantine: str, run: Run) -> StreamingQuery:
     """Publish a post message for every valid event and quarantine every other."""
-    checked = events.without_accepted_payloads(events.validate(source.stream()))
-    spark = checked.sparkSession
-    rejects = open_quarantine(spark, quarantine)
+    messages = source.stream()
+    rejects = open_quarantine(messages.sparkSession, quarantine)
     publish.create()
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            run_together(
-                spark,
-                lambda: publish.append(events.encode_posts(events.accepted(batch)), label),
-                lambda: rejects.append(events.rejected(batch), label),
-            )
-
-    return run.for_each_batch(checked, write)
+        checked = events.without_accepted_payloads(events.validate(batch))
+        fan_out(
+            checked,
+            lambda: publish.append(events.encode_posts(events.accepted(checked)), label),
+            lambda: rejects.append(events.rejected(checked), label),
+        )
+
+    return run.for_each_batch(messages, write)

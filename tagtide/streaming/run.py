@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.functions.times import MINUTE
+from tagtide.session import spread
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,6 @@ class Run:
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{query_id}-{batch_id}")
+            write(spread(batch), f"{query_id}-{batch_id}")
 
         return self.start(stream.writeStream.foreachBatch(labelled))
