@@ -20,7 +20,12 @@ class PretrainedScorer:
     """Scores tables and streams in Arrow batches. ``load`` runs once in each Python worker."""
 
     def __init__(self, load: Callable[[], Predict], batch_size: int = 1024):
-        self._predict = predict_batch_udf(load, return_type=IntegerType(), batch_size=batch_size)
+        def load_for_one_column() -> Predict:
+            # Spark counts the parameters of the function, which fails for a model that takes ``*args``.
+            predict = load()
+            return lambda sentences: predict(sentences)
+
+        self._predict = predict_batch_udf(load_for_one_column, return_type=IntegerType(), batch_size=batch_size)
 
     def score(self, df: DataFrame) -> DataFrame:
         predicted = self._predict(F.coalesce("sentence", F.lit("")))

@@ -130,6 +130,13 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     )
 
 
+def post_writes(messages: DataFrame) -> DataFrame:
+    """The decodable post messages as writes to the post table, each written when it arrived."""
+    return accepted(decode_posts(messages)).selectExpr(
+        "post_id", "posted_at", "user_name", "content", "msg_id as write_id", "received_at as written_at"
+    )
+
+
 def author_profiles(messages: DataFrame) -> DataFrame:
     """Each author's profile as of their newest post, so that a late old event never replaces it.
 

@@ -71,7 +71,7 @@ def trending(windows: DataFrame, n: int = 5) -> DataFrame:
     current = leaders(counted, n)
     earlier = counted.select(shifted("window_end", MINUTE).alias("window_end"), "hashtag", "counts")
     previous = (
-        earlier.join(current, ["window_end", "hashtag"], "left_semi")
+        earlier.join(current.select("window_end", "hashtag"), ["window_end", "hashtag"])
         .join(earlier.toDF("window_end", "rival", "rival_counts"), "window_end")
         .where("rival_counts > counts or (rival_counts = counts and rival <= hashtag)")
         .groupBy("window_end", "hashtag")

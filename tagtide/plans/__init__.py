@@ -1,4 +1,4 @@
-"""Named queries over a :class:`~tagtide.sources.store.Dataset`: each is a function of ``(spark, data_dir)``.
+"""Named queries over a :class:`~tagtide.sources.dataset.Dataset`: each is a function of ``(spark, data_dir)``.
 
 A query that runs a job gives it new locations in the shared folder and returns what the job wrote.
 Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL, which the tests

@@ -6,7 +6,7 @@ from tagtide.jobs.archive import catalog_fields, write_typed_archive
 from tagtide.operators import archive, geo, search
 from tagtide.plans.common import raw_events
 from tagtide.session import scratch_folder
-from tagtide.sources.store import Dataset
+from tagtide.sources.dataset import open_dataset
 
 
 def archive_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,25 +17,25 @@ def archive_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each saved word search finds."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return search.search_text(data.read_texts("raw_events"), data.read("saved_searches"))
 
 
 def archive_field_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each saved search for an exact value finds."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return search.match_fields(data.read_texts("raw_events"), data.read("saved_searches"))
 
 
 def archive_within_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that lie in each map area."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return geo.within_areas(data.read_texts("raw_events"), data.read("map_areas"))
 
 
 def area_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local trends: the five commonest platform hashtags in each map area."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return geo.top_hashtags_per_area(data.read_texts("raw_events"), data.read("map_areas"))
 
 

@@ -57,7 +57,7 @@ group by area_id, area_name, hashtag qualify tag_rank <= 5
 
 ARCHIVE_FIELD_CATALOG = rf"""
 with leaves as (
-    select msg_id, regexp_replace(node.fullkey[3:], '\[\d+\]|"', '', 'g') as field_path,
+    select msg_id, regexp_replace(node.fullkey[3:], '"([^"]*)"|\[\d+\]', '\1', 'g') as field_path,
         case node.type when 'VARCHAR' then 'string' when 'BOOLEAN' then 'boolean' else 'number' end as json_type
     from {_OBJECTS}, json_tree(doc) as node
     where node.type not in ('OBJECT', 'ARRAY', 'NULL')

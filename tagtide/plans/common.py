@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.models.lexicon import LexiconScorer
 from tagtide.operators.wordlists import Keywords
 from tagtide.session import scratch_folder
-from tagtide.sources.store import Dataset, Store
+from tagtide.sources.dataset import Dataset, open_dataset
+from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
 # The time at which a dataset's logs are read, unless a query is given another.
@@ -15,7 +16,7 @@ READ_TIME = datetime(2025, 3, 13, 12, 30, tzinfo=UTC)
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).read_texts("raw_events")
+    return open_dataset(spark, data_dir).read_texts("raw_events")
 
 
 def lexicon_scorer(data: Dataset) -> LexiconScorer:

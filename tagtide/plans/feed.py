@@ -10,9 +10,10 @@ from tagtide.jobs.archive import quarantine_rejects, write_authors
 from tagtide.operators import events, monitoring, sketches
 from tagtide.plans.common import lexicon_scorer, new_store, raw_events, to_the_end, tracked_keywords
 from tagtide.session import scratch_folder
+from tagtide.sources.dataset import open_dataset
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, MESSAGES, POSTS, SENTIMENTS
-from tagtide.sources.store import Dataset, Store
+from tagtide.sources.store import Store
 from tagtide.streaming.chain import chain, hourly_account
 from tagtide.streaming.collect import collect, open_archive
 from tagtide.streaming.digest import digest
@@ -21,7 +22,7 @@ from tagtide.streaming.ingest import ingest
 
 def collect_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the collector has followed the whole raw feed."""
-    data, root = Dataset(spark, data_dir), scratch_folder(spark, "collect")
+    data, root = open_dataset(spark, data_dir), scratch_folder(spark, "collect")
     forward = AppendFolder(spark, f"{root}/collected", MESSAGES)
     collect(data.channel("raw_events"), tracked_keywords(data), f"{root}/archive", forward, to_the_end(spark))
     archive = open_archive(spark, f"{root}/archive").read()
@@ -32,21 +33,21 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post messages that ingestion publishes for the whole raw feed, decoded again."""
     root = scratch_folder(spark, "ingest")
     published = AppendFolder(spark, f"{root}/post_messages", MESSAGES)
-    ingest(Dataset(spark, data_dir).channel("raw_events"), published, f"{root}/quarantine", to_the_end(spark))
+    ingest(open_dataset(spark, data_dir).channel("raw_events"), published, f"{root}/quarantine", to_the_end(spark))
     posts = events.decode_posts(published.read())
     return posts.select("post_id", F.unix_millis("posted_at").alias("date_ms"), "user_name", "content")
 
 
 def digest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tables that the digest writes for all post messages, listed as one."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     digest(data.channel("post_messages"), store, lexicon_scorer(data), to_the_end(spark))
     return _list_tables(store)
 
 
 def raw_feed_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each hour's messages on the way through collection, ingestion and digestion."""
-    data, root = Dataset(spark, data_dir), scratch_folder(spark, "chain")
+    data, root = open_dataset(spark, data_dir), scratch_folder(spark, "chain")
     feed = data.channel("raw_events")
     chain(spark, feed, tracked_keywords(data), lexicon_scorer(data), root, to_the_end(spark))
     return hourly_account(spark, root)
@@ -60,7 +61,7 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post message that the digest would set aside, with the reason."""
-    decoded = events.decode_posts(Dataset(spark, data_dir).read_texts("post_messages"))
+    decoded = events.decode_posts(open_dataset(spark, data_dir).read_texts("post_messages"))
     return events.rejected(decoded).select("msg_id", "reason", "payload")
 
 
@@ -76,12 +77,12 @@ def ingest_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: ten minutes or more in which no post arrived."""
-    return monitoring.feed_gaps(Dataset(spark, data_dir).read("posts"))
+    return monitoring.feed_gaps(open_dataset(spark, data_dir).read("posts"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late posts arrive in each hour, for choosing how long windows should stay open."""
-    return sketches.delay_quantiles(Dataset(spark, data_dir).read("posts"))
+    return sketches.delay_quantiles(open_dataset(spark, data_dir).read("posts"))
 
 
 def _list_tables(store: Store) -> DataFrame:

@@ -8,51 +8,51 @@ from tagtide.models.labels import confusion_matrix
 from tagtide.models.topics import hourly_topics
 from tagtide.plans.common import lexicon_scorer, new_store, to_the_end, tracked_keywords
 from tagtide.session import scratch_folder
+from tagtide.sources.dataset import Dataset, open_dataset
 from tagtide.sources.schemas import POSTS
-from tagtide.sources.store import Dataset
 from tagtide.streaming.counts import ARRIVAL_SENTIMENTS, count_arrival_sentiments
 
 
 def lexicon_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lexicon scorer against human labels."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return confusion_matrix(data.read_texts("labelled_sentences"), lexicon_scorer(data))
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights learned from labelled sentences, beside those of the current lexicon."""
-    data, output = Dataset(spark, data_dir), scratch_folder(spark, "lexicon")
+    data, output = open_dataset(spark, data_dir), scratch_folder(spark, "lexicon")
     return training.learn_lexicon(data.read_texts("labelled_sentences"), data.read("lexicon"), output)
 
 
 def train_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a newly trained scorer predicts for the fifth of the sentences that it did not see."""
-    labelled = Dataset(spark, data_dir).read_texts("labelled_sentences")
+    labelled = open_dataset(spark, data_dir).read_texts("labelled_sentences")
     return training.train_scorer(labelled, scratch_folder(spark, "scorer"))
 
 
 def tune_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scorer settings compared by three-fold cross-validation."""
-    labelled = Dataset(spark, data_dir).read_texts("labelled_sentences")
+    labelled = open_dataset(spark, data_dir).read_texts("labelled_sentences")
     return training.tune_scorer(labelled, scratch_folder(spark, "scorer"))
 
 
 def model_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post with the class that a trained scorer gives its longest sentence."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return training.score_stored_posts(data, _saved_scorer(data), scratch_folder(spark, "scored-posts"))
 
 
 def stream_model_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of all five classes per arrival minute, from a saved scorer on the post stream."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     count_arrival_sentiments(data.stream("posts"), store, _saved_scorer(data), to_the_end(spark))
     return store.table(ARRIVAL_SENTIMENTS).read()
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics discussed around each tracked keyword, and their hourly volume."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return hourly_topics(data.log(POSTS).standing(), tracked_keywords(data), data.read("stop_words"))
 
 

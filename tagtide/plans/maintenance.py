@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs import maintenance
 from tagtide.plans.common import READ_TIME, new_store
+from tagtide.sources.dataset import LOG_NAMES, open_dataset
 from tagtide.sources.schemas import HASHTAGS, POSTS
-from tagtide.sources.store import Dataset
 
 REPAIR_DAY = date(2025, 3, 11)
 
@@ -15,14 +15,14 @@ REPAIR_DAY = date(2025, 3, 11)
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post table after its write log was loaded day by day."""
     table = new_store(spark).table(POSTS)
-    maintenance.load_increments(Dataset(spark, data_dir).read("posts"), table)
+    maintenance.load_increments(open_dataset(spark, data_dir).read("posts"), table)
     return table.log().standing().select(*POSTS.columns, "write_id", "written_at")
 
 
 def compact_hashtags(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """All that is left in the files of the hashtag table after compaction."""
     table = new_store(spark).table(HASHTAGS).create()
-    table.upsert(Dataset(spark, data_dir).read("hashtag_writes"))
+    table.upsert(open_dataset(spark, data_dir).read("hashtag_writes"))
     maintenance.compact(table, as_of)
     compacted = table.log()
     return compacted.writes.select(*HASHTAGS.columns, "write_id", compacted.expires_at())
@@ -30,13 +30,13 @@ def compact_hashtags(spark: SparkSession, data_dir: str, as_of: datetime = READ_
 
 def retention_report(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """Repeated, superseded, expired and live rows per write log and day."""
-    report = maintenance.retention_report(Dataset(spark, data_dir), as_of)
-    return report.replace(Dataset.LOG_NAMES, subset="table_name")
+    report = maintenance.retention_report(open_dataset(spark, data_dir), as_of)
+    return report.replace(LOG_NAMES, subset="table_name")
 
 
 def backfill_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post table after the raw archive was replayed into it, with what that did to each post."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     table = store.table(POSTS).create()
     table.upsert(data.read("posts"))
     changes = maintenance.backfill_posts(data.read_texts("raw_events"), store, f"{store.root}/quarantine")
@@ -45,7 +45,7 @@ def backfill_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
 
 def repair_hashtag_day(spark: SparkSession, data_dir: str, day: date = REPAIR_DAY) -> DataFrame:
     """The hashtag table after one day was recounted from the posts."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     table = store.table(HASHTAGS).create()
     table.upsert(data.read("hashtag_writes"))
     maintenance.repair_hashtag_day(store, day, posts_from=data)
@@ -54,4 +54,4 @@ def repair_hashtag_day(spark: SparkSession, data_dir: str, day: date = REPAIR_DA
 
 def hashtag_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute hashtag table rolled up to hours and days."""
-    return maintenance.roll_up_hashtags(Dataset(spark, data_dir), new_store(spark))
+    return maintenance.roll_up_hashtags(open_dataset(spark, data_dir), new_store(spark))

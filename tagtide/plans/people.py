@@ -5,23 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.jobs.maintenance import sketch_users
 from tagtide.operators import networks, users
 from tagtide.plans.common import new_store, raw_events
+from tagtide.sources.dataset import open_dataset
 from tagtide.sources.schemas import ACTIVITY, POSTS
-from tagtide.sources.store import Dataset
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's posts, newest first, with the pause before each."""
-    return users.history(Dataset(spark, data_dir).log(POSTS).standing())
+    return users.history(open_dataset(spark, data_dir).log(POSTS).standing())
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty busiest users and their share of the traffic."""
-    return users.most_active(Dataset(spark, data_dir).log(ACTIVITY).standing())
+    return users.most_active(open_dataset(spark, data_dir).log(ACTIVITY).standing())
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users were active in each hour and over the trailing day."""
-    return sketch_users(Dataset(spark, data_dir), new_store(spark))
+    return sketch_users(open_dataset(spark, data_dir), new_store(spark))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:

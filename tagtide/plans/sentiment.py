@@ -9,56 +9,56 @@ from tagtide.operators import charts, sentiment
 from tagtide.operators.hashtags import with_hashtags
 from tagtide.operators.series import fill_windows
 from tagtide.plans.common import lexicon_scorer, tracked_keywords
+from tagtide.sources.dataset import Dataset, open_dataset
 from tagtide.sources.schemas import POSTS
-from tagtide.sources.store import Dataset
 
 
 def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence of the stored posts, with its weight and class."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return lexicon_scorer(data).weigh(sentiment.split_sentences(data.log(POSTS).standing()))
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post with the class of its longest sentence."""
-    return _scored_posts(Dataset(spark, data_dir)).select(*POSTS.key, "sentence", "score")
+    return _scored_posts(open_dataset(spark, data_dir)).select(*POSTS.key, "sentence", "score")
 
 
 def sentiment_counts_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute sentiment series rebuilt from the posts, with zeros for empty minutes."""
-    return fill_windows(sentiment.count_per_window(_scored_posts(Dataset(spark, data_dir))))
+    return fill_windows(sentiment.count_per_window(_scored_posts(open_dataset(spark, data_dir))))
 
 
 def sentiment_stack_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diverging sentiment chart over the whole history, per hour."""
-    return charts.hourly_sentiment_stack(_scored_posts(Dataset(spark, data_dir)))
+    return charts.hourly_sentiment_stack(_scored_posts(open_dataset(spark, data_dir)))
 
 
 def keyword_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and tone of the posts that mention each tracked keyword, hour by hour."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return sentiment.per_keyword_and_hour(_scored_posts(data, tracked_keywords(data).attach))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and tone of the posts that carry each hashtag, per day."""
-    return sentiment.per_hashtag_and_day(_scored_posts(Dataset(spark, data_dir), with_hashtags))
+    return sentiment.per_hashtag_and_day(_scored_posts(open_dataset(spark, data_dir), with_hashtags))
 
 
 def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's tone, for finding persistently hostile or friendly voices."""
-    return sentiment.per_user(_scored_posts(Dataset(spark, data_dir)))
+    return sentiment.per_user(_scored_posts(open_dataset(spark, data_dir)))
 
 
 def language_sentiment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per author language, by posts and by the followers that they reach."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return sentiment.per_language(data.read_texts("raw_events"), lexicon_scorer(data))
 
 
 def geo_sentiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mean score of located posts on a one-degree grid."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return sentiment.per_map_cell(data.read_texts("raw_events"), lexicon_scorer(data))
 
 

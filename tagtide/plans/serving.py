@@ -8,56 +8,56 @@ from tagtide.jobs import serving
 from tagtide.operators import charts, exports
 from tagtide.plans.common import READ_TIME
 from tagtide.session import scratch_folder
+from tagtide.sources.dataset import open_dataset
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS
-from tagtide.sources.store import Dataset
 
 ACTIVITY_CHART_ROWS = 7_000
 
 
 def export_sentiments(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The live sentiment series as parallel arrays, one document per hour."""
-    return serving.export_sentiments(Dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
+    return serving.export_sentiments(open_dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
 
 
 def export_hashtag_text(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The live hashtags as space-separated text, one document per window."""
-    return serving.export_hashtag_text(Dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
+    return serving.export_hashtag_text(open_dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
 
 
 def export_activity(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """All live activity as parallel arrays, in pages of 100 rows per minute."""
-    return serving.export_activity(Dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
+    return serving.export_activity(open_dataset(spark, data_dir), as_of, scratch_folder(spark, "export"))
 
 
 def export_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and text of the 100 newest posts."""
-    return serving.export_recent_posts(Dataset(spark, data_dir), scratch_folder(spark, "export"))
+    return serving.export_recent_posts(open_dataset(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """Diverging sentiment bands of the last ten stored minutes, and their axis range."""
-    return serving.sentiment_timeline(Dataset(spark, data_dir), as_of)
+    return serving.sentiment_timeline(open_dataset(spark, data_dir), as_of)
 
 
 def tag_cloud(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The 250 terms that appear in the most live windows, with font sizes."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return serving.tag_cloud(data, as_of, data.read("stop_words"))
 
 
 def term_weights_by_occurrence(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """Every tag cloud term, weighed by how often its hashtags were used, with its font size."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     terms = charts.term_frequencies(data.log(HASHTAGS).live(as_of), data.read("stop_words"), "occurrences")
     return charts.with_font_size(terms).withColumnRenamed("n", "occurrences")
 
 
 def activity_histogram(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """Posts per clock hour over the last day, with the peak."""
-    return serving.activity_histogram(Dataset(spark, data_dir), as_of)
+    return serving.activity_histogram(open_dataset(spark, data_dir), as_of)
 
 
 def latest_activity(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The 7,000 newest live activity rows."""
-    newest = exports.newest_posts(Dataset(spark, data_dir).log(ACTIVITY).live(as_of), ACTIVITY_CHART_ROWS)
+    newest = exports.newest_posts(open_dataset(spark, data_dir).log(ACTIVITY).live(as_of), ACTIVITY_CHART_ROWS)
     return newest.select("recency", *ACTIVITY.columns)

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.plans.common import READ_TIME, lexicon_scorer, new_store, to_the_end, tracked_keywords
 from tagtide.session import scratch_folder
+from tagtide.sources.dataset import open_dataset
 from tagtide.sources.folders import read_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS
-from tagtide.sources.store import Dataset
 from tagtide.streaming import activity, counts, heavy, reposts, trends, watermarked
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hashtag counts per minute of posting, late posts included."""
     store = new_store(spark)
-    counts.count_hashtags(Dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    counts.count_hashtags(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
     return store.table(HASHTAGS).read()
 
 
 def stream_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sentiment counts per minute of posting, late posts included."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     counts.count_sentiments(data.stream("posts"), store, lexicon_scorer(data), to_the_end(spark))
     return store.table(SENTIMENTS).read()
 
@@ -29,27 +29,27 @@ def stream_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and delay of the post stream per arrival minute."""
     store = new_store(spark)
-    counts.measure_volume(Dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    counts.measure_volume(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
     return store.table(counts.POST_VOLUME).read()
 
 
 def stream_lateness_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag counts in minutes that close two minutes after their end, and the uses that came too late."""
     store = new_store(spark)
-    counts.count_on_time(Dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    counts.count_on_time(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
     return store.table(counts.ON_TIME_HASHTAGS).read()
 
 
 def stream_closed_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final hashtag counts of the minutes that a two-minute watermark has closed."""
     output = scratch_folder(spark, "closed-hashtags")
-    watermarked.close_hashtag_windows(Dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
+    watermarked.close_hashtag_windows(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
     return read_table(spark, output, HASHTAGS.schema)
 
 
 def stream_closed_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final sentiment counts of the minutes that a two-minute watermark has closed."""
-    data, output = Dataset(spark, data_dir), scratch_folder(spark, "closed-sentiments")
+    data, output = open_dataset(spark, data_dir), scratch_folder(spark, "closed-sentiments")
     watermarked.close_sentiment_windows(data.stream("posts"), lexicon_scorer(data), output, to_the_end(spark))
     return read_table(spark, output, SENTIMENTS.schema)
 
@@ -57,13 +57,13 @@ def stream_closed_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFr
 def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top hashtags of every fifteen minutes, refreshed every five."""
     store = new_store(spark)
-    trends.rank_sliding_trends(Dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    trends.rank_sliding_trends(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
     return store.table(trends.SLIDING_TRENDS).read()
 
 
 def stream_negativity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows in which the posts about a tracked keyword are mostly negative."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
+    data, store = open_dataset(spark, data_dir), new_store(spark)
     keywords, scorer = tracked_keywords(data), lexicon_scorer(data)
     trends.alert_on_negativity(data.stream("posts"), store, keywords, scorer, to_the_end(spark))
     return store.table(trends.NEGATIVITY_ALERTS).read()
@@ -72,14 +72,14 @@ def stream_negativity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant hashtags of the whole stream, from a summary of bounded size."""
     output = scratch_folder(spark, "heavy-hashtags")
-    heavy.summarise_hashtags(Dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
+    heavy.summarise_hashtags(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
     return heavy.dominant_hashtags(spark, output)
 
 
 def stream_activity_table(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The live rows of an activity table that is kept from the post stream."""
     store = new_store(spark)
-    activity.record_activity(Dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    activity.record_activity(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
     log = store.log(ACTIVITY)
     return log.live(as_of).select(*ACTIVITY.columns, log.expires_at())
 
@@ -87,14 +87,14 @@ def stream_activity_table(spark: SparkSession, data_dir: str, as_of: datetime =
 def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post of the stream once, as first delivered."""
     output = scratch_folder(spark, "first-deliveries")
-    activity.deduplicate(Dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
+    activity.deduplicate(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
     return activity.open_first_deliveries(spark, output).read().select(*POSTS.key, "write_id", *POSTS.values)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spells of activity, which a pause of more than 30 minutes ends."""
     store = new_store(spark)
-    activity.track_sessions(Dataset(spark, data_dir).stream("activity_writes"), store, to_the_end(spark))
+    activity.track_sessions(open_dataset(spark, data_dir).stream("activity_writes"), store, to_the_end(spark))
     sessions = store.table(activity.SESSIONS).read()
     return sessions.select("user_name", "session_start", "session_end", "n_posts")
 
@@ -102,5 +102,5 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_early_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reposts that followed their original within an hour."""
     output = scratch_folder(spark, "early-reposts")
-    reposts.match_early_reposts(Dataset(spark, data_dir).channel("raw_events"), output, to_the_end(spark))
+    reposts.match_early_reposts(open_dataset(spark, data_dir).channel("raw_events"), output, to_the_end(spark))
     return reposts.open_pairs(spark, output).read()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import charts, cooccurrence, hashtags, sketches
 from tagtide.plans.common import READ_TIME, tracked_keywords
+from tagtide.sources.dataset import open_dataset
 from tagtide.sources.schemas import HASHTAGS, POSTS
-from tagtide.sources.store import Dataset
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +22,12 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The five most used hashtags of every live window, and where each stood a minute earlier."""
-    return hashtags.trending(Dataset(spark, data_dir).log(HASHTAGS).live(as_of))
+    return hashtags.trending(open_dataset(spark, data_dir).log(HASHTAGS).live(as_of))
 
 
 def hashtag_history(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """The ten newest live windows of every hashtag."""
-    return hashtags.history(Dataset(spark, data_dir).log(HASHTAGS).live(as_of))
+    return hashtags.history(open_dataset(spark, data_dir).log(HASHTAGS).live(as_of))
 
 
 def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def hashtag_streamgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty hashtags most associated with each tracked keyword."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     posts = data.log(POSTS).derive(hashtags.with_hashtags, tracked_keywords(data).attach)
     return hashtags.per_keyword(posts.standing())
 
@@ -64,8 +64,8 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hashtag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users used each hashtag per day, in any version of a post."""
-    return sketches.hashtag_audience(hashtags.with_hashtags(Dataset(spark, data_dir).read_texts("posts")))
+    return sketches.hashtag_audience(hashtags.with_hashtags(open_dataset(spark, data_dir).read_texts("posts")))
 
 
 def _tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).log(POSTS).derive(hashtags.with_hashtags).standing()
+    return open_dataset(spark, data_dir).log(POSTS).derive(hashtags.with_hashtags).standing()

@@ -1,4 +1,4 @@
-"""Channels that carry messages from one streaming job to the next: Parquet folders or Kafka topics."""
+"""Where streaming jobs take messages from and pass them on: Parquet folders, Kafka topics and text files."""
 
 from collections.abc import Mapping
 from typing import Protocol
@@ -7,23 +7,48 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.sources.folders import AppendFolder
+from tagtide.sources.folders import MAX_BYTES_PER_BATCH, AppendFolder
 from tagtide.sources.schemas import MESSAGES
 
 # A topic may have up to this many partitions.
 _PARTITION_SLOTS = 2**16
 
 
-class Channel(Protocol):
+class Source(Protocol):
     """A sequence of ``(msg_id, received_at, payload)`` messages."""
 
-    def create(self) -> None: ...
-
     def stream(self) -> DataFrame: ...
 
+
+class Channel(Source, Protocol):
+    """A source that jobs can also write to."""
+
+    def create(self) -> None: ...
+
     def append(self, rows: DataFrame, label: str) -> None: ...
 
 
+class JsonLines:
+    """A folder of text files with one payload per line, such as a collector outside Spark leaves.
+
+    A line arrives when its file was written. Text has no positions, so its id is that second followed
+    by 32 bits of hash: ids rise from file to file, but two lines of the same second may share one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def stream(self) -> DataFrame:
+        lines = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(self.folder)
+        return lines.selectExpr(
+            "shiftleft(unix_seconds(_metadata.file_modification_time), 32)"
+            " + crc32(concat(_metadata.file_name, value)) as msg_id",
+            "_metadata.file_modification_time as received_at",
+            "value as payload",
+        )
+
+
 class KafkaTopic:
     """A topic of keyless JSON messages. It needs Spark's Kafka connector on the class path.
 
@@ -62,3 +87,9 @@ def open_channel(spark: SparkSession, location: str) -> Channel:
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.lstrip("/"), dict(parse_qsl(address.query)))
     return AppendFolder(spark, location, MESSAGES)
+
+
+def open_source(spark: SparkSession, location: str) -> Source:
+    """Like :func:`open_channel`, and also the text files at ``lines:<folder>``."""
+    kind, _, folder = location.partition(":")
+    return JsonLines(spark, folder) if kind == "lines" else open_channel(spark, location)

@@ -73,7 +73,7 @@ def publish_documents(df: DataFrame, output: str) -> DataFrame:
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet file or folder, or the latest version of a published table."""
     latest = Versions(spark, location).latest()
-    return spark.read.schema(schema).parquet(latest.uri if latest else location)
+    return spark.read.schema(schema).parquet(latest.uri if latest else location, recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -1,19 +1,17 @@
-"""The two places where the stored tables can be found: a live store, or a dataset of exported logs."""
+"""The store: one folder of keyed tables."""
 
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tagtide.session import spread
-from tagtide.sources import schemas
 from tagtide.sources.folders import AppendFolder
-from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS, STORED_TABLES, TableSpec
+from tagtide.sources.schemas import REJECTED_MESSAGES, STORED_TABLES, TableSpec
 from tagtide.sources.tables import KeyedTable, WriteLog
 
 
 class Logs(Protocol):
-    """What a job needs that only reads the stored tables."""
+    """What a job needs that only reads the stored tables: a store, or a dataset of exported logs."""
 
     def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
         """The writes to a table: all, or those to the rows of some days, given as ISO dates."""
@@ -39,50 +37,4 @@ class Store:
         return self.table(spec).log(days)
 
     def undecodable(self) -> AppendFolder:
-        return AppendFolder(self.spark, f"{self.root}/undecodable", schemas.REJECTED_MESSAGES)
-
-
-class Dataset:
-    """A read-only folder of ``<name>.parquet`` tables: feeds, write logs and analysts' lists."""
-
-    LOG_NAMES = {
-        POSTS.name: "posts",
-        ACTIVITY.name: "activity_writes",
-        HASHTAGS.name: "hashtag_writes",
-        SENTIMENTS.name: "sentiment_writes",
-    }
-    SCHEMAS = {
-        "raw_events": schemas.MESSAGES,
-        "post_messages": schemas.MESSAGES,
-        "posts": POSTS.write_schema,
-        "activity_writes": ACTIVITY.write_schema,
-        "hashtag_writes": HASHTAGS.write_schema,
-        "sentiment_writes": SENTIMENTS.write_schema,
-        "labelled_sentences": schemas.LABELLED_SENTENCES,
-        "lexicon": schemas.LEXICON,
-        "stop_words": schemas.STOP_WORDS,
-        "track_keywords": schemas.TRACK_KEYWORDS,
-        "saved_searches": schemas.SAVED_SEARCHES,
-        "map_areas": schemas.MAP_AREAS,
-    }
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
-
-    def read_texts(self, name: str) -> DataFrame:
-        """A table whose every row is about to be parsed."""
-        return spread(self.read(name))
-
-    def stream(self, name: str) -> DataFrame:
-        return self.channel(name).stream()
-
-    def channel(self, name: str) -> AppendFolder:
-        return AppendFolder(self.spark, f"{self.root}/{name}.parquet", self.SCHEMAS[name])
-
-    def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
-        writes = self.read(self.LOG_NAMES[spec.name])
-        return WriteLog(spec, writes if days is None else writes.where(spec.day().isin(*days)))
+        return AppendFolder(self.spark, f"{self.root}/undecodable", REJECTED_MESSAGES)

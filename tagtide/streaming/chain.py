@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions.times import HOUR, MINUTE, shifted, window_start
 from tagtide.operators.sentiment import Scorer
 from tagtide.operators.wordlists import Keywords
-from tagtide.sources.channels import Channel
+from tagtide.sources.channels import Source
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import HASHTAGS, MESSAGES, SENTIMENTS
 from tagtide.sources.store import Store
@@ -26,7 +26,7 @@ FIGURES = ("received", "archived", "rejected", "published", "tag_occurrences", *
 
 
 def chain(
-    spark: SparkSession, source: Channel, keywords: Keywords, scorer: Scorer, root: str, run: Run
+    spark: SparkSession, source: Source, keywords: Keywords, scorer: Scorer, root: str, run: Run
 ) -> list[StreamingQuery]:
     """Start all three stages, each reading what the one before wrote. Messages keep their arrival time."""
     collected = AppendFolder(spark, f"{root}/collected", MESSAGES)

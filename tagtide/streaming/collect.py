@@ -10,7 +10,7 @@ from tagtide.functions.times import HOUR, window_start
 from tagtide.operators.events import EVENT, with_fields
 from tagtide.operators.wordlists import Keywords
 from tagtide.session import fan_out
-from tagtide.sources.channels import Channel
+from tagtide.sources.channels import Channel, Source
 from tagtide.sources.folders import AppendFolder, DailyFolder
 from tagtide.sources.schemas import MESSAGES
 from tagtide.streaming.run import Run
@@ -27,7 +27,7 @@ def open_intake(spark: SparkSession, location: str) -> AppendFolder:
 
 
 def collect(
-    source: Channel, keywords: Keywords, archive: str, forward: Channel, run: Run, intake: str | None = None
+    source: Source, keywords: Keywords, archive: str, forward: Channel, run: Run, intake: str | None = None
 ) -> StreamingQuery:
     """Archive and forward every JSON object whose ``text`` mentions a keyword. Nothing else is validated."""
     messages = source.stream()

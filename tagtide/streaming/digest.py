@@ -9,13 +9,13 @@ from tagtide.operators import events, hashtags, sentiment
 from tagtide.operators.sentiment import Scorer
 from tagtide.operators.series import fill_windows, span_of
 from tagtide.session import fan_out
-from tagtide.sources.channels import Channel
+from tagtide.sources.channels import Source
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS
 from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
 
-def digest(source: Channel, store: Store, scorer: Scorer, run: Run) -> StreamingQuery:
+def digest(source: Source, store: Store, scorer: Scorer, run: Run) -> StreamingQuery:
     """Keep posts, activity, and hashtag and sentiment counts per arrival minute.
 
     Of a post's deliveries the highest ``msg_id`` is stored, while the counts include them all.

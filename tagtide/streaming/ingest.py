@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators import events
 from tagtide.session import fan_out
-from tagtide.sources.channels import Channel
+from tagtide.sources.channels import Channel, Source
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import REJECTED_MESSAGES
 from tagtide.streaming.run import Run
@@ -16,7 +16,7 @@ def open_quarantine(spark: SparkSession, location: str) -> AppendFolder:
     return AppendFolder(spark, location, REJECTED_MESSAGES)
 
 
-def ingest(source: Channel, publish: Channel, quarantine: str, run: Run) -> StreamingQuery:
+def ingest(source: Source, publish: Channel, quarantine: str, run: Run) -> StreamingQuery:
     """Publish a post message for every valid event and quarantine every other."""
     messages = source.stream()
     rejects = open_quarantine(messages.sparkSession, quarantine)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions.times import HOUR, shifted, utc_date
 from tagtide.operators.networks import early_reposts, repost_links
 from tagtide.session import cached
-from tagtide.sources.channels import Channel
+from tagtide.sources.channels import Source
 from tagtide.sources.folders import AppendFolder, DailyFolder, without_known
 from tagtide.streaming.run import Run
 
@@ -21,7 +21,7 @@ def open_pairs(spark: SparkSession, output: str) -> AppendFolder:
     return AppendFolder(spark, f"{output}/pairs", "original_id string, repost_id string, lag_seconds bigint")
 
 
-def match_early_reposts(source: Channel, output: str, run: Run, within: timedelta = HOUR) -> StreamingQuery:
+def match_early_reposts(source: Source, output: str, run: Run, within: timedelta = HOUR) -> StreamingQuery:
     """Append each pair of an original and a repost made ``within`` its first hour, once.
 
     Either may arrive first, however late, so a stream-stream join could never drop state and would
