@@ -69,7 +69,7 @@ def trending(windows: DataFrame, n: int = 5) -> DataFrame:
     # With the same null checks on all three uses below, Spark computes their common input only once.
     counted = windows.where("counts is not null and hashtag is not null and window_end is not null")
     current = leaders(counted, n)
-    earlier = counted.select(shifted("window_end", MINUTE).alias("window_end"), "hashtag", "counts")
+    earlier = counted.select(once(window_end=shifted("window_end", MINUTE)), "hashtag", "counts")
     previous = (
         earlier.join(current.select("window_end", "hashtag"), ["window_end", "hashtag"])
         .join(earlier.toDF("window_end", "rival", "rival_counts"), "window_end")
