@@ -54,7 +54,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     command, save = options.pop("command"), options.pop("save", None)
     if "checkpoint" in options:
         interval = timedelta(seconds=options.pop("interval"))
-        options["run"] = Run(options.pop("checkpoint"), None if options.pop("once") else interval)
+        pace = None if options.pop("once") else interval
+        options["run"] = Run(options.pop("checkpoint"), pace, options.pop("compact_every"))
     result = command(spark, **options)
     if save:
         publish_table(result, save)
@@ -75,6 +76,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
             parser.add_argument("--interval", type=float, default=60, help="seconds between batches (default: 60)")
             parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+            parser.add_argument("--compact-every", type=int, metavar="N", help="compact tables every N batches")
         elif name == "as_of":
             text = "read time in ISO 8601, UTC unless it has an offset (default: now)"
             parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help=text)

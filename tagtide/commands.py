@@ -33,6 +33,8 @@ TABLES = {
         counts.ARRIVAL_SENTIMENTS,
         counts.ON_TIME_HASHTAGS,
         counts.POST_VOLUME,
+        heavy.HASHTAG_SUMMARY,
+        maintenance.ROLLUPS,
         maintenance.USER_SKETCHES,
         trends.KEYWORD_TONE,
         trends.NEGATIVITY_ALERTS,
@@ -44,13 +46,13 @@ MONITORS = {
     "hashtags": counts.count_hashtags,
     "on-time-hashtags": counts.count_on_time,
     "sliding-trends": trends.rank_sliding_trends,
+    "heavy-hashtags": heavy.summarise_hashtags,
     "volume": counts.measure_volume,
     "activity": activity.record_activity,
     "sessions": activity.track_sessions,
 }
 FOLLOWERS = {
     "first-deliveries": activity.deduplicate,
-    "heavy-hashtags": heavy.summarise_hashtags,
     "closed-hashtags": watermarked.close_hashtag_windows,
 }
 EXPORTS = {
@@ -127,6 +129,16 @@ def run_early_reposts(spark: SparkSession, source: str, output: str, run: Run) -
     return reposts.match_early_reposts(open_source(spark, source), output, run)
 
 
+def run_read(spark: SparkSession, table: Literal[*TABLES], store: str, as_of: datetime) -> DataFrame:
+    """Read the live rows of a keyed table."""
+    return Store(spark, store).log(TABLES[table]).live(as_of)
+
+
+def run_dominant_hashtags(spark: SparkSession, store: str) -> DataFrame:
+    """Report what the heavy-hashtags monitor has found."""
+    return heavy.dominant_hashtags(Store(spark, store))
+
+
 def run_export(spark: SparkSession, what: Literal[*EXPORTS], store: str, output: str, as_of: datetime) -> None:
     """Write a stored table as JSON documents for chart clients."""
     EXPORTS[what](Store(spark, store), as_of, output)
@@ -154,13 +166,9 @@ def run_load(spark: SparkSession, table: Literal[*TABLES], log: str, store: str)
     maintenance.load_increments(read_table(spark, log, spec.write_schema), Store(spark, store).table(spec))
 
 
-def run_compact(
-    spark: SparkSession, table: Literal[*TABLES], store: str, as_of: datetime, day: date | None = None
-) -> None:
+def run_compact(spark: SparkSession, table: Literal[*TABLES], store: str, as_of: datetime) -> None:
     """Rewrite a table without superseded and expired rows, and print the folders that are no longer read."""
-    stored = Store(spark, store).table(TABLES[table])
-    maintenance.compact(stored, as_of, [day] if day else None)
-    for folder in stored.superseded_folders():
+    for folder in maintenance.compact(Store(spark, store), TABLES[table], as_of):
         print(folder)
 
 

@@ -60,6 +60,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date((F.unix_micros(window_start(time, DAY)) / micros(DAY)).cast("int"))
 
 
+def on_day(time: Column, day: str, after: timedelta = timedelta()) -> Column:
+    """Whether a time lies in the 24 hours from ``after`` midnight of an ISO date.
+
+    Unlike a test on :func:`utc_date`, this plain range lets a scan skip row groups.
+    """
+    start = datetime.fromisoformat(day) + after
+    return (time >= instant(start)) & (time < instant(start + DAY))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later - earlier`` in seconds, with fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / micros(SECOND)

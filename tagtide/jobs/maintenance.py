@@ -4,14 +4,13 @@ A table takes one writer at a time, so pause a stream before running one of thes
 Every job can be run again after a stop.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import DAY, instant, utc_date
+from tagtide.functions.times import on_day, utc_date
 from tagtide.operators import events, hashtags, monitoring, sketches
 from tagtide.operators.grouping import latest_per_key
 from tagtide.session import cached, materialize
@@ -38,16 +37,14 @@ def load_increments(writes: DataFrame, table: KeyedTable) -> None:
     """
     table.create()
     for day in days_of(writes, utc_date("written_at")):
-        start = datetime.fromisoformat(day)
-        # A plain range, unlike a date expression, lets the scan skip the other days' row groups.
-        written_at = F.col("written_at")
-        table.upsert(writes.where((written_at >= instant(start)) & (written_at < instant(start + DAY))))
+        table.upsert(writes.where(on_day(F.col("written_at"), day)))
 
 
-def compact(table: KeyedTable, as_of: datetime, days: Sequence[date] | None = None) -> None:
-    """Rewrite some days of a table, or all, without repeated, superseded, deleted and expired rows."""
-    chosen = table.days() if days is None else [day.isoformat() for day in days]
-    table.rewrite(table.log(chosen).live(as_of), chosen)
+def compact(store: Store, spec: TableSpec, as_of: datetime) -> list[str]:
+    """Rewrite a table without repeated, superseded and expired rows; return the folders no longer read."""
+    table = store.table(spec)
+    table.compact(as_of)
+    return table.superseded_folders()
 
 
 def repair_hashtag_day(store: Store, day: date, posts_from: Logs | None = None) -> None:
@@ -56,7 +53,7 @@ def repair_hashtag_day(store: Store, day: date, posts_from: Logs | None = None)
     The posts are the store's own unless ``posts_from`` names another place.
     """
     days = [day.isoformat()]
-    log = (posts_from or store).log(POSTS, days)
+    log = (posts_from or store).log(POSTS, day)
     recount = hashtags.count_per_window(log.derive(hashtags.with_hashtags).standing())
     table = store.table(HASHTAGS)
     # The recount outranks every write that it replaces, should one of them be loaded again.
@@ -73,17 +70,18 @@ def backfill_posts(archive: DataFrame, store: Store, quarantine: str) -> DataFra
     with cached(events.without_accepted_payloads(events.validate(archive))) as checked:
         publish_table(events.rejected(checked), quarantine)
         valid = events.accepted(checked).select(*POSTS.columns, "msg_id")
-        stored = table.lookup(valid.select(*POSTS.key)).standing()
-        changes = materialize(
-            latest_per_key(valid, POSTS.key, "msg_id")
-            .join(stored.select(*POSTS.key, "write_id", F.struct(*POSTS.values).alias("old")), POSTS.key, "left")
-            .where(~F.equal_null(F.struct(*POSTS.values), "old"))
-            .selectExpr(
-                *POSTS.columns,
-                "if(write_id is null, 'inserted', 'updated') as merge_action",
-                "coalesce(write_id + 1, 0) as write_id",
-            )
+        replayed = materialize(latest_per_key(valid, POSTS.key, "msg_id"))
+    values = F.struct(*POSTS.values)
+    stored = table.last_writes(replayed.select(*POSTS.key)).select(*POSTS.key, "write_id", values.alias("old"))
+    changes = materialize(
+        replayed.join(stored, POSTS.key, "left")
+        .where(~F.equal_null(values, "old"))
+        .selectExpr(
+            *POSTS.columns,
+            "if(write_id is null, 'inserted', 'updated') as merge_action",
+            "coalesce(write_id + 1, 0) as write_id",
         )
+    )
     table.upsert(changes)
     return changes.select(*POSTS.key, "merge_action")
 
@@ -93,9 +91,9 @@ def roll_up_hashtags(store: Logs, summaries: Store, day: date | None = None) ->
 
     Expired minutes count until they are compacted away, so roll a day up before compacting it.
     """
-    log = store.log(HASHTAGS, None if day is None else [day.isoformat()])
+    rollups = hashtags.rollups(store.log(HASHTAGS, day).standing())
     table = summaries.table(ROLLUPS).create()
-    table.rewrite(hashtags.rollups(log.standing()).withColumn("write_id", F.lit(1)))
+    table.rewrite(rollups.withColumn("write_id", F.lit(1)), [day.isoformat()] if day else None)
     return table.log().writes.select(*ROLLUPS.columns)
 
 

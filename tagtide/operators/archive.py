@@ -51,7 +51,7 @@ def facets(messages: DataFrame, fields: Sequence[str] = FACET_FIELDS, n: int = 1
         .agg(F.count("*").alias("n_posts"))
     )
     commonest = top_per_group(counts, ["field_path"], [F.desc("n_posts"), "field_value"], n, "value_rank")
-    return with_share(commonest, ["field_path"], "n_posts", "post_share", whole=counts).select(
+    return with_share(commonest, counts, "field_path", "n_posts", "post_share").select(
         "field_path", "field_value", "n_posts", "post_share", "value_rank"
     )
 

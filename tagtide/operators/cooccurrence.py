@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.graphs import connected_components
+from tagtide.operators.joins import Lookup
 from tagtide.session import materialize
 
 # Tags are paired in blocks of about this many, so that no row expands to more than a few thousand pairs.
@@ -21,7 +22,7 @@ def tag_pairs(tagged: DataFrame, min_posts: int = 2, block_size: int = BLOCK_SIZ
         .groupBy(F.sort_array(F.array_distinct("hashtags")).alias("tags"))
         .agg(F.count("*").alias("posts"))
     )
-    frequent = (
+    frequent = Lookup.of(
         tag_sets.select(F.explode("tags").alias("tag"), "posts")
         .groupBy("tag")
         .agg(F.sum("posts").alias("total"))
@@ -29,29 +30,29 @@ def tag_pairs(tagged: DataFrame, min_posts: int = 2, block_size: int = BLOCK_SIZ
     )
     is_large = F.size("tags") > block_size
     small = tag_sets.where(~is_large).selectExpr("tags as first", "tags as second", "posts")
-    blocks = small.unionByName(_block_pairs(tag_sets.where(is_large), frequent, block_size))
-    return (
+    blocks = small.unionByName(_block_pairs(tag_sets.where(is_large), frequent.table, block_size))
+    pairs = (
         blocks.withColumn("tag_a", F.explode("first"))
         .withColumn("tag_b", F.explode("second"))
         .where("tag_a < tag_b")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("posts").alias("posts_both"))
         .where(F.col("posts_both") >= min_posts)
-        .join(frequent.toDF("tag_a", "posts_a"), "tag_a")
-        .join(frequent.toDF("tag_b", "posts_b"), "tag_b")
-        .select("tag_a", "tag_b", "posts_both", "posts_a", "posts_b")
-        .withColumn("strength", F.expr("posts_both / (posts_a + posts_b - posts_both)"))
     )
+    pairs = frequent.renamed("tag_a", "posts_a").join_to(pairs, ["tag_a"])
+    pairs = frequent.renamed("tag_b", "posts_b").join_to(pairs, ["tag_b"])
+    strength = "posts_both / (posts_a + posts_b - posts_both) as strength"
+    return pairs.selectExpr("tag_a", "tag_b", "posts_both", "posts_a", "posts_b", strength)
 
 
 def communities(pairs: DataFrame, min_strength: float = 0.1) -> DataFrame:
     """Themes: the sets of tags that chains of strong pairs connect, each named by its first tag."""
     links = pairs.where(F.col("strength") >= min_strength).selectExpr("tag_a as node", "tag_b as neighbour")
-    members = materialize(connected_components(links))
-    themes = members.groupBy("component").agg(
-        F.min("node").alias("community"), F.count("*").alias("community_size")
+    members = connected_components(links)
+    themes = Lookup.of(
+        members.groupBy("component").agg(F.min("node").alias("community"), F.count("*").alias("community_size"))
     )
-    return members.join(themes, "component").selectExpr("node as hashtag", "community", "community_size")
+    return themes.join_to(members, ["component"]).selectExpr("node as hashtag", "community", "community_size")
 
 
 def _block_pairs(tag_sets: DataFrame, frequent: DataFrame, block_size: int) -> DataFrame:

@@ -1,8 +1,11 @@
 """Iterative graph algorithms as joins. Every pass is checkpointed, so a lost executor costs one pass."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import Lookup
 from tagtide.session import cached, materialize, materialize_with
 
 
@@ -18,26 +21,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while n_edges:
         salt = F.lit(len(merges))
-        merge = (
+        merge = Lookup.of(
             remaining.withColumn("candidate", F.explode(F.array("node", "neighbour")))
             .groupBy("node")
             .agg(F.min_by("candidate", F.xxhash64(salt, "candidate")).alias("component"))
         )
         merges.append(merge)
         contracted = (
-            remaining.join(merge, "node")
-            .join(merge.toDF("neighbour", "neighbour_component"), "neighbour")
+            merge.renamed("neighbour", "neighbour_component")
+            .join_to(merge.join_to(remaining, ["node"]), ["neighbour"])
             .where("component != neighbour_component")
             .selectExpr("component as node", "neighbour_component as neighbour")
             .distinct()
         )
         remaining, n_edges = materialize_with(contracted, F.count("*"))
+    return reduce(_followed_by, reversed(merges)).table if merges else remaining.toDF("node", "component")
+
 
-    components = merges.pop() if merges else remaining.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "later"), "component", "left")
-        components = followed.selectExpr("node", "coalesce(later, component) as component")
-    return components
+def _followed_by(later: Lookup, earlier: Lookup) -> Lookup:
+    """Where the nodes of an earlier pass end up, given where those of the next pass do."""
+    followed = later.renamed("component", "final").join_to(earlier.table, ["component"], "left")
+    return Lookup.of(followed.selectExpr("node", "coalesce(final, component) as component"))
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = 1_000_000) -> DataFrame:
@@ -88,28 +92,25 @@ def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane:
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
-    """Follow ``(node, parent)`` links to their end: ``node``, ``root`` and ``depth``.
+    """Follow ``(node, parent)`` links, one per node, to their end: ``node``, ``root`` and ``depth``.
 
     Both are null for a node that leads into a cycle. Each pass jumps to the ancestor's ancestor, so
     a chain takes as many passes as its length has binary digits.
     """
-    n_open_paths = F.count_if(~F.col("rooted"))
-    start = links.selectExpr("node", "parent as ancestor", "1L as depth", "false as rooted")
-    paths, n_open = materialize_with(start, n_open_paths)
-    n_open_before = None
+    start = Lookup.of(links.selectExpr("node", "parent as ancestor", "1L as depth", "false as rooted"))
+    rooted, open_paths = start.table.limit(0), start.table
+    n_open, n_open_before = start.n_rows, None
     # While any open path has an end, some path reaches it in every pass.
     while n_open not in (0, n_open_before):
-        onward = paths.toDF("ancestor", "further", "further_depth", "further_rooted")
-        extended = (
-            paths.where("not rooted")
-            .join(onward, "ancestor", "left")
-            .selectExpr(
-                "node",
-                "coalesce(further, ancestor)",
-                "depth + coalesce(further_depth, 0)",
-                "coalesce(further_rooted, true)",
-            )
+        onward = rooted.union(open_paths).toDF("ancestor", "further", "further_depth", "further_rooted")
+        extended = Lookup(onward, start.n_rows).join_to(open_paths, ["ancestor"], "left").selectExpr(
+            "node",
+            "coalesce(further, ancestor) as ancestor",
+            "depth + coalesce(further_depth, 0) as depth",
+            "coalesce(further_rooted, true) as rooted",
         )
         n_open_before = n_open
-        paths, n_open = materialize_with(paths.where("rooted").union(extended), n_open_paths)
-    return paths.selectExpr("node", "if(rooted, ancestor, null) as root", "if(rooted, depth, null) as depth")
+        paths, n_open = materialize_with(extended, F.expr("count_if(not rooted)"))
+        rooted, open_paths = rooted.union(paths.where("rooted")), paths.where("not rooted")
+    ended = rooted.selectExpr("node", "ancestor as root", "depth")
+    return ended.unionByName(open_paths.select("node"), allowMissingColumns=True)

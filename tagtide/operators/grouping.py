@@ -81,12 +81,7 @@ def with_overall(df: DataFrame, **aggregates: Column) -> DataFrame:
     return df.withColumn("_overall", overall.scalar()).select(*df.columns, "_overall.*")
 
 
-def with_share(
-    df: DataFrame, group: Sequence[str], amount: str, share: str, whole: DataFrame | None = None
-) -> DataFrame:
-    """Add each row's ``amount`` as a share of its group's total, or null if that total is 0.
-
-    Totals are taken from ``whole`` if ``df`` is only a selection of it.
-    """
-    totals = (df if whole is None else whole).groupBy(*group).agg(F.sum(amount).alias("_total"))
-    return df.join(totals, list(group)).select(*df.columns, F.try_divide(amount, "_total").alias(share))
+def with_share(leaders: DataFrame, whole: DataFrame, group: str, amount: str, share: str) -> DataFrame:
+    """Add to the few ``leaders`` of each group their ``amount`` as a share of the ``whole`` group's."""
+    totals = whole.groupBy(group).agg(F.sum(amount).alias("_total"))
+    return leaders.join(totals, group).select(*leaders.columns, F.try_divide(amount, "_total").alias(share))

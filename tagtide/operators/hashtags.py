@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import once
 from tagtide.functions.text import hashtags
 from tagtide.functions.times import DAY, HOUR, MINUTE, micros, shifted, window_end, window_start
-from tagtide.operators.grouping import top_per_group, with_share
+from tagtide.operators.grouping import top_per_group
+from tagtide.operators.joins import Lookup
+from tagtide.session import materialize
 
 
 def with_hashtags(posts: DataFrame) -> DataFrame:
@@ -66,18 +68,18 @@ def trending(windows: DataFrame, n: int = 5) -> DataFrame:
 
     That place is found by counting the tags ahead of it, so no window is ever sorted whole.
     """
-    # With the same null checks on all three uses below, Spark computes their common input only once.
-    counted = windows.where("counts is not null and hashtag is not null and window_end is not null")
-    current = leaders(counted, n)
-    earlier = counted.select(once(window_end=shifted("window_end", MINUTE)), "hashtag", "counts")
+    counted = materialize(windows.where("counts is not null").select("window_end", "hashtag", "counts"))
+    current = Lookup.of(leaders(counted, n))
+    earlier = counted.withColumn("window_end", shifted("window_end", MINUTE))
+    before = current.join_to(earlier.withColumnRenamed("counts", "earlier_counts"), ["window_end", "hashtag"])
     previous = (
-        earlier.join(current.select("window_end", "hashtag"), ["window_end", "hashtag"])
-        .join(earlier.toDF("window_end", "rival", "rival_counts"), "window_end")
-        .where("rival_counts > counts or (rival_counts = counts and rival <= hashtag)")
+        Lookup(before, current.n_rows)
+        .join_to(earlier.toDF("window_end", "rival", "rival_counts"), ["window_end"])
+        .where("rival_counts > earlier_counts or (rival_counts = earlier_counts and rival <= hashtag)")
         .groupBy("window_end", "hashtag")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    return current.join(previous, ["window_end", "hashtag"], "left")
+    return current.table.join(previous, ["window_end", "hashtag"], "left")
 
 
 def history(windows: DataFrame, n: int = 10) -> DataFrame:
@@ -108,12 +110,14 @@ def rollups(windows: DataFrame) -> DataFrame:
     periods = F.create_map(
         F.lit("hour"), window_start(minute_start, HOUR), F.lit("day"), window_start(minute_start, DAY)
     )
-    totals = (
+    per_tag = materialize(
         windows.select(F.explode(periods).alias("grain", "period_start"), "hashtag", "counts")
         .groupBy("grain", "period_start", "hashtag")
         .agg(F.coalesce(F.sum("counts"), F.lit(0)).alias("occurrences"), F.count("*").alias("n_windows"))
     )
-    return with_share(totals, ["grain", "period_start"], "occurrences", "tag_share")
+    totals = Lookup.of(per_tag.groupBy("grain", "period_start").agg(F.sum("occurrences").alias("total")))
+    share = F.try_divide("occurrences", "total").alias("tag_share")
+    return totals.join_to(per_tag, ["grain", "period_start"]).select(*per_tag.columns, share)
 
 
 def lifetimes(windows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import seconds_between
 from tagtide.operators.events import EVENT, accepted, latest_events, validate
 from tagtide.operators.graphs import pagerank, trace_roots
-from tagtide.session import materialize
+from tagtide.operators.joins import Lookup
+from tagtide.session import materialize_with
 
 
 def author_influence(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -27,20 +28,15 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     go in a circle.
     """
     events = latest_events(messages, parent=EVENT["in_reply_to_status_id_str"].string())
-    posts = materialize(events.selectExpr("post_id as node", "parent"))
-    replies = trace_roots(posts.join(posts.selectExpr("node as parent"), "parent", "left_semi"))
+    posts, n_posts = materialize_with(events.selectExpr("post_id as node", "parent"), F.count("*"))
+    present = Lookup(posts.selectExpr("node as parent"), n_posts)
+    replies = trace_roots(present.join_to(posts.where("parent is not null"), ["parent"], "left_semi"))
     roots = posts.join(replies, "node", "left_anti").selectExpr("node", "node as root", "0L as depth")
-    n_replies = replies.groupBy("root").count()
-    return (
-        roots.union(replies)
-        .join(n_replies, "root", "left")
-        .selectExpr(
-            "node as post_id",
-            "root as root_id",
-            "int(depth) as reply_depth",
-            "if(root is null, null, 1 + coalesce(count, 0)) as thread_size",
-        )
+    n_replies = Lookup.of(replies.groupBy("root").count())
+    threads = n_replies.join_to(roots.union(replies.where("root is not null")), ["root"], "left").selectExpr(
+        "node as post_id", "root as root_id", "int(depth) as reply_depth", "1 + coalesce(count, 0) as thread_size"
     )
+    return threads.unionByName(replies.where("root is null").selectExpr("node as post_id"), allowMissingColumns=True)
 
 
 def repost_links(messages: DataFrame) -> DataFrame:
@@ -49,14 +45,20 @@ def repost_links(messages: DataFrame) -> DataFrame:
     return accepted(checked).select("post_id", "posted_at", "original_id")
 
 
-def early_reposts(originals: DataFrame, reposts: DataFrame, within: timedelta) -> DataFrame:
-    """Pair the originals in one table of :func:`repost_links` with their timely reposts in another."""
-    published = originals.where("original_id is null").selectExpr(
-        "post_id as original_id", "posted_at as original_at"
+def early_reposts(new: DataFrame, old: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of an original and a timely repost that ``new`` :func:`repost_links` add to ``old`` ones."""
+    new, old = new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))
+    newly_reposted = old.join(new.selectExpr("original_id as post_id").distinct(), "post_id", "left_semi")
+    originals = Lookup.of(
+        new.unionByName(newly_reposted)
+        .where("original_id is null")
+        .selectExpr("post_id as original_id", "posted_at as original_at", "is_new as original_is_new")
     )
     lag = seconds_between("original_at", "posted_at").cast("bigint")
     return (
-        reposts.join(published, "original_id")
+        originals.join_to(new.unionByName(old).where("original_id is not null"), ["original_id"])
+        .where("is_new or original_is_new")
         .select("original_id", F.col("post_id").alias("repost_id"), lag.alias("lag_seconds"))
         .where(F.col("lag_seconds").between(0, within.total_seconds()))
+        .distinct()
     )

@@ -12,8 +12,6 @@ REGISTER_BITS = 14
 # A percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 2_000
 
-HEAVY_SUMMARY = "total bigint, counters array<struct<n: bigint, hashtag: string>>"
-
 
 def user_sketch() -> Column:
     """An aggregate that summarises ``user_name``. Names are hashed because sketches skip the empty string."""

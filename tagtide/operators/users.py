@@ -29,7 +29,7 @@ def most_active(activity: DataFrame, n: int = 20) -> DataFrame:
         F.count("*").alias("n_posts"), F.bit_count(hours_seen).alias("active_hours")
     )
     busiest = top_per_group(per_user, ["post_day"], [F.desc("n_posts"), "user_name"], n, "user_rank")
-    return with_share(busiest, ["post_day"], "n_posts", "post_share", whole=per_user).select(
+    return with_share(busiest, per_user, "post_day", "n_posts", "post_share").select(
         "post_day", "user_name", "n_posts", "post_share", "active_hours", "user_rank"
     )
 

@@ -1,12 +1,14 @@
 """Looking up the words of a text in a list, such as a lexicon or the tracked keywords."""
 
 import json
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import once
 from tagtide.functions.text import words
+from tagtide.operators.joins import Lookup
 
 # A list of up to this many words travels with the query, which then needs no shuffle.
 INLINE_LIMIT = 20_000
@@ -28,18 +30,17 @@ class WordList:
         """Add the values of a text's listed words, repeats included, in no fixed order. Null text gives null."""
         if self._inline is not None:
             return df.withColumn(output, self._inline_values(self._inline, text))
-        matches = (
-            df.select(text)
-            .distinct()
-            .select(F.sha2(text, 256).alias("_text"), F.explode(words(text)).alias("word"))
-            .join(self._entries.distinct(), "word")
-            .groupBy("_text")
-            .agg(F.collect_list("value").alias(output))
-        )
-        values = F.when(F.col(text).isNotNull(), F.coalesce(output, F.array()))
-        joined = df.withColumn("_text", F.sha2(text, 256)).join(matches, "_text", "left")
+        digest = F.sha2(text, 256).alias("_text")
+        used = df.select(text).distinct().select(digest, F.explode(words(text)).alias("word"))
+        matches = self._lookup.join_to(used, ["word"]).groupBy("_text").agg(F.collect_list("value").alias(output))
+        values = F.when(F.isnotnull(text), F.coalesce(output, F.array()))
+        joined = Lookup.of(matches).join_to(df.select("*", digest), ["_text"], "left")
         return joined.select(*df.columns, values.alias(output))
 
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup.of(self._entries.distinct())
+
     def _inline_values(self, entries: list[Row], text: str) -> Column:
         # Spark searches a map entry by entry, so the list is dealt into many tiny maps by hash.
         maps = [{} for _ in range(len(entries) + 1)]

@@ -21,9 +21,10 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_hashtags(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:
     """All that is left in the files of the hashtag table after compaction."""
-    table = new_store(spark).table(HASHTAGS).create()
+    store = new_store(spark)
+    table = store.table(HASHTAGS).create()
     table.upsert(open_dataset(spark, data_dir).read("hashtag_writes"))
-    maintenance.compact(table, as_of)
+    maintenance.compact(store, HASHTAGS, as_of)
     compacted = table.log()
     return compacted.writes.select(*HASHTAGS.columns, "write_id", compacted.expires_at())
 
@@ -49,7 +50,7 @@ def repair_hashtag_day(spark: SparkSession, data_dir: str, day: date = REPAIR_DA
     table = store.table(HASHTAGS).create()
     table.upsert(data.read("hashtag_writes"))
     maintenance.repair_hashtag_day(store, day, posts_from=data)
-    return table.read().withColumn("recounted", HASHTAGS.day() == day.isoformat())
+    return table.read().withColumn("recounted", HASHTAGS.is_on(day.isoformat()))
 
 
 def hashtag_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

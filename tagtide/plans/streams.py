@@ -71,9 +71,9 @@ def stream_negativity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant hashtags of the whole stream, from a summary of bounded size."""
-    output = scratch_folder(spark, "heavy-hashtags")
-    heavy.summarise_hashtags(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
-    return heavy.dominant_hashtags(spark, output)
+    store = new_store(spark)
+    heavy.summarise_hashtags(open_dataset(spark, data_dir).stream("posts"), store, to_the_end(spark))
+    return heavy.dominant_hashtags(store)
 
 
 def stream_activity_table(spark: SparkSession, data_dir: str, as_of: datetime = READ_TIME) -> DataFrame:

@@ -18,7 +18,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _WORTHWHILE_TASK_BYTES = 128 * 2**10
 
-# These make jobs faster; no result depends on them.
+# A checkpoint inherits the size estimate of its plan. In a loop of joins these multiply until planning takes
+# longer than running, so beyond this length a table is written instead, whose true size is known.
+_MAX_ESTIMATE_BITS = 1_000
+
+# These save time or space; no result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding, INT96, has no statistics, so filters on time could not skip row groups.
@@ -29,6 +33,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -59,10 +64,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tagtide/{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess at the size of ``df``, which for a plain scan is the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared folder, so that it survives lost executors without its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    if estimated_bytes(df).bit_length() <= _MAX_ESTIMATE_BITS:
+        shared_folder(spark)
+        return df.checkpoint()
+    table = scratch_folder(spark, "table")
+    df.write.parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -74,7 +89,7 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out over the cores ahead of costly per-row work. A large one is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_bytes = estimated_bytes(df)
     n_tasks = min(cores, n_bytes // _WORTHWHILE_TASK_BYTES)
     return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SMALLEST_SPLIT_BYTES else df
 

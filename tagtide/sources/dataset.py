@@ -1,6 +1,6 @@
 """Read-only collections of named tables, which the queries in :mod:`tagtide.plans` run on."""
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +48,9 @@ class Dataset:
     def channel(self, name: str) -> AppendFolder:
         return AppendFolder(self.spark, self._location(name), SCHEMAS[name])
 
-    def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
+    def log(self, spec: TableSpec, day: date | None = None) -> WriteLog:
         writes = self.read(LOG_NAMES[spec.name])
-        return WriteLog(spec, writes if days is None else writes.where(spec.day().isin(*days)))
+        return WriteLog(spec, writes.where(spec.is_on(day.isoformat())) if day else writes)
 
     def _location(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -69,8 +69,8 @@ class ChainDataset(Dataset):
             return super().stream(name)
         return post_writes(super().stream("post_messages")).select(*LOGS[name].columns, "write_id", "written_at")
 
-    def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
-        return Store(self.spark, f"{self.root}/store").log(spec, days)
+    def log(self, spec: TableSpec, day: date | None = None) -> WriteLog:
+        return Store(self.spark, f"{self.root}/store").log(spec, day)
 
     def _location(self, name: str) -> str:
         return f"{self.root}/{self._FEEDS[name]}" if name in self._FEEDS else super()._location(name)

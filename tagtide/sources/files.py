@@ -25,12 +25,12 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of a folder, without those that Spark treats as hidden."""
-        if not self.exists():
+    def names(self, pattern: str = "[^_.]*") -> list[str]:
+        """The sorted entries of a folder that match a glob, by default those that Spark does not treat as hidden."""
+        if not self._system.isDirectory(self._path):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path, matching))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -39,11 +39,16 @@ class Location:
         self._system.create(self._path, False).close()
 
     def move_files_into(self, target: "Location") -> None:
-        """Move every visible file below this folder to the same place below ``target``."""
-        target.make_folder()
-        for name in self.names():
-            entry, destination = self / name, target / name
-            if not entry.is_file():
-                entry.move_files_into(destination)
-            elif not self._system.rename(entry._path, destination._path) and not destination.exists():
-                raise OSError(f"Could not move {entry.uri} to {destination.uri}")
+        """Move the visible files below this folder to the same places below ``target``.
+
+        A folder that is not there yet is moved at a stroke. After a stop, a repeat moves what is left.
+        """
+        if not self.exists():
+            return
+        if target.exists():
+            for name in self.names():
+                (self / name).move_files_into(target / name)
+            return
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")

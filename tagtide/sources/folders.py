@@ -1,6 +1,5 @@
 """Parquet outputs that can be written again after a crash. Nothing here overwrites or deletes."""
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -53,7 +52,7 @@ class Versions:
         return self.root / f"v{number:08d}"
 
     def _names(self) -> list[str]:
-        return [name for name in self.root.names() if re.fullmatch(r"v\d{8}", name)]
+        return self.root.names("v" + "[0-9]" * 8)
 
 
 def publish_table(df: DataFrame, output: str) -> DataFrame:
@@ -127,7 +126,7 @@ class AppendFolder:
         stage(rows, self.root, label).move_files_into(self.root)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, [self.root] if self.root.names() else [], self.schema)
+        return read_folders(self.spark, [self.root] if self.root.exists() else [], self.schema)
 
     def stream(self) -> DataFrame:
         return stream_table(self.spark, self.root.uri, self.schema)
@@ -146,7 +145,7 @@ class DailyFolder(AppendFolder):
 
     def read_days_of(self, df: DataFrame, day: Column) -> DataFrame:
         """The stored rows of the days that occur in ``df``. Other days are not even listed."""
-        stored = set(self.root.names())
+        stored = set(self.root.names("day=*"))
         wanted = [f"day={value}" for value in days_of(df, day)] if stored else []
         return read_folders(self.spark, [self.root / name for name in wanted if name in stored], self.schema)
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tagtide.functions.times import MICROSECOND, shifted, utc_date
+from tagtide.functions.times import MICROSECOND, on_day, shifted, utc_date
 
 # A message is one JSON payload with its position in the feed and its arrival time.
 MESSAGES = "msg_id bigint, received_at timestamp, payload string"
@@ -57,8 +58,17 @@ class TableSpec:
         return f"{self.schema}, write_id bigint, written_at timestamp"
 
     def day(self) -> Column:
-        """A row's UTC day. The window that ends at midnight belongs to the day that it closes."""
-        return utc_date(shifted(self.time, -MICROSECOND) if self.time == "window_end" else self.time)
+        """A row's UTC day."""
+        return utc_date(shifted(self.time, -self._day_offset))
+
+    def is_on(self, day: str) -> Column:
+        """Whether a row's day is the given ISO date."""
+        return on_day(F.col(self.time), day, self._day_offset)
+
+    @property
+    def _day_offset(self) -> timedelta:
+        """The window that ends at midnight belongs to the day that it closes."""
+        return MICROSECOND if self.time == "window_end" else timedelta()
 
 
 POSTS = TableSpec(

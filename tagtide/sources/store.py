@@ -1,6 +1,6 @@
 """The store: one folder of keyed tables."""
 
-from collections.abc import Sequence
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import SparkSession
@@ -13,8 +13,8 @@ from tagtide.sources.tables import KeyedTable, WriteLog
 class Logs(Protocol):
     """What a job needs that only reads the stored tables: a store, or a dataset of exported logs."""
 
-    def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
-        """The writes to a table: all, or those to the rows of some days, given as ISO dates."""
+    def log(self, spec: TableSpec, day: date | None = None) -> WriteLog:
+        """The writes to a table: all, or those to the rows of one day."""
 
 
 class Store:
@@ -33,8 +33,8 @@ class Store:
     def table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
 
-    def log(self, spec: TableSpec, days: Sequence[str] | None = None) -> WriteLog:
-        return self.table(spec).log(days)
+    def log(self, spec: TableSpec, day: date | None = None) -> WriteLog:
+        return self.table(spec).log([day.isoformat()] if day else None)
 
     def undecodable(self) -> AppendFolder:
         return AppendFolder(self.spark, f"{self.root}/undecodable", REJECTED_MESSAGES)

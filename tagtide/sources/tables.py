@@ -17,6 +17,9 @@ from tagtide.sources.schemas import TableSpec
 
 Aggregate = Callable[[str], Column]
 
+# The part of a day's folder that takes the writes since it was last rewritten.
+_APPENDED = "appended"
+
 
 @dataclass(frozen=True)
 class WriteLog:
@@ -100,8 +103,8 @@ class KeyedTable:
         """Keys and values of the standing rows, expiry ignored."""
         return self.log().standing().select(*self.spec.columns)
 
-    def lookup(self, scope: DataFrame) -> WriteLog:
-        """The writes that match a row of ``scope``, which has the time column and any other key columns.
+    def last_writes(self, scope: DataFrame) -> DataFrame:
+        """The last write of each key that matches a row of ``scope``: the time and any other key columns.
 
         Only the days that ``scope`` touches are read, so the cost does not grow with the table's history.
         """
@@ -111,17 +114,18 @@ class KeyedTable:
         )
         spans = per_day.collect() if self.days() else []
         if not spans:
-            return self.log([])
+            return self.log([]).last_writes()
         days, firsts, lasts = zip(*spans)
         first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
         in_span = self.log(days).writes.where(F.col(time).between(first, last))
-        return WriteLog(self.spec, in_span.join(scope, scope.columns, "left_semi"))
+        # Spark moves this join ahead of the aggregate if the scope is small enough to broadcast.
+        return WriteLog(self.spec, in_span).last_writes().join(scope, scope.columns, "left_semi")
 
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
         """Write rows that bring their own ``write_id``. ``written_at`` is now unless they bring that too."""
         staged = self._stage(writes, label)
         for day in _days_in(staged):
-            (staged / f"day={day}").move_files_into(self._current_folder(day))
+            (staged / f"day={day}").move_files_into(self._current_folder(day) / _APPENDED)
 
     def accumulate(
         self, parts: DataFrame, label: str | None, combine: Mapping[str, Aggregate] | None = None
@@ -136,17 +140,17 @@ class KeyedTable:
         key, columns = self.spec.key, self.spec.columns
         merged = [(combine or {}).get(value, F.sum)(value).alias(value) for value in self.spec.values]
         with cached(parts):
-            stored = self.lookup(parts.select(*key)).last_writes().select(*columns, "write_id")
+            stored = self.last_writes(parts.select(*key)).select(*columns, "write_id")
             both = stored.unionByName(parts.select(*columns, F.lit(0).alias("write_id")))
             self.upsert(both.groupBy(*key).agg(*merged, (F.max("write_id") + 1).alias("write_id")), label)
 
-    def replace(self, old: WriteLog, rows: DataFrame, label: str | None) -> None:
-        """Let ``rows`` take the place of ``old``, a part of this table that covers their keys.
+    def replace(self, old: DataFrame, rows: DataFrame, label: str | None) -> None:
+        """Let ``rows`` take the place of ``old``, the last writes of a part of this table that covers their keys.
 
         Keys that ``rows`` lacks are deleted, and rows that did not change are not written again.
         """
         key, state = self.spec.key, [*self.spec.values, "deleted"]
-        before = old.last_writes().select(*key, "write_id", F.struct(*state).alias("before"))
+        before = old.select(*key, "write_id", F.struct(*state).alias("before"))
         after = rows.select(*self.spec.columns, F.lit(False).alias("deleted"))
         changes = (
             after.join(before, key, "full")
@@ -162,6 +166,12 @@ class KeyedTable:
             with self._versions(day).publishing() as version:
                 (staged / f"day={day}").move_files_into(version)
 
+    def compact(self, as_of: datetime) -> None:
+        """Drop repeated, superseded, deleted and expired rows. Days that can have none are not rewritten."""
+        contents = {day: self._current_folder(day).names() for day in self.days()}
+        days = [day for day, names in contents.items() if _APPENDED in names or (names and self.spec.retention)]
+        self.rewrite(self.log(days).live(as_of), days)
+
     def superseded_folders(self) -> list[str]:
         """Folders that rewritten days have left behind, for the owner of the storage to remove."""
         return [folder for day in self.days() for folder in self._versions(day).superseded()]
@@ -186,4 +196,4 @@ class KeyedTable:
 
 
 def _days_in(folder: Location) -> list[str]:
-    return [name.removeprefix("day=") for name in folder.names() if name.startswith("day=")]
+    return [name.removeprefix("day=") for name in folder.names("day=*")]

@@ -12,7 +12,7 @@ from tagtide.session import cached
 from tagtide.sources.folders import DailyFolder, days_of
 from tagtide.sources.schemas import ACTIVITY, POSTS, TableSpec
 from tagtide.sources.store import Store
-from tagtide.sources.tables import KeyedTable, WriteLog
+from tagtide.sources.tables import KeyedTable
 from tagtide.streaming.run import Run
 
 # Sessions are filed by their end: a new post can only touch those that end near or after it.
@@ -27,7 +27,7 @@ SESSIONS = TableSpec(
 def record_activity(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the activity table from a stream of post writes. A rewrite renews a row's 24 hours."""
     table = store.table(ACTIVITY).create()
-    return run.for_each_batch(posts.select(*ACTIVITY.columns, "write_id", "written_at"), table.upsert)
+    return run.for_each_batch(posts.select(*ACTIVITY.columns, "write_id", "written_at"), table.upsert, table)
 
 
 def open_first_deliveries(spark: SparkSession, location: str) -> DailyFolder:
@@ -60,18 +60,18 @@ def track_sessions(
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch.distinct()) as posts, cached(counted.unseen(posts, ACTIVITY.columns)) as fresh:
             near = _sessions_near(sessions, fresh, gap)
-            stored = near.standing().select(*SESSIONS.columns)
+            stored = near.where("not deleted").select(*SESSIONS.columns)
             sessions.replace(near, users.merge_sessions(users.as_sessions(fresh).unionByName(stored), gap), label)
             # Only now are the posts marked as counted, so a replay before this point finds them fresh again.
             counted.append(fresh, label)
 
-    return run.for_each_batch(activity.where("user_name is not null").select(*ACTIVITY.columns), write)
+    return run.for_each_batch(activity.where("user_name is not null").select(*ACTIVITY.columns), write, sessions)
 
 
-def _sessions_near(sessions: KeyedTable, posts: DataFrame, gap: timedelta) -> WriteLog:
-    """The writes to sessions that end no more than ``gap`` before their user's earliest new post."""
+def _sessions_near(sessions: KeyedTable, posts: DataFrame, gap: timedelta) -> DataFrame:
+    """The last writes of sessions that end no more than ``gap`` before their user's earliest new post."""
     reach = posts.groupBy("user_name").agg(shifted(F.min("posted_at"), -gap)).toDF("poster", "reach")
     stored_days = sessions.days()
     reached_days = days_of(reach, utc_date("reach")) if stored_days else []
     log = sessions.log([day for day in stored_days if reached_days and day >= reached_days[0]])
-    return WriteLog(SESSIONS, log.writes.join(reach, F.expr("user_name = poster and session_end >= reach"), "semi"))
+    return log.last_writes().join(reach, F.expr("user_name = poster and session_end >= reach"), "left_semi")

@@ -37,7 +37,7 @@ def count_hashtags(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
     def write(batch: DataFrame, label: str) -> None:
         table.accumulate(hashtags.count_per_window(hashtags.with_hashtags(batch)), label)
 
-    return run.for_each_batch(posts.select("posted_at", "content"), write)
+    return run.for_each_batch(posts.select("posted_at", "content"), write, table)
 
 
 def count_sentiments(posts: DataFrame, store: Store, scorer: Scorer, run: Run) -> StreamingQuery:
@@ -47,7 +47,7 @@ def count_sentiments(posts: DataFrame, store: Store, scorer: Scorer, run: Run) -
     def write(batch: DataFrame, label: str) -> None:
         table.accumulate(sentiment.count_per_window(sentiment.score_posts(batch, scorer)), label)
 
-    return run.for_each_batch(posts.select("posted_at", "content"), write)
+    return run.for_each_batch(posts.select("posted_at", "content"), write, table)
 
 
 def count_arrival_sentiments(posts: DataFrame, store: Store, scorer: Scorer, run: Run) -> StreamingQuery:
@@ -58,7 +58,7 @@ def count_arrival_sentiments(posts: DataFrame, store: Store, scorer: Scorer, run
         counts = sentiment.count_per_window(sentiment.score_posts(batch, scorer), "written_at", top_class="keep")
         table.accumulate(counts.withColumn("scored", sum(map(F.col, CLASSES))).where("scored > 0"), label)
 
-    return run.for_each_batch(posts.select("written_at", "content"), write)
+    return run.for_each_batch(posts.select("written_at", "content"), write, table)
 
 
 def measure_volume(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
@@ -68,7 +68,7 @@ def measure_volume(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
     def write(batch: DataFrame, label: str) -> None:
         table.accumulate(monitoring.post_volume(batch), label, combine={"max_delay": F.max})
 
-    return run.for_each_batch(posts.select("posted_at", "written_at"), write)
+    return run.for_each_batch(posts.select("posted_at", "written_at"), write, table)
 
 
 def late_posts(store: Store) -> AppendFolder:
@@ -101,4 +101,4 @@ def count_on_time(
             lambda: late_posts(store).append(batch.where(is_late), label),
         )
 
-    return run.for_each_batch(posts, write)
+    return run.for_each_batch(posts, write, table)

@@ -10,7 +10,7 @@ from tagtide.operators.sentiment import Scorer
 from tagtide.operators.series import fill_windows, span_of
 from tagtide.session import fan_out
 from tagtide.sources.channels import Source
-from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS
+from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS, STORED_TABLES
 from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
@@ -36,7 +36,8 @@ def digest(source: Source, store: Store, scorer: Scorer, run: Run) -> StreamingQ
         )
 
     # In a stream the clock gives the time of the batch, which stays the same when the batch is replayed.
-    return run.for_each_batch(source.stream().withColumn("written_at", F.current_timestamp()), write)
+    messages = source.stream().withColumn("written_at", F.current_timestamp())
+    return run.for_each_batch(messages, write, *map(store.table, STORED_TABLES))
 
 
 def _tag_counts(posts: DataFrame) -> DataFrame:

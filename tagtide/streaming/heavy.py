@@ -1,13 +1,15 @@
 """The dominant hashtags of a whole stream, in memory that does not grow with the number of tags."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.functions.times import DAY, window_start
 from tagtide.operators.hashtags import with_hashtags
-from tagtide.operators.sketches import HEAVY_SUMMARY, heavy_hashtags, merge_heavy_summary
+from tagtide.operators.sketches import heavy_hashtags, merge_heavy_summary
 from tagtide.session import cached
-from tagtide.sources.folders import Versions, read_folders
+from tagtide.sources.schemas import TableSpec
+from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
 # With this many counters a count is at most 0.05% of all uses too low. Reporting from 0.4% on then
@@ -15,31 +17,37 @@ from tagtide.streaming.run import Run
 CAPACITY = 2_000
 MIN_SHARE = 0.004
 
+# One row per day of running, which summarises the whole stream up to the last batch of that day.
+HASHTAG_SUMMARY = TableSpec(
+    "hashtag_summary",
+    key_types={"run_day": "timestamp"},
+    value_types={"total": "bigint", "counters": "array<struct<n: bigint, hashtag: string>>"},
+    time="run_day",
+)
 
-def summarise_hashtags(posts: DataFrame, output: str, run: Run, capacity: int = CAPACITY) -> StreamingQuery:
-    """Publish a new summary after each batch. The summary is all that is carried to the next."""
-    spark = posts.sparkSession
-    summaries = Versions(spark, output)
+
+def summarise_hashtags(posts: DataFrame, store: Store, run: Run, capacity: int = CAPACITY) -> StreamingQuery:
+    """Fold each batch into a summary of ``capacity`` counters, which is all that is carried to the next."""
+    table = store.table(HASHTAG_SUMMARY).create()
 
     def write(batch: DataFrame, label: str) -> None:
-        latest = summaries.latest()
-        if latest and (latest / label).exists():
-            return
         uses = with_hashtags(batch).select(F.explode("hashtags").alias("hashtag"))
         with cached(uses.groupBy("hashtag").agg(F.count("*").alias("n"))) as counts:
-            merged = merge_heavy_summary(read_summary(spark, output), counts, capacity)
-            with summaries.publishing() as version:
-                merged.write.parquet((version / label).uri)
+            summary = merge_heavy_summary(latest_summary(store), counts, capacity)
+            # The total rises whenever the summary changes, so it can order the writes.
+            stamps = {"run_day": window_start(F.current_timestamp(), DAY), "write_id": F.col("total")}
+            table.upsert(summary.withColumns(stamps), label)
 
-    return run.for_each_batch(posts.select("content"), write)
+    return run.for_each_batch(posts.select("content"), write, table)
 
 
-def read_summary(spark: SparkSession, output: str) -> DataFrame:
-    """The one row of the latest summary, or none before the first batch."""
-    latest = Versions(spark, output).latest()
-    return read_folders(spark, [latest] if latest else [], HEAVY_SUMMARY)
+def latest_summary(store: Store) -> DataFrame:
+    """The one row of the current summary, or none before the first batch."""
+    table = store.table(HASHTAG_SUMMARY)
+    # Two days are read in case the clock was set back across midnight.
+    return table.log(table.days()[-2:]).writes.orderBy(F.desc("write_id")).limit(1)
 
 
-def dominant_hashtags(spark: SparkSession, output: str, min_share: float = MIN_SHARE) -> DataFrame:
+def dominant_hashtags(store: Store, min_share: float = MIN_SHARE) -> DataFrame:
     """The tags with at least ``min_share`` of all uses so far, their counts and the exact total."""
-    return heavy_hashtags(read_summary(spark, output), min_share)
+    return heavy_hashtags(latest_summary(store), min_share)

@@ -36,7 +36,7 @@ def match_early_reposts(source: Source, output: str, run: Run, within: timedelta
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch.distinct()) as new:
             old = seen.read_days_of(new.select(F.explode(days_in_reach).alias("day")), F.col("day"))
-            found = early_reposts(old.union(new), new, within).union(early_reposts(new, old, within)).distinct()
+            found = early_reposts(new, old, within)
             pairs.append(without_known(found, pairs.read(), found.columns), label)
             seen.append(without_known(new, old, new.columns), label)
 

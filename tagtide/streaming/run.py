@@ -2,21 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.functions.times import MINUTE
 from tagtide.session import spread
+from tagtide.sources.tables import KeyedTable
 
 
 @dataclass(frozen=True)
 class Run:
-    """A job takes a micro-batch every ``interval``. Without one it takes what is there and stops."""
+    """A job takes a micro-batch every ``interval``. Without one it takes what is there and stops.
+
+    With ``compact_every``, it also compacts its keyed tables each time it has taken that many batches.
+    """
 
     checkpoint: str
     interval: timedelta | None = MINUTE
+    compact_every: int | None = None
 
     def stage(self, name: str) -> "Run":
         """The same pace with a checkpoint of its own, for one of several jobs that run together."""
@@ -31,8 +36,10 @@ class Run:
         query.awaitTermination()
         return query
 
-    def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Start a query that hands ``write`` each micro-batch and a label.
+    def for_each_batch(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], None], *tables: KeyedTable
+    ) -> StreamingQuery:
+        """Start a query that hands ``write`` each micro-batch and a label. ``tables`` are those that it keeps.
 
         A batch that is replayed after a stop has the same label, by which outputs take it only once.
         The label includes the checkpoint's identity, so a new checkpoint is never taken for a replay.
@@ -41,5 +48,8 @@ class Run:
         def labelled(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(spread(batch), f"{query_id}-{batch_id}")
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                for table in tables:
+                    table.compact(datetime.now(UTC))
 
         return self.start(stream.writeStream.foreachBatch(labelled))

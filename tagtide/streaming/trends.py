@@ -40,23 +40,22 @@ def rank_sliding_trends(
 ) -> StreamingQuery:
     """Keep the ``n`` top hashtags of every sliding window. A tag that is pushed out leaves no row."""
     totals, ranking = store.table(SLIDING_COUNTS).create(), store.table(SLIDING_TRENDS).create()
-    key, columns = SLIDING_COUNTS.key, SLIDING_COUNTS.columns
+    key = SLIDING_COUNTS.key
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(hashtags.count_per_sliding_window(hashtags.with_hashtags(batch), length, slide)) as counts:
             totals.accumulate(counts, label)
             # Counts only grow, so a new leader either led before or was used in this batch.
-            former = ranking.lookup(counts.select("window_end"))
-            raised = totals.lookup(counts.select(*key))
+            former = ranking.last_writes(counts.select("window_end").distinct())
             candidates = (
-                raised.writes.select(*columns)
-                .union(former.standing().select(*columns))
+                totals.last_writes(counts.select(*key))
+                .unionByName(former.where("not deleted").drop("tag_rank"))
                 .groupBy(*key)
                 .agg(F.max("counts").alias("counts"))
             )
             ranking.replace(former, hashtags.leaders(candidates, n), label)
 
-    return run.for_each_batch(posts.select("posted_at", "content"), write)
+    return run.for_each_batch(posts.select("posted_at", "content"), write, totals, ranking)
 
 
 def alert_on_negativity(
@@ -78,6 +77,6 @@ def alert_on_negativity(
         with cached(sentiment.per_keyword(scored, window_end("posted_at", length).alias("window_end"))) as counts:
             totals.accumulate(counts, label)
             touched = counts.select(*KEYWORD_TONE.key)
-            alerts.replace(alerts.lookup(touched), totals.lookup(touched).standing().where(alarming), label)
+            alerts.replace(alerts.last_writes(touched), totals.last_writes(touched).where(alarming), label)
 
-    return run.for_each_batch(posts.select("posted_at", "content"), write)
+    return run.for_each_batch(posts.select("posted_at", "content"), write, totals, alerts)

@@ -54,3 +54,12 @@ def medium_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_db(medium_dir):
     return connect(medium_dir)
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging the small partitions of a test into one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

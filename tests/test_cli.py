@@ -33,7 +33,8 @@ def root(tagtide, odd_dir, tmp_path_factory):
         ("histogram --store {root}/store --as-of 2025-03-13T12:30", "peak"),
         ("retention --store {root}/store", "sentiments"),
         ("query entity_hashtag_counts --data {root}", "n_posts"),
-        ("compact hashtags --store {root}/store --day 2025-03-10", "day=2025-03-10"),
+        ("read activity --store {root}/store", "user_name"),
+        ("compact hashtags --store {root}/store", "day=2025-03-10"),
     ],
 )
 def test_commands_work_on_what_the_chain_wrote(tagtide, root, capsys, line, shown):

@@ -10,6 +10,7 @@ from tagtide.operators import sketches
 from tagtide.plans import common_sql as sql
 from tagtide.plans.catalog import QUERIES
 from tagtide.sources.folders import AppendFolder
+from tagtide.sources.store import Store
 from tagtide.streaming import heavy
 from tagtide.streaming.run import Run
 from tests.support import frame, rows, sql_rows
@@ -85,17 +86,17 @@ def test_heavy_hashtags(spark, medium_dir, medium_db):
 def test_a_full_summary_stays_bounded_across_batches_and_replays(spark, tmp_path):
     chance, capacity, exact = random.Random(1), 10, Counter()
     posts = AppendFolder(spark, str(tmp_path / "posts"), "content string")
-    output, run = str(tmp_path / "summary"), Run(str(tmp_path / "checkpoint"), interval=None)
+    store, run = Store(spark, str(tmp_path / "store")), Run(str(tmp_path / "checkpoint"), interval=None)
     for batch in range(3):
         tags = [f"#{int(chance.paretovariate(0.7)) + batch}" for _ in range(500)]
         exact.update(tags)
         posts.append(frame(spark, "content string", zip(tags)), str(batch))
-        heavy.summarise_hashtags(posts.stream(), output, run, capacity)
+        heavy.summarise_hashtags(posts.stream(), store, run, capacity)
         # Without its commit record, the next run takes the batch again.
         for record in (tmp_path / "checkpoint" / "commits").glob(f"*{batch}*"):
             record.unlink()
 
-    summary = heavy.read_summary(spark, output).first()
+    summary = heavy.latest_summary(store).first()
     counters = Counter({tag: n for n, tag in summary.counters})
     assert summary.total == exact.total() and len(counters) <= capacity < len(exact)
     assert all(0 <= exact[tag] - counters[tag] <= summary.total / (capacity + 1) for tag in exact)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tagtide.operators.graphs import connected_components, pagerank, trace_roots
+from tagtide.session import estimated_bytes, materialize
 from tests.support import assert_same_rows, frame, rows
 
 EDGES = "node bigint, neighbour bigint"
@@ -41,12 +42,22 @@ def test_pagerank_over_several_lanes_equals_the_matrix_form(spark):
 
 
 def test_roots_of_a_deep_chain_beside_cycles(spark):
-    chain = [(node, node - 1) for node in range(1, 70)]
-    cycles = [(100, 100), (101, 102), (102, 103), (103, 101), (104, 101)]
+    chain = [(node, node - 1) for node in range(1, 1100)]
+    cycles = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -2)]
 
     traced = trace_roots(frame(spark, LINKS, chain + cycles))
 
     assert_same_rows(rows(traced), [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycles])
+    assert traced.rdd.getNumPartitions() < 200
+
+
+def test_size_estimates_do_not_compound_over_many_passes(spark):
+    nodes = spark.range(3, numPartitions=1)
+    for _ in range(12):
+        nodes = materialize(nodes.join(nodes.hint("broadcast"), "id"))
+
+    assert estimated_bytes(nodes).bit_length() <= 1000
+    assert nodes.count() == 3
 
 
 def test_empty_graphs(spark):

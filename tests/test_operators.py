@@ -19,15 +19,6 @@ from tests.support import MISSING, account, assert_same_rows, at, event, frame,
 inlined_and_joined = pytest.mark.parametrize("inline_limit", [INLINE_LIMIT, 1], ids=["inlined", "joined"])
 
 
-@pytest.fixture
-def many_slices(spark):
-    """Keep Spark from merging the small partitions of a test into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def test_an_event_is_rejected_for_the_first_rule_that_it_breaks(spark):
     cases = {
         event(): None,

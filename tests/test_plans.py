@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tagtide.operators import hashtags
 from tagtide.plans.catalog import QUERIES
+from tagtide.sources.dataset import open_dataset
 from tests.support import final_plan
 
 
@@ -26,18 +28,27 @@ def test_a_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["archive_facets", "most_active_users", "term_weights_by_occurrence", "trending_hashtags"]
-)
+@pytest.mark.parametrize("name", ["archive_facets", "most_active_users", "term_weights_by_occurrence"])
 def test_an_input_that_is_used_twice_is_shuffled_once(plan_of, name):
     assert len(re.findall(r"partial_max_by.*\n|partial_max\(write_id.*\n", plan_of(name))) == 1
 
 
-@pytest.mark.parametrize("name", ["trending_hashtags", "hashtag_history", "keyword_hashtags", "area_top_hashtags"])
+@pytest.mark.parametrize("name", ["hashtag_history", "keyword_hashtags", "area_top_hashtags"])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
+def test_the_leaders_of_a_window_are_cut_before_the_shuffle(spark, odd_dir):
+    leaders = hashtags.leaders(open_dataset(spark, odd_dir).read("hashtag_writes"), 5)
+
+    assert re.search(r"WindowGroupLimit .*Partial", final_plan(leaders))
+
+
+@pytest.mark.parametrize("name", ["trending_hashtags", "sentiment_counts_filled", "sentiment_stack_hourly"])
+def test_branches_start_from_a_checkpoint_and_not_from_the_table_again(plan_of, name):
+    assert "FileScan" not in plan_of(name)
+
+
 @pytest.mark.parametrize(("name", "column"), [("hashtag_counts", "user_name"), ("feed_gaps", "content")])
 def test_unused_columns_are_not_read(plan_of, name, column):
     assert column not in plan_of(name)

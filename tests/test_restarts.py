@@ -54,12 +54,12 @@ def run_in_pieces(spark, odd_dir, tmp_path, monkeypatch):
 
 
 def _interrupt_each_write_once(monkeypatch) -> set[str]:
-    """Make every write fail once, after it has made its first folder of files visible."""
+    """Make every write fail once, after it has made its first file or folder visible."""
     move, interrupted = Location.move_files_into, set()
 
     def move_then_fail(source: Location, target: Location) -> None:
         move(source, target)
-        write = re.sub(r"/day=[^/]*$", "", source.uri)
+        write = re.match(r".*/_staged/[^/]+", source.uri).group()
         if write not in interrupted:
             interrupted.add(write)
             raise OSError("planned interruption")

@@ -1,5 +1,6 @@
 """Watermarks, sources, side outputs and continuous running."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -69,6 +70,13 @@ def test_late_rows_are_kept_whole(post, store, run):
     assert rows(counts.late_posts(store).read()) == [("#late", at("00:00:59"), "Ann", "#late", 1, at("00:03:00"))]
 
 
+def test_a_stream_can_compact_its_table_between_batches(post, store, run):
+    for _ in range(2):
+        counts.count_hashtags(post(("00:00:05", "#a")), store, replace(run, compact_every=2))
+
+    assert rows(store.log(HASHTAGS).writes.select(*HASHTAGS.columns)) == [("#a", at("00:01:00"), 2)]
+
+
 def test_later_posts_withdraw_an_alert(post, store, keywords, scorer, run):
     alerts = store.table(trends.NEGATIVITY_ALERTS)
     angry = post(*[("00:01:00", "bad rail")] * 3, *[("00:02:00", "rail")] * 2)

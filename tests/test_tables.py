@@ -63,18 +63,18 @@ def test_a_row_expires_24_hours_after_its_last_write(table):
 def test_a_labelled_batch_is_added_once_even_after_compaction(spark, table):
     table.accumulate(counts(spark, ("#a", MINUTE_1, 2)), "first")
     table.accumulate(counts(spark, ("#a", MINUTE_1, 3)), "second")
-    maintenance.compact(table, AS_OF)
+    table.compact(AS_OF)
     table.accumulate(counts(spark, ("#a", MINUTE_1, 3)), "second")
 
     assert rows(table.read()) == [("#a", MINUTE_1, 5)]
 
 
 def test_a_deleted_row_can_return(spark, table):
-    table.replace(table.log(), counts(spark, ("#a", MINUTE_1, 1), ("#b", MINUTE_1, 1)), None)
-    table.replace(table.log(), counts(spark, ("#b", MINUTE_1, 1)), None)
+    table.replace(table.log().last_writes(), counts(spark, ("#a", MINUTE_1, 1), ("#b", MINUTE_1, 1)), None)
+    table.replace(table.log().last_writes(), counts(spark, ("#b", MINUTE_1, 1)), None)
     assert rows(table.read()) == [("#b", MINUTE_1, 1)]
 
-    table.replace(table.log(), counts(spark, ("#a", MINUTE_1, 9), ("#b", MINUTE_1, 1)), None)
+    table.replace(table.log().last_writes(), counts(spark, ("#a", MINUTE_1, 9), ("#b", MINUTE_1, 1)), None)
     assert_same_rows(rows(table.read()), [("#a", MINUTE_1, 9), ("#b", MINUTE_1, 1)])
     assert table.log().writes.where("hashtag = '#b'").count() == 1
 
@@ -82,9 +82,9 @@ def test_a_deleted_row_can_return(spark, table):
 def test_a_lookup_opens_only_the_days_that_it_needs(spark, table):
     upsert(table, ("#a", MINUTE_1, 1, 1, AS_OF), ("#a", NEXT_DAY, 1, 2, AS_OF))
 
-    found = table.lookup(frame(spark, "window_end timestamp", [(NEXT_DAY,)]))
+    found = table.last_writes(frame(spark, "window_end timestamp", [(NEXT_DAY,)]))
 
-    assert [Path(file).parts[-3] for file in found.writes.inputFiles()] == ["day=2025-03-11"]
+    assert [Path(file).parts[-4] for file in found.inputFiles()] == ["day=2025-03-11"]
 
 
 def test_compaction_can_stop_midway_and_be_repeated(table, monkeypatch):
@@ -100,16 +100,28 @@ def test_compaction_can_stop_midway_and_be_repeated(table, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "touch", fail_on_last_day)
-        maintenance.compact(table, AS_OF)
+        table.compact(AS_OF)
     assert_same_rows(rows(table.log().live(AS_OF)), live)
 
-    maintenance.compact(table, AS_OF)
+    table.compact(AS_OF)
     assert_same_rows(rows(table.log().live(AS_OF)), live)
     assert table.log().writes.count() == len(live) == 2
     in_use = {str(Path(file.removeprefix("file://")).parent) for file in table.log().writes.inputFiles()}
     assert table.superseded_folders() and in_use.isdisjoint(table.superseded_folders())
 
 
+def test_compaction_leaves_days_alone_that_have_not_changed(store):
+    posts = store.table(POSTS)
+    upsert(posts, ("1", MINUTE_1, "Ann", "a", 1, AS_OF), ("2", NEXT_DAY, "Ann", "b", 2, AS_OF))
+    posts.compact(AS_OF)
+    upsert(posts, ("2", NEXT_DAY, "Ann", "c", 3, AS_OF))
+
+    posts.compact(AS_OF)
+
+    versions = sorted(Path(file).parts[-3:-1] for file in posts.log().writes.inputFiles())
+    assert versions == [("day=2025-03-10", "v00000001"), ("day=2025-03-11", "v00000002")]
+
+
 def test_repair_replaces_one_day_however_often_it_runs(store, table):
     midnight = at("00:00:00", day=11)
     upsert(table, ("#wrong", MINUTE_1, 9, 1, AS_OF), ("#a", midnight, 9, 2, AS_OF), ("#a", NEXT_DAY, 9, 3, AS_OF))
@@ -140,7 +152,7 @@ def test_a_second_backfill_changes_nothing(spark, store, tmp_path):
 def test_rollups_outlast_the_minutes_that_they_sum(store, table):
     upsert(table, ("#a", MINUTE_1, 2, 1, MINUTE_1), ("#a", NEXT_DAY, 3, 2, NEXT_DAY))
     maintenance.roll_up_hashtags(store, store, date(2025, 3, 10))
-    maintenance.compact(table, AS_OF)
+    table.compact(AS_OF)
 
     rollups = maintenance.roll_up_hashtags(store, store).where("grain = 'day'")
 
@@ -151,7 +163,7 @@ def test_user_sketches_outlast_the_activity_that_they_summarise(store):
     activity = store.table(ACTIVITY)
     upsert(activity, ("1", MINUTE_1, "Ann", 1, MINUTE_1), ("2", MINUTE_1, "", 2, AS_OF))
     maintenance.sketch_users(store, store)
-    maintenance.compact(activity, AS_OF)
+    activity.compact(AS_OF)
     upsert(activity, ("3", MINUTE_1, "Cy", 3, AS_OF))
 
     assert rows(maintenance.sketch_users(store, store)) == [(at("00:00:00"), 3, 3)]
