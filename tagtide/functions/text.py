@@ -42,11 +42,10 @@ def sentences(text: Column | str) -> Column:
 
 def longest_sentence(text: Column | str) -> Column:
     """The sentence with the most code points, the first on ties, or null if there is none."""
-    return F.aggregate(
-        sentences(text),
-        F.lit(None).cast("string"),
-        lambda best, sentence: F.when(F.length(best) >= F.length(sentence), best).otherwise(sentence),
+    ranked = F.transform(
+        sentences(text), lambda sentence, place: F.struct(F.length(sentence), -place, sentence.alias("sentence"))
     )
+    return F.array_max(ranked)["sentence"]
 
 
 def cloud_terms(hashtag: Column | str) -> Column:

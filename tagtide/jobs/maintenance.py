@@ -17,7 +17,7 @@ from tagtide.session import cached, materialize
 from tagtide.sources.folders import days_of, publish_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, STORED_TABLES, TableSpec
 from tagtide.sources.store import Logs, Store
-from tagtide.sources.tables import KeyedTable
+from tagtide.sources.tables import KeyedTable, write_id_after
 
 ROLLUPS = TableSpec(
     "hashtag_rollups",
@@ -47,18 +47,22 @@ def compact(store: Store, spec: TableSpec, as_of: datetime) -> list[str]:
     return table.superseded_folders()
 
 
+def recount_hashtags(store: Logs, day: date | None = None) -> DataFrame:
+    """What the hashtag table should hold by the stored posts, each counted once in the minute it was made."""
+    return hashtags.count_per_window(store.log(POSTS, day).derive(hashtags.with_hashtags).standing())
+
+
 def repair_hashtag_day(store: Store, day: date, posts_from: Logs | None = None) -> None:
     """Replace one day of the hashtag table with a recount of the posts made that day.
 
     The posts are the store's own unless ``posts_from`` names another place.
     """
     days = [day.isoformat()]
-    log = (posts_from or store).log(POSTS, day)
-    recount = hashtags.count_per_window(log.derive(hashtags.with_hashtags).standing())
+    recount = recount_hashtags(posts_from or store, day)
     table = store.table(HASHTAGS)
     # The recount outranks every write that it replaces, should one of them be loaded again.
-    next_write = table.log(days).writes.agg(F.coalesce(F.max("write_id"), F.lit(0)) + 1).scalar()
-    table.rewrite(recount.withColumn("write_id", next_write), days)
+    last_write = table.log(days).writes.agg(F.max("write_id")).scalar()
+    table.rewrite(recount.withColumn("write_id", write_id_after(last_write)), days)
 
 
 def backfill_posts(archive: DataFrame, store: Store, quarantine: str) -> DataFrame:

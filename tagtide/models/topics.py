@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -34,9 +35,12 @@ class TopicModel:
         return cls(vectorizer, lda.fit(vectorizer.transform(documents)))
 
     def top_terms(self, n: int) -> list[str]:
-        """The ``n`` likeliest words of each topic from 0 on, separated by spaces."""
-        vocabulary, weights = self.vectorizer.vocabulary, self.lda.topicsMatrix().toArray()
-        return ["", *(" ".join(vocabulary[index] for index in (-topic).argsort()[:n]) for topic in weights.T)]
+        """For each topic from 0 on, the ``n`` words that are common in it and rare in the others."""
+        weights = self.lda.topicsMatrix().toArray()
+        in_topic = weights / weights.sum(axis=0)
+        overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+        best_first = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)
+        return ["", *map(" ".join, np.array(self.vectorizer.vocabulary, object)[best_first[:n].T])]
 
     def assign(self, documents: DataFrame, n_terms: int) -> DataFrame:
         """Add each document's strongest ``topic`` and that topic's ``top_terms``."""

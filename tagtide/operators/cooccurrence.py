@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.graphs import connected_components
 from tagtide.operators.joins import Lookup
-from tagtide.session import materialize
+from tagtide.session import materialize, shuffle_partitions
 
 # Tags are paired in blocks of about this many, so that no row expands to more than a few thousand pairs.
 BLOCK_SIZE = 64
@@ -74,6 +74,6 @@ def _block_pairs(tag_sets: DataFrame, frequent: DataFrame, block_size: int) -> D
         .agg(F.collect_list("tag").alias("first"))
     )
     partners = blocks.selectExpr("pile", "block as partner", "first as second")
-    n_tasks = int(tag_sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    combinations = blocks.join(partners, "pile").repartition(n_tasks, "pile", "block", "partner")
+    # The number is given because these rows are small but expand a lot, so their tasks must not be merged.
+    combinations = blocks.join(partners, "pile").repartition(shuffle_partitions(blocks), "pile", "block", "partner")
     return combinations.select("first", "second", "posts")

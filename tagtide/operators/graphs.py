@@ -1,12 +1,13 @@
 """Iterative graph algorithms as joins. Every pass is checkpointed, so a lost executor costs one pass."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import Lookup
-from tagtide.session import cached, materialize, materialize_with
+from tagtide.operators.joins import ROWS_PER_LANE, Lookup
+from tagtide.session import cached, materialize, materialize_with, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,51 +45,56 @@ def _followed_by(later: Lookup, earlier: Lookup) -> Lookup:
     return Lookup.of(followed.selectExpr("node", "coalesce(final, component) as component"))
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = 1_000_000) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """Weighted PageRank of ``(source, target, weight)`` edges: ``node``, ``incoming`` weight and ``rank``.
 
     A rank is an even share, the same for all, plus what the node ``received`` over edges. Most nodes
-    of a social graph never receive anything, so the edges that leave them are summed up once and
-    only the others are joined in each iteration. A node with very many edges sends over several lanes.
+    of a social graph never receive anything, so what all pass on from their even share is summed up
+    once, and each iteration joins only the edges that leave a receiver.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) as (node, outgoing, incoming)")
-    degrees = ends.groupBy("node").agg(
-        F.sum("outgoing").alias("outgoing"),
-        F.sum("incoming").alias("incoming"),
-        F.expr(f"1 + count_if(outgoing > 0) div {edges_per_lane} as n_lanes"),
-    )
-    nodes, n_nodes = materialize_with(degrees, F.count("*"))
-    if not n_nodes:
-        return nodes.selectExpr("node", "incoming", "0D as rank")
+    edges, n_edges = materialize_with(edges, F.count("*"))
+    nodes = _degrees(edges, edges_per_lane)
+    if not n_edges:
+        return nodes.table.selectExpr("node", "incoming", "0D as rank")
 
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").withColumns(
+    shares = nodes.join_to(edges.withColumnRenamed("source", "node"), ["node"]).withColumns(
         {"share": damping * F.col("weight") / F.col("outgoing"), "lane": F.pmod(F.xxhash64("target"), "n_lanes")}
     )
-    summed = shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("share"))
-    from_even_shares = materialize(summed.join(nodes, "node").select("node", "n_lanes", "share"))
-    # Cached as partitioned, these edges are shuffled once and not in every iteration.
-    from_receivers = shares.where("incoming > 0").select("source", "lane", "target", "share")
-
-    even_share = 1 / n_nodes
-    received = from_even_shares.withColumnRenamed("share", "received").limit(0)
-    with cached(from_receivers.repartition("source", "lane")) as links:
+    inflows = shares.groupBy("target").sum("share").toDF("node", "inflow")
+    receivers = materialize(inflows.join(nodes.table, "node").select("node", "n_lanes", "inflow"))
+    n_tasks = min(shuffle_partitions(edges), math.ceil(n_edges / edges_per_lane))
+
+    even_share = 1 / nodes.n_rows
+    received = receivers.toDF("node", "n_lanes", "received").limit(0)
+    # Cached as partitioned, the edges are shuffled once and not in every iteration.
+    with cached(shares.where("incoming > 0").repartition(n_tasks, "node", "lane")) as links:
         for _ in range(iterations):
-            senders = received.selectExpr("node as source", "explode(sequence(0, n_lanes - 1)) as lane", "received")
-            passed = links.join(senders.hint("shuffle_hash"), ["source", "lane"])
+            senders = received.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
+            passed_on = links.join(senders.hint("shuffle_hash"), ["node", "lane"])
             totals = (
-                from_even_shares.withColumn("share", F.col("share") * even_share)
-                .union(passed.selectExpr("target", "1L", "share * received"))
+                receivers.select("node", "n_lanes", (F.col("inflow") * even_share).alias("amount"))
+                .unionByName(passed_on.selectExpr("target as node", "1L as n_lanes", "share * received as amount"))
                 .groupBy("node")
-                .agg(F.max("n_lanes").alias("n_lanes"), F.sum("share").alias("received"))
+                .agg(F.max("n_lanes").alias("n_lanes"), F.sum("amount").alias("received"))
             )
-            received, passed_in_all = materialize_with(totals, F.sum("received"))
+            received, received_in_all = materialize_with(totals, F.sum("received"))
             # Whatever did not travel along an edge, by damping or for lack of one, is spread evenly.
-            even_share = (1 - passed_in_all) / n_nodes
+            even_share = (1 - received_in_all) / nodes.n_rows
 
     rank = F.coalesce("received", F.lit(0.0)) + even_share
-    ranked = nodes.join(received, "node", "left")
-    return ranked.select("node", "incoming", rank.alias("rank"))
+    return nodes.table.join(received, "node", "left").select("node", "incoming", rank.alias("rank"))
+
+
+def _degrees(edges: DataFrame, edges_per_lane: int) -> Lookup:
+    """Each node's outgoing and incoming weight, and over how many lanes its outgoing edges are dealt out."""
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) as (node, outgoing, incoming)")
+    return Lookup.of(
+        ends.groupBy("node").agg(
+            F.sum("outgoing").alias("outgoing"),
+            F.sum("incoming").alias("incoming"),
+            F.expr(f"1 + count_if(outgoing > 0) div {edges_per_lane} as n_lanes"),
+        )
+    )
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, MINUTE, seconds_between, shifted, utc_date, window_end, window_start
-from tagtide.operators.events import validate
+from tagtide.operators.events import EVENT, json_objects, validate
+from tagtide.operators.wordlists import Keywords
+from tagtide.sources.schemas import HASHTAGS
 from tagtide.sources.tables import WriteLog
 
 
@@ -104,3 +106,32 @@ def retention(log: WriteLog, as_of: datetime) -> DataFrame:
             "live",
         )
     )
+
+
+def keyword_yield(messages: DataFrame, keywords: Keywords) -> DataFrame:
+    """The raw events that each tracked keyword catches, and those that the collector would lose without it."""
+    events = keywords.attach(json_objects(messages, text=EVENT["text"].string()), "text")
+    caught = (
+        events.select(F.explode("keywords").alias("keyword"), (F.size("keywords") == 1).alias("alone"), "received_at")
+        .groupBy("keyword")
+        .agg(
+            F.count("*").alias("caught"),
+            F.count_if("alone").alias("caught_alone"),
+            F.max("received_at").alias("last_caught_at"),
+        )
+    )
+    return keywords.words.toDF("keyword").distinct().join(caught, "keyword", "left").fillna(0)
+
+
+def hashtag_drift(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Per day, how far the hashtag table is from a recount of the posts. It shows which days need repair."""
+    paired = stored.select(*HASHTAGS.columns, F.lit(True).alias("is_stored")).join(
+        recounted.withColumnRenamed("counts", "recount"), HASHTAGS.key, "full"
+    )
+    return paired.groupBy(HASHTAGS.day().alias("window_day")).agg(
+        F.expr("count_if(counts = recount) as agreeing"),
+        F.expr("count_if(is_stored and recount is not null and counts is distinct from recount) as differing"),
+        F.expr("count_if(is_stored is null) as missing"),
+        F.expr("count_if(recount is null) as surplus"),
+        F.expr("sum(abs(coalesce(counts, 0) - coalesce(recount, 0))) as miscounted_uses"),
+    )

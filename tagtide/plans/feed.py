@@ -75,6 +75,12 @@ def ingest_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.hourly_quality(raw_events(spark, data_dir))
 
 
+def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tracked keyword contributes to the collection, for pruning the list."""
+    data = open_dataset(spark, data_dir)
+    return monitoring.keyword_yield(data.read_texts("raw_events"), tracked_keywords(data))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: ten minutes or more in which no post arrived."""
     return monitoring.feed_gaps(open_dataset(spark, data_dir).read("posts"))

@@ -81,6 +81,15 @@ from (select *, row_number() over (partition by post_id, reason order by msg_id)
 group by hour_start
 """
 
+KEYWORD_YIELD = f"""
+select keyword, count(msg_id) as caught, count(*) filter (n_keywords = 1) as caught_alone,
+    max(received_at) as last_caught_at
+from (select distinct lower(keyword) as keyword from track_keywords)
+left join (select *, count(*) over (partition by msg_id) as n_keywords from {sql.mentions(sql.MESSAGES)})
+    using (keyword)
+group by keyword
+"""
+
 FEED_GAPS = f"""
 with busy as (
     select date_trunc('minute', written_at) as gap_end, count(*) as rows_after from {sql.POST_WRITES} group by 1

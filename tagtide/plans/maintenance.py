@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs import maintenance
+from tagtide.operators import monitoring
 from tagtide.plans.common import READ_TIME, new_store
 from tagtide.sources.dataset import LOG_NAMES, open_dataset
 from tagtide.sources.schemas import HASHTAGS, POSTS
@@ -44,6 +45,12 @@ def backfill_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read().join(changes, POSTS.key, "left").fillna({"merge_action": "unchanged"})
 
 
+def hashtag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day of the hashtag table is from a recount of the stored posts."""
+    data = open_dataset(spark, data_dir)
+    return monitoring.hashtag_drift(data.log(HASHTAGS).standing(), maintenance.recount_hashtags(data))
+
+
 def repair_hashtag_day(spark: SparkSession, data_dir: str, day: date = REPAIR_DAY) -> DataFrame:
     """The hashtag table after one day was recounted from the posts."""
     data, store = open_dataset(spark, data_dir), new_store(spark)

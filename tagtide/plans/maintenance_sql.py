@@ -1,6 +1,7 @@
 """The results of :mod:`tagtide.plans.maintenance`, stated in DuckDB SQL."""
 
 from tagtide.plans import common_sql as sql
+from tagtide.plans.trends_sql import HASHTAG_COUNTS
 
 UPSERT_POSTS = f"select post_id, posted_at, user_name, content, write_id, written_at from {sql.STORED_POSTS}"
 
@@ -45,6 +46,24 @@ from {sql.STORED_POSTS} as kept
 full join {sql.last_per("post_id, posted_at", sql.VALID, "msg_id")} as replayed using (post_id, posted_at)
 """
 
+HASHTAG_DRIFT = f"""
+with compared as (
+    select (window_end - interval 1 microsecond)::date as window_day,
+        case
+            when write_id is null then 'missing'
+            when recount.counts is null then 'surplus'
+            when kept.counts = recount.counts then 'agreeing'
+            else 'differing'
+        end as outcome,
+        abs(coalesce(kept.counts, 0) - coalesce(recount.counts, 0)) as miscount
+    from {sql.STORED_HASHTAGS} as kept full join ({HASHTAG_COUNTS}) as recount using (hashtag, window_end)
+)
+select window_day, count(*) filter (outcome = 'agreeing') as agreeing,
+    count(*) filter (outcome = 'differing') as differing, count(*) filter (outcome = 'missing') as missing,
+    count(*) filter (outcome = 'surplus') as surplus, sum(miscount)::bigint as miscounted_uses
+from compared group by window_day
+"""
+
 REPAIR_HASHTAG_DAY = f"""
 select hashtag, window_end, counts, false as recounted from {sql.STORED_HASHTAGS}
 where window_end <= timestamp '2025-03-11' or window_end > timestamp '2025-03-12'

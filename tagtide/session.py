@@ -69,6 +69,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks the session gives a shuffle before it merges small ones."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared folder, so that it survives lost executors without its lineage."""
     spark = df.sparkSession

@@ -66,7 +66,9 @@ def publish_documents(df: DataFrame, output: str) -> DataFrame:
     """Write one JSON document per row as the next version of ``output``, and return them as read back."""
     with Versions(df.sparkSession, output).publishing() as version:
         df.write.json(version.uri, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return df.sparkSession.read.schema(df.schema).json(version.uri)
+    # By default the reader would turn a string of over 20 million characters into null.
+    reader = df.sparkSession.read.schema(df.schema).option("maxStringLen", 2**31 - 1)
+    return reader.json(version.uri, mode="FAILFAST")
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:

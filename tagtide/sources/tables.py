@@ -127,22 +127,21 @@ class KeyedTable:
         for day in _days_in(staged):
             (staged / f"day={day}").move_files_into(self._current_folder(day) / _APPENDED)
 
-    def accumulate(
-        self, parts: DataFrame, label: str | None, combine: Mapping[str, Aggregate] | None = None
-    ) -> None:
+    def accumulate(self, parts: DataFrame, label: str | None, combine: Mapping[str, Aggregate] | None = None) -> None:
         """Merge partial results, one row per key, into the stored ones.
 
         Values are added up, except those for which ``combine`` names another aggregate.
         """
         if not self.days():
-            self.upsert(parts.withColumn("write_id", F.lit(1)), label)
+            self.upsert(parts.withColumn("write_id", write_id_after(F.lit(0))), label)
             return
         key, columns = self.spec.key, self.spec.columns
         merged = [(combine or {}).get(value, F.sum)(value).alias(value) for value in self.spec.values]
         with cached(parts):
             stored = self.last_writes(parts.select(*key)).select(*columns, "write_id")
             both = stored.unionByName(parts.select(*columns, F.lit(0).alias("write_id")))
-            self.upsert(both.groupBy(*key).agg(*merged, (F.max("write_id") + 1).alias("write_id")), label)
+            totals = both.groupBy(*key).agg(*merged, write_id_after(F.max("write_id")).alias("write_id"))
+            self.upsert(totals, label)
 
     def replace(self, old: DataFrame, rows: DataFrame, label: str | None) -> None:
         """Let ``rows`` take the place of ``old``, the last writes of a part of this table that covers their keys.
@@ -154,10 +153,10 @@ class KeyedTable:
         after = rows.select(*self.spec.columns, F.lit(False).alias("deleted"))
         changes = (
             after.join(before, key, "full")
-            .fillna({"deleted": True, "write_id": 0})
+            .fillna({"deleted": True})
             .where(~F.struct(*state).eqNullSafe(F.col("before")))
         )
-        self.upsert(changes.withColumn("write_id", F.col("write_id") + 1), label)
+        self.upsert(changes.withColumn("write_id", write_id_after(F.col("write_id"))), label)
 
     def rewrite(self, writes: DataFrame, days: Iterable[str] | None = None) -> None:
         """Make ``writes`` the whole content of some days, by default those that it has rows for."""
@@ -195,5 +194,10 @@ class KeyedTable:
         return versions.latest() or versions.numbered(0)
 
 
+def write_id_after(previous: Column) -> Column:
+    """An id for a computed write: the clock, so that ids rise across keys, but above ``previous`` in any case."""
+    return F.greatest(previous + 1, F.unix_micros(F.current_timestamp()))
+
+
 def _days_in(folder: Location) -> list[str]:
     return [name.removeprefix("day=") for name in folder.names("day=*")]

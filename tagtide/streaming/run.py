@@ -46,6 +46,8 @@ class Run:
         """
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
+            # The query has a session of its own. This lets a small cached batch have few partitions.
+            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(spread(batch), f"{query_id}-{batch_id}")
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:

@@ -44,6 +44,12 @@ def test_longest_sentence(spark):
     check(spark, text.longest_sentence, cases)
 
 
+def test_the_longest_sentence_of_a_huge_text(spark):
+    longest = "é" * 500_000 + "."
+
+    assert evaluate(spark, text.longest_sentence, ["No. " * 100_000 + longest + " No." * 100_000]) == [longest]
+
+
 def test_cloud_terms(spark):
     check(spark, text.cloud_terms, {"#Stop-the-deal": ("#stop", "the", "deal"), "#eu's": ("#eu",), "#": ()})
 

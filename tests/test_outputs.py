@@ -11,7 +11,7 @@ from tagtide.jobs.archive import catalog_fields
 from tagtide.plans.common import READ_TIME
 from tagtide.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from tagtide.sources.dataset import open_dataset
-from tagtide.sources.folders import AppendFolder, Versions, publish_table, read_table
+from tagtide.sources.folders import AppendFolder, Versions, publish_documents, publish_table, read_table
 from tests.support import assert_same_rows, event, messages, rows
 
 
@@ -56,6 +56,12 @@ def test_exports_write_a_document_per_row(spark, odd_dir, tmp_path, export, fiel
     assert all(fields <= document.keys() for document in written)
 
 
+def test_a_very_long_document_is_read_back_whole(spark, tmp_path):
+    document = publish_documents(spark.range(1).selectExpr("repeat('#a ', 7000000 + int(id)) as text"), str(tmp_path))
+
+    assert rows(document.selectExpr("length(text)")) == [(21_000_000,)]
+
+
 def test_recent_posts_are_one_document(spark, odd_dir, tmp_path):
     recent = sorted(rows(serving.export_recent_posts(open_dataset(spark, odd_dir), str(tmp_path))))
 
