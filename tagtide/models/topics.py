@@ -1,75 +1,49 @@
-"""Topics of the posts that mention a tracked keyword, found by latent Dirichlet allocation."""
+"""Topics of the posts that mention a tracked keyword.
 
-from dataclasses import dataclass
+A post is too short to mix topics, so posts are clustered: spherical k-means over their words, each
+weighed by its rarity. Every pass reads all posts.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import once
 from tagtide.functions.text import hashtags, words
 from tagtide.functions.times import HOUR, window_start
 from tagtide.operators.wordlists import Keywords
-from tagtide.session import materialize
+from tagtide.session import materialize_with
 
 LINKS_AND_MENTIONS = r"https?://\S+|@\w+"
 MIN_WORD_LENGTH = 3
+MIN_POSTS_PER_WORD = 3
 # The model that is sent to every executor has one weight per topic for each of at most this many words.
 MAX_VOCABULARY = 50_000
 
 
-@dataclass(frozen=True)
-class TopicModel:
-    """Topics are numbered from 1. Topic 0 holds the posts that have no word of the vocabulary."""
-
-    vectorizer: CountVectorizerModel
-    lda: LDAModel
-
-    @classmethod
-    def fit(cls, documents: DataFrame, vocabulary: list[str], n_topics: int, iterations: int = 12) -> "TopicModel":
-        """Learn from a ``words`` column, online, in mini-batches that add up to two passes over it."""
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=2 / iterations, learningOffset=1.0, seed=7)
-        return cls(vectorizer, lda.fit(vectorizer.transform(documents)))
-
-    def top_terms(self, n: int) -> list[str]:
-        """For each topic from 0 on, the ``n`` words that are common in it and rare in the others."""
-        weights = self.lda.topicsMatrix().toArray()
-        in_topic = weights / weights.sum(axis=0)
-        overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-        best_first = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)
-        return ["", *map(" ".join, np.array(self.vectorizer.vocabulary, object)[best_first[:n].T])]
-
-    def assign(self, documents: DataFrame, n_terms: int) -> DataFrame:
-        """Add each document's strongest ``topic`` and that topic's ``top_terms``."""
-        mixed = self.lda.transform(self.vectorizer.transform(documents))
-        strongest = F.expr("if(array_max(mixture) > 0, int(array_position(mixture, array_max(mixture))), 0)")
-        return (
-            mixed.withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-            .select(*documents.columns, strongest.alias("topic"))
-            .withColumn("top_terms", F.get(F.lit(self.top_terms(n_terms)), "topic"))
-        )
-
-
 def hourly_topics(
-    posts: DataFrame, keywords: Keywords, stop_words: DataFrame, n_topics: int = 8, n_terms: int = 6
+    posts: DataFrame, keywords: Keywords, stop_words: DataFrame, n_topics: int = 12, n_terms: int = 6
 ) -> DataFrame:
-    """Posts per keyword, hour and topic, how many of them have no hashtag, and the topic's share."""
-    documents = materialize(
+    """Posts per keyword, hour and topic, how many of them have no hashtag, and the topic's share.
+
+    Topics are numbered from 1 and described by their ``top_terms``. Topic 0 holds the posts that
+    have no word of the vocabulary.
+    """
+    documents, n_documents = materialize_with(
         keywords.track(posts).select(
             "keywords",
             window_start("posted_at", HOUR).alias("hour_start"),
             (F.size(hashtags("content")) == 0).alias("untagged"),
             F.array_distinct(words(F.regexp_replace("content", LINKS_AND_MENTIONS, " "))).alias("words"),
-        )
+        ),
+        F.count("*"),
     )
-    vocabulary = _vocabulary(documents, stop_words.select("word").union(keywords.words))
-    if vocabulary:
-        assigned = TopicModel.fit(documents, vocabulary, n_topics).assign(documents, n_terms)
-    else:
-        assigned = documents.selectExpr("*", "0 as topic", "'' as top_terms")
+    posts_per_word = _vocabulary(documents, excluded=stop_words.select("word").union(keywords.words))
+    rarity = {word: np.log1p(n_documents / n_posts) for word, n_posts in posts_per_word.items()}
+    assigned = _cluster(documents, rarity, n_topics, n_terms) if rarity else _without_topic(documents)
     all_topics = F.sum("n_posts").over(Window.partitionBy("keyword", "hour_start"))
     return (
         assigned.withColumn("keyword", F.explode("keywords"))
@@ -79,14 +53,39 @@ def hourly_topics(
     )
 
 
-def _vocabulary(documents: DataFrame, excluded: DataFrame, min_posts: int = 3) -> list[str]:
+def _vocabulary(documents: DataFrame, excluded: DataFrame) -> dict[str, int]:
     """The commonest words that can tell topics apart, which stop words and the keywords themselves cannot."""
     commonest = (
         documents.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where((F.col("count") >= min_posts) & (F.length("word") >= MIN_WORD_LENGTH))
+        .where((F.col("count") >= MIN_POSTS_PER_WORD) & (F.length("word") >= MIN_WORD_LENGTH))
         .join(excluded, "word", "left_anti")
         .orderBy(F.desc("count"), "word")
     )
-    return [row.word for row in commonest.take(MAX_VOCABULARY)]
+    return dict(commonest.take(MAX_VOCABULARY))
+
+
+def _cluster(documents: DataFrame, weights: dict[str, float], n_topics: int, n_terms: int) -> DataFrame:
+    """Add each document's ``topic`` and that topic's ``top_terms``."""
+    vocabulary = list(weights)
+    vectorizer = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
+            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="weighted"),
+        ]
+    )
+    vectors = vectorizer.transform(documents).select(*documents.columns, once(features=F.col("weighted")))
+    has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
+    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=12, seed=7).fit(vectors.where(has_direction))
+    terms = [" ".join(vocabulary[word] for word in np.argsort(-centre)[:n_terms]) for centre in model.clusterCenters()]
+    clustered = model.transform(vectors.where(has_direction)).select(
+        *documents.columns,
+        (F.col("prediction") + 1).alias("topic"),
+        F.get(F.lit(terms), "prediction").alias("top_terms"),
+    )
+    return clustered.unionByName(_without_topic(vectors.where(~has_direction).drop("features")))
+
+
+def _without_topic(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("*", "0 as topic", "'' as top_terms")

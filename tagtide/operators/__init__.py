@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. They know no locations."""
+"""DataFrame-to-DataFrame transformations. They know no locations.
+
+Most are lazy. Those that iterate, or use a costly result several times, compute it into the shared
+folder when they are called.
+"""

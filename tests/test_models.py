@@ -15,13 +15,15 @@ from tagtide.models.pretrained import PretrainedScorer
 from tagtide.models.topics import hourly_topics
 from tagtide.operators import sentiment
 from tagtide.operators.wordlists import Keywords
+from tagtide.plans.catalog import QUERIES
+from tagtide.plans.sentiment_sql import KEYWORD_SENTIMENT_HOURLY
 from tagtide.sources.dataset import open_dataset
 from tagtide.sources.folders import Versions, read_table
 from tagtide.sources.schemas import LABELLED_SENTENCES, LEXICON, STOP_WORDS, TRACK_KEYWORDS
 from tagtide.sources.store import Store
 from tagtide.streaming import counts
 from tagtide.streaming.run import Run
-from tests.support import assert_same_rows, at, frame, rows
+from tests.support import assert_same_rows, at, frame, rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +139,13 @@ def test_a_callers_model_scores_the_longest_sentence(spark):
     assert rows(sentiment.score_posts(posts, scorer).select("score")) == [(3,), (0,), (None,), (None,)]
 
 
+def test_topics_account_for_every_mention_of_a_keyword(spark, odd_dir, odd_db):
+    topics = QUERIES["post_topics"](spark, odd_dir)
+
+    volumes = sql_rows(odd_db, f"select keyword, hour_start, n_posts from ({KEYWORD_SENTIMENT_HOURLY})")
+    assert_same_rows(rows(topics.groupBy("keyword", "hour_start").sum("n_posts")), volumes)
+
+
 def test_planted_topics_are_told_apart_and_every_post_is_counted(spark):
     chance = random.Random(1)
     themes = {at("01:00:00"): "fare price ticket refund".split(), at("02:00:00"): "storm flood snow wind".split()}

@@ -99,7 +99,7 @@ def test_a_hot_group_is_numbered_across_slices(spark, many_slices):
     ranked = ranked_within(df, "team", [F.desc("place")], "rank", look_ahead=["note"])
 
     assert_same_rows(rows(ranked), rows(df.select("*", F.row_number().over(whole), F.lead("note").over(whole))))
-    assert ranked.where("team = 'h'").select("rank", F.spark_partition_id()).toArrow()[1].unique().tolist()[1:]
+    assert len({task for team, task in rows(ranked.select("team", F.spark_partition_id())) if team == "h"}) > 1
 
 
 def test_piles_of_tags_are_paired_exactly(spark):

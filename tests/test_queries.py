@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives the rows of that SQL, odd input included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagtide.plans.catalog import QUERIES
@@ -8,12 +10,25 @@ from tests.support import assert_same_rows, final_plan, rows, sql_rows, statemen
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir):
+    """The selected queries, run several at a time because each alone leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, odd_dir)
+        return result.columns, rows(result), final_plan(result)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_for(name)])
-def test_query_matches_its_sql(spark, odd_dir, odd_db, name):
-    result = QUERIES[name](spark, odd_dir)
+def test_query_matches_its_sql(outcomes, odd_db, name):
+    columns, actual, plan = outcomes[name].result()
     expected = sql_rows(odd_db, statement_for(name))
 
     assert expected
-    assert result.columns == odd_db.sql(statement_for(name)).columns
-    assert_same_rows(rows(result), expected)
-    assert [step for step in UNSCALABLE_STEPS if step in final_plan(result)] == []
+    assert columns == odd_db.sql(statement_for(name)).columns
+    assert_same_rows(actual, expected)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
