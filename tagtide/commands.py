@@ -224,11 +224,13 @@ def run_score(spark: SparkSession, store: str, scorer: str, output: str) -> None
     training.score_stored_posts(Store(spark, store), _scorer(spark, scorer), output)
 
 
-def run_query(spark: SparkSession, name: Literal[*QUERIES], data: str, as_of: datetime) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: Literal[*QUERIES], data: str, as_of: datetime, day: date | None = None
+) -> DataFrame:
     """Run a named query on a dataset or on the output of a chain."""
-    query = QUERIES[name]
-    read_time = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
-    return query(spark, data, **read_time)
+    query, given = QUERIES[name], {"as_of": as_of, "day": day}
+    taken = inspect.signature(query).parameters
+    return query(spark, data, **{option: value for option, value in given.items() if value and option in taken})
 
 
 def _posts(spark: SparkSession, source: str) -> DataFrame:

@@ -109,7 +109,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     # While any open path has an end, some path reaches it in every pass.
     while n_open not in (0, n_open_before):
         onward = rooted.union(open_paths).toDF("ancestor", "further", "further_depth", "further_rooted")
-        extended = Lookup(onward, start.n_rows).join_to(open_paths, ["ancestor"], "left").selectExpr(
+        extended = start.holding(onward).join_to(open_paths, ["ancestor"], "left").selectExpr(
             "node",
             "coalesce(further, ancestor) as ancestor",
             "depth + coalesce(further_depth, 0) as depth",

@@ -73,7 +73,7 @@ def trending(windows: DataFrame, n: int = 5) -> DataFrame:
     earlier = counted.withColumn("window_end", shifted("window_end", MINUTE))
     before = current.join_to(earlier.withColumnRenamed("counts", "earlier_counts"), ["window_end", "hashtag"])
     previous = (
-        Lookup(before, current.n_rows)
+        current.holding(before)
         .join_to(earlier.toDF("window_end", "rival", "rival_counts"), ["window_end"])
         .where("rival_counts > earlier_counts or (rival_counts = earlier_counts and rival <= hashtag)")
         .groupBy("window_end", "hashtag")

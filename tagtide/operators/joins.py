@@ -5,14 +5,15 @@ after it relies on the partitioning. The usual case here, rows joined with a tot
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from tagtide.session import materialize_with
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_LANE = 250_000
 # Only this many keys are salted. Any other has less than one such part of all rows.
 MAX_HOT_KEYS = 10_000
@@ -20,17 +21,23 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of narrow rows, few per key, that is known to have at most ``n_rows``."""
+    """A computed table with few rows per key, and its measured size."""
 
     table: DataFrame
     n_rows: int
+    n_bytes: int
 
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
-        return cls(*materialize_with(df, F.count("*")))
+        table, n_rows, n_bytes = materialize_with(df, F.count("*"), F.sum(_row_bytes(df)))
+        return cls(table, n_rows, n_bytes or 0)
+
+    def holding(self, table: DataFrame) -> "Lookup":
+        """A lookup of a table that needs no measuring, because it has at most one like row for each of these."""
+        return replace(self, table=table)
 
     def renamed(self, *columns: str) -> "Lookup":
-        return Lookup(self.table.toDF(*columns), self.n_rows)
+        return self.holding(self.table.toDF(*columns))
 
     def join_to(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join, with no key left to one task.
@@ -39,7 +46,7 @@ class Lookup:
         the table's rows for that key are copied to each lane.
         """
         key = list(key)
-        if self.n_rows <= MAX_BROADCAST_ROWS:
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), key, how)
         sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_n_lanes"))
         hot = F.broadcast(sizes.where("_n_lanes > 1").orderBy(F.desc("_n_lanes"), *key).limit(MAX_HOT_KEYS))
@@ -47,3 +54,10 @@ class Lookup:
         dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), n_lanes))
         copied = self.table.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         return dealt.join(copied, [*key, "_lane"], how).drop("_lane", "_n_lanes")
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Eight bytes per column, plus the length of strings and of arrays as text."""
+    varying = [field.name for field in df.schema if isinstance(field.dataType, StringType | ArrayType)]
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
+    return F.octet_length(as_text) + 8 * len(df.columns)

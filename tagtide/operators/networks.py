@@ -9,7 +9,6 @@ from tagtide.functions.times import seconds_between
 from tagtide.operators.events import EVENT, accepted, latest_events, validate
 from tagtide.operators.graphs import pagerank, trace_roots
 from tagtide.operators.joins import Lookup
-from tagtide.session import materialize_with
 
 
 def author_influence(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -28,8 +27,9 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     go in a circle.
     """
     events = latest_events(messages, parent=EVENT["in_reply_to_status_id_str"].string())
-    posts, n_posts = materialize_with(events.selectExpr("post_id as node", "parent"), F.count("*"))
-    present = Lookup(posts.selectExpr("node as parent"), n_posts)
+    archived = Lookup.of(events.selectExpr("post_id as node", "parent"))
+    posts = archived.table
+    present = archived.holding(posts.selectExpr("node as parent"))
     replies = trace_roots(present.join_to(posts.where("parent is not null"), ["parent"], "left_semi"))
     roots = posts.join(replies, "node", "left_anti").selectExpr("node", "node as root", "0L as depth")
     n_replies = Lookup.of(replies.groupBy("root").count())

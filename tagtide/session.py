@@ -49,14 +49,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting, and gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tagtide-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tagtide-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -85,10 +83,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table)
 
 
-def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and also return an aggregate over the rows, taken in the same pass."""
+def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like :func:`materialize`, followed by aggregates over the rows that are taken in the same pass."""
     observation = Observation()
-    return materialize(df.observe(observation, aggregate.alias("value"))), observation.get.get("value")
+    names = [f"value_{place}" for place in range(len(aggregates))]
+    table = materialize(df.observe(observation, *[value.alias(name) for name, value in zip(names, aggregates)]))
+    return table, *map(observation.get.get, names)
 
 
 def spread(df: DataFrame) -> DataFrame:

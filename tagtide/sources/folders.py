@@ -80,9 +80,9 @@ def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Follow a Parquet folder from its first file on. A single file is a stream that has ended."""
     source = Location(spark, location)
-    parent, _, name = source.uri.rpartition("/")
+    parent, slash, name = source.uri.rpartition("/")
     # The file source accepts folders and patterns only.
-    path = f"{parent or '.'}/{{{name}}}" if source.is_file() else source.uri
+    path = f"{parent}{slash}{{{name}}}" if source.is_file() else source.uri
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(path, recursiveFileLookup=True)
 

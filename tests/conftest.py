@@ -3,13 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from tagtide.session import SHARED_FOLDER_SETTING, session_builder
+from tagtide.session import session_builder
 from tests.odd_rows import write_odd_dataset
 from tests.support import connect
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = (
         session_builder("tagtide-tests")
         .master("local[*]")
@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
         # A zone half an hour off the clock and with summer time exposes any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame, rows, sql_rows, statement_for
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -38,6 +38,12 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, per_key, how):
     assert_same_rows(rows(salted), rows(skewed.join(per_key, "key", how)))
 
 
+def test_a_lookup_is_measured_by_its_bytes_and_not_only_its_rows(spark):
+    lookup = joins.Lookup.of(frame(spark, "key string, note bigint", [("é" * 1000, 1), (None, 2)]))
+
+    assert (lookup.n_rows, lookup.n_bytes) == (2, 2000 + 4 * 8)
+
+
 def test_no_task_gets_most_of_a_hot_key(skewed, per_key, many_slices):
     joined = joins.Lookup.of(per_key).join_to(skewed, ["key"])
 

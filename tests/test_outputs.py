@@ -2,7 +2,7 @@
 
 import json
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -76,12 +76,18 @@ def test_the_field_catalog_reports_on_the_limit(spark, tmp_path):
     assert documents(spark, tmp_path / "limit") == [{"n_fields": 8, "field_limit": 7, "over_limit": True}]
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "test").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+def cluster_session(settings: dict):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    return Mock(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
+    spark = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared"})
+
+    assert scratch_folder(spark, "test").startswith("hdfs:///shared/")
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
+
+def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+        shared_folder(cluster_session({}))

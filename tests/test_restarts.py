@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -33,7 +34,8 @@ N_PIECES = 2
 @pytest.fixture
 def run_in_pieces(spark, odd_dir, tmp_path, monkeypatch):
     # With the same scratch names each time, running a query again resumes its job.
-    monkeypatch.setattr(session, "uuid", SimpleNamespace(uuid4=lambda: SimpleNamespace(hex=tmp_path.name)))
+    fixed = uuid.uuid4()
+    monkeypatch.setattr(session, "uuid", SimpleNamespace(uuid4=lambda: fixed))
 
     def run(name: str, streamed: str):
         for table in set(SCHEMAS) - {streamed}:
