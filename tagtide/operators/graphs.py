@@ -36,13 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         remaining, n_edges = materialize_with(contracted, F.count("*"))
-    return reduce(_followed_by, reversed(merges)).table if merges else remaining.toDF("node", "component")
+    if not merges:
+        return remaining.toDF("node", "component")
+    return materialize(reduce(_followed_by, reversed(merges)).table)
 
 
 def _followed_by(later: Lookup, earlier: Lookup) -> Lookup:
     """Where the nodes of an earlier pass end up, given where those of the next pass do."""
     followed = later.renamed("component", "final").join_to(earlier.table, ["component"], "left")
-    return Lookup.of(followed.selectExpr("node", "coalesce(final, component) as component"))
+    return earlier.holding(followed.selectExpr("node", "coalesce(final, component) as component"))
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = ROWS_PER_LANE) -> DataFrame:
