@@ -4,6 +4,7 @@ A trained scorer is published as a new version below ``output``, so a running st
 that it loaded and a failed run leaves the last good one in place.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
@@ -16,7 +17,7 @@ from tagtide.models.classifier import Setting, TrainedScorer, fit_vocabulary, wi
 from tagtide.models.labels import unusable, usable
 from tagtide.models.lexicon import learn_weights
 from tagtide.operators.sentiment import Scorer, score_posts
-from tagtide.session import cached, run_together
+from tagtide.session import cached, fan_out, run_together
 from tagtide.sources.folders import Versions, publish_table
 from tagtide.sources.schemas import POSTS
 from tagtide.sources.store import Logs
@@ -66,16 +67,18 @@ def tune_scorer(
     with cached(with_terms(examples).select("label", "_terms", fold)) as terms:
         n_rows = terms.count()
         by_fold = run_together(spark, *[partial(_try_fold, terms, number, settings) for number in range(n_folds)])
-    best = max(settings, key=lambda setting: sum(trials[setting]["n_correct"] for trials in by_fold))
-    rows = [
-        {"setting": place, "fold": number, **trials[setting], "chosen": setting == best, **asdict(setting)}
-        for place, setting in enumerate(settings, start=1)
-        for number, trials in enumerate(by_fold)
-    ]
-    trials = spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("train_rows", n_rows - F.col("test_rows"))
+    outcomes = [outcome for fold_outcomes in by_fold for outcome in fold_outcomes]
+    hits = Counter()
+    for outcome in outcomes:
+        hits[outcome["setting"]] += outcome["n_correct"]
+    best = max(sorted(hits), key=hits.get)
+
+    trials = spark.createDataFrame(pa.Table.from_pylist(outcomes)).withColumns(
+        {"train_rows": n_rows - F.col("test_rows"), "chosen": F.col("setting") == best}
+    )
     with Versions(spark, output).publishing() as version:
         trials.coalesce(1).write.json(f"{version.uri}/trials")
-        TrainedScorer.fit(examples, best).save(f"{version.uri}/model")
+        TrainedScorer.fit(examples, settings[best - 1]).save(f"{version.uri}/model")
     return trials.selectExpr("int(setting)", "int(fold)", "train_rows", "test_rows", "n_correct", "chosen")
 
 
@@ -93,16 +96,15 @@ def score_stored_posts(store: Logs, scorer: Scorer, output: str) -> DataFrame:
     return publish_table(scored.select(*POSTS.key, "sentence", "score"), output)
 
 
-def _try_fold(terms: DataFrame, fold: int, settings: Sequence[Setting]) -> dict[Setting, dict[str, int]]:
+def _try_fold(terms: DataFrame, fold: int, settings: Sequence[Setting]) -> list[dict]:
     """Fit every setting to the other folds and count its hits in this one. They share one vocabulary."""
     tested = F.col("fold") == fold
-    vocabulary = fit_vocabulary(terms.where(~tested))
-    with cached(vocabulary.transform(terms).drop("_terms")) as features:
+    features = fit_vocabulary(terms.where(~tested)).transform(terms).drop("_terms")
 
-        def trial(setting: Setting) -> dict[str, int]:
-            predicted = setting.estimator().fit(features.where(~tested)).transform(features.where(tested))
-            hits = predicted.selectExpr("count(*) as test_rows", "count_if(prediction = label) as n_correct")
-            return hits.first().asDict()
+    def attempt(number: int, setting: Setting) -> dict:
+        predicted = setting.estimator().fit(features.where(~tested)).transform(features.where(tested))
+        counts = predicted.selectExpr("count(*) as test_rows", "count_if(prediction = label) as n_correct")
+        return {"setting": number, "fold": fold, **counts.first().asDict(), **asdict(setting)}
 
-        outcomes = run_together(terms.sparkSession, *[partial(trial, setting) for setting in settings])
-    return dict(zip(settings, outcomes))
+    attempts = [partial(attempt, number, setting) for number, setting in enumerate(settings, start=1)]
+    return fan_out(features, *attempts)

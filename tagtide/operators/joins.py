@@ -15,7 +15,7 @@ from tagtide.session import materialize_with
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_LANE = 250_000
-# Only this many keys are salted. Any other has less than one such part of all rows.
+# The hottest keys are salted, up to this many. Any other then has less than 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 
@@ -33,7 +33,7 @@ class Lookup:
         return cls(table, n_rows, n_bytes or 0)
 
     def holding(self, table: DataFrame) -> "Lookup":
-        """A lookup of a table that needs no measuring, because it has at most one like row for each of these."""
+        """A lookup of another table with no more rows than this one, of like width, which saves measuring it."""
         return replace(self, table=table)
 
     def renamed(self, *columns: str) -> "Lookup":

@@ -31,12 +31,18 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     posts = archived.table
     present = archived.holding(posts.selectExpr("node as parent"))
     replies = trace_roots(present.join_to(posts.where("parent is not null"), ["parent"], "left_semi"))
-    roots = posts.join(replies, "node", "left_anti").selectExpr("node", "node as root", "0L as depth")
-    n_replies = Lookup.of(replies.groupBy("root").count())
-    threads = n_replies.join_to(roots.union(replies.where("root is not null")), ["root"], "left").selectExpr(
-        "node as post_id", "root as root_id", "int(depth) as reply_depth", "1 + coalesce(count, 0) as thread_size"
+    threaded = replies.where("root is not null").selectExpr(
+        "node as post_id", "root as root_id", "int(depth) as reply_depth"
     )
-    return threads.unionByName(replies.where("root is null").selectExpr("node as post_id"), allowMissingColumns=True)
+    sizes = Lookup.of(threaded.groupBy("root_id").agg((F.count("*") + 1).alias("thread_size")))
+    # Most posts are roots. Both of their joins are on their own id, so they are shuffled once and evenly.
+    roots = (
+        posts.join(replies, "node", "left_anti")
+        .join(sizes.table.withColumnRenamed("root_id", "node"), "node", "left")
+        .selectExpr("node as post_id", "node as root_id", "0 as reply_depth", "coalesce(thread_size, 1) as thread_size")
+    )
+    circular = replies.where("root is null").selectExpr("node as post_id")
+    return roots.unionByName(sizes.join_to(threaded, ["root_id"])).unionByName(circular, allowMissingColumns=True)
 
 
 def repost_links(messages: DataFrame) -> DataFrame:

@@ -119,8 +119,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
-def fan_out(df: DataFrame, *writes: Callable[[], object]) -> None:
-    """Compute ``df`` once, then run several writes that are built on it at the same time."""
+def fan_out(df: DataFrame, *actions: Callable[[], T]) -> list[T]:
+    """Compute ``df`` once, then run several actions that are built on it at the same time."""
     with cached(df):
         df.count()
-        run_together(df.sparkSession, *writes)
+        return run_together(df.sparkSession, *actions)

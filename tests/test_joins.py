@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import joins
 from tagtide.plans.catalog import QUERIES
-from tests.support import assert_same_rows, frame, rows, sql_rows, statement_for
+from tests.support import assert_same_rows, final_plan, frame, rows, sql_rows, statement_for
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +51,13 @@ def test_no_task_gets_most_of_a_hot_key(skewed, per_key, many_slices):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_salting_does_not_form_the_tag_pairs_again(spark, odd_dir):
+    pairs = QUERIES["hashtag_pairs"](spark, odd_dir)
+    pairs.toArrow()
+
+    assert final_plan(pairs).count("partial_sum(posts") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["trending_hashtags", "hashtag_rollups", "hashtag_communities", "reply_threads", "stream_early_reposts"]
 )
