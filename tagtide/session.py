@@ -75,6 +75,8 @@ def shuffle_partitions(df: DataFrame) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared folder, so that it survives lost executors without its lineage."""
     spark = df.sparkSession
+    # A checkpoint keeps the column ids of its input. With ids of its own it can be joined back to that input.
+    df = df.toDF(*df.columns)
     if estimated_bytes(df).bit_length() <= _MAX_ESTIMATE_BITS:
         shared_folder(spark)
         return df.checkpoint()

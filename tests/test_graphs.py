@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 
 from tagtide.operators.graphs import connected_components, pagerank, trace_roots
+from tagtide.plans.people import reply_threads
+from tagtide.plans.people_sql import REPLY_THREADS
 from tagtide.session import estimated_bytes, materialize
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, sql_rows
 
 EDGES = "node bigint, neighbour bigint"
 WEIGHTED_EDGES = "source bigint, target bigint, weight bigint"
@@ -64,3 +66,13 @@ def test_empty_graphs(spark):
     assert rows(connected_components(frame(spark, EDGES, []))) == []
     assert rows(pagerank(frame(spark, WEIGHTED_EDGES, []), iterations=3, damping=0.85)) == []
     assert rows(trace_roots(frame(spark, LINKS, []))) == []
+
+
+def test_thread_sizes_can_be_joined_back_without_adaptive_execution(spark, odd_dir, odd_db):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        threads = rows(reply_threads(spark, odd_dir))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+    assert_same_rows(threads, sql_rows(odd_db, REPLY_THREADS))
