@@ -16,6 +16,8 @@ import numpy as np
 from tagtide.llm.arrays import combined, runs
 
 _PLACE_BITS, _NAME_BITS = 32, 16
+# A round replaces runs once and then pairs several times, as runs are rare and cost a symbol of context each side.
+_STEPS_PER_ROUND = 7
 
 
 class Symbols(NamedTuple):
@@ -34,7 +36,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     windows so have equal anchors at equal offsets, and neighbouring windows mostly share one occurrence.
     """
     # Beyond this length a symbol is rare enough. Choosing among such by name changes the anchor less often.
-    long_enough = min(max(2, window // 7), 2**15)
+    long_enough = min(max(2, window // 8), 2**15)
     names, n_found = [words], len(words)
     # Row j holds the best symbol for the 2**j windows from each word on, as in a sparse table filled backwards.
     best = np.zeros((window.bit_length(), len(words)), np.uint64)
@@ -63,13 +65,12 @@ def _new_symbols(words: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, .
     for number in count():
         if not (symbols.high - symbols.low <= window).any():
             return
-        for step in (_runs, _pairs):
-            symbols, new = step(symbols, number, window)
-            new = new.compress(symbols.high[new] - symbols.low[new] <= window)
-            yield symbols.names[new], symbols.edges[new + 1] - symbols.edges[new], symbols.low[new], symbols.high[new]
+        symbols, new = _pairs(symbols, number, window) if number % _STEPS_PER_ROUND else _runs(symbols, window)
+        new = new.compress(symbols.high[new] - symbols.low[new] <= window)
+        yield symbols.names[new], symbols.edges[new + 1] - symbols.edges[new], symbols.low[new], symbols.high[new]
 
 
-def _runs(symbols: Symbols, number: int, window: int) -> tuple[Symbols, np.ndarray]:
+def _runs(symbols: Symbols, window: int) -> tuple[Symbols, np.ndarray]:
     """A run is known to be whole only from the symbols on both sides of it."""
     bounds = runs(symbols.names)
     names, lengths = symbols.names[bounds[:-1]], np.diff(bounds)
