@@ -58,22 +58,16 @@ class Mix:
             F.sum(F.col("end_word") - F.col("first_word")).alias("taken"),
             F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("spans"),
         )
-        # Wrapped in an array, the text is split once and not once for every span.
-        cut = F.transform(F.array(_spaced_words("row.text")), lambda words: F.array_join(_parts(words), ""))[0]
-        text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(cut)
+        text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(F.array_join(_parts(), ""))
         return self._rows().join(uses, "key").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix as training sequences: ``shard``, ``slot``, ``source``, and in order its ``(doc_id, text)`` parts."""
         spans = F.collect_list(F.struct("first_word", "end_word", "shard", "slot", "place")).alias("spans")
-        parts = (
-            self._rows()
-            .join(self.pieces.groupBy("row_id", "key").agg(spans), "key")
-            .select("key", "spans", F.explode(F.array(_spaced_words("row.text"))).alias("words"))
-            .select("key.*", F.inline(F.arrays_zip("spans", _parts(F.col("words")).alias("text"))))
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("spans.place", "doc_id", "text")))
-        return parts.groupBy("spans.shard", "spans.slot", "source").agg(
+        uses = self._rows().join(self.pieces.groupBy("row_id", "key").agg(spans), "key")
+        parts = uses.select("key.*", F.inline(F.zip_with("spans", _parts(), lambda span, text: span.withField("text", text))))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
+        return parts.groupBy("shard", "slot", "source").agg(
             F.transform(in_order, lambda part: part.dropFields("place")).alias("parts")
         )
 
@@ -252,16 +246,13 @@ def _pieces(packed: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _spaced_words(text: str) -> Column:
-    """Each word with the white space after it."""
-    return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
-
-
-def _parts(words: Column) -> Column:
-    """The text of each of the row's ``spans``."""
+def _parts() -> Column:
+    """The text of each of a document's ``spans``: its words, each with the white space after it."""
 
-    def part(span: Column) -> Column:
+    def part(words: Column, span: Column) -> Column:
         first, end = span.first_word.cast("int"), span.end_word.cast("int")
         return F.array_join(F.slice(words, first + 1, end - first), "")
 
-    return F.transform("spans", part)
+    spaced_words = F.regexp_extract_all("row.text", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
+    # Wrapped in an array, the text is split once and not once for every span.
+    return F.transform(F.array(spaced_words), lambda words: F.transform("spans", lambda span: part(words, span)))[0]

@@ -91,7 +91,9 @@ def judge_quality(documents: DataFrame, classifier: list[Detector], host: Column
 
 def drop_low_quality(documents: DataFrame, classifier: list[Detector], host: Column, path: Column) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
-    return without(documents, document_key(), _judged(documents, classifier, host, path).where("not kept"))
+    rejected = _judged(documents, classifier, host, path).where("not kept")
+    key = F.struct(document_key(), _site_hashes(host, path)[1])
+    return without(documents, key, rejected.select(F.struct("key", "path").alias("key")))
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
@@ -138,10 +140,13 @@ def _cues(examples: DataFrame, rate: float) -> np.ndarray:
     return np.unique(named.select("bucket").toArrow()["bucket"].to_numpy())
 
 
+def _site_hashes(host: Column, path: Column) -> tuple[Column, Column]:
+    host_hash = F.xxhash64(host.cast("string"), host.isNull())
+    return host_hash.alias("host"), F.xxhash64(host_hash, path.cast("string"), path.isNull()).alias("path")
+
+
 def _judged(documents: DataFrame, classifier: list[Detector], host: Column, path: Column) -> DataFrame:
-    host, path = host.cast("string"), path.cast("string")
-    site = F.xxhash64(host, host.isNull())
-    texts = texts_of(documents, document_key(), site.alias("host"), F.xxhash64(site, path, path.isNull()).alias("path"))
+    texts = texts_of(documents, document_key(), *_site_hashes(host, path))
     schema = "key struct<doc_id: long, text_hash: long>, host long, path long, text_quality double"
     evidence = materialize(map_texts(texts, partial(_evidence, classifier), schema))
     worded = evidence.where("text_quality > 0")
