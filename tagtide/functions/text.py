@@ -52,3 +52,8 @@ def cloud_terms(hashtag: Column | str) -> Column:
     """The pieces of a hashtag that have two characters or more: ``#no-deal`` gives ``#no`` and ``deal``."""
     pieces = F.transform(F.split(hashtag, TERM_SEPARATORS), lambda piece: F.lower(piece))
     return F.filter(pieces, lambda piece: F.length(piece) >= 2)
+
+
+def hashed(terms: Column | str, n_buckets: int) -> Column:
+    """Each term of an array as the name of one of ``n_buckets``."""
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(n_buckets)).cast("string"))

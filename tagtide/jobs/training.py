@@ -64,7 +64,7 @@ def tune_scorer(
     """
     spark, examples = labelled.sparkSession, usable(labelled)
     fold = F.pmod("label_id", F.lit(n_folds)).alias("fold")
-    with cached(with_terms(examples).select("label", "_terms", fold)) as terms:
+    with cached(with_terms(examples).select("label", "_buckets", fold)) as terms:
         n_rows = terms.count()
         by_fold = run_together(spark, *[partial(_try_fold, terms, number, settings) for number in range(n_folds)])
     outcomes = [outcome for fold_outcomes in by_fold for outcome in fold_outcomes]
@@ -99,7 +99,7 @@ def score_stored_posts(store: Logs, scorer: Scorer, output: str) -> DataFrame:
 def _try_fold(terms: DataFrame, fold: int, settings: Sequence[Setting]) -> list[dict]:
     """Fit every setting to the other folds and count its hits in this one. They share one vocabulary."""
     tested = F.col("fold") == fold
-    features = fit_vocabulary(terms.where(~tested)).transform(terms).drop("_terms")
+    features = fit_vocabulary(terms.where(~tested)).transform(terms).drop("_buckets")
 
     def attempt(number: int, setting: Setting) -> dict:
         predicted = setting.estimator().fit(features.where(~tested)).transform(features.where(tested))

@@ -8,15 +8,15 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import words
+from tagtide.functions.text import hashed, words
 from tagtide.session import cached
 
 # A word up to this many places after a negation is a feature of its own, so "not good" differs from "good".
 NEGATIONS = ("not", "never", "hardly", "cannot")
 NEGATION_REACH = 4
 
-# The model that is sent to every executor has five coefficients for each of at most this many words.
-MAX_VOCABULARY = 2**18
+# Every term is hashed into one of so many buckets, which bounds the model and leaves no term out.
+N_BUCKETS = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class TrainedScorer:
     @classmethod
     def fit(cls, examples: DataFrame, setting: Setting = Setting()) -> "TrainedScorer":
         """Learn ``label`` from ``sentence``."""
-        with cached(with_terms(examples).select("label", "_terms")) as terms:
+        with cached(with_terms(examples).select("label", "_buckets")) as terms:
             vocabulary = fit_vocabulary(terms)
             classifier = setting.estimator().fit(vocabulary.transform(terms))
         # Without these outputs a prediction skips the class probabilities.
@@ -61,7 +61,7 @@ class TrainedScorer:
 
 
 def with_terms(df: DataFrame) -> DataFrame:
-    """Add ``_terms``: the lower-case words of ``sentence``, marked where they are negated."""
+    """Add ``_buckets``: the buckets of the lower-case words of ``sentence``, where a negated word has its own."""
     negations = F.lit(list(NEGATIONS))
 
     def marked(word: Column, index: Column) -> Column:
@@ -71,11 +71,11 @@ def with_terms(df: DataFrame) -> DataFrame:
 
     split = df.withColumn("_words", F.coalesce(words("sentence"), F.array()))
     terms = F.when(F.arrays_overlap("_words", negations), F.transform("_words", marked)).otherwise(F.col("_words"))
-    return split.select(*df.columns, terms.alias("_terms"))
+    return split.select(*df.columns, hashed(terms, N_BUCKETS).alias("_buckets"))
 
 
 def fit_vocabulary(terms: DataFrame) -> CountVectorizerModel:
-    """Number the commonest terms of :func:`with_terms`, for turning rows into ``features``."""
+    """Number all buckets of :func:`with_terms` that occur, so that no time goes into fitting empty ones."""
     if terms.isEmpty():
         raise ValueError("There are no usable labelled sentences to learn from")
-    return CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=MAX_VOCABULARY).fit(terms)
+    return CountVectorizer(inputCol="_buckets", outputCol="features", vocabSize=N_BUCKETS).fit(terms)

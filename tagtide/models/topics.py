@@ -1,91 +1,97 @@
 """Topics of the posts that mention a tracked keyword.
 
 A post is too short to mix topics, so posts are clustered: spherical k-means over their words, each
-weighed by its rarity. Every pass reads all posts.
+weighed by its rarity. Every pass reads all posts. Words are hashed into buckets, which bounds the
+model without leaving any of them out.
 """
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import once
-from tagtide.functions.text import hashtags, words
+from tagtide.functions.text import hashed, hashtags, words
 from tagtide.functions.times import HOUR, window_start
-from tagtide.operators.wordlists import Keywords
-from tagtide.session import materialize_with
+from tagtide.operators.grouping import top_per_group
+from tagtide.operators.joins import Lookup
+from tagtide.operators.wordlists import Keywords, WordList
+from tagtide.session import materialize
 
 LINKS_AND_MENTIONS = r"https?://\S+|@\w+"
-MIN_WORD_LENGTH = 3
-MIN_POSTS_PER_WORD = 3
-# The model that is sent to every executor has one weight per topic for each of at most this many words.
-MAX_VOCABULARY = 50_000
 
 
 def hourly_topics(
-    posts: DataFrame, keywords: Keywords, stop_words: DataFrame, n_topics: int = 12, n_terms: int = 6
+    posts: DataFrame,
+    keywords: Keywords,
+    stop_words: DataFrame,
+    n_topics: int = 12,
+    n_terms: int = 6,
+    min_word_length: int = 3,
+    min_posts: int = 3,
+    n_buckets: int = 2**18,
 ) -> DataFrame:
     """Posts per keyword, hour and topic, how many of them have no hashtag, and the topic's share.
 
-    Topics are numbered from 1 and described by their ``top_terms``. Topic 0 holds the posts that
-    have no word of the vocabulary.
+    Topics are numbered from 1 and described by their ``top_terms``. Keywords, stop words and words under
+    ``min_word_length`` cannot tell topics apart, nor can a bucket that is in all posts or in fewer than
+    ``min_posts``. Topic 0 holds the posts that have nothing else.
     """
-    documents, n_documents = materialize_with(
-        keywords.track(posts).select(
+    tracked = keywords.track(posts).withColumn("text", F.regexp_replace("content", LINKS_AND_MENTIONS, " "))
+    long_words = F.filter(words("text"), lambda word: F.length(word) >= min_word_length)
+    documents = materialize(
+        WordList(stop_words.selectExpr("word", "word as value").dropna())
+        .attach(tracked, "text", "stop_words")
+        .select(
             "keywords",
             window_start("posted_at", HOUR).alias("hour_start"),
             (F.size(hashtags("content")) == 0).alias("untagged"),
-            F.array_distinct(words(F.regexp_replace("content", LINKS_AND_MENTIONS, " "))).alias("words"),
-        ),
-        F.count("*"),
+            F.array_except(long_words, F.concat("keywords", "stop_words")).alias("words"),
+        )
     )
-    posts_per_word = _vocabulary(documents, excluded=stop_words.select("word").union(keywords.words))
-    rarity = {word: np.log1p(n_documents / n_posts) for word, n_posts in posts_per_word.items()}
-    assigned = _cluster(documents, rarity, n_topics, n_terms) if rarity else _without_topic(documents)
-    all_topics = F.sum("n_posts").over(Window.partitionBy("keyword", "hour_start"))
-    return (
+    assigned = materialize(_cluster(documents, n_topics, min_posts, n_buckets))
+    volumes = (
         assigned.withColumn("keyword", F.explode("keywords"))
-        .groupBy("keyword", "hour_start", "topic", "top_terms")
+        .groupBy("keyword", "hour_start", "topic")
         .agg(F.count("*").alias("n_posts"), F.count_if("untagged").alias("n_untagged"))
-        .withColumn("topic_share", F.col("n_posts") / all_topics)
+    )
+    share = F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy("keyword", "hour_start"))
+    return (
+        Lookup.of(_top_terms(assigned, n_terms))
+        .join_to(volumes, ["topic"], "left")
+        .fillna("", "top_terms")
+        .select("keyword", "hour_start", "topic", "top_terms", "n_posts", "n_untagged", share.alias("topic_share"))
     )
 
 
-def _vocabulary(documents: DataFrame, excluded: DataFrame) -> dict[str, int]:
-    """The commonest words that can tell topics apart, which stop words and the keywords themselves cannot."""
-    commonest = (
-        documents.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where((F.col("count") >= MIN_POSTS_PER_WORD) & (F.length("word") >= MIN_WORD_LENGTH))
-        .join(excluded, "word", "left_anti")
-        .orderBy(F.desc("count"), "word")
-    )
-    return dict(commonest.take(MAX_VOCABULARY))
+def _cluster(documents: DataFrame, n_topics: int, min_posts: int, n_buckets: int) -> DataFrame:
+    """Add each document's ``topic``."""
+    if documents.where("size(words) > 0").isEmpty():
+        return _without_topic(documents)
+    bucketed = documents.withColumn("buckets", hashed("words", n_buckets))
+    stages = [
+        CountVectorizer(inputCol="buckets", outputCol="present", vocabSize=n_buckets, binary=True),
+        IDF(inputCol="present", outputCol="weighted", minDocFreq=min_posts),
+    ]
+    weighted = Pipeline(stages=stages).fit(bucketed).transform(bucketed)
+    vectors = weighted.select(*documents.columns, once(features=F.col("weighted")))
+    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    directed, others = vectors.where(has_direction), _without_topic(vectors.where(~has_direction).drop("features"))
+    if directed.isEmpty():
+        return others
+    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=12, seed=7).fit(directed)
+    return model.transform(directed).select(*documents.columns, (F.col("prediction") + 1).alias("topic")).union(others)
 
 
-def _cluster(documents: DataFrame, weights: dict[str, float], n_topics: int, n_terms: int) -> DataFrame:
-    """Add each document's ``topic`` and that topic's ``top_terms``."""
-    vocabulary = list(weights)
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
-            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="weighted"),
-        ]
-    )
-    vectors = vectorizer.transform(documents).select(*documents.columns, once(features=F.col("weighted")))
-    has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
-    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=12, seed=7).fit(vectors.where(has_direction))
-    terms = [" ".join(vocabulary[word] for word in np.argsort(-centre)[:n_terms]) for centre in model.clusterCenters()]
-    clustered = model.transform(vectors.where(has_direction)).select(
-        *documents.columns,
-        (F.col("prediction") + 1).alias("topic"),
-        F.get(F.lit(terms), "prediction").alias("top_terms"),
-    )
-    return clustered.unionByName(_without_topic(vectors.where(~has_direction).drop("features")))
+def _top_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
+    """The words that are both common in a topic and particular to it."""
+    uses = assigned.where("topic > 0").select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    telling = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word")))
+    best = top_per_group(uses.withColumn("telling", telling), ["topic"], [F.desc("telling"), "word"], n_terms, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
 
 
 def _without_topic(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("*", "0 as topic", "'' as top_terms")
+    return documents.withColumn("topic", F.lit(0))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.jobs import training
+from tagtide.models import classifier
 from tagtide.models.classifier import TrainedScorer
 from tagtide.models.labels import unusable, usable
 from tagtide.models.lexicon import LexiconScorer
@@ -108,6 +109,31 @@ def test_tuning_keeps_the_setting_with_the_most_hits(spark, data, commonest_shar
     assert scores(spark, training.load_scorer(spark, str(tmp_path)), ["bad"]) == [1]
 
 
+def test_the_training_queries_beat_guessing(spark, medium_dir, commonest_share):
+    predictions = QUERIES["train_sentiment_scorer"](spark, medium_dir)
+    trials = QUERIES["tune_sentiment_scorer"](spark, medium_dir)
+
+    assert predictions.selectExpr("avg(int(label = predicted))").first()[0] > commonest_share + 0.3
+    assert trials.where("chosen").selectExpr("sum(n_correct) / sum(test_rows)").first()[0] > commonest_share + 0.3
+
+
+def test_the_scoring_queries_give_each_class_a_plausible_share(spark, medium_dir):
+    stored = QUERIES["model_post_sentiment"](spark, medium_dir).agg(*sentiment.class_counts("keep"))
+    streamed = QUERIES["stream_model_sentiment_counts"](spark, medium_dir).agg(*map(F.sum, sentiment.CLASSES))
+
+    for per_class in (stored.first(), streamed.first()):
+        assert all(0.01 <= n_posts / sum(per_class) <= 0.6 for n_posts in per_class)
+
+
+def test_the_rarest_word_counts_when_there_are_more_words_than_buckets(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "N_BUCKETS", 4)
+    terms = classifier.with_terms(frame(spark, "sentence string", [("a b c d e f g h",)] * 3 + [("rarity",)]))
+
+    features = classifier.fit_vocabulary(terms).transform(terms).where("sentence = 'rarity'").first().features
+
+    assert features.size <= 4 and features.numNonzeros() == 1
+
+
 def test_negation_is_learned_from_few_rows_that_lack_some_classes(spark):
     examples = {"good": 3, "not so good": 1, "bad": 1, "not bad": 3}
 
@@ -161,3 +187,12 @@ def test_planted_topics_are_told_apart_and_every_post_is_counted(spark):
         found[hour].append((set(terms.split()), n_posts, n_untagged))
     planted = {hour: [(set(theme), 150, 150)] for hour, theme in themes.items()}
     assert found == {**planted, at("03:00:00"): [(set(), 1, 0)]}
+
+
+def test_posts_of_rare_words_have_a_topic_when_there_are_more_words_than_buckets(spark):
+    posts = frame(spark, "posted_at timestamp, content string", [(at("01:00:00"), f"rail word{n // 3}") for n in range(300)])
+    keywords, stop_words = Keywords(frame(spark, TRACK_KEYWORDS, [("rail",)])), frame(spark, STOP_WORDS, [])
+
+    topics = hourly_topics(posts, keywords, stop_words, n_topics=2, n_buckets=8)
+
+    assert rows(topics.where("topic > 0").agg(F.sum("n_posts"))) == [(300,)]
