@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.jobs import training
 from tagtide.models.classifier import TrainedScorer
 from tagtide.models.labels import confusion_matrix
+from tagtide.models.pretrained import load_onnx_scorer
 from tagtide.models.topics import hourly_topics
 from tagtide.plans.common import lexicon_scorer, new_store, to_the_end, tracked_keywords
 from tagtide.session import scratch_folder
@@ -43,6 +44,15 @@ def model_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_stored_posts(data, _saved_scorer(data), scratch_folder(spark, "scored-posts"))
 
 
+def pretrained_post_sentiment(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every stored post with the class that a caller's neural model gives its longest sentence.
+
+    ``model`` is a folder with ``model.onnx`` and ``tokenizer.json``, by default ``model`` beside the tables.
+    """
+    scorer = load_onnx_scorer(spark, model or f"{data_dir}/model")
+    return training.score_stored_posts(open_dataset(spark, data_dir), scorer, scratch_folder(spark, "scored-posts"))
+
+
 def stream_model_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of all five classes per arrival minute, from a saved scorer on the post stream."""
     data, store = open_dataset(spark, data_dir), new_store(spark)
