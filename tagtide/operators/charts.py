@@ -35,11 +35,14 @@ def diverging_bands(counts: DataFrame, time: str) -> DataFrame:
     return with_overall(bands, axis_low=F.min("band_low"), axis_high=F.max("band_high"))
 
 
-def sentiment_timeline(sentiments: DataFrame, minutes: int = 10) -> DataFrame:
-    """Diverging bands for the last ``minutes`` of a stored series. A missing minute counts as zeros."""
-    newest = F.max("window_end")
+def sentiment_timeline(sentiments: DataFrame, minutes: int = 10, until: datetime | None = None) -> DataFrame:
+    """Diverging bands for the last ``minutes`` of a stored series, or for the last that have ended at ``until``.
+
+    A missing minute counts as zeros.
+    """
+    newest = window_start(instant(until), MINUTE) if until else F.max("window_end")
     span = sentiments.agg(shifted(newest, (1 - minutes) * MINUTE).alias("first"), newest.alias("last"))
-    return diverging_bands(fill_windows(sentiments, span), "window_end").drop("n_posts")
+    return diverging_bands(fill_windows(sentiments, span, short=True), "window_end").drop("n_posts")
 
 
 def hourly_sentiment_stack(scored: DataFrame) -> DataFrame:

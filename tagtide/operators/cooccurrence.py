@@ -70,10 +70,12 @@ def _block_pairs(tag_sets: DataFrame, frequent: DataFrame, block_size: int) -> D
         )
         .select("pile", "n_blocks", "posts", F.explode("tags").alias("tag"))
         .join(frequent, "tag", "left_semi")
-        .groupBy("pile", "posts", block.alias("block"))
+        .groupBy("pile", "n_blocks", "posts", block.alias("block"))
         .agg(F.collect_list("tag").alias("first"))
+        .withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
     )
-    partners = blocks.selectExpr("pile", "block as partner", "first as second")
+    partners = blocks.selectExpr("pile", "partner as block", "block as partner", "first as second")
     # The number is given because these rows are small but expand a lot, so their tasks must not be merged.
-    combinations = blocks.join(partners, "pile").repartition(shuffle_partitions(blocks), "pile", "block", "partner")
+    key, n_tasks = ["pile", "block", "partner"], shuffle_partitions(blocks)
+    combinations = blocks.repartition(n_tasks, *key).join(partners.repartition(n_tasks, *key), key)
     return combinations.select("first", "second", "posts")

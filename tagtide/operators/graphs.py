@@ -38,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining, n_edges = materialize_with(contracted, F.count("*"))
     if not merges:
         return remaining.toDF("node", "component")
-    return materialize(reduce(_followed_by, reversed(merges)).table)
+    return reduce(_followed_by, reversed(merges)).table
 
 
 def _followed_by(later: Lookup, earlier: Lookup) -> Lookup:
     """Where the nodes of an earlier pass end up, given where those of the next pass do."""
     followed = later.renamed("component", "final").join_to(earlier.table, ["component"], "left")
-    return earlier.holding(followed.selectExpr("node", "coalesce(final, component) as component"))
+    return Lookup.of(followed.selectExpr("node", "coalesce(final, component) as component"))
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = ROWS_PER_LANE) -> DataFrame:
@@ -111,7 +111,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     # While any open path has an end, some path reaches it in every pass.
     while n_open not in (0, n_open_before):
         onward = rooted.union(open_paths).toDF("ancestor", "further", "further_depth", "further_rooted")
-        extended = start.holding(onward).join_to(open_paths, ["ancestor"], "left").selectExpr(
+        extended = Lookup.of(onward).join_to(open_paths, ["ancestor"], "left").selectExpr(
             "node",
             "coalesce(further, ancestor) as ancestor",
             "depth + coalesce(further_depth, 0) as depth",

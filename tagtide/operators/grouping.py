@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import Lookup
 from tagtide.session import materialize
 
 Order = Sequence[Column | str]
@@ -49,15 +50,26 @@ def ranked_within(
         .sortWithinPartitions(group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    parts = sliced.groupBy(group, "_slice").agg(
-        F.count("*").alias("_size"), *[F.min_by(column, "_row").alias(column) for column in look_ahead]
-    )
     across = Window.partitionBy(group).orderBy("_slice")
+    parts = (
+        sliced.groupBy(group, "_slice")
+        .agg(
+            F.count("*").alias("_size"),
+            F.min("_row").alias("_first"),
+            *[F.min_by(column, "_row").alias(column) for column in look_ahead],
+        )
+        .withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
+    )
+    if not look_ahead:
+        # The rows of a slice are numbered in order already, so they need not be sorted or shuffled again.
+        shifts = Lookup.of(parts.selectExpr(group, "_slice", "_before - _first + 1 as _shift"))
+        return shifts.join_to(sliced, [group, "_slice"]).select(*df.columns, F.expr("_row + _shift").alias(rank))
+
     # Only the first and the last group of a slice can go on in another, so this has two rows per slice at most.
     continued = parts.select(
         group,
         "_slice",
-        (F.sum("_size").over(across) - F.col("_size")).alias("_before"),
+        "_before",
         F.lead("_size").over(across).alias("_after"),
         *[F.lead(column).over(across).alias(f"next_{column}") for column in look_ahead],
     ).where("_before > 0 or _after > 0")

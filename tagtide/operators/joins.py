@@ -33,7 +33,7 @@ class Lookup:
         return cls(table, n_rows, n_bytes or 0)
 
     def holding(self, table: DataFrame) -> "Lookup":
-        """A lookup of another table with no more rows than this one, of like width, which saves measuring it."""
+        """A lookup of some of this table's own rows and strings, which so need not be measured again."""
         return replace(self, table=table)
 
     def renamed(self, *columns: str) -> "Lookup":

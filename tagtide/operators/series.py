@@ -17,20 +17,27 @@ def span_of(df: DataFrame, time: str) -> DataFrame:
     return df.agg(F.min(time).alias("first"), F.max(time).alias("last"))
 
 
-def every_step(span: DataFrame, step: timedelta, time: str) -> DataFrame:
-    """The times from ``first`` to ``last`` of a one-row span, both included. An empty span gives none."""
+def every_step(span: DataFrame, step: timedelta, time: str, short: bool = False) -> DataFrame:
+    """The times from ``first`` to ``last`` of a one-row span, both included. An empty span gives none.
+
+    They are made on all cores, unless the span is known to be ``short``.
+    """
     stride, block_length = micros(step), micros(step) * _STEPS_PER_BLOCK
     first, last = F.unix_micros("first"), F.unix_micros("last")
     blocks = span.where(first <= last).withColumn(
         "block", F.explode(F.sequence(first, last, F.lit(block_length)))
     )
+    if not short:
+        blocks = blocks.repartition(span.sparkSession.sparkContext.defaultParallelism, "block")
     steps = F.sequence("block", F.least(F.col("block") + (block_length - stride), last), F.lit(stride))
     return blocks.select(F.explode(steps).alias(time)).select(F.timestamp_micros(time).alias(time))
 
 
-def fill_windows(counts: DataFrame, span: DataFrame | None = None, length: timedelta = MINUTE) -> DataFrame:
+def fill_windows(
+    counts: DataFrame, span: DataFrame | None = None, length: timedelta = MINUTE, short: bool = False
+) -> DataFrame:
     """One row per ``window_end`` of a span, by default that of ``counts``, with 0 for whatever is missing."""
     if span is None:
         counts = materialize(counts)
         span = span_of(counts, "window_end")
-    return every_step(span, length, "window_end").join(counts, "window_end", "left").fillna(0)
+    return every_step(span, length, "window_end", short).join(counts, "window_end", "left").fillna(0)
