@@ -4,13 +4,15 @@
 tell the two apart, so the accessors here check the JSON type and give null on a mismatch.
 """
 
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\n\r"
-_END_MARK = "end of payload 7f3c9a"
+# Drawn anew by every application, so that no payload can bring the mark along.
+_END_MARK = secrets.token_hex(12)
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,6 +69,11 @@ class Json:
         return F.try_variant_get(self.column, self.path, sql_type)
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a field name, of which the last counts. It has no other switch."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Parse a payload into a variant, to be read through :func:`payload_root`.
 
@@ -81,7 +88,11 @@ def payload_root(parsed: Column | str) -> Json:
     return Json(parsed)[0]
 
 
+def opens_object(payload: Column | str) -> Column:
+    """Whether a payload begins like a JSON object."""
+    return F.btrim(payload, F.lit(JSON_WHITE_SPACE)).startswith("{")
+
+
 def is_json_object(payload: Column | str, parsed: Column | str) -> Column:
     """Whether a payload is exactly one JSON object. Never null."""
-    opens_object = F.btrim(payload, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & opens_object
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & opens_object(payload)

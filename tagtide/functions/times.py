@@ -14,6 +14,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# A timestamp holds this many microseconds either side of the epoch.
+MAX_MICROS = 2**63 - 1
 
 # The feed writes creation times like "Mon Mar 10 20:19:24 +0200 2025".
 CREATED_AT_SHAPE = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
@@ -40,14 +42,18 @@ def instant(moment: datetime) -> Column:
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
-    """A time moved by a fixed duration."""
-    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+    """A time moved by a fixed duration, but no further than a timestamp reaches."""
+    since_epoch, step = F.unix_micros(time), micros(by)
+    room = F.least(since_epoch, F.lit(MAX_MICROS - step)) if step > 0 else F.greatest(since_epoch, F.lit(-MAX_MICROS - step))
+    return F.timestamp_micros(F.when(since_epoch.isNotNull(), room + step))
 
 
 def window_start(time: Column | str, length: timedelta) -> Column:
     """The start of the UTC clock span ``[start, end)`` of the given length that holds a time."""
     since_epoch = F.unix_micros(time)
-    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(length))))
+    first_start = -(MAX_MICROS // micros(length) * micros(length))
+    start = since_epoch - F.pmod(since_epoch, F.lit(micros(length)))
+    return F.timestamp_micros(F.when(since_epoch < first_start, -MAX_MICROS).otherwise(start))
 
 
 def window_end(time: Column | str, length: timedelta = MINUTE) -> Column:
@@ -57,7 +63,7 @@ def window_end(time: Column | str, length: timedelta = MINUTE) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a time."""
-    return F.date_from_unix_date((F.unix_micros(window_start(time, DAY)) / micros(DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
 def on_day(time: Column, day: str, after: timedelta = timedelta()) -> Column:
@@ -69,6 +75,16 @@ def on_day(time: Column, day: str, after: timedelta = timedelta()) -> Column:
     return (time >= instant(start)) & (time < instant(start + DAY))
 
 
+def overlaps(start: Column, end: Column, first: int, last: int) -> Column:
+    """Whether the times from ``start`` to ``end`` meet the epoch microseconds from ``first`` to ``last``.
+
+    A scan can skip row groups by this, except by a bound so far off that Parquet's filters would overflow on it.
+    """
+    if max(-first, last) > MAX_MICROS // 2:
+        return (F.unix_micros(end) >= first) & (F.unix_micros(start) <= last)
+    return (end >= F.timestamp_micros(F.lit(first))) & (start <= F.timestamp_micros(F.lit(last)))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later - earlier`` in seconds, with fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / micros(SECOND)

@@ -7,20 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import once
-from tagtide.functions.payloads import Json, is_json_object, parse_payload, payload_root
-from tagtide.functions.times import parse_created_at
+from tagtide.functions.payloads import Json, allow_repeated_fields, is_json_object, parse_payload, payload_root
+from tagtide.functions.times import MAX_MICROS, parse_created_at
 from tagtide.operators.grouping import latest_per_key
 
 # The parsed payload, for use in the ``fields`` of the functions below: ``EVENT["user.lang"].string()``.
 EVENT = payload_root("_parsed")
 
-# Epoch milliseconds of the years 0 to 9999, with a day to spare for offsets.
-_FIRST_MILLISECOND = -62_167_305_600_000
-_LAST_MILLISECOND = 253_402_387_200_000
+_MAX_MILLISECONDS = MAX_MICROS // 1000
 
 
 def with_fields(messages: DataFrame, **fields: Column) -> DataFrame:
     """Parse each payload once, and add ``is_object`` and the given fields of :data:`EVENT`."""
+    allow_repeated_fields(messages.sparkSession)
     parsed = messages.withColumn("_parsed", parse_payload("payload"))
     return parsed.select(*messages.columns, once(is_object=is_json_object("payload", "_parsed"), **fields))
 
@@ -115,7 +114,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         user_name=EVENT["user"].string(),
         content=EVENT["content"].string(),
     )
-    in_calendar = F.col("_date").between(_FIRST_MILLISECOND, _LAST_MILLISECOND)
+    fits = F.col("_date").between(-_MAX_MILLISECONDS, _MAX_MILLISECONDS)
     reason = F.expr("""
         case
             when not is_object then 'malformed_json'
@@ -124,7 +123,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         end
     """)
     return (
-        decoded.withColumn("posted_at", F.when(in_calendar, F.timestamp_millis("_date")))
+        decoded.withColumn("posted_at", F.when(fits, F.timestamp_millis("_date")))
         .withColumn("reason", reason)
         .drop("is_object", "_date")
     )

@@ -1,13 +1,10 @@
 """Discovering which fields the archived events have."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.payloads import Json
+from tagtide.operators.events import EVENT, json_objects
 from tagtide.operators.search import TEXT_FIELDS
 
 # How the declared fields are indexed, and how many fields an archive may have in all.
@@ -18,15 +15,18 @@ DECLARED_FIELDS = {
 }
 FIELD_LIMIT = 10_000
 
+_NODES = "array<struct<field_path: string, json_type: string, value: variant>>"
+
 
 def field_catalog(messages: DataFrame) -> DataFrame:
     """The messages that have each dotted path and JSON type, how the path is indexed, and type conflicts."""
     declared = F.map_from_arrays(F.lit(list(DECLARED_FIELDS)), F.lit(list(DECLARED_FIELDS.values())))
     inferred = F.expr("if(json_type = 'string', 'keyword', json_type)")
     return (
-        _leaf_counts(messages)
+        json_objects(messages.select("payload"), leaves=_leaves(EVENT.variant()))
+        .select(F.inline("leaves"))
         .groupBy("field_path", "json_type")
-        .agg(F.sum("messages").alias("messages"))
+        .agg(F.count("*").alias("messages"))
         .withColumn("mapped_as", F.coalesce(declared[F.col("field_path")], inferred))
         .withColumn("type_conflict", F.count("*").over(Window.partitionBy("field_path")) > 1)
     )
@@ -40,44 +40,33 @@ def field_limit_report(catalog: DataFrame, limit: int = FIELD_LIMIT) -> DataFram
     )
 
 
-def _leaf_counts(messages: DataFrame) -> DataFrame:
-    """Partial counts of messages per leaf path and type. Arrays add nothing to a path.
+def _leaves(event: Column) -> Column:
+    """The distinct paths and types of an event's leaves. Arrays add nothing to a path.
 
-    No built-in walks JSON of unknown depth, so this is Python. It counts within each batch, and is
-    self-contained so that workers need not have this package.
+    Each step opens all containers by one level. A payload cannot be deeper than it has opening brackets.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_constant=refuse).decode
-        leaf_types = {str: "string", int: "number", float: "number", bool: "boolean"}
-
-        def leaves(payload: str) -> set[tuple[str, str]]:
-            try:
-                event = decode(payload)
-            except (ValueError, RecursionError):
-                return set()
-            found, pending = set(), list(event.items()) if isinstance(event, dict) else []
-            for path, value in pending:
-                if isinstance(value, dict):
-                    pending += [(f"{path}.{name}", member) for name, member in value.items()]
-                elif isinstance(value, list):
-                    pending += [(path, element) for element in value]
-                elif value is not None:
-                    found.add((path, leaf_types[type(value)]))
-            return found
-
-        for batch in batches:
-            counts = Counter()
-            for payload in batch["payload"].to_pylist():
-                counts.update(leaves(payload))
-            if counts:
-                # A name may hold half of a surrogate pair, which UTF-8 cannot.
-                paths = [path.encode(errors="replace").decode() for path, _ in counts]
-                types = [json_type for _, json_type in counts]
-                yield pa.record_batch({"field_path": paths, "json_type": types, "messages": [*counts.values()]})
-
-    payloads = messages.where("payload is not null").select("payload")
-    return payloads.mapInArrow(count_leaves, "field_path string, json_type string, messages bigint")
+    def step(nodes: Column, _: Column) -> Column:
+        any_closed = F.exists(nodes, lambda node: node.json_type.isNull())
+        return F.when(any_closed, F.flatten(F.transform(nodes, _opened))).otherwise(nodes)
+
+    steps = F.array_repeat(F.lit(0), F.regexp_count("payload", F.lit(r"[{\[]")) + 1)
+    leaves = F.aggregate(steps, F.array(_node(F.lit(None), event)).cast(_NODES), step)
+    return F.array_distinct(F.transform(leaves, lambda leaf: leaf.dropFields("value")))
+
+
+def _node(path: Column, value: Column, json_type: Column | None = None) -> Column:
+    return F.struct(path.alias("field_path"), F.lit(json_type).cast("string").alias("json_type"), value.alias("value"))
+
+
+def _opened(node: Column) -> Column:
+    """A container's children, a leaf with its type, or nothing for a null."""
+    value, path = Json(node.value), node.field_path
+    members = F.transform(F.map_entries(value.members()), lambda to: _node(F.concat_ws(".", path, to.key), to.value))
+    elements = F.transform(value.elements(), lambda element: _node(path, element))
+
+    def leaf(name: Column) -> Column:
+        return _node(path, node.value, F.when(name.isin("STRING", "BOOLEAN"), F.lower(name)).otherwise("number"))
+
+    opened = F.coalesce(members, elements, F.transform(F.array_remove(F.array(value.type_name()), "VOID"), leaf))
+    return F.when(node.json_type.isNull(), opened).otherwise(F.array(node))

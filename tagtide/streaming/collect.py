@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.functions.payloads import opens_object
 from tagtide.functions.times import HOUR, window_start
 from tagtide.operators.events import EVENT, with_fields
 from tagtide.operators.wordlists import Keywords
@@ -20,6 +22,11 @@ def open_archive(spark: SparkSession, location: str) -> DailyFolder:
     return DailyFolder(spark, location, MESSAGES, time="received_at")
 
 
+def open_unreadable(spark: SparkSession, archive: str) -> AppendFolder:
+    """The messages that begin like a JSON object but cannot be parsed: broken ones, and those beyond the parser."""
+    return AppendFolder(spark, f"{archive}/_aside/unreadable", MESSAGES)
+
+
 def open_intake(spark: SparkSession, location: str) -> AppendFolder:
     """How many messages each batch received per hour, kept or not."""
     return AppendFolder(spark, location, "hour_start timestamp, received bigint")
@@ -28,7 +35,10 @@ def open_intake(spark: SparkSession, location: str) -> AppendFolder:
 def collect(
     source: Source, keywords: Keywords, archive: str, forward: Channel, run: Run, intake: str | None = None
 ) -> StreamingQuery:
-    """Archive and forward every JSON object whose ``text`` mentions a keyword. Nothing else is validated."""
+    """Archive and forward every JSON object whose ``text`` mentions a keyword. Nothing else is validated.
+
+    What may be such an object but cannot be read is kept aside, in :func:`open_unreadable`.
+    """
     messages = source.stream()
     spark = messages.sparkSession
     forward.create()
@@ -36,11 +46,12 @@ def collect(
     def write(batch: DataFrame, label: str) -> None:
         events = keywords.attach(with_fields(batch, text=EVENT["text"].string()), "text")
         # Dropped messages stay as rows without a payload, so that they can still be counted.
-        marked = events.selectExpr(
-            "msg_id", "received_at", "if(is_object and size(keywords) > 0, payload, null) as payload"
+        wanted = F.when(F.col("is_object"), F.size("keywords") > 0).otherwise(opens_object("payload"))
+        marked = events.select("msg_id", "received_at", F.when(wanted, F.col("payload")).alias("payload"), "is_object")
+        kept, unreadable = (
+            marked.where(f"payload is not null and is_object = {parsed}").drop("is_object") for parsed in (True, False)
         )
-        kept = marked.where("payload is not null")
-        outputs = [(open_archive(spark, archive), kept), (forward, kept)]
+        outputs = [(open_archive(spark, archive), kept), (forward, kept), (open_unreadable(spark, archive), unreadable)]
         if intake:
             per_hour = marked.groupBy(window_start("received_at", HOUR)).count()
             outputs.append((open_intake(spark, intake), per_hour.toDF("hour_start", "received")))
