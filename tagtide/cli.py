@@ -26,7 +26,12 @@ HELP = {
     "lexicon": "Parquet table with the columns word and weight",
     "stop_words": "Parquet table with the column word (default: English stop words)",
     "labelled": "Parquet table with the columns label_id, sentence and label",
-    "scorer": "lexicon:<table>, trained:<output of train or tune> or onnx:<model folder>",
+    "scorer": "lexicon:<table>, trained:<output of train or tune> or onnx:<model folder> (default: English words)",
+    "model": "folder with model.onnx and tokenizer.json",
+    "messages": "folder of the post messages that were counted into the table",
+    "page_size": "the most entries in one document of hashtags, activity or posts",
+    "fill": "end at the read time, so that a silent feed shows as zeros",
+    "afresh": "discard the stored totals of the days that are rolled up, as after a repair",
     "day": "a UTC date such as 2025-03-11",
 }
 ROWS_SHOWN = 50
@@ -80,10 +85,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif name == "as_of":
             text = "read time in ISO 8601, UTC unless it has an offset (default: now)"
             parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help=text)
+        elif parameter.annotation is bool:
+            parser.add_argument(f"--{name}", action="store_true", help=HELP[name])
         else:
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=date.fromisoformat if name == "day" else str,
+                type={"day": date.fromisoformat, "page_size": int}.get(name, str),
                 required=parameter.default is inspect.Parameter.empty,
                 help=HELP[name],
             )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.jobs import archive as archive_jobs
 from tagtide.jobs import maintenance, serving, training
-from tagtide.models.lexicon import LexiconScorer
+from tagtide.models.lexicon import LexiconScorer, default_lexicon
 from tagtide.models.pretrained import load_onnx_scorer
 from tagtide.operators.events import post_writes
 from tagtide.operators.sentiment import Scorer
@@ -22,7 +22,7 @@ from tagtide.sources import schemas
 from tagtide.sources.channels import open_channel, open_source
 from tagtide.sources.folders import read_table
 from tagtide.sources.store import Store
-from tagtide.streaming import activity, chain, collect, counts, digest, heavy, ingest, reposts, trends, watermarked
+from tagtide.streaming import activity, chain, closing, collect, counts, digest, heavy, ingest, reposts, trends
 from tagtide.streaming.run import Run
 
 TABLES = {
@@ -38,7 +38,6 @@ TABLES = {
         maintenance.USER_SKETCHES,
         trends.KEYWORD_TONE,
         trends.NEGATIVITY_ALERTS,
-        trends.SLIDING_COUNTS,
         trends.SLIDING_TRENDS,
     )
 }
@@ -53,13 +52,13 @@ MONITORS = {
 }
 FOLLOWERS = {
     "first-deliveries": activity.deduplicate,
-    "closed-hashtags": watermarked.close_hashtag_windows,
+    "closed-hashtags": closing.close_hashtag_windows,
 }
 EXPORTS = {
-    "sentiments": serving.export_sentiments,
+    "sentiments": lambda store, as_of, output, page_size=None: serving.export_sentiments(store, as_of, output),
     "hashtags": serving.export_hashtag_text,
     "activity": serving.export_activity,
-    "posts": lambda store, as_of, output: serving.export_recent_posts(store, output),
+    "posts": lambda store, as_of, output, page_size=100: serving.export_recent_posts(store, output, page_size),
 }
 ARCHIVE_TABLES = {
     "rejects": archive_jobs.quarantine_rejects,
@@ -82,13 +81,13 @@ def run_ingest(spark: SparkSession, source: str, output: str, quarantine: str, r
     return ingest.ingest(open_source(spark, source), open_channel(spark, output), quarantine, run)
 
 
-def run_digest(spark: SparkSession, source: str, store: str, scorer: str, run: Run) -> StreamingQuery:
+def run_digest(spark: SparkSession, source: str, store: str, run: Run, scorer: str | None = None) -> StreamingQuery:
     """Turn post messages into the post, activity, hashtag and sentiment tables."""
     return digest.digest(open_source(spark, source), Store(spark, store), _scorer(spark, scorer), run)
 
 
 def run_chain(
-    spark: SparkSession, source: str, keywords: str, scorer: str, root: str, run: Run
+    spark: SparkSession, source: str, keywords: str, root: str, run: Run, scorer: str | None = None
 ) -> list[StreamingQuery]:
     """Collect, ingest and digest in one application."""
     feed = open_source(spark, source)
@@ -106,14 +105,16 @@ def run_monitor(spark: SparkSession, what: Literal[*MONITORS], source: str, stor
 
 
 def run_monitor_sentiment(
-    spark: SparkSession, by: Literal["posting", "arrival"], source: str, store: str, scorer: str, run: Run
+    spark: SparkSession, by: Literal["posting", "arrival"], source: str, store: str, run: Run, scorer: str | None = None
 ) -> StreamingQuery:
     """Keep sentiment counts per minute of posting or of arrival."""
     job = counts.count_sentiments if by == "posting" else counts.count_arrival_sentiments
     return job(_posts(spark, source), Store(spark, store), _scorer(spark, scorer), run)
 
 
-def run_alert(spark: SparkSession, source: str, store: str, keywords: str, scorer: str, run: Run) -> StreamingQuery:
+def run_alert(
+    spark: SparkSession, source: str, store: str, keywords: str, run: Run, scorer: str | None = None
+) -> StreamingQuery:
     """Keep alerts for keywords whose posts turn mostly negative."""
     tracked = _keywords(spark, keywords)
     return trends.alert_on_negativity(_posts(spark, source), Store(spark, store), tracked, _scorer(spark, scorer), run)
@@ -139,14 +140,16 @@ def run_dominant_hashtags(spark: SparkSession, store: str) -> DataFrame:
     return heavy.dominant_hashtags(Store(spark, store))
 
 
-def run_export(spark: SparkSession, what: Literal[*EXPORTS], store: str, output: str, as_of: datetime) -> None:
+def run_export(
+    spark: SparkSession, what: Literal[*EXPORTS], store: str, output: str, as_of: datetime, page_size: int | None = None
+) -> None:
     """Write a stored table as JSON documents for chart clients."""
-    EXPORTS[what](Store(spark, store), as_of, output)
+    EXPORTS[what](Store(spark, store), as_of, output, *[page_size] if page_size else [])
 
 
-def run_timeline(spark: SparkSession, store: str, as_of: datetime) -> DataFrame:
+def run_timeline(spark: SparkSession, store: str, as_of: datetime, fill: bool = False) -> DataFrame:
     """Compute the sentiment timeline."""
-    return serving.sentiment_timeline(Store(spark, store), as_of)
+    return serving.sentiment_timeline(Store(spark, store), as_of, fill)
 
 
 def run_tag_cloud(spark: SparkSession, store: str, as_of: datetime, stop_words: str | None = None) -> DataFrame:
@@ -178,14 +181,19 @@ def run_backfill(spark: SparkSession, archive: str, store: str, quarantine: str)
     return changes.groupBy("merge_action").count()
 
 
-def run_repair_hashtags(spark: SparkSession, store: str, day: date) -> None:
-    """Replace a day of the hashtag table with a recount of the stored posts."""
-    maintenance.repair_hashtag_day(Store(spark, store), day)
+def run_check_hashtags(spark: SparkSession, store: str, messages: str | None = None) -> DataFrame:
+    """Compare each day of the hashtag table with a recount of the post messages, or else of the stored posts."""
+    return maintenance.check_hashtags(Store(spark, store), _deliveries(spark, messages))
+
+
+def run_repair_hashtags(spark: SparkSession, store: str, day: date, messages: str | None = None) -> None:
+    """Replace a day of the hashtag table with a recount of the post messages, or else of the stored posts."""
+    maintenance.repair_hashtag_day(Store(spark, store), day, deliveries=_deliveries(spark, messages))
 
 
-def run_roll_up(spark: SparkSession, store: str, day: date | None = None) -> None:
+def run_roll_up(spark: SparkSession, store: str, day: date | None = None, afresh: bool = False) -> None:
     """Keep hourly and daily hashtag totals beyond the 24 hours of the hashtag table."""
-    maintenance.roll_up_hashtags(Store(spark, store), Store(spark, store), day)
+    maintenance.roll_up_hashtags(Store(spark, store), Store(spark, store), day, afresh)
 
 
 def run_sketch_users(spark: SparkSession, store: str) -> DataFrame:
@@ -219,16 +227,21 @@ def run_learn_lexicon(spark: SparkSession, labelled: str, lexicon: str, output:
     return training.learn_lexicon(sentences, read_table(spark, lexicon, schemas.LEXICON), output)
 
 
-def run_score(spark: SparkSession, store: str, scorer: str, output: str) -> None:
+def run_score(spark: SparkSession, store: str, output: str, scorer: str | None = None) -> None:
     """Write every stored post with its sentiment class."""
     training.score_stored_posts(Store(spark, store), _scorer(spark, scorer), output)
 
 
 def run_query(
-    spark: SparkSession, name: Literal[*QUERIES], data: str, as_of: datetime, day: date | None = None
+    spark: SparkSession,
+    name: Literal[*QUERIES],
+    data: str,
+    as_of: datetime,
+    day: date | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Run a named query on a dataset or on the output of a chain."""
-    query, given = QUERIES[name], {"as_of": as_of, "day": day}
+    query, given = QUERIES[name], {"as_of": as_of, "day": day, "model": model}
     taken = inspect.signature(query).parameters
     return query(spark, data, **{option: value for option, value in given.items() if value and option in taken})
 
@@ -237,11 +250,17 @@ def _posts(spark: SparkSession, source: str) -> DataFrame:
     return post_writes(open_source(spark, source).stream())
 
 
+def _deliveries(spark: SparkSession, messages: str | None) -> DataFrame | None:
+    return post_writes(read_table(spark, messages, schemas.MESSAGES)) if messages else None
+
+
 def _keywords(spark: SparkSession, location: str) -> Keywords:
     return Keywords(read_table(spark, location, schemas.TRACK_KEYWORDS))
 
 
-def _scorer(spark: SparkSession, description: str) -> Scorer:
+def _scorer(spark: SparkSession, description: str | None) -> Scorer:
+    if description is None:
+        return LexiconScorer(default_lexicon(spark))
     match description.split(":", 1):
         case ["lexicon", location]:
             return LexiconScorer(read_table(spark, location, schemas.LEXICON))

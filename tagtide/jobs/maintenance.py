@@ -10,14 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import on_day, utc_date
+from tagtide.functions.times import on_day, window_end
 from tagtide.operators import events, hashtags, monitoring, sketches
 from tagtide.operators.grouping import latest_per_key
 from tagtide.session import cached, materialize
 from tagtide.sources.folders import days_of, publish_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, STORED_TABLES, TableSpec
 from tagtide.sources.store import Logs, Store
-from tagtide.sources.tables import KeyedTable, write_id_after
+from tagtide.sources.tables import Basis, KeyedTable, write_id_after
 
 ROLLUPS = TableSpec(
     "hashtag_rollups",
@@ -26,7 +26,11 @@ ROLLUPS = TableSpec(
     time="period_start",
 )
 USER_SKETCHES = TableSpec(
-    "user_sketches", key_types={"hour_start": "timestamp"}, value_types={"users": "binary"}, time="hour_start"
+    "user_sketches",
+    key_types={"hour_start": "timestamp"},
+    value_types={"users": "binary"},
+    time="hour_start",
+    merged_by={"users": "hll_union_agg"},
 )
 
 
@@ -35,9 +39,7 @@ def load_increments(writes: DataFrame, table: KeyedTable) -> None:
 
     The highest ``write_id`` of a key wins, so increments may be repeated or come in any order.
     """
-    table.create()
-    for day in days_of(writes, utc_date("written_at")):
-        table.upsert(writes.where(on_day(F.col("written_at"), day)))
+    table.create().load(writes)
 
 
 def compact(store: Store, spec: TableSpec, as_of: datetime) -> list[str]:
@@ -47,19 +49,41 @@ def compact(store: Store, spec: TableSpec, as_of: datetime) -> list[str]:
     return table.superseded_folders()
 
 
-def recount_hashtags(store: Logs, day: date | None = None) -> DataFrame:
-    """What the hashtag table should hold by the stored posts, each counted once in the minute it was made."""
-    return hashtags.count_per_window(store.log(POSTS, day).derive(hashtags.with_hashtags).standing())
+def recount_hashtags(
+    store: Logs, basis: Basis | None, deliveries: DataFrame | None = None, day: date | None = None
+) -> DataFrame:
+    """What a hashtag table on ``basis`` should hold, with the ``last_arrival`` that counts towards each row.
 
-
-def repair_hashtag_day(store: Store, day: date, posts_from: Logs | None = None) -> None:
-    """Replace one day of the hashtag table with a recount of the posts made that day.
-
-    The posts are the store's own unless ``posts_from`` names another place.
+    A stream counts every delivery, so its table is recounted from the ``deliveries``: the post writes
+    that it read. Without them the stored posts are counted, each once, in the minute it was made.
     """
-    days = [day.isoformat()]
-    recount = recount_hashtags(posts_from or store, day)
-    table = store.table(HASHTAGS)
+    time = "written_at" if basis == "arrival" else "posted_at"
+    if deliveries is not None:
+        tagged = hashtags.with_hashtags(deliveries.where(on_day(F.col(time), day.isoformat()) if day else "true"))
+    elif basis == "arrival":
+        raise ValueError("This table counts by arrival, which stored posts do not tell. Name the digested messages")
+    else:
+        tagged = store.log(POSTS, day).derive(hashtags.with_hashtags).standing()
+    uses = tagged.select(F.explode("hashtags").alias("hashtag"), window_end(time).alias("window_end"), "written_at")
+    return uses.groupBy(*HASHTAGS.key).agg(F.count("*").alias("counts"), F.max("written_at").alias("last_arrival"))
+
+
+def check_hashtags(store: Logs, deliveries: DataFrame | None = None, basis: Basis | None = None) -> DataFrame:
+    """How far each day of the hashtag table is from a recount on ``basis``, by default the table's own."""
+    log = store.log(HASHTAGS)
+    recount = recount_hashtags(store, basis or log.basis, deliveries)
+    return monitoring.hashtag_drift(log.standing(), recount, log.horizon)
+
+
+def repair_hashtag_day(
+    store: Store, day: date, posts_from: Logs | None = None, deliveries: DataFrame | None = None
+) -> None:
+    """Replace one day of the hashtag table with what :func:`recount_hashtags` gives on the table's basis.
+
+    Stored posts are the store's own unless ``posts_from`` names another place.
+    """
+    days, table = [day.isoformat()], store.table(HASHTAGS)
+    recount = recount_hashtags(posts_from or store, table.log(days).basis, deliveries, day)
     # The recount outranks every write that it replaces, should one of them be loaded again.
     last_write = table.log(days).writes.agg(F.max("write_id")).scalar()
     table.rewrite(recount.withColumn("write_id", write_id_after(last_write)), days)
@@ -90,14 +114,26 @@ def backfill_posts(archive: DataFrame, store: Store, quarantine: str) -> DataFra
     return changes.select(*POSTS.key, "merge_action")
 
 
-def roll_up_hashtags(store: Logs, summaries: Store, day: date | None = None) -> DataFrame:
+def roll_up_hashtags(store: Logs, summaries: Store, day: date | None = None, afresh: bool = False) -> DataFrame:
     """Keep hourly and daily hashtag totals, of one day or of all, in a table without expiry; return it.
 
-    Expired minutes count until they are compacted away, so roll a day up before compacting it.
+    A tag's stored hour is never replaced by one made of fewer minutes, and days are summed from the
+    hours. So totals outlast compaction, if their minutes were rolled up before it. After a repair,
+    ``afresh`` discards what is stored for the days that are rolled up.
     """
-    rollups = hashtags.rollups(store.log(HASHTAGS, day).standing())
     table = summaries.table(ROLLUPS).create()
-    table.rewrite(rollups.withColumn("write_id", F.lit(1)), [day.isoformat()] if day else None)
+    hours, days = hashtags.hourly_totals(store.log(HASHTAGS, day).standing()), [day.isoformat()] if day else None
+    if table.days() and not afresh:
+        hours = materialize(hours)
+        days = days_of(hours, ROLLUPS.day())
+        stored = table.log(days).writes.where("grain = 'hour'").select(*hours.columns, F.lit(False).alias("is_new"))
+        hours = (
+            stored.unionByName(hours.withColumn("is_new", F.lit(True)))
+            .groupBy("period_start", "hashtag")
+            .agg(F.max(F.struct("n_windows", "is_new", "occurrences")).alias("fullest"))
+            .select("period_start", "hashtag", "fullest.*")
+        )
+    table.rewrite(hashtags.rollups(hours).withColumn("write_id", F.lit(1)), days)
     return table.log().writes.select(*ROLLUPS.columns)
 
 
@@ -108,7 +144,7 @@ def sketch_users(store: Logs, summaries: Store) -> DataFrame:
     """
     table = summaries.table(USER_SKETCHES).create()
     hourly = sketches.hourly_user_sketches(store.log(ACTIVITY).writes)
-    table.accumulate(hourly, label=None, combine={"users": F.hll_union_agg})
+    table.accumulate(hourly, label=None)
     return sketches.rolling_users(table.read())
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.times import DAY, as_utc
 from tagtide.operators import charts, exports
 from tagtide.session import materialize
 from tagtide.sources.folders import publish_documents
@@ -41,9 +42,12 @@ def export_recent_posts(store: Logs, output: str, n: int = 100) -> DataFrame:
     return recent
 
 
-def sentiment_timeline(store: Logs, as_of: datetime) -> DataFrame:
-    """Diverging sentiment bands of the last ten stored minutes."""
-    return charts.sentiment_timeline(store.log(SENTIMENTS).live(as_of))
+def sentiment_timeline(store: Logs, as_of: datetime, fill: bool = False) -> DataFrame:
+    """Diverging sentiment bands of the last ten stored minutes.
+
+    With ``fill`` they are the last ten before ``as_of``, so that a silent feed shows as zeros.
+    """
+    return charts.sentiment_timeline(store.log(SENTIMENTS).live(as_of), until=as_of if fill else None)
 
 
 def tag_cloud(store: Logs, as_of: datetime, stop_words: DataFrame | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def tag_cloud(store: Logs, as_of: datetime, stop_words: DataFrame | None = None)
 
 def activity_histogram(store: Logs, as_of: datetime) -> DataFrame:
     """Posts per clock hour over the day before ``as_of``."""
-    return charts.activity_histogram(store.log(ACTIVITY).live(as_of), as_of)
+    return charts.activity_histogram(store.log(ACTIVITY).around(as_utc(as_of) - DAY, as_of).live(as_of), as_of)
 
 
 def _export(rows: DataFrame, output: str, **field_names: str) -> DataFrame:

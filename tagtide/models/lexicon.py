@@ -1,6 +1,6 @@
 """The default scorer, which adds up word weights, and learning such weights from labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import once
@@ -10,6 +10,20 @@ from tagtide.operators.wordlists import INLINE_LIMIT, WordList
 
 NEUTRAL = 2
 
+# Common English words of mood by their weight, for scoring when no other lexicon is at hand.
+ENGLISH_MOODS = {
+    -2: """abysmal appalling atrocious awful despise disaster disgrace disgraceful disgusting dreadful furious hate
+        hated hateful horrible horrific nightmare outrageous pathetic terrible vile worst worthless""",
+    -1: """afraid angry annoyed annoying bad boring broken confusing disappointed disappointing dislike fail failed
+        failure frustrated frustrating hurt mess nasty painful poor problem rude sad scared sick stupid ugly unfair
+        unhappy upset useless waste worried worse wrong""",
+    1: """better calm cheerful comfortable cool enjoy enjoyed fair fine friendly fun glad good grateful happy helpful
+        hopeful improved interesting liked nice pleasant pleased proud recommend reliable safe success thank thanks
+        useful welcome win""",
+    2: """adore amazing awesome beautiful best brilliant delighted delightful excellent fabulous fantastic great
+        incredible love loved lovely outstanding perfect superb thrilled wonderful""",
+}
+
 
 class LexiconScorer:
     """Scores a sentence by the sum of its words' weights, at most two classes away from neutral.
@@ -31,6 +45,12 @@ class LexiconScorer:
         return self.weigh(df).drop("weight_sum")
 
 
+def default_lexicon(spark: SparkSession) -> DataFrame:
+    """The ``word`` and ``weight`` of :data:`ENGLISH_MOODS`."""
+    moods = F.map_from_arrays(F.lit(list(ENGLISH_MOODS)), F.lit(list(ENGLISH_MOODS.values())))
+    return spark.tvf.explode(moods).select(F.explode(words("value")).alias("word"), F.col("key").alias("weight"))
+
+
 def learn_weights(labelled: DataFrame, lexicon: DataFrame, min_sentences: int = 10) -> DataFrame:
     """Weigh each common word by the mean label of its sentences, beside its weight in ``lexicon``."""
     return (

@@ -42,18 +42,15 @@ def count_per_hour(tagged: DataFrame) -> DataFrame:
 
 
 def count_per_sliding_window(tagged: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """Uses of each tag in windows of ``length`` that end at every multiple of ``slide``.
-
-    Uses are counted once per slide, and only those counts are copied to the windows that overlap.
-    """
+    """Uses of each tag in windows of ``length`` that end at every multiple of ``slide``, in a table or a stream."""
     if length % slide:
         raise ValueError("The window length must be a multiple of the slide")
-    ends = F.array(*[shifted("window_end", step * slide) for step in range(length // slide)])
+    ends = F.array(*[shifted("first_end", step * slide) for step in range(length // slide)])
     return (
-        count_per_window(tagged, length=slide)
+        tagged.select(F.explode("hashtags").alias("hashtag"), window_end("posted_at", slide).alias("first_end"))
         .withColumn("window_end", F.explode(ends))
         .groupBy("hashtag", "window_end")
-        .agg(F.sum("counts").alias("counts"))
+        .agg(F.count("*").alias("counts"))
     )
 
 
@@ -104,16 +101,21 @@ def rising(tagged: DataFrame, min_lift: float = 3, hours: int = 24) -> DataFrame
     )
 
 
-def rollups(windows: DataFrame) -> DataFrame:
-    """Each tag's uses per hour and per day, with its share of all uses in that period."""
-    minute_start = shifted("window_end", -MINUTE)
-    periods = F.create_map(
-        F.lit("hour"), window_start(minute_start, HOUR), F.lit("day"), window_start(minute_start, DAY)
+def hourly_totals(windows: DataFrame) -> DataFrame:
+    """Each tag's ``occurrences`` and ``n_windows`` in the hour from each ``period_start``."""
+    hour = window_start(shifted("window_end", -MINUTE), HOUR).alias("period_start")
+    return windows.groupBy(hour, "hashtag").agg(
+        F.coalesce(F.sum("counts"), F.lit(0)).alias("occurrences"), F.count("*").alias("n_windows")
     )
+
+
+def rollups(hours: DataFrame) -> DataFrame:
+    """:func:`hourly_totals` and the days that they add up to, each tag with its share of all uses in the period."""
+    periods = F.create_map(F.lit("hour"), "period_start", F.lit("day"), window_start("period_start", DAY))
     per_tag = materialize(
-        windows.select(F.explode(periods).alias("grain", "period_start"), "hashtag", "counts")
+        hours.select(F.explode(periods).alias("grain", "period_start"), "hashtag", "occurrences", "n_windows")
         .groupBy("grain", "period_start", "hashtag")
-        .agg(F.coalesce(F.sum("counts"), F.lit(0)).alias("occurrences"), F.count("*").alias("n_windows"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("n_windows").alias("n_windows"))
     )
     totals = Lookup.of(per_tag.groupBy("grain", "period_start").agg(F.sum("occurrences").alias("total")))
     share = F.try_divide("occurrences", "total").alias("tag_share")

@@ -5,7 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import DAY, HOUR, MINUTE, seconds_between, shifted, utc_date, window_end, window_start
+from tagtide.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    instant,
+    seconds_between,
+    shifted,
+    utc_date,
+    window_end,
+    window_start,
+)
 from tagtide.operators.events import EVENT, json_objects, validate
 from tagtide.operators.wordlists import Keywords
 from tagtide.sources.schemas import HASHTAGS
@@ -123,11 +133,16 @@ def keyword_yield(messages: DataFrame, keywords: Keywords) -> DataFrame:
     return keywords.words.toDF("keyword").distinct().join(caught, "keyword", "left").fillna(0)
 
 
-def hashtag_drift(stored: DataFrame, recounted: DataFrame) -> DataFrame:
-    """Per day, how far the hashtag table is from a recount of the posts. It shows which days need repair."""
+def hashtag_drift(stored: DataFrame, recounted: DataFrame, horizon: datetime | None = None) -> DataFrame:
+    """Per day, how far the hashtag table is from a recount of the posts. It shows which days need repair.
+
+    A window is not missing if its ``last_arrival`` was no later than ``horizon``, since it may have expired.
+    """
     paired = stored.select(*HASHTAGS.columns, F.lit(True).alias("is_stored")).join(
         recounted.withColumnRenamed("counts", "recount"), HASHTAGS.key, "full"
     )
+    if horizon:
+        paired = paired.where(F.isnotnull("is_stored") | (F.col("last_arrival") > instant(horizon)))
     return paired.groupBy(HASHTAGS.day().alias("window_day")).agg(
         F.expr("count_if(counts = recount) as agreeing"),
         F.expr("count_if(is_stored and recount is not null and counts is distinct from recount) as differing"),

@@ -51,19 +51,21 @@ def repost_links(messages: DataFrame) -> DataFrame:
     return accepted(checked).select("post_id", "posted_at", "original_id")
 
 
-def early_reposts(new: DataFrame, old: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs of an original and a timely repost that ``new`` :func:`repost_links` add to ``old`` ones."""
-    new, old = new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))
-    newly_reposted = old.join(new.selectExpr("original_id as post_id").distinct(), "post_id", "left_semi")
-    originals = Lookup.of(
-        new.unionByName(newly_reposted)
-        .where("original_id is null")
-        .selectExpr("post_id as original_id", "posted_at as original_at", "is_new as original_is_new")
+def early_reposts(links: DataFrame, within: timedelta, n_lanes: int = 8) -> DataFrame:
+    """The distinct pairs of an original and a timely repost in a table or stream of :func:`repost_links`.
+
+    The reposts of a post are dealt over ``n_lanes``, so that a viral one is not left to one task.
+    """
+    originals = (
+        links.where("original_id is null")
+        .selectExpr("post_id as original_id", "posted_at as original_at")
+        .distinct()
+        .withColumn("lane", F.explode(F.lit(list(range(n_lanes)))))
     )
+    reposts = links.where("original_id is not null").withColumn("lane", F.pmod(F.hash("post_id"), F.lit(n_lanes)))
     lag = seconds_between("original_at", "posted_at").cast("bigint")
     return (
-        originals.join_to(new.unionByName(old).where("original_id is not null"), ["original_id"])
-        .where("is_new or original_is_new")
+        reposts.join(originals, ["original_id", "lane"])
         .select("original_id", F.col("post_id").alias("repost_id"), lag.alias("lag_seconds"))
         .where(F.col("lag_seconds").between(0, within.total_seconds()))
         .distinct()

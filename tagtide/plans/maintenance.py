@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs import maintenance
-from tagtide.operators import monitoring
 from tagtide.plans.common import READ_TIME, new_store
 from tagtide.sources.dataset import LOG_NAMES, open_dataset
 from tagtide.sources.schemas import HASHTAGS, POSTS
@@ -46,9 +45,9 @@ def backfill_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hashtag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day of the hashtag table is from a recount of the stored posts."""
+    """How far each day of the hashtag table is from a recount on its own basis, expired minutes left out."""
     data = open_dataset(spark, data_dir)
-    return monitoring.hashtag_drift(data.log(HASHTAGS).standing(), maintenance.recount_hashtags(data))
+    return maintenance.check_hashtags(data, data.deliveries())
 
 
 def repair_hashtag_day(spark: SparkSession, data_dir: str, day: date = REPAIR_DAY) -> DataFrame:

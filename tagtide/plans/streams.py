@@ -9,7 +9,7 @@ from tagtide.session import scratch_folder
 from tagtide.sources.dataset import open_dataset
 from tagtide.sources.folders import read_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, SENTIMENTS
-from tagtide.streaming import activity, counts, heavy, reposts, trends, watermarked
+from tagtide.streaming import activity, closing, counts, heavy, reposts, trends
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +41,16 @@ def stream_lateness_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final hashtag counts of the minutes that a two-minute watermark has closed."""
+    """Final hashtag counts of the minutes that have closed, two minutes after their end."""
     output = scratch_folder(spark, "closed-hashtags")
-    watermarked.close_hashtag_windows(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
+    closing.close_hashtag_windows(open_dataset(spark, data_dir).stream("posts"), output, to_the_end(spark))
     return read_table(spark, output, HASHTAGS.schema)
 
 
 def stream_closed_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final sentiment counts of the minutes that a two-minute watermark has closed."""
+    """Final sentiment counts of the minutes that have closed, two minutes after their end."""
     data, output = open_dataset(spark, data_dir), scratch_folder(spark, "closed-sentiments")
-    watermarked.close_sentiment_windows(data.stream("posts"), lexicon_scorer(data), output, to_the_end(spark))
+    closing.close_sentiment_windows(data.stream("posts"), lexicon_scorer(data), output, to_the_end(spark))
     return read_table(spark, output, SENTIMENTS.schema)
 
 

@@ -4,16 +4,23 @@ from tagtide.plans import common_sql as sql
 
 _PLACED = f"(select *, {sql.minute_end('posted_at')} as window_end from {sql.POST_WRITES})"
 _USES = f"(select *, unnest({sql.tags('content')}) as hashtag from {_PLACED})"
-# Where the watermark ends up. Nothing is dropped as late while the input fits one micro-batch.
-_WATERMARK = f"(select max(posted_at) - interval 2 minute from {sql.POST_WRITES})"
+# The post arrived before its minute closed, and some post arrived when it had.
+_IN_A_CLOSED_MINUTE = f"""
+written_at < window_end + interval 2 minute
+and window_end + interval 2 minute <= (select max(written_at) from {sql.POST_WRITES})
+"""
 
 STREAM_HASHTAG_COUNTS = f"select hashtag, window_end, count(*) as counts from {_USES} group by all"
 
 STREAM_SENTIMENT_COUNTS = f"select window_end, {sql.CLASS_COUNTS} from {sql.scored(_PLACED)} group by all"
 
-STREAM_CLOSED_HASHTAG_COUNTS = f"select * from ({STREAM_HASHTAG_COUNTS}) where window_end <= {_WATERMARK}"
+STREAM_CLOSED_HASHTAG_COUNTS = f"""
+select hashtag, window_end, count(*) as counts from {_USES} where {_IN_A_CLOSED_MINUTE} group by all
+"""
 
-STREAM_CLOSED_SENTIMENT_COUNTS = f"select * from ({STREAM_SENTIMENT_COUNTS}) where window_end <= {_WATERMARK}"
+STREAM_CLOSED_SENTIMENT_COUNTS = f"""
+select window_end, {sql.CLASS_COUNTS} from {sql.scored(_PLACED)} where {_IN_A_CLOSED_MINUTE} group by all
+"""
 
 STREAM_POST_VOLUME = f"""
 select {sql.minute_end("written_at")} as window_end, count(*) as n_posts,

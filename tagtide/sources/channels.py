@@ -7,11 +7,15 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.grouping import ranked_within
 from tagtide.sources.folders import MAX_BYTES_PER_BATCH, AppendFolder
 from tagtide.sources.schemas import MESSAGES
 
 # A topic may have up to this many partitions.
 _PARTITION_SLOTS = 2**16
+# No job takes lines in faster than this, so the ids of one batch end before those of the next begin.
+_LINES_PER_MILLISECOND = 2**21
+_LINE_ORIGIN = ["taken_at", "file_modification_time", "file_path", "file_block_start"]
 
 
 class Source(Protocol):
@@ -31,8 +35,8 @@ class Channel(Source, Protocol):
 class JsonLines:
     """A folder of text files with one payload per line, such as a collector outside Spark leaves.
 
-    A line arrives when its file was written. Text has no positions, so its id is that second followed
-    by 32 bits of hash: ids rise from file to file, but two lines of the same second may share one.
+    A line arrives when its file was written. Text has no positions, so in the stream ``msg_id`` says only
+    which block of which file a line is in. :func:`number_lines` makes it a number, batch by batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,12 +45,23 @@ class JsonLines:
 
     def stream(self) -> DataFrame:
         lines = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(self.folder)
-        return lines.selectExpr(
-            "shiftleft(unix_seconds(_metadata.file_modification_time), 32)"
-            " + crc32(concat(_metadata.file_name, value)) as msg_id",
-            "_metadata.file_modification_time as received_at",
-            "value as payload",
-        )
+        taken_at, *of_file = _LINE_ORIGIN
+        origin = F.struct(F.current_timestamp().alias(taken_at), *[f"_metadata.{name}" for name in of_file])
+        return lines.select(origin, "_metadata.file_modification_time", "value").toDF("msg_id", "received_at", "payload")
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give the rows of a micro-batch that stem from :class:`JsonLines` unique ids that rise with file and line.
+
+    An id is the time of the batch followed by the line's rank in it. Both stay the same in a replay.
+    """
+    origins = [field.name for field in batch.schema if getattr(field.dataType, "names", None) == _LINE_ORIGIN]
+    if not origins:
+        return batch
+    (origin,) = origins
+    lines = batch.withColumns({"_batch": F.lit(0), "_line": F.monotonically_increasing_id()})
+    number = F.unix_millis(f"{origin}.taken_at") * _LINES_PER_MILLISECOND + F.col("_rank")
+    return ranked_within(lines, "_batch", [origin, "_line"], "_rank").withColumn(origin, number).select(*batch.columns)
 
 
 class KafkaTopic:

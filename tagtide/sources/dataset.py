@@ -52,6 +52,10 @@ class Dataset:
         writes = self.read(LOG_NAMES[spec.name])
         return WriteLog(spec, writes.where(spec.is_on(day.isoformat())) if day else writes)
 
+    def deliveries(self) -> DataFrame | None:
+        """The post writes that a stream has counted into the tables, if they are known."""
+        return None
+
     def _location(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
@@ -72,6 +76,9 @@ class ChainDataset(Dataset):
     def log(self, spec: TableSpec, day: date | None = None) -> WriteLog:
         return Store(self.spark, f"{self.root}/store").log(spec, day)
 
+    def deliveries(self) -> DataFrame:
+        return post_writes(self.read_texts("post_messages"))
+
     def _location(self, name: str) -> str:
         return f"{self.root}/{self._FEEDS[name]}" if name in self._FEEDS else super()._location(name)
 

@@ -29,8 +29,12 @@ class Location:
         """The sorted entries of a folder that match a glob, by default those that Spark does not treat as hidden."""
         if not self._system.isDirectory(self._path):
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path, matching))
+        jvm = self.spark._jvm
+        found = self._system.listStatus(self._path, getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+        # Fetched as one string, a long listing takes one call into the JVM and not three for each entry.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -38,17 +42,12 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path, False).close()
 
-    def move_files_into(self, target: "Location") -> None:
-        """Move the visible files below this folder to the same places below ``target``.
-
-        A folder that is not there yet is moved at a stroke. After a stop, a repeat moves what is left.
-        """
-        if not self.exists():
-            return
-        if target.exists():
-            for name in self.names():
-                (self / name).move_files_into(target / name)
-            return
-        self._system.mkdirs(target._path.getParent())
+    def rename(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    def move_files_into(self, target: "Location") -> None:
+        """Make this folder the new folder ``target`` at a stroke, unless that has happened already."""
+        if self.exists() and not target.exists():
+            self._system.mkdirs(target._path.getParent())
+            self.rename(target)

@@ -1,11 +1,10 @@
 """Parquet outputs that can be written again after a crash. Nothing here overwrites or deletes."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.functions.times import HOUR, utc_date, window_start
 from tagtide.sources.files import Location
@@ -14,6 +13,8 @@ from tagtide.sources.files import Location
 MAX_BYTES_PER_BATCH = 32 * 2**30
 
 _COMPLETE = "_COMPLETE"
+# A read of a span of time skips the pages of a file that lie outside it.
+_ROWS_PER_PAGE = 1_000
 
 
 class Versions:
@@ -55,6 +56,29 @@ class Versions:
         return self.root.names("v" + "[0-9]" * 8)
 
 
+class Notes:
+    """A few named values, kept as the names of empty files so that one listing reads them all."""
+
+    def __init__(self, root: Location):
+        self._folder = root / "_notes"
+
+    def read(self) -> dict[str, str]:
+        return dict(name.split("=", 1) for name in self._folder.names("[^.]*=*"))
+
+    def put(self, values: Mapping[str, str]) -> None:
+        held = self.read()
+        for name, value in values.items():
+            if name not in held:
+                (self._folder / f"{name}={value}").touch()
+            elif held[name] != value:
+                (self._folder / f"{name}={held[name]}").rename(self._folder / f"{name}={value}")
+
+    def raise_to(self, numbers: Mapping[str, int]) -> None:
+        """Keep, for each name, the greatest number that it has ever been given."""
+        held = self.read()
+        self.put({name: str(max(number, int(held.get(name, number)))) for name, number in numbers.items()})
+
+
 def publish_table(df: DataFrame, output: str) -> DataFrame:
     """Write ``df`` as the next version of a Parquet table, and return it as read back."""
     with Versions(df.sparkSession, output).publishing() as version:
@@ -87,24 +111,30 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def stage(df: DataFrame, root: Location, label: str | None, time: str | None = None) -> Location:
+def new_label() -> str:
+    """A label for a write that is not going to be repeated."""
+    return uuid.uuid4().hex
+
+
+def stage(df: DataFrame, root: Location, label: str, time: str | None = None, by: Sequence[str] = ("day",)) -> Location:
     """Write ``df`` out of readers' sight below ``root``, unless a write with this label is complete.
 
-    The caller then moves the files into place. That makes a labelled write happen exactly once: a
-    repeat finds the complete stage and moves only the files that are still in it. With ``time``,
-    the rows are partitioned by their ``day`` column.
+    The caller then moves its folders into place. That makes a labelled write happen exactly once: a
+    repeat finds the complete stage and moves only the folders that are still in it. With ``time``,
+    the rows are partitioned ``by`` some of their columns, and each file is in order of time.
     """
-    attempts = Versions(df.sparkSession, f"{root.uri}/_staged/{label or uuid.uuid4().hex}")
+    attempts = Versions(df.sparkSession, f"{root.uri}/_staged/{label}")
     if staged := attempts.latest():
-        return staged
+        return staged / "rows"
     writer = df.write
     if time:
         # Rebalancing by hour gives few files, each of a narrow time range, and still splits a hot hour.
         by_hour = df.withColumn("_hour", window_start(time, HOUR)).hint("rebalance", "_hour")
-        writer = by_hour.drop("_hour").write.partitionBy("day")
+        writer = by_hour.drop("_hour").sortWithinPartitions(*by, time).write.partitionBy(*by)
+        writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
     with attempts.publishing() as staged:
-        writer.parquet(staged.uri)
-    return staged
+        writer.parquet((staged / "rows").uri)
+    return staged / "rows"
 
 
 def days_of(df: DataFrame, day: Column) -> list[str]:
@@ -113,7 +143,7 @@ def days_of(df: DataFrame, day: Column) -> list[str]:
 
 
 class AppendFolder:
-    """A plain Parquet folder that takes each labelled batch exactly once."""
+    """A Parquet folder that takes each labelled batch exactly once, as a ``batch=`` folder."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -125,7 +155,7 @@ class AppendFolder:
         self.root.make_folder()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        stage(rows, self.root, label).move_files_into(self.root)
+        stage(rows, self.root, label).move_files_into(self.root / f"batch={label}")
 
     def read(self) -> DataFrame:
         return read_folders(self.spark, [self.root] if self.root.exists() else [], self.schema)
@@ -143,17 +173,9 @@ class DailyFolder(AppendFolder):
 
     def append(self, rows: DataFrame, label: str) -> None:
         by_day = rows.withColumn("day", utc_date(self.time))
-        stage(by_day, self.root, label, self.time).move_files_into(self.root)
-
-    def read_days_of(self, df: DataFrame, day: Column) -> DataFrame:
-        """The stored rows of the days that occur in ``df``. Other days are not even listed."""
-        stored = set(self.root.names("day=*"))
-        wanted = [f"day={value}" for value in days_of(df, day)] if stored else []
-        return read_folders(self.spark, [self.root / name for name in wanted if name in stored], self.schema)
-
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. The key must include the time column."""
-        return without_known(rows, self.read_days_of(rows, utc_date(self.time)), key)
+        staged = stage(by_day, self.root, label, self.time)
+        for day in staged.names("day=*"):
+            (staged / day).move_files_into(self.root / day / f"batch={label}")
 
 
 def read_folders(spark: SparkSession, folders: Iterable[Location], schema: str) -> DataFrame:
@@ -161,14 +183,3 @@ def read_folders(spark: SparkSession, folders: Iterable[Location], schema: str)
     paths = [folder.uri for folder in folders]
     rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     return rows if paths else rows.limit(0)
-
-
-def without_known(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Anti-join a batch with a much larger history. A null in a key equals a null.
-
-    An anti join cannot broadcast its left side. The semi join in front can, whenever the batch is
-    small enough, and the history is then scanned but not shuffled.
-    """
-    stored = history.select(*[F.col(column).alias(f"_known_{column}") for column in key])
-    same_key = [F.equal_null(column, f"_known_{column}") for column in key]
-    return rows.join(stored.join(rows, same_key, "left_semi"), same_key, "left_anti")

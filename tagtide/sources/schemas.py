@@ -1,7 +1,7 @@
 """Declared schemas of the inputs, and the definitions of the four stored tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -27,7 +27,8 @@ class TableSpec:
     """A keyed table: its columns with their types, and how long a row lives after it was written.
 
     Every write also has a ``write_id``, of which the highest per key stands, and a ``written_at``.
-    ``time`` is the key column that places a row in a day.
+    ``time`` is the key column that places a row in a day. Partial results of a key are added up,
+    except the values for which ``merged_by`` names another aggregate.
     """
 
     name: str
@@ -35,6 +36,7 @@ class TableSpec:
     value_types: Mapping[str, str]
     time: str = "window_end"
     retention: timedelta | None = None
+    merged_by: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> list[str]:

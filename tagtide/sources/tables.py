@@ -1,32 +1,51 @@
 """Keyed tables on plain Parquet: writes are appended, and a read lets the last write of each key win."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
+from collections.abc import Callable, Iterable
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, reduce
+from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import as_utc, instant, shifted
+from tagtide.functions.times import (
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    as_utc,
+    instant,
+    micros,
+    overlaps,
+    shifted,
+    utc_date,
+    window_start,
+)
 from tagtide.operators.grouping import latest_per_key
-from tagtide.session import cached, spread
+from tagtide.session import spread
 from tagtide.sources.files import Location
-from tagtide.sources.folders import Versions, read_folders, stage
+from tagtide.sources.folders import Notes, Versions, new_label, read_folders, stage
 from tagtide.sources.schemas import TableSpec
 
-Aggregate = Callable[[str], Column]
+# Whether a table of counts places a post in the minute in which it arrived, or in which it was made.
+Basis = Literal["arrival", "posting"]
 
-# The part of a day's folder that takes the writes since it was last rewritten.
-_APPENDED = "appended"
+# The parts of a day's folder that take whole rows, and partial results, since it was last rewritten.
+_APPENDED, _ADDED = "appended", "added"
+# A filter names at most so many spans of time. Beyond that, the closest ones are read as one.
+_MAX_SPANS = 48
 
 
-@dataclass(frozen=True)
 class WriteLog:
     """All writes to a keyed table, repeats and superseded ones included, and the ways to read them."""
 
-    spec: TableSpec
-    writes: DataFrame
+    basis: Basis | None = None
+    # Rows that were written up to this time may have expired and been compacted away.
+    horizon: datetime | None = None
+
+    def __init__(self, spec: TableSpec, writes: DataFrame):
+        self.spec = spec
+        self.writes = writes
 
     def derive(self, *steps: Callable[[DataFrame], DataFrame]) -> "WriteLog":
         """Add columns to every write, so that a read shuffles a post's tags or score instead of its text."""
@@ -38,6 +57,10 @@ class WriteLog:
         latest_times = self.writes.select(time).distinct().orderBy(F.desc(time)).limit(n)
         return WriteLog(self.spec, self.writes.where(F.col(time) >= latest_times.agg(F.min(time)).scalar()))
 
+    def around(self, first: datetime, last: datetime) -> "WriteLog":
+        """At least the writes to the rows whose time is from ``first`` to ``last``."""
+        return WriteLog(self.spec, self.writes.where(F.col(self.spec.time).between(instant(first), instant(last))))
+
     def last_writes(self) -> DataFrame:
         """The last write of each key, even if it is a deletion."""
         return latest_per_key(self.writes, self.spec.key, "write_id")
@@ -69,6 +92,47 @@ class WriteLog:
         return shifted("written_at", self.spec.retention).alias("expires_at")
 
 
+class StoredLog(WriteLog):
+    """The log of some days of a :class:`KeyedTable`. A read opens only those of them that can matter to it."""
+
+    def __init__(self, table: "KeyedTable", days: list[str]):
+        self.spec, self._table, self._days = table.spec, table, days
+
+    @cached_property
+    def writes(self) -> DataFrame:
+        return self._table.writes_of(self._days)
+
+    @property
+    def basis(self) -> Basis | None:
+        return self._table.notes.read().get("basis")
+
+    @property
+    def horizon(self) -> datetime | None:
+        noted = self._table.notes.read().get("horizon")
+        return noted and EPOCH + int(noted) * MICROSECOND
+
+    def newest(self, n: int) -> WriteLog:
+        n_days = 1
+        while n_days < len(self._days):
+            writes = self._table.writes_of(self._days[-n_days:])
+            if writes.select(self.spec.time).distinct().limit(n).count() == n:
+                return WriteLog(self.spec, writes).newest(n)
+            n_days *= 4
+        return super().newest(n)
+
+    def around(self, first: datetime, last: datetime) -> WriteLog:
+        ends = [_day_order(as_utc(time).date().isoformat()) for time in (first - MICROSECOND, last)]
+        return StoredLog(self._table, [day for day in self._days if ends[0] <= _day_order(day) <= ends[1]])
+
+    def live(self, as_of: datetime) -> DataFrame:
+        """All writes of a key are in one day, so a day without a fresh write can be left out whole."""
+        if self.spec.retention is None:
+            return self.standing()
+        limit, last_written = micros(as_utc(as_of) - self.spec.retention - EPOCH), self._table.notes.read()
+        days = [day for day in self._days if day not in last_written or int(last_written[day]) > limit]
+        return StoredLog(self._table, days).standing().where(~self.is_expired(as_of))
+
+
 class KeyedTable:
     """A write log in ``day=`` folders. One job at a time may write to it; any number may read.
 
@@ -80,14 +144,22 @@ class KeyedTable:
         self.spark = spark
         self.root = Location(spark, root)
         self.spec = spec
+        self.notes = Notes(self.root)
 
     def create(self) -> "KeyedTable":
         """Create the table if it is absent."""
         self.root.make_folder()
         return self
 
+    def counting_by(self, basis: Basis) -> "KeyedTable":
+        """Create the table for counts on one basis. One that holds counts on the other is refused."""
+        if (held := self.notes.read().get("basis", basis)) != basis:
+            raise ValueError(f"{self.root.uri} counts by {held}; counts by {basis} need a store of their own")
+        self.notes.put({"basis": basis})
+        return self
+
     def days(self) -> list[str]:
-        """The days that have been written to, as ISO dates."""
+        """The days that have been written to, in order, as ISO dates."""
         if not self.root.exists():
             raise FileNotFoundError(f"There is no {self.spec.name} table at {self.root.uri}")
         return _days_in(self.root)
@@ -95,9 +167,30 @@ class KeyedTable:
     def log(self, days: Iterable[str] | None = None) -> WriteLog:
         """The writes of some days, or of all."""
         stored = self.days()
-        chosen = stored if days is None else sorted(set(stored).intersection(days))
+        return StoredLog(self, stored if days is None else sorted(set(stored).intersection(days), key=_day_order))
+
+    def log_since(self, day: str) -> WriteLog:
+        """The writes of a day and of all later ones."""
+        return StoredLog(self, [stored for stored in self.days() if _day_order(stored) >= _day_order(day)])
+
+    def writes_of(self, days: Iterable[str]) -> DataFrame:
+        """The writes of stored days. Where a day has partial results, each of its keys is one write of their total."""
+        whole, growing = [], []
+        for folder in map(self._current_folder, days):
+            (growing if (folder / _ADDED).exists() else whole).append(folder)
         schema = f"{self.spec.write_schema}, deleted boolean"
-        return WriteLog(self.spec, read_folders(self.spark, map(self._current_folder, chosen), schema))
+        if not growing:
+            return read_folders(self.spark, whole, schema)
+        parts = read_folders(self.spark, [folder / _ADDED for folder in growing], schema)
+        mixed = read_folders(self.spark, [folder for folder in growing if folder.names() != [_ADDED]], schema)
+        # A partial result is told from a whole row by having no ``deleted`` flag.
+        earlier = WriteLog(self.spec, mixed.where("deleted is not null")).standing()
+        totals = parts.drop("deleted").unionByName(earlier).groupBy(*self.spec.key).agg(
+            *[F.call_function(self.spec.merged_by.get(value, "sum"), value).alias(value) for value in self.spec.values],
+            F.max("write_id").alias("write_id"),
+            F.max("written_at").alias("written_at"),
+        )
+        return totals.withColumn("deleted", F.lit(False)).unionByName(read_folders(self.spark, whole, schema))
 
     def read(self) -> DataFrame:
         """Keys and values of the standing rows, expiry ignored."""
@@ -106,85 +199,108 @@ class KeyedTable:
     def last_writes(self, scope: DataFrame) -> DataFrame:
         """The last write of each key that matches a row of ``scope``: the time and any other key columns.
 
-        Only the days that ``scope`` touches are read, so the cost does not grow with the table's history.
+        Only the hours that ``scope`` touches are read, so the cost does not grow with the table's history.
         """
-        time = self.spec.time
-        per_day = scope.groupBy(self.spec.day().cast("string")).agg(
-            F.min(F.unix_micros(time)), F.max(F.unix_micros(time))
-        )
-        spans = per_day.collect() if self.days() else []
-        if not spans:
-            return self.log([]).last_writes()
-        days, firsts, lasts = zip(*spans)
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
-        in_span = self.log(days).writes.where(F.col(time).between(first, last))
+        time = F.col(self.spec.time)
+        days, is_touched = touched(scope, time, self.spec.day(), time, time) if self.days() else ([], F.lit(False))
+        nearby = WriteLog(self.spec, self.log(days).writes.where(is_touched))
         # Spark moves this join ahead of the aggregate if the scope is small enough to broadcast.
-        return WriteLog(self.spec, in_span).last_writes().join(scope, scope.columns, "left_semi")
+        return nearby.last_writes().join(scope, scope.columns, "left_semi")
 
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
         """Write rows that bring their own ``write_id``. ``written_at`` is now unless they bring that too."""
-        staged = self._stage(writes, label)
-        for day in _days_in(staged):
-            (staged / f"day={day}").move_files_into(self._current_folder(day) / _APPENDED)
+        label = label or new_label()
+        self._append(stage(self._completed(writes), self.root, label, self.spec.time), label)
 
-    def accumulate(self, parts: DataFrame, label: str | None, combine: Mapping[str, Aggregate] | None = None) -> None:
-        """Merge partial results, one row per key, into the stored ones.
+    def load(self, writes: DataFrame) -> None:
+        """Upsert a log, which is scanned once, in one increment per UTC day of ``written_at``.
 
-        Values are added up, except those for which ``combine`` names another aggregate.
+        An increment is labelled by its keys and write ids, so one that is loaded again adds nothing.
         """
-        if not self.days():
-            self.upsert(parts.withColumn("write_id", write_id_after(F.lit(0))), label)
-            return
-        key, columns = self.spec.key, self.spec.columns
-        merged = [(combine or {}).get(value, F.sum)(value).alias(value) for value in self.spec.values]
-        with cached(parts):
-            stored = self.last_writes(parts.select(*key)).select(*columns, "write_id")
-            both = stored.unionByName(parts.select(*columns, F.lit(0).alias("write_id")))
-            totals = both.groupBy(*key).agg(*merged, write_id_after(F.max("write_id")).alias("write_id"))
-            self.upsert(totals, label)
+        increments = self._completed(writes).withColumn("increment", F.unix_date(utc_date("written_at")))
+        staged = stage(increments, self.root, new_label(), self.spec.time, by=["increment", "day"])
+        checksum = F.sum(F.xxhash64(*self.spec.key, "write_id").cast("decimal(20)"))
+        contents = self.spark.read.schema(increments.schema).parquet(staged.uri).groupBy("increment").agg(checksum)
+        for increment, content in contents.orderBy("increment").collect():
+            folder = "__HIVE_DEFAULT_PARTITION__" if increment is None else increment
+            self._append(staged / f"increment={folder}", f"load-{increment}-{content}")
+
+    def accumulate(self, parts: DataFrame, label: str | None) -> None:
+        """Append partial results without reading the table. Reads and compaction merge them into their rows."""
+        label, now = label or new_label(), datetime.now(UTC)
+        stamps = {"write_id": write_id_after(F.lit(0)), "written_at": instant(now), "deleted": F.lit(None).cast("boolean")}
+        staged = stage(self._completed(parts.withColumns(stamps)), self.root, label, self.spec.time)
+        self._note_writes(dict.fromkeys(_days_in(staged), micros(now - EPOCH)))
+        for day in _days_in(staged):
+            (staged / f"day={day}").move_files_into(self._current_folder(day) / _ADDED / f"batch={label}")
 
     def replace(self, old: DataFrame, rows: DataFrame, label: str | None) -> None:
         """Let ``rows`` take the place of ``old``, the last writes of a part of this table that covers their keys.
 
-        Keys that ``rows`` lacks are deleted, and rows that did not change are not written again.
+        Keys that ``rows`` lacks are deleted, by a write that repeats their values. Rows that did not change
+        are not written again.
         """
-        key, state = self.spec.key, [*self.spec.values, "deleted"]
-        before = old.select(*key, "write_id", F.struct(*state).alias("before"))
-        after = rows.select(*self.spec.columns, F.lit(False).alias("deleted"))
+        key, values = self.spec.key, self.spec.values
+        before = old.select(*key, "write_id", F.struct(*values, "deleted").alias("before"))
+        after = rows.select(*key, F.struct(*values, F.lit(False).alias("deleted")).alias("after"))
         changes = (
             after.join(before, key, "full")
-            .fillna({"deleted": True})
-            .where(~F.struct(*state).eqNullSafe(F.col("before")))
+            .withColumn("after", F.coalesce("after", F.col("before").withField("deleted", F.lit(True))))
+            .where("after is distinct from before")
         )
-        self.upsert(changes.withColumn("write_id", write_id_after(F.col("write_id"))), label)
+        self.upsert(changes.select(*key, "after.*", write_id_after(F.col("write_id")).alias("write_id")), label)
 
     def rewrite(self, writes: DataFrame, days: Iterable[str] | None = None) -> None:
         """Make ``writes`` the whole content of some days, by default those that it has rows for."""
-        staged = self._stage(writes, None)
+        staged = stage(self._completed(writes), self.root, new_label(), self.spec.time)
+        self._note_writes(self._last_written(staged))
         for day in _days_in(staged) if days is None else days:
             with self._versions(day).publishing() as version:
                 (staged / f"day={day}").move_files_into(version)
 
     def compact(self, as_of: datetime) -> None:
-        """Drop repeated, superseded, deleted and expired rows. Days that can have none are not rewritten."""
+        """Merge partial results and drop repeated, superseded, deleted and expired rows, where a day can have any."""
         contents = {day: self._current_folder(day).names() for day in self.days()}
-        days = [day for day, names in contents.items() if _APPENDED in names or (names and self.spec.retention)]
+        expiring = self.spec.retention is not None
+        days = [day for day, names in contents.items() if {_APPENDED, _ADDED} & set(names) or (names and expiring)]
+        if expiring:
+            self.notes.raise_to({"horizon": micros(as_utc(as_of) - self.spec.retention - EPOCH)})
         self.rewrite(self.log(days).live(as_of), days)
 
     def superseded_folders(self) -> list[str]:
         """Folders that rewritten days have left behind, for the owner of the storage to remove."""
         return [folder for day in self.days() for folder in self._versions(day).superseded()]
 
-    def _stage(self, writes: DataFrame, label: str | None) -> Location:
+    def _completed(self, writes: DataFrame) -> DataFrame:
         given = writes.columns
-        complete = writes.select(
+        return writes.select(
             *self.spec.columns,
             F.col("write_id").cast("bigint"),
             "written_at" if "written_at" in given else F.current_timestamp().alias("written_at"),
             "deleted" if "deleted" in given else F.lit(False).alias("deleted"),
             self.spec.day().alias("day"),
         )
-        return stage(complete, self.root, label, self.spec.time)
+
+    def _append(self, staged: Location, label: str) -> None:
+        days = _days_in(staged)
+        # Partial results are added to whatever row stands, so they are settled before another can take its place.
+        if growing := [day for day in days if (self._current_folder(day) / _ADDED).exists()]:
+            self.rewrite(self.writes_of(growing), growing)
+        self._note_writes(self._last_written(staged))
+        for day in days:
+            (staged / f"day={day}").move_files_into(self._current_folder(day) / _APPENDED / f"batch={label}")
+
+    def _last_written(self, staged: Location) -> dict[str, int]:
+        if self.spec.retention is None:
+            return {}
+        writes = read_folders(self.spark, [staged], self.spec.write_schema).where("written_at is not null")
+        return dict(writes.groupBy(self.spec.day().cast("string")).agg(F.max(F.unix_micros("written_at"))).collect())
+
+    def _note_writes(self, last_written: dict[str, int]) -> None:
+        """Note when days were last written, ahead of the rows. A stored day without a note stays so, and is always read."""
+        if self.spec.retention is not None:
+            unnoted = set(_days_in(self.root)) - self.notes.read().keys()
+            self.notes.raise_to({day: time for day, time in last_written.items() if day not in unnoted})
 
     def _versions(self, day: str) -> Versions:
         return Versions(self.spark, f"{self.root.uri}/day={day}")
@@ -194,10 +310,34 @@ class KeyedTable:
         return versions.latest() or versions.numbered(0)
 
 
+def touched(
+    rows: DataFrame, time: Column, day: Column, start: Column, end: Column, reach: timedelta = timedelta()
+) -> tuple[list[str], Column]:
+    """The values of ``day`` in order, and a filter for stored spans ``start`` to ``end`` that a scan can skip by.
+
+    The filter passes at least the spans that come within ``reach`` of the ``time`` of any of the rows.
+    """
+    edges = F.min(F.unix_micros(shifted(time, -reach))), F.max(F.unix_micros(shifted(time, reach)))
+    hours = sorted(row[:0:-1] for row in rows.groupBy(window_start(time, HOUR), day.cast("string")).agg(*edges).collect())
+    if not hours:
+        return [], F.lit(False)
+    lasts, firsts, days = zip(*hours)
+    widest_gaps = sorted(range(1, len(hours)), key=lambda place: lasts[place - 1] - firsts[place])[: _MAX_SPANS - 1]
+    cuts = [0, *sorted(widest_gaps), len(hours)]
+    spans = [overlaps(start, end, firsts[cut], lasts[following - 1]) for cut, following in zip(cuts, cuts[1:])]
+    return list(dict.fromkeys(days)), reduce(or_, spans)
+
+
 def write_id_after(previous: Column) -> Column:
     """An id for a computed write: the clock, so that ids rise across keys, but above ``previous`` in any case."""
     return F.greatest(previous + 1, F.unix_micros(F.current_timestamp()))
 
 
 def _days_in(folder: Location) -> list[str]:
-    return [name.removeprefix("day=") for name in folder.names("day=*")]
+    return sorted((name.removeprefix("day=") for name in folder.names("day=*")), key=_day_order)
+
+
+def _day_order(day: str) -> tuple[int, str]:
+    """Sorts ISO dates, also those whose year has a sign. The folder of rows without a time comes first."""
+    year = day[: -len("-MM-DD")]
+    return (int(year) if year.lstrip("+-").isdigit() else -(10**6)), day[len(year) :]

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.times import shifted, utc_date
 from tagtide.operators import users
-from tagtide.session import cached
-from tagtide.sources.folders import DailyFolder, days_of
+from tagtide.sources.folders import DailyFolder
 from tagtide.sources.schemas import ACTIVITY, POSTS, TableSpec
 from tagtide.sources.store import Store
-from tagtide.sources.tables import KeyedTable
-from tagtide.streaming.run import Run
+from tagtide.sources.tables import KeyedTable, WriteLog, touched
+from tagtide.streaming.run import Run, Write, first_seen
 
 # Sessions are filed by their end: a new post can only touch those that end near or after it.
 SESSIONS = TableSpec(
@@ -35,19 +34,24 @@ def open_first_deliveries(spark: SparkSession, location: str) -> DailyFolder:
     return DailyFolder(spark, location, POSTS.write_schema, time="posted_at")
 
 
-def deduplicate(posts: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Append each post once, as first delivered, however late a repeat comes.
+def for_first_deliveries(run: Run, posts: DataFrame, write: Write, *tables: KeyedTable) -> StreamingQuery:
+    """Hand ``write`` each post once, as first delivered, however late a repeat comes.
 
-    The output is its own memory: a batch is checked against the keys of the days that it touches.
+    Spark's state store remembers the keys but not the texts, and a batch looks up only its own keys there.
     """
-    delivered = open_first_deliveries(posts.sparkSession, output)
+    new_keys = first_seen(posts, POSTS.key).withColumn("is_new", F.lit(True))
     first = F.min_by(F.struct(*POSTS.values, "write_id", "written_at"), "write_id").alias("first")
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch.groupBy(*POSTS.key).agg(first).select(*POSTS.key, "first.*")) as firsts:
-            delivered.append(delivered.unseen(firsts, POSTS.key), label)
+    def write_new(batch: DataFrame, label: str) -> None:
+        firsts = batch.groupBy(*POSTS.key).agg(first, F.bool_or("is_new").alias("is_new"))
+        write(firsts.where("is_new").select(*POSTS.key, "first.*"), label)
+
+    return run.for_each_change(posts.unionByName(new_keys, allowMissingColumns=True), write_new, *tables)
 
-    return run.for_each_batch(posts, write)
+
+def deduplicate(posts: DataFrame, output: str, run: Run) -> StreamingQuery:
+    """Append each post once, as first delivered."""
+    return for_first_deliveries(run, posts, open_first_deliveries(posts.sparkSession, output).append)
 
 
 def track_sessions(
@@ -55,23 +59,19 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each user's spells of activity. A late post may extend a session or join two."""
     sessions = store.table(SESSIONS).create()
-    counted = DailyFolder(store.spark, f"{store.root}/session_posts", ACTIVITY.schema, time="posted_at")
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch.distinct()) as posts, cached(counted.unseen(posts, ACTIVITY.columns)) as fresh:
-            near = _sessions_near(sessions, fresh, gap)
-            stored = near.where("not deleted").select(*SESSIONS.columns)
-            sessions.replace(near, users.merge_sessions(users.as_sessions(fresh).unionByName(stored), gap), label)
-            # Only now are the posts marked as counted, so a replay before this point finds them fresh again.
-            counted.append(fresh, label)
+    def write(fresh: DataFrame, label: str) -> None:
+        near = _sessions_near(sessions, fresh, gap)
+        stored = near.where("not deleted").select(*SESSIONS.columns)
+        sessions.replace(near, users.merge_sessions(users.as_sessions(fresh).unionByName(stored), gap), label)
 
-    return run.for_each_batch(activity.where("user_name is not null").select(*ACTIVITY.columns), write, sessions)
+    return run.for_each_change(first_seen(activity.where("user_name is not null"), ACTIVITY.columns), write, sessions)
 
 
 def _sessions_near(sessions: KeyedTable, posts: DataFrame, gap: timedelta) -> DataFrame:
-    """The last writes of sessions that end no more than ``gap`` before their user's earliest new post."""
-    reach = posts.groupBy("user_name").agg(shifted(F.min("posted_at"), -gap)).toDF("poster", "reach")
-    stored_days = sessions.days()
-    reached_days = days_of(reach, utc_date("reach")) if stored_days else []
-    log = sessions.log([day for day in stored_days if reached_days and day >= reached_days[0]])
-    return log.last_writes().join(reach, F.expr("user_name = poster and session_end >= reach"), "left_semi")
+    """The last writes of the posters' sessions that come within ``gap`` of an hour with new posts."""
+    time, start, end = map(F.col, ("posted_at", "session_start", "session_end"))
+    days, is_near = touched(posts, time, utc_date(shifted(time, -gap)), start, end, gap)
+    # A key's start only ever moves back, and its deletion repeats it, so no write passes without the later ones.
+    near = (sessions.log_since(days[0]) if days else sessions.log([])).writes.where(is_near)
+    return WriteLog(SESSIONS, near).last_writes().join(posts.select("user_name").distinct(), "user_name", "left_semi")

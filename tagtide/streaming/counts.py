@@ -1,9 +1,9 @@
 """Tables of running counts over the stream of post writes.
 
-Every row counts, repeats and rewrites too, and however late it comes. The running totals live in
-the tables and not in Spark's state store: a batch is aggregated by itself and added to the stored
-rows that it touches, so no state grows in the executors. :mod:`tagtide.streaming.watermarked` has
-the counts that close their windows instead.
+Every row counts, repeats and rewrites too, and however late it comes. A batch is aggregated by itself
+and appended as partial results, which reads and compaction add up. So a batch reads nothing that is
+stored, and no state grows in the executors. :mod:`tagtide.streaming.closing` has the counts that
+close their windows instead.
 """
 
 from datetime import timedelta
@@ -22,7 +22,10 @@ from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
 POST_VOLUME = TableSpec(
-    "post_volume", SENTIMENTS.key_types, {"n_posts": "bigint", "n_delayed": "bigint", "max_delay": "double"}
+    "post_volume",
+    SENTIMENTS.key_types,
+    {"n_posts": "bigint", "n_delayed": "bigint", "max_delay": "double"},
+    merged_by={"max_delay": "max"},
 )
 ARRIVAL_SENTIMENTS = TableSpec(
     "arrival_sentiments", SENTIMENTS.key_types, dict.fromkeys(("scored", *CLASSES), "bigint")
@@ -32,7 +35,7 @@ ON_TIME_HASHTAGS = TableSpec("on_time_hashtags", HASHTAGS.key_types, {"counts":
 
 def count_hashtags(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the hashtag table by the minute in which posts were made, where the digest goes by arrival."""
-    table = store.table(HASHTAGS).create()
+    table = store.table(HASHTAGS).counting_by("posting")
 
     def write(batch: DataFrame, label: str) -> None:
         table.accumulate(hashtags.count_per_window(hashtags.with_hashtags(batch)), label)
@@ -42,7 +45,7 @@ def count_hashtags(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
 
 def count_sentiments(posts: DataFrame, store: Store, scorer: Scorer, run: Run) -> StreamingQuery:
     """Keep the sentiment table by the minute in which posts were made, where the digest goes by arrival."""
-    table = store.table(SENTIMENTS).create()
+    table = store.table(SENTIMENTS).counting_by("posting")
 
     def write(batch: DataFrame, label: str) -> None:
         table.accumulate(sentiment.count_per_window(sentiment.score_posts(batch, scorer)), label)
@@ -66,7 +69,7 @@ def measure_volume(posts: DataFrame, store: Store, run: Run) -> StreamingQuery:
     table = store.table(POST_VOLUME).create()
 
     def write(batch: DataFrame, label: str) -> None:
-        table.accumulate(monitoring.post_volume(batch), label, combine={"max_delay": F.max})
+        table.accumulate(monitoring.post_volume(batch), label)
 
     return run.for_each_batch(posts.select("posted_at", "written_at"), write, table)
 

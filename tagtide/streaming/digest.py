@@ -22,6 +22,8 @@ def digest(source: Source, store: Store, scorer: Scorer, run: Run) -> StreamingQ
     Messages that cannot be decoded are set aside in the store.
     """
     store.create_tables()
+    for spec in (HASHTAGS, SENTIMENTS):
+        store.table(spec).counting_by("arrival")
 
     def write(batch: DataFrame, label: str) -> None:
         decoded = events.without_accepted_payloads(events.decode_posts(batch))

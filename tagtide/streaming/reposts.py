@@ -2,19 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.functions.times import HOUR, shifted, utc_date
+from tagtide.functions.times import HOUR
 from tagtide.operators.networks import early_reposts, repost_links
-from tagtide.session import cached
 from tagtide.sources.channels import Source
-from tagtide.sources.folders import AppendFolder, DailyFolder, without_known
+from tagtide.sources.folders import AppendFolder
 from tagtide.streaming.run import Run
 
-_LINKS = "post_id string, posted_at timestamp, original_id string"
-
 
 def open_pairs(spark: SparkSession, output: str) -> AppendFolder:
     """The pairs that :func:`match_early_reposts` found."""
@@ -24,20 +20,8 @@ def open_pairs(spark: SparkSession, output: str) -> AppendFolder:
 def match_early_reposts(source: Source, output: str, run: Run, within: timedelta = HOUR) -> StreamingQuery:
     """Append each pair of an original and a repost made ``within`` its first hour, once.
 
-    Either may arrive first, however late, so a stream-stream join could never drop state and would
-    give all reposts of a viral post to one task. Ids and times are kept in a folder by day instead,
-    and a batch is joined with the days next to its own.
+    Either may arrive first, however late, so ids and times stay in Spark's state store for good. A
+    batch looks up only its own keys there.
     """
-    links = repost_links(source.stream())
-    seen = DailyFolder(links.sparkSession, f"{output}/seen", _LINKS, time="posted_at")
-    pairs = open_pairs(links.sparkSession, output)
-    days_in_reach = F.sequence(utc_date(shifted("posted_at", -within)), utc_date(shifted("posted_at", within)))
-
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch.distinct()) as new:
-            old = seen.read_days_of(new.select(F.explode(days_in_reach).alias("day")), F.col("day"))
-            found = early_reposts(new, old, within)
-            pairs.append(without_known(found, pairs.read(), found.columns), label)
-            seen.append(without_known(new, old, new.columns), label)
-
-    return run.for_each_batch(links, write)
+    pairs = early_reposts(repost_links(source.stream()), within)
+    return run.for_each_change(pairs, open_pairs(pairs.sparkSession, output).append, mode="append")

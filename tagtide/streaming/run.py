@@ -1,16 +1,23 @@
 """How a streaming job is run: its checkpoint and its pace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.functions.times import MINUTE
-from tagtide.session import spread
+from tagtide.session import STATE_SETTINGS, fan_out, spread
+from tagtide.sources.channels import number_lines
 from tagtide.sources.tables import KeyedTable
 
+# Takes a micro-batch and its label.
+Write = Callable[[DataFrame, str], None]
+Mode = Literal["append", "update"]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,7 +44,7 @@ class Run:
         return query
 
     def for_each_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], *tables: KeyedTable
+        self, stream: DataFrame, write: Write, *tables: KeyedTable, mode: Mode = "append"
     ) -> StreamingQuery:
         """Start a query that hands ``write`` each micro-batch and a label. ``tables`` are those that it keeps.
 
@@ -46,12 +53,38 @@ class Run:
         """
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
-            # The query has a session of its own. This lets a small cached batch have few partitions.
+            # The query has a session of its own. These let a small cached batch have few partitions,
+            # and give the times that it writes the statistics by which reads skip them.
+            batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
             batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(spread(batch), f"{query_id}-{batch_id}")
+            write(spread(number_lines(batch)), f"{query_id}-{batch_id}")
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 for table in tables:
                     table.compact(datetime.now(UTC))
 
-        return self.start(stream.writeStream.foreachBatch(labelled))
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(labelled))
+
+    def for_each_change(
+        self, stream: DataFrame, write: Write, *tables: KeyedTable, mode: Mode = "update"
+    ) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, for a stream with state. That is kept in RocksDB unless the session says otherwise."""
+        for name, value in STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
+
+        # Computing a batch commits its state. That must happen once, even if a replay finds nothing to write.
+        def computed(batch: DataFrame, label: str) -> None:
+            fan_out(batch, lambda: write(batch, label))
+
+        return self.for_each_batch(stream, computed, *tables, mode=mode)
+
+
+def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key once, as a change of the batch that first has it. A null equals a null.
+
+    As an aggregate this collapses a hot key before the shuffle, which ``dropDuplicates`` would not.
+    """
+    # In a stream the clock gives the time of the batch. A key is new if it has been seen at one such time only.
+    stamped = stream.select(*key, F.current_timestamp().alias("batch_time"))
+    times = stamped.groupBy(*key).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+    return times.where("first = last").select(*key)

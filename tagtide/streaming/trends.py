@@ -1,6 +1,6 @@
 """Live rankings and alerts, which late posts can still overturn.
 
-Each job keeps a table of running counts, then brings the touched part of its result in line with it.
+Each job keeps running counts, then brings the touched part of its result in line with it.
 """
 
 from datetime import timedelta
@@ -18,10 +18,9 @@ from tagtide.sources.schemas import TableSpec
 from tagtide.sources.store import Store
 from tagtide.streaming.run import Run
 
-SLIDING_COUNTS = TableSpec(
-    "sliding_counts", {"window_end": "timestamp", "hashtag": "string"}, {"counts": "bigint"}
+SLIDING_TRENDS = TableSpec(
+    "sliding_trends", {"window_end": "timestamp", "hashtag": "string"}, {"counts": "bigint", "tag_rank": "int"}
 )
-SLIDING_TRENDS = TableSpec("sliding_trends", SLIDING_COUNTS.key_types, {"counts": "bigint", "tag_rank": "int"})
 KEYWORD_TONE = TableSpec(
     "keyword_tone",
     {"keyword": "string", "window_end": "timestamp"},
@@ -38,24 +37,24 @@ def rank_sliding_trends(
     length: timedelta = 15 * MINUTE,
     slide: timedelta = 5 * MINUTE,
 ) -> StreamingQuery:
-    """Keep the ``n`` top hashtags of every sliding window. A tag that is pushed out leaves no row."""
-    totals, ranking = store.table(SLIDING_COUNTS).create(), store.table(SLIDING_TRENDS).create()
-    key = SLIDING_COUNTS.key
+    """Keep the ``n`` top hashtags of every sliding window. A tag that is pushed out leaves no row.
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(hashtags.count_per_sliding_window(hashtags.with_hashtags(batch), length, slide)) as counts:
-            totals.accumulate(counts, label)
-            # Counts only grow, so a new leader either led before or was used in this batch.
-            former = ranking.last_writes(counts.select("window_end").distinct())
-            candidates = (
-                totals.last_writes(counts.select(*key))
-                .unionByName(former.where("not deleted").drop("tag_rank"))
-                .groupBy(*key)
-                .agg(F.max("counts").alias("counts"))
-            )
-            ranking.replace(former, hashtags.leaders(candidates, n), label)
+    The totals are in Spark's state store, which gives each batch those that it has changed.
+    """
+    ranking = store.table(SLIDING_TRENDS).create()
+
+    def write(changed: DataFrame, label: str) -> None:
+        # Counts only grow, so a new leader either led before or was used in this batch.
+        former = ranking.last_writes(changed.select("window_end").distinct())
+        candidates = (
+            changed.unionByName(former.where("not deleted").select(*changed.columns))
+            .groupBy(*SLIDING_TRENDS.key)
+            .agg(F.max("counts").alias("counts"))
+        )
+        ranking.replace(former, hashtags.leaders(candidates, n), label)
 
-    return run.for_each_batch(posts.select("posted_at", "content"), write, totals, ranking)
+    tagged = hashtags.with_hashtags(posts.select("posted_at", "content"))
+    return run.for_each_change(hashtags.count_per_sliding_window(tagged, length, slide), write, ranking)
 
 
 def alert_on_negativity(

@@ -1,10 +1,12 @@
 """The command line, from a raw feed to charts."""
 
+import json
+
 import pytest
 
 from tagtide.cli import build_parser, execute
 from tagtide.sources.folders import read_table
-from tagtide.sources.schemas import HASHTAGS, POSTS
+from tagtide.sources.schemas import HASHTAGS, POSTS, SENTIMENTS
 from tagtide.sources.store import Store
 from tests.support import assert_same_rows, rows
 
@@ -29,6 +31,9 @@ def root(tagtide, odd_dir, tmp_path_factory):
     [
         ("account --root {root}", "tag_occurrences"),
         ("timeline --store {root}/store", "hostile"),
+        ("timeline --store {root}/store --fill", "hostile"),
+        ("check-hashtags --store {root}/store --messages {root}/post_messages", "miscounted_uses"),
+        ("export hashtags --store {root}/store --output {root}/pages --page-size 2", ""),
         ("tag-cloud --store {root}/store", "#rail"),
         ("histogram --store {root}/store --as-of 2025-03-13T12:30", "peak"),
         ("retention --store {root}/store", "sentiments"),
@@ -61,6 +66,17 @@ def test_a_monitor_and_a_query_follow_the_published_messages_alike(spark, tagtid
     assert_same_rows(rows(read_table(spark, f"{tmp_path}/saved", HASHTAGS.schema)), monitored)
 
 
+def test_the_digest_scores_english_without_a_scorer(spark, tagtide, tmp_path):
+    (tmp_path / "lines").mkdir()
+    # The posts are made up for the test.
+    posts = [{"id": text, "date": 0, "content": text} for text in ("An awful ride", "Bad seats", "A train", "Nice view")]
+    (tmp_path / "lines" / "posts").write_text("\n".join(map(json.dumps, posts)))
+
+    tagtide(f"digest --source lines:{tmp_path}/lines --store {tmp_path}/store --checkpoint {tmp_path}/c --once")
+
+    assert rows(Store(spark, f"{tmp_path}/store").table(SENTIMENTS).read().drop("window_end")) == [(1, 1, 1, 1)]
+
+
 def test_an_unknown_kind_of_scorer_is_refused(tagtide, tmp_path):
     with pytest.raises(ValueError, match="lexicon:<table>"):
         tagtide(f"score --store {tmp_path} --scorer magic --output {tmp_path}/scored")

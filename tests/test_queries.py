@@ -1,5 +1,6 @@
 """Every named query that SQL can state gives the rows of that SQL, odd input included."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,20 +8,38 @@ import pytest
 from tagtide.plans.catalog import QUERIES
 from tests.support import assert_same_rows, final_plan, rows, sql_rows, statement_for
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow", "MapInPandas")
+# A setting of a thread, which Spark hands on to the streams and helper threads that it starts.
+QUERY_NAME = "tagtide.tests.query"
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, odd_dir):
-    """The selected queries, run several at a time because each alone leaves most cores idle."""
+    """The selected queries, run several at a time because each alone leaves most cores idle.
+
+    With a query's own plan come those of all that it writes or checkpoints on the way.
+    """
+    plans, frames = defaultdict(str), type(spark.range(0))
+
+    def recording(action):
+        def record(df, *arguments):
+            plans[spark.sparkContext.getLocalProperty(QUERY_NAME)] += final_plan(df)
+            return action(df, *arguments)
+
+        return record
 
     def run(name: str):
+        spark.sparkContext.setLocalProperty(QUERY_NAME, name)
         result = QUERIES[name](spark, odd_dir)
-        return result.columns, rows(result), final_plan(result)
+        return result.columns, rows(result), final_plan(result) + plans[name]
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frames, "write", property(recording(frames.write.fget)))
+        patch.setattr(frames, "checkpoint", recording(frames.checkpoint))
+        futures = {name: pool.submit(run, name) for name in names}
+    assert None not in plans
+    return futures
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_for(name)])

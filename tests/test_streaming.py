@@ -1,21 +1,25 @@
-"""Watermarks, sources, side outputs and continuous running."""
+"""Closing windows, sources, side outputs and continuous running."""
 
+import json
+import os
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
+from tagtide.jobs import serving
 from tagtide.models.lexicon import LexiconScorer
 from tagtide.operators.wordlists import Keywords
+from tagtide.sources import folders
 from tagtide.sources.channels import from_kafka_records, open_channel, open_source
 from tagtide.sources.folders import AppendFolder, read_table
 from tagtide.sources.schemas import HASHTAGS, LEXICON, MESSAGES, POSTS, SENTIMENTS, TRACK_KEYWORDS
 from tagtide.sources.store import Store
-from tagtide.streaming import counts, trends, watermarked
+from tagtide.streaming import closing, collect, counts, trends
 from tagtide.streaming.chain import chain, hourly_account
 from tagtide.streaming.digest import digest
 from tagtide.streaming.run import Run
-from tests.support import assert_same_rows, at, event, frame, rows
+from tests.support import assert_same_rows, at, event, frame, messages, rows
 
 
 @pytest.fixture
@@ -51,17 +55,75 @@ def post(spark, tmp_path):
     return add
 
 
-def test_a_watermark_closes_windows_and_drops_later_posts_and_repeats(spark, post, run, tmp_path):
+def test_minutes_close_once_and_later_posts_and_repeats_are_left_out(spark, post, run, tmp_path):
     output = str(tmp_path / "closed")
-    first = post(("00:00:05", "#a #a"), ("00:01:00", "#b"), ("00:10:00", "#c"))
-    watermarked.close_hashtag_windows(first, output, run, deduplicate=True)
+    post(("00:00:05", "#a #a"), ("00:01:00", "#b"), written="00:02:59")
+    closing.close_hashtag_windows(post(("00:10:00", "#c"), written="00:10:00"), output, run, deduplicate=True)
     closed = [("#a", at("00:01:00"), 2), ("#b", at("00:02:00"), 1)]
     assert_same_rows(rows(read_table(spark, output, HASHTAGS.schema)), closed)
 
-    second = post(("00:00:30", "#a"), ("00:09:30", "#d"), ("00:10:00", "#c"), ("01:00:00", "flush"))
-    watermarked.close_hashtag_windows(second, output, run, deduplicate=True)
+    post(("00:00:30", "#a"), ("00:09:30", "#d"), ("00:10:00", "#c"), written="00:10:30")
+    post(("00:00:40", "#held_up"), written="00:00:41")
+    closing.close_hashtag_windows(post(("01:00:00", "flush"), written="01:00:00"), output, run, deduplicate=True)
     closed += [("#d", at("00:10:00"), 1), ("#c", at("00:11:00"), 1)]
     assert_same_rows(rows(read_table(spark, output, HASHTAGS.schema)), closed)
+    assert_same_rows(rows(closing.late_posts(spark, output).read().select("content")), [("#a",), ("#held_up",)])
+
+
+def test_a_backlog_in_four_batches_closes_whole_with_a_lexicon_of_any_size(spark, post, run, tmp_path, monkeypatch):
+    lexicon = frame(spark, LEXICON, [*[(f"filler{n}", 1) for n in range(50_000)], ("bad", -1)])
+    monkeypatch.setattr(folders, "MAX_BYTES_PER_BATCH", 1)
+    for clock in ("00:30:00", "00:20:00", "00:00:01", "00:00:02"):
+        backlog = post((clock, "bad"), written=clock)
+
+    query = closing.close_sentiment_windows(backlog, LexiconScorer(lexicon), str(tmp_path / "closed"), run)
+
+    assert query.lastProgress.batchId == 3
+    closed = read_table(spark, str(tmp_path / "closed"), SENTIMENTS.schema).select("window_end", "negative")
+    assert_same_rows(rows(closed), [(at("00:01:00"), 2), (at("00:21:00"), 1)])
+
+
+def test_every_date_that_a_timestamp_holds_is_digested(spark, store, scorer, run, tmp_path):
+    limit, feed = (2**63 - 1) // 1000, open_channel(spark, str(tmp_path / "messages"))
+    dates = [limit, 1741564800000000, 0, -limit, limit + 1]
+    feed.append(messages(spark, [json.dumps({"id": str(date), "date": date, "content": "#a"}) for date in dates]), "all")
+
+    digest(feed, store, scorer, run)
+
+    assert rows(store.table(HASHTAGS).read().select("counts")) == [(4,)]
+    assert rows(store.undecodable().read().select("msg_id", "reason")) == [(4, "malformed_date")]
+    newest = serving.export_recent_posts(store, str(tmp_path / "export"), n=1)
+    assert rows(newest.select("post_id")) == [(str(limit),)]
+
+
+def test_a_later_line_wins_and_equal_lines_have_their_own_ids(spark, store, scorer, run, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for name, versions in {"a": ["old", "old", "newer"], "b": ["new", "newest"]}.items():
+        lines = [json.dumps({"id": str(n), "date": 0, "content": text}) for text in versions for n in range(200)]
+        (tmp_path / "lines" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "lines" / name, (1e9, 1e9))
+
+    digest(open_source(spark, f"lines:{tmp_path}/lines"), store, scorer, run)
+
+    assert rows(store.table(POSTS).read().select("content")) == [("newest",)] * 200
+    assert store.log(POSTS).writes.select("write_id").distinct().count() == 1000
+
+
+def test_the_collector_archives_repeated_fields_and_keeps_aside_what_it_cannot_read(spark, keywords, run, tmp_path):
+    # These payloads are made up for the test, and the last one is corrupted on purpose.
+    payloads = [
+        '{"text": "rail", "extra": {"a": 1, "a": 2}}',
+        '{"text": "rail", "extra": %s}' % ("[" * 1200 + "]" * 1200),
+        '{"text": "rail", "extra": %s}' % ("9" * 1200),
+        '{"text": "rail"},"end of payload 7f3c9a"] junk',
+    ]
+    feed, archive = open_channel(spark, str(tmp_path / "feed")), str(tmp_path / "archive")
+    feed.append(messages(spark, payloads), "all")
+
+    collect.collect(feed, keywords, archive, open_channel(spark, str(tmp_path / "collected")), run)
+
+    assert rows(collect.open_archive(spark, archive).read().select("msg_id")) == [(0,)]
+    assert_same_rows(rows(collect.open_unreadable(spark, archive).read().select("payload")), zip(payloads[1:]))
 
 
 def test_late_rows_are_kept_whole(post, store, run):

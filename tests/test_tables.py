@@ -1,11 +1,12 @@
 """Keyed tables and the jobs that look after them."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tagtide.jobs import maintenance
+from tagtide.jobs import maintenance, serving
 from tagtide.sources.files import Location
 from tagtide.sources.folders import read_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, REJECTED_MESSAGES
@@ -31,6 +32,10 @@ def upsert(table, *writes):
     table.upsert(frame(table.spark, table.spec.write_schema, writes))
 
 
+def days_opened(df) -> set[str]:
+    return {re.search("day=([^/]+)", file)[1] for file in df.inputFiles()}
+
+
 def counts(spark, *records):
     return frame(spark, HASHTAGS.schema, records)
 
@@ -84,7 +89,39 @@ def test_a_lookup_opens_only_the_days_that_it_needs(spark, table):
 
     found = table.last_writes(frame(spark, "window_end timestamp", [(NEXT_DAY,)]))
 
-    assert [Path(file).parts[-4] for file in found.inputFiles()] == ["day=2025-03-11"]
+    assert days_opened(found) == {"2025-03-11"}
+
+
+def test_reads_open_only_the_days_that_matter_and_a_fresh_rewrite_is_live(store):
+    activity, now = store.table(ACTIVITY), at("12:00:00", day=30)
+    upsert(activity, *[(str(day), at("06:00:00", day), "Ann", day, at("06:00:00", day)) for day in range(1, 31)])
+    upsert(activity, ("2", at("06:00:00", day=2), "Bo", 99, now))
+
+    live, newest = activity.log().live(now), activity.log().newest(3).standing()
+
+    assert_same_rows(rows(live.select("post_id", "user_name")), [("2", "Bo"), ("30", "Ann")])
+    assert days_opened(live) == {"2025-03-02", "2025-03-30"}
+    assert days_opened(serving.activity_histogram(store, now)) == {"2025-03-30"}
+    assert_same_rows(rows(newest.select("post_id")), [("28",), ("29",), ("30",)])
+    assert len(days_opened(newest)) <= 4
+
+
+def test_partial_results_add_to_the_standing_row_until_another_replaces_it(spark, table):
+    upsert(table, ("#a", MINUTE_1, 100, 1, AS_OF), ("#a", MINUTE_1, 10, 2, AS_OF))
+    table.accumulate(counts(spark, ("#a", MINUTE_1, 1), ("#b", MINUTE_1, 1)), None)
+    assert_same_rows(rows(table.read()), [("#a", MINUTE_1, 11), ("#b", MINUTE_1, 1)])
+
+    upsert(table, ("#a", MINUTE_1, 7, 2**62, AS_OF))
+    assert_same_rows(rows(table.read()), [("#a", MINUTE_1, 7), ("#b", MINUTE_1, 1)])
+
+
+def test_a_log_that_is_loaded_again_adds_only_its_new_increments(spark, table):
+    log = [("#a", MINUTE_1, 1, 1, MINUTE_1), ("#b", MINUTE_1, 1, 2, None), ("#a", MINUTE_1, 2, 3, NEXT_DAY)]
+
+    for length in (2, 3, 3):
+        maintenance.load_increments(frame(spark, HASHTAGS.write_schema, log[:length]), table)
+
+    assert_same_rows(rows(table.log().writes.drop("deleted")), log)
 
 
 def test_compaction_can_stop_midway_and_be_repeated(table, monkeypatch):
@@ -159,6 +196,20 @@ def test_rollups_outlast_the_minutes_that_they_sum(store, table):
     assert_same_rows(rows(rollups.select("occurrences")), [(2,), (3,)])
 
 
+def test_a_compaction_in_the_middle_of_an_hour_changes_no_rollup(store, table):
+    minutes = [at(clock) for clock in ("11:10:00", "12:10:00", "12:40:00", "13:10:00")]
+    upsert(table, *[(tag, minute, 5 + n, n, minute) for n, minute in enumerate(minutes) for tag in ("#a", f"#{n}")])
+    before = rows(maintenance.roll_up_hashtags(store, store))
+
+    table.compact(at("12:30:00", day=11))
+
+    assert table.read().count() == 4
+    assert_same_rows(rows(maintenance.roll_up_hashtags(store, store)), before)
+    upsert(table, ("#a", minutes[-1], 1, 9, AS_OF))
+    day = maintenance.roll_up_hashtags(store, store, date(2025, 3, 10)).where("grain = 'day' and hashtag = '#a'")
+    assert rows(day.select("occurrences", "n_windows")) == [(5 + 6 + 7 + 1, 4)]
+
+
 def test_user_sketches_outlast_the_activity_that_they_summarise(store):
     activity = store.table(ACTIVITY)
     upsert(activity, ("1", MINUTE_1, "Ann", 1, MINUTE_1), ("2", MINUTE_1, "", 2, AS_OF))
