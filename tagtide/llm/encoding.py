@@ -79,15 +79,16 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def _splits_like_gpt2(definition: dict) -> bool:
+    def could_span_a_cut(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or not set(token["content"]).isdisjoint(f"{string.whitespace}.,")
+
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*string.whitespace, *".,"}
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(could_span_a_cut, definition.get("added_tokens", [])))
     )
 
 

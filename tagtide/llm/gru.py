@@ -22,8 +22,9 @@ _ADAM_DECAYS = 0.9, 0.99
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The first axis of the first two is the update gate, the reset gate and the new state."""
+    """Views of one flat vector."""
 
+    # Along their first axis, these two feed the update gate, the reset gate and the proposed state.
     inputs: np.ndarray
     recurrent: np.ndarray
     # Softmax 0 chooses the class, and softmax 1 + c the member of class c. Their logits are in bits.
@@ -66,9 +67,8 @@ class Network:
         flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
         n_streams = int(np.clip(len(units) // (_WINDOW * _WANTED_STEPS), _MIN_STREAMS, _MAX_STREAMS))
         n_steps = math.ceil(len(units) / (_WINDOW * n_streams))
-        inputs, targets = (
-            np.resize(sequence, (n_streams, n_steps, _WINDOW)).transpose(1, 2, 0) for sequence in (np.roll(units, 1), units)
-        )
+        layout = n_streams, n_steps, _WINDOW
+        inputs, targets = (np.resize(sequence, layout).transpose(1, 2, 0) for sequence in (np.roll(units, 1), units))
         state, (fast, slow) = np.zeros((n_streams, self.n_hidden), flat.dtype), _ADAM_DECAYS
         for step, window in enumerate(zip(inputs, targets), start=1):
             gradient, state = self.gradient(flat, state, *window)
@@ -135,8 +135,8 @@ class Network:
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
-        hidden, classes = self.n_hidden, self.n_classes
-        return [(3, self.n_units, hidden), (3, hidden, hidden), (1 + classes, classes, hidden), (1 + classes, classes, 1)]
+        hidden, softmaxes = self.n_hidden, (1 + self.n_classes, self.n_classes)
+        return [(3, self.n_units, hidden), (3, hidden, hidden), (*softmaxes, hidden), (*softmaxes, 1)]
 
     def _softmaxes(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
         """The chances of all classes, and of the members of the target's class, with the targets sorted by class."""

@@ -61,7 +61,7 @@ def score_documents(
     texts = texts_of(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counted = map_texts(texts.where("not held_out").select("text"), _word_counts, "word binary, n long", _PORTION_BYTES)
     vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    n_train, n_distinct, n_once = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*"), F.expr("count_if(n = 1)")).first()
+    n_train, n_distinct, n_once = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)", "count_if(n = 1)").first()
 
     context = documents.sparkSession.sparkContext
     commonest = context.broadcast(_commonest(vocabulary, max(broadcast_words, network.n_units)))

@@ -50,8 +50,9 @@ def link_groups(members: DataFrame, matcher: Matcher, block_members: int = BLOCK
     )
     read = [name for name in members.columns if name not in ("group", "node", "centrality", "room")]
     placed = join_groups(members, groups, "group", "n", ["node"])
-    blocks = F.when(F.expr("node = centre"), F.expr("sequence(0L, n_blocks - 1)")).otherwise(F.array(_block("n_blocks")))
-    alone = _packed(placed.withColumns({"label": F.col("node")}).withColumn("block", F.explode(blocks)), read)
+    every_block = F.expr("sequence(0L, n_blocks - 1)")
+    blocks = F.when(F.expr("node = centre"), every_block).otherwise(F.array(_block("n_blocks")))
+    alone = _packed(placed.withColumn("label", F.col("node")).withColumn("block", F.explode(blocks)), read)
     found = components(_links(alone.select(F.col("members").alias("left")), matcher))
     if (most_blocks or 0) <= 1:
         return found

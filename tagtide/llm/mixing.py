@@ -65,7 +65,8 @@ class Mix:
         """The mix as training sequences: ``shard``, ``slot``, ``source``, and in order its ``(doc_id, text)`` parts."""
         spans = F.collect_list(F.struct("first_word", "end_word", "shard", "slot", "place")).alias("spans")
         uses = self._rows().join(self.pieces.groupBy("row_id", "key").agg(spans), "key")
-        parts = uses.select("key.*", F.inline(F.zip_with("spans", _parts(), lambda span, text: span.withField("text", text))))
+        with_texts = F.zip_with("spans", _parts(), lambda span, text: span.withField("text", text))
+        parts = uses.select("key.*", F.inline(with_texts))
         in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
         return parts.groupBy("shard", "slot", "source").agg(
             F.transform(in_order, lambda part: part.dropFields("place")).alias("parts")
@@ -140,8 +141,8 @@ def _weighted_sources(sized: DataFrame, weights: Sequence[float] | dict[str | No
     values = [float(weight) for weight in (weights.values() if named else weights)]
     if not values or min(values) < 0:
         raise ValueError("There must be weights, and none may be negative")
-    totals = sized.groupBy("stream").agg(F.sum("size").alias("source_size"))
-    sources = with_offsets(totals.withColumn("last", F.isnull("stream.source")), [], ["last", "stream"], F.lit(1), "number")
+    totals = sized.groupBy("stream", F.isnull("stream.source").alias("last")).agg(F.sum("size").alias("source_size"))
+    sources = with_offsets(totals, [], ["last", "stream"], F.lit(1), "number")
     if named:
         names = F.lit(["" if source is None else f"={source}" for source in weights])
         weight = F.coalesce(F.try_element_at(F.map_from_arrays(names, F.lit(values)), _name()), F.lit(0.0))
@@ -199,7 +200,7 @@ def _shard_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int
 
 
 def _draws(sources: DataFrame, n_slots: int, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """Each ``slot`` of each ``shard`` with its source's ``number``, its ``epoch``, its ``block`` and its ``n_words``."""
+    """Each ``slot`` of each ``shard`` with its source's ``number``, ``epoch``, ``block`` and ``n_words``."""
     counts = materialize(_shard_counts(sources, n_slots, shard_blocks, seed))
     drawn = with_offsets(counts, ["number"], ["shard"], F.col("n"), "before").selectExpr(
         "number", "explode(sequence(before, before + n - 1)) as draw", "shard"

@@ -134,10 +134,10 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, block_members: i
         .withColumn("component", F.coalesce("component", "node"))
     )
     keepers = materialize(related.groupBy("component").agg(F.count("*").alias("n"), first_key.alias("keeper")))
-    related = materialize(join_groups(related, keepers, "component", "n", ["node"]).select("digest", "n_copies", "keeper"))
+    related = join_groups(related, keepers, "component", "n", ["node"]).select("digest", "n_copies", "keeper")
     rows = sketches.select("key", "n_shingles", "digest")
     return (
-        join_groups(rows.where("n_shingles > 0"), related, "digest", "n_copies", ["key"], "left")
+        join_groups(rows.where("n_shingles > 0"), materialize(related), "digest", "n_copies", ["key"], "left")
         .unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True)
         .select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
     )
@@ -220,7 +220,8 @@ def _colliding(similarity: Similarity, left: pa.ListArray, right: pa.ListArray)
     starts = np.arange(len(tiles)) + 1 if left is right else right_bounds[tiles]
     n_partners = right_bounds[tiles + 1] - starts
     for rows in portions(n_partners, _PAIRS_AT_ONCE):
-        first, second = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows]), ranges(starts[rows], n_partners[rows])
+        first = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
+        second = ranges(starts[rows], n_partners[rows])
         apart = np.flatnonzero(labels[0][first] != labels[1][second])
         first, second = first[apart], second[apart]
         equal = signatures[0].take(first, axis=0) == signatures[1].take(second, axis=0)
@@ -243,12 +244,15 @@ def _confirmed(similarity: Similarity, left: pa.ListArray, right: pa.ListArray)
             yield origins[0][tile] + first[similar], origins[1][tile] + second[similar]
 
 
-def _intersections(ours: np.ndarray, our_bounds: np.ndarray, theirs: np.ndarray, their_bounds: np.ndarray) -> np.ndarray:
+def _intersections(
+    ours: np.ndarray, our_bounds: np.ndarray, theirs: np.ndarray, their_bounds: np.ndarray
+) -> np.ndarray:
     """How many shingles each of our sets shares with each of theirs: a product of incidence matrices, in strips."""
     n_ours, n_theirs = len(our_bounds) - 1, len(their_bounds) - 1
     shingles = np.concatenate([ours, theirs])
     order = np.argsort(shingles, kind="stable")
-    rows, opens = np.concatenate([owners_of(our_bounds), n_ours + owners_of(their_bounds)])[order], changes(shingles[order])
+    rows = np.concatenate([owners_of(our_bounds), n_ours + owners_of(their_bounds)])[order]
+    opens = changes(shingles[order])
     # The sort is stable, so a shingle is on both sides if its first holder is ours and its last is theirs.
     on_both = ((rows[opens] < n_ours) & (rows[np.roll(opens, -1)] >= n_ours))[np.cumsum(opens) - 1]
     rows, columns = rows[on_both], np.cumsum(opens[on_both]) - 1

@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import decontamination, language_model, mixing, near_duplicates, neighbours, quality, repeats, secrets, warc
+from tagtide.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    secrets,
+    warc,
+)
 from tagtide.llm.token_shards import write_token_shards
 from tagtide.session import scratch_folder
 
@@ -29,7 +39,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is neither junk nor toxic. With no URLs, its source is its host and its language its path."""
+    """How likely each document is neither junk nor toxic, with its source as host and its language as path."""
     documents = table(spark, data_dir, "documents")
     classifier = quality.fit_classifier(documents, table(spark, data_dir, "labels"))
     return quality.judge_quality(documents, classifier, F.col("source"), F.col("lang"))

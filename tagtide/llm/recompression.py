@@ -91,7 +91,9 @@ def _pairs(symbols: Symbols, number: int, window: int) -> tuple[Symbols, np.ndar
     return _regrouped(symbols, names, bounds, first - ~is_left[first], last + is_left[last], window), new
 
 
-def _regrouped(symbols: Symbols, names: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, window: int):
-    """New symbols that have looked at the old ones from ``first`` to ``last``. What is off either end fits no window."""
+def _regrouped(
+    symbols: Symbols, names: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, window: int
+) -> Symbols:
+    """New symbols that depend on the old ones from ``first`` to ``last``. One off either end fits no window."""
     low, high = np.append(symbols.low, np.int32(-window)), np.append(symbols.high, symbols.edges[-1] + window)
     return Symbols(names, symbols.edges[bounds], low[first], high[last])

@@ -80,7 +80,7 @@ class TokenShards:
     folder: str
 
     def documents(self, with_ids: bool = True) -> DataFrame:
-        """Each document's ``doc_id``, ``start``, ``n_tokens``, the ``ids_crc32`` of its ids as uint32, and its ``ids``."""
+        """Each document's ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` over uint32 values, and ``ids``."""
         schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
         return self._each_shard(partial(_documents, with_ids), schema)
 

@@ -112,9 +112,9 @@ class WaveletMatrix:
         return positions
 
     def _path(self, token: int) -> list[tuple[BitPlane, int]] | None:
-        for symbol in np.flatnonzero(self.alphabet == token).tolist():
-            return [(plane, symbol >> shift & 1) for plane, shift in zip(self.planes, reversed(range(len(self.planes))))]
-        return None
+        """Each plane with the token's bit in it, or nothing if the token does not occur."""
+        places, shifts = np.flatnonzero(self.alphabet == token).tolist(), reversed(range(len(self.planes)))
+        return [(plane, places[0] >> shift & 1) for plane, shift in zip(self.planes, shifts)] if places else None
 
     def _sorted_range(self, token: int, start: int, end: int) -> range:
         """Where the token's occurrences in ``start:end`` lie, side by side, below the last plane."""

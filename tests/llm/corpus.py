@@ -11,7 +11,7 @@ from tests.support import frame
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "row_id", "size", "n", "place", "kept", "quality", "tie", "start", "held_out", "host", "_lane")
+CLASHING = "key row row_id size n place kept quality tie start held_out host _lane".split()
 
 _TO_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 

@@ -63,7 +63,8 @@ def test_suffixes_are_sorted_up_to_their_break(ids):
 def test_odd_and_ordinary_documents(spark, dataset, medium_rows):
     ordinary = [Document(1000 + doc_id, text) for doc_id, text in medium_rows("documents", "doc_id", "text")]
     at_the_limit = [Document(n, "one two" + " z" * n) for n in (38, 39)]
-    documents, items = odd_documents() + at_the_limit + ordinary, ODD_ITEMS + medium_rows("benchmark", "item_id", "text")
+    documents = odd_documents() + at_the_limit + ordinary
+    items = ODD_ITEMS + medium_rows("benchmark", "item_id", "text")
 
     found = queries.benchmark_contamination(spark, dataset(documents=(SCHEMA, documents), benchmark=(BENCHMARK, items)))
 
@@ -83,7 +84,8 @@ def test_a_benchmark_in_several_blocks_finds_and_drops_the_same(spark):
     expected = list(brute_force(odd_documents(), ODD_ITEMS))
     assert_same_rows(rows(found.drop("spans", "longest_match")), expected)
     assert kept.columns == documents.columns
-    assert_same_rows(rows(kept["doc_id", "text"]), [row[:2] for row, hit in zip(odd_documents(), expected) if not hit[-1]])
+    clean = [row[:2] for row, (*_, contaminated) in zip(odd_documents(), expected) if not contaminated]
+    assert_same_rows(rows(kept["doc_id", "text"]), clean)
 
 
 def test_the_longest_match_of_every_suffix_and_its_first_place(spark):

@@ -89,7 +89,8 @@ def test_averaged_trainers_learn_word_order(spark):
 
     scores = score_documents(as_table(spark, documents), F.col("doc_id") <= 0, tokens_per_trainer=6000)
 
-    (_, swapped_base, swapped), (_, base, natural) = sorted(rows(scores.where("held_out")["doc_id", "base_score", "score"]))
+    held_out = scores.where("held_out").orderBy("doc_id").select("base_score", "score")
+    (swapped_base, swapped), (base, natural) = rows(held_out)
     assert swapped_base == pytest.approx(base)
     assert natural > 0.6 * base and swapped < base
 

@@ -28,9 +28,8 @@ def check_report(report, documents):
     for _, text, source in documents:
         sizes[source] += len(words_of(text))
     targets = targets_of(sizes)
-    assert_same_rows(
-        [row[:3] for row in report], [(doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in documents]
-    )
+    expected = [(doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in documents]
+    assert_same_rows([row[:3] for row in report], expected)
     for _, size, _, target, n_taken, source in report:
         assert target == pytest.approx(targets[source]) and 0 <= n_taken <= 3 * size
         taken[source] += n_taken
@@ -54,7 +53,7 @@ def test_odd_documents_are_mixed_alike_in_every_run_and_every_view(spark):
     in_texts = Counter((doc_id, word) for doc_id, text in rows(texts["doc_id", "text"]) for word in words_of(text))
     in_blocks = [[(part["doc_id"], word) for part in row["parts"] for word in words_of(part["text"])] for row in blocks]
     assert in_texts == Counter(pair for block in in_blocks for pair in block)
-    assert Counter(doc_id for doc_id, _ in in_texts.elements()) == sum((Counter({r[0]: r[4]}) for r in report), Counter())
+    assert_same_rows([doc_id for doc_id, _ in in_texts.elements()], [row[0] for row in report for _ in range(row[4])])
     assert max(map(len, in_blocks)) == np.median(list(map(len, in_blocks))) == 64
     assert len({(row["shard"], row["slot"]) for row in blocks}) == len(blocks)
 

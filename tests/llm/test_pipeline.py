@@ -42,7 +42,11 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, medium_
 
 
 def test_empty_tables_give_an_empty_folder_of_shards(spark, tmp_path):
-    schemas = {"documents": SCHEMA, "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+    schemas = {
+        "documents": SCHEMA,
+        "labels": "doc_id long, quality int, toxic int",
+        "benchmark": "item_id long, text string",
+    }
     for name, schema in schemas.items():
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
 
