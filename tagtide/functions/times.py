@@ -44,8 +44,9 @@ def instant(moment: datetime) -> Column:
 def shifted(time: Column | str, by: timedelta) -> Column:
     """A time moved by a fixed duration, but no further than a timestamp reaches."""
     since_epoch, step = F.unix_micros(time), micros(by)
-    room = F.least(since_epoch, F.lit(MAX_MICROS - step)) if step > 0 else F.greatest(since_epoch, F.lit(-MAX_MICROS - step))
-    return F.timestamp_micros(F.when(since_epoch.isNotNull(), room + step))
+    limit = MAX_MICROS if step > 0 else -MAX_MICROS
+    too_far = since_epoch > limit - step if step > 0 else since_epoch < limit - step
+    return F.timestamp_micros(F.when(too_far, limit).otherwise(since_epoch + step))
 
 
 def window_start(time: Column | str, length: timedelta) -> Column:

@@ -86,7 +86,7 @@ def _cluster(documents: DataFrame, n_topics: int, min_posts: int, n_buckets: int
 
 def _top_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
     """The words that are both common in a topic and particular to it."""
-    uses = assigned.where("topic > 0").select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    uses = assigned.where("topic > 0").withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     telling = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word")))
     best = top_per_group(uses.withColumn("telling", telling), ["topic"], [F.desc("telling"), "word"], n_terms, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]

@@ -47,7 +47,8 @@ class JsonLines:
         lines = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(self.folder)
         taken_at, *of_file = _LINE_ORIGIN
         origin = F.struct(F.current_timestamp().alias(taken_at), *[f"_metadata.{name}" for name in of_file])
-        return lines.select(origin, "_metadata.file_modification_time", "value").toDF("msg_id", "received_at", "payload")
+        messages = lines.select(origin, "_metadata.file_modification_time", "value")
+        return messages.toDF("msg_id", "received_at", "payload")
 
 
 def number_lines(batch: DataFrame) -> DataFrame:

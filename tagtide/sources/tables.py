@@ -228,7 +228,7 @@ class KeyedTable:
     def accumulate(self, parts: DataFrame, label: str | None) -> None:
         """Append partial results without reading the table. Reads and compaction merge them into their rows."""
         label, now = label or new_label(), datetime.now(UTC)
-        stamps = {"write_id": write_id_after(F.lit(0)), "written_at": instant(now), "deleted": F.lit(None).cast("boolean")}
+        stamps = {"write_id": write_id_after(F.lit(0)), "written_at": instant(now), "deleted": F.expr("boolean(null)")}
         staged = stage(self._completed(parts.withColumns(stamps)), self.root, label, self.spec.time)
         self._note_writes(dict.fromkeys(_days_in(staged), micros(now - EPOCH)))
         for day in _days_in(staged):
@@ -297,7 +297,7 @@ class KeyedTable:
         return dict(writes.groupBy(self.spec.day().cast("string")).agg(F.max(F.unix_micros("written_at"))).collect())
 
     def _note_writes(self, last_written: dict[str, int]) -> None:
-        """Note when days were last written, ahead of the rows. A stored day without a note stays so, and is always read."""
+        """Note when days were last written, ahead of the rows. A stored day without a note is always read."""
         if self.spec.retention is not None:
             unnoted = set(_days_in(self.root)) - self.notes.read().keys()
             self.notes.raise_to({day: time for day, time in last_written.items() if day not in unnoted})
@@ -318,10 +318,10 @@ def touched(
     The filter passes at least the spans that come within ``reach`` of the ``time`` of any of the rows.
     """
     edges = F.min(F.unix_micros(shifted(time, -reach))), F.max(F.unix_micros(shifted(time, reach)))
-    hours = sorted(row[:0:-1] for row in rows.groupBy(window_start(time, HOUR), day.cast("string")).agg(*edges).collect())
+    hours = rows.groupBy(F.unix_micros(window_start(time, HOUR)), day.cast("string")).agg(*edges).dropna().collect()
     if not hours:
         return [], F.lit(False)
-    lasts, firsts, days = zip(*hours)
+    _, days, firsts, lasts = zip(*sorted(hours))
     widest_gaps = sorted(range(1, len(hours)), key=lambda place: lasts[place - 1] - firsts[place])[: _MAX_SPANS - 1]
     cuts = [0, *sorted(widest_gaps), len(hours)]
     spans = [overlaps(start, end, firsts[cut], lasts[following - 1]) for cut, following in zip(cuts, cuts[1:])]

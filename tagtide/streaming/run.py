@@ -68,7 +68,7 @@ class Run:
     def for_each_change(
         self, stream: DataFrame, write: Write, *tables: KeyedTable, mode: Mode = "update"
     ) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, for a stream with state. That is kept in RocksDB unless the session says otherwise."""
+        """Like :meth:`for_each_batch`, for a stream with state, which is kept in RocksDB by default."""
         for name, value in STATE_SETTINGS.items():
             stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
 

@@ -69,7 +69,8 @@ def test_a_monitor_and_a_query_follow_the_published_messages_alike(spark, tagtid
 def test_the_digest_scores_english_without_a_scorer(spark, tagtide, tmp_path):
     (tmp_path / "lines").mkdir()
     # The posts are made up for the test.
-    posts = [{"id": text, "date": 0, "content": text} for text in ("An awful ride", "Bad seats", "A train", "Nice view")]
+    texts = ["An awful ride", "Bad seats", "A train", "Nice view"]
+    posts = [{"id": text, "date": 0, "content": text} for text in texts]
     (tmp_path / "lines" / "posts").write_text("\n".join(map(json.dumps, posts)))
 
     tagtide(f"digest --source lines:{tmp_path}/lines --store {tmp_path}/store --checkpoint {tmp_path}/c --once")

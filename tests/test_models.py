@@ -190,7 +190,8 @@ def test_planted_topics_are_told_apart_and_every_post_is_counted(spark):
 
 
 def test_posts_of_rare_words_have_a_topic_when_there_are_more_words_than_buckets(spark):
-    posts = frame(spark, "posted_at timestamp, content string", [(at("01:00:00"), f"rail word{n // 3}") for n in range(300)])
+    texts = [(at("01:00:00"), f"rail word{n // 3}") for n in range(300)]
+    posts = frame(spark, "posted_at timestamp, content string", texts)
     keywords, stop_words = Keywords(frame(spark, TRACK_KEYWORDS, [("rail",)])), frame(spark, STOP_WORDS, [])
 
     topics = hourly_topics(posts, keywords, stop_words, n_topics=2, n_buckets=8)

@@ -86,7 +86,8 @@ def test_a_backlog_in_four_batches_closes_whole_with_a_lexicon_of_any_size(spark
 def test_every_date_that_a_timestamp_holds_is_digested(spark, store, scorer, run, tmp_path):
     limit, feed = (2**63 - 1) // 1000, open_channel(spark, str(tmp_path / "messages"))
     dates = [limit, 1741564800000000, 0, -limit, limit + 1]
-    feed.append(messages(spark, [json.dumps({"id": str(date), "date": date, "content": "#a"}) for date in dates]), "all")
+    payloads = [json.dumps({"id": str(date), "date": date, "content": "#a"}) for date in dates]
+    feed.append(messages(spark, payloads), "all")
 
     digest(feed, store, scorer, run)
 
