@@ -44,7 +44,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
 
     def in_blocks(df: DataFrame, own: str, n_own: int, other: str, n_other: int):
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1)))
-        placed = df.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(n_own)), "length": F.size("embedding")})
+        block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own))
+        placed = df.withColumns({own: block, "length": F.size("embedding")})
         return placed.withColumn(other, every_other).groupBy("length", "query_block", "candidate_block")
 
     found = map_groups(
@@ -53,7 +54,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
         in_blocks(queries.distinct(), "query_block", n_query_blocks, "candidate_block", n_candidate_blocks),
         in_blocks(candidates.distinct(), "candidate_block", n_candidate_blocks, "query_block", n_query_blocks),
     )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
