@@ -64,9 +64,10 @@ def link_groups(members: DataFrame, matcher: Matcher, block_members: int = BLOCK
 
 def components(edges: DataFrame) -> DataFrame:
     """Give both ends of each edge ``(node, neighbour)`` the ``component`` that they are in."""
-    edges, n_edges = materialize_with(edges.distinct(), F.count("*"))
+    # A task that runs again may find another spanning forest. A shuffle could mix parts of both, so none comes first.
+    edges, n_edges = materialize_with(edges, F.count("*"))
     if n_edges > EDGES_PER_TASK:
-        return connected_components(edges)
+        return connected_components(edges.distinct())
     return materialize(map_partitions(edges.coalesce(1), _solve, "node long, component long"))
 
 
