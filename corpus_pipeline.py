@@ -31,7 +31,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source, a null one too, to its target: a document comes up to three times, a wordless one never."""
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS).texts()
+    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS).texts()
+    # The edge of a block can cut a text.
+    return mixed.withColumns({name: F.length("text").cast(kind) for name, kind in mixed.dtypes if name == "n_chars"})
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
