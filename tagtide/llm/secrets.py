@@ -33,9 +33,12 @@ class Form(NamedTuple):
 
 
 class Span(NamedTuple):
+    """A match. The secret itself may start later, as after the name in an assignment."""
+
     kind: str
     start: int
     end: int
+    secret_start: int
 
 
 KNOWN_FORMS = (
@@ -75,7 +78,7 @@ def find_secrets(
 ) -> DataFrame:
     """Each document's ``doc_id``, its secrets as ``spans``, and its text with them ``redacted``.
 
-    A span is ``(kind, start, end)`` in code points, end exclusive. Spans are ordered by start, then by kind:
+    A :class:`Span` counts code points, with its end exclusive. Spans are ordered by start, then by kind:
     first those of :data:`KNOWN_FORMS`, which may overlap each other, then ``random``. A random span is a run of at
     least ``min_length`` base64 characters that no other span covers, that is not a digest or an identifier, and
     that has at most ``max_chars_per_token`` under ``vocabulary``, a tiktoken rank file on the submitting machine.
@@ -89,7 +92,7 @@ def find_secrets(
     return map_partitions(
         texts_of(documents).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit("")))),
         partial(_scan, ranks, suspects, max_chars_per_token),
-        "doc_id long, spans array<struct<kind: string, start: int, end: int>>, redacted string",
+        "doc_id long, spans array<struct<kind: string, start: int, end: int, secret_start: int>>, redacted string",
     )
 
 
@@ -119,8 +122,8 @@ def _matches(form: Form, column: pa.Array, texts: list[str]):
     """The spans of one form in each row that has any. Arrow's automaton picks the rows, at a tenth of the cost."""
     pattern = re.compile(form.pattern, re.ASCII)
     for row in np.flatnonzero(pc.match_substring_regex(column, form.pattern).to_numpy(zero_copy_only=False)):
-        found = (Span(form.kind, *match.span(pattern.groups)) for match in pattern.finditer(texts[row]))
-        yield row, [span for span in found if span.end - span.start >= form.min_length]
+        found = (Span(form.kind, *match.span(), match.start(pattern.groups)) for match in pattern.finditer(texts[row]))
+        yield row, [span for span in found if span.end - span.secret_start >= form.min_length]
 
 
 def _uncovered(suspects: list[Span], known: list[Span]) -> list[Span]:
@@ -136,8 +139,8 @@ def _is_harmless(suspect: str) -> bool:
 
 def _redacted(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], "[SECRET]"]
+    for span in sorted(spans, key=lambda span: span.secret_start):
+        if span.secret_start >= done:
+            parts += [text[done : span.secret_start], "[SECRET]"]
         done = max(done, span.end)
     return "".join([*parts, text[done:]])

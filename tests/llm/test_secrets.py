@@ -22,7 +22,7 @@ FRAGMENTS = [
 
 def known_forms(doc_id, text):
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
