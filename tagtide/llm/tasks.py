@@ -1,6 +1,8 @@
 """Running numpy and Arrow code in Spark tasks, on a bounded portion of rows at a time."""
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -20,6 +22,8 @@ from tagtide.session import scratch_folder
 
 # The arrays that are derived from a portion of text take some twenty times its size.
 PORTION_BYTES = 2 * 2**20
+# A batch is held several times over on its way to Python. Spark's default suits short rows and not documents.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 Columns = Sequence
 Batches = Iterator[pa.RecordBatch]
@@ -30,7 +34,12 @@ _supplied_contexts = weakref.WeakSet()
 def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``work`` takes the batches of a partition and yields columns in the order of ``schema``."""
     as_batch = _batch_maker(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from map(as_batch, work(batches))
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -61,6 +70,7 @@ def text_portions(batches: Batches, portion_bytes: int = PORTION_BYTES) -> Batch
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _supply_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(columns: Columns) -> pa.RecordBatch:
@@ -73,6 +83,13 @@ def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Rec
     return as_batch
 
 
+def _release_memory() -> None:
+    """Hand back what the allocators have kept, or an idle worker would hold as much as its largest task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's code to the executors once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(tagtide.__file__).parent

@@ -26,7 +26,7 @@ from tagtide.llm import files
 from tagtide.llm.arrays import bounds_of, to_lists
 from tagtide.llm.encoding import shared_encoder
 from tagtide.llm.relations import with_offsets
-from tagtide.llm.tasks import Batches, Columns, map_partitions, text_portions
+from tagtide.llm.tasks import PORTION_BYTES, Batches, Columns, map_partitions, text_portions
 from tagtide.llm.wavelet import WaveletMatrix, plane_bytes
 from tagtide.session import materialize
 
@@ -149,7 +149,7 @@ def _shards(definition: str, end_id: int, shard_tokens: int, batches: Batches) -
     def closed() -> Shard:
         return Shard(pa.concat_arrays(doc_ids), np.concatenate(lengths), WaveletMatrix.of(np.concatenate(tokens)))
 
-    for batch in text_portions(batches, min(shard_tokens, 2**22)):
+    for batch in text_portions(batches, min(shard_tokens, PORTION_BYTES)):
         ids, bounds = encoder.encode(batch["text"])
         doc_ids.append(batch["doc_id"])
         lengths.append(np.diff(bounds) + 1)
