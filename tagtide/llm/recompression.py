@@ -30,17 +30,18 @@ class Symbols(NamedTuple):
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window that starts at each word, a symbol's name and a number that tells its occurrences apart.
+    """For the window that starts at each word, where the context of its anchor begins and ends.
 
-    It is the longest symbol whose context lies inside the window, or the first word if there is none. Equal
-    windows so have equal anchors at equal offsets, and neighbouring windows mostly share one occurrence.
+    The anchor is a high-level symbol whose context lies inside the window; if there is none, the whole window
+    stands in. Equal windows so have equal anchors at equal offsets, and neighbouring windows mostly share one.
     """
     # Beyond this length a symbol is rare enough. Choosing among such by name changes the anchor less often.
     long_enough = min(max(2, window // 8), 2**15)
-    names, n_found = [words], len(words)
+    starts = np.arange(len(words), dtype=np.int32)
+    lows, highs, n_found = [starts], [starts + window], len(words)
     # Row j holds the best symbol for the 2**j windows from each word on, as in a sparse table filled backwards.
     best = np.zeros((window.bit_length(), len(words)), np.uint64)
-    best[0] = np.arange(len(words))
+    best[0] = starts
     for name, size, low, high in _new_symbols(words, window):
         merit = np.minimum(size, long_enough).astype(np.uint64) << _NAME_BITS | name >> 64 - _NAME_BITS
         merit = merit << _PLACE_BITS | np.arange(n_found, n_found + len(name), dtype=np.uint64)
@@ -48,14 +49,15 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         level = np.frexp(low + 1 - first)[1].astype(np.int64) - 1
         for start in (first, low + 1 - (1 << level)):
             np.maximum.at(best.ravel(), level * len(words) + start, merit)
-        names.append(name)
+        lows.append(low)
+        highs.append(high)
         n_found += len(name)
     for level in reversed(range(len(best) - 1)):
         half, above, below = 1 << level, best[level + 1], best[level]
         np.maximum(below, above, out=below)
         np.maximum(below[half:], above[:-half], out=below[half:])
     places = (best[0] & 2**_PLACE_BITS - 1).view(np.int64)
-    return np.concatenate(names)[places], places
+    return np.concatenate(lows)[places], np.concatenate(highs)[places]
 
 
 def _new_symbols(words: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -1,7 +1,7 @@
 """Removing every passage that occurs more than once in a corpus.
 
-Recompression gives each window of words an anchor, a high-level symbol that every occurrence of the window has
-too. Neighbouring windows with one anchor form a stretch, so there are about a tenth as many stretches as words.
+Recompression gives each window of words an anchor: a high-level symbol, with its context, that every occurrence
+of the window has too. Neighbouring windows with one anchor form a stretch, of which there is one to a dozen words.
 Three rounds of grouping then narrow things down, each on fewer rows:
 
 1. A stretch whose anchor is nowhere else has no repeated window. The others are suspects.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import Fingerprints, changes, from_lists, merged, owners_of, ranges, span_lists, to_lists
+from tagtide.llm.arrays import Fingerprints, changes, from_lists, merged, owners_of, ranges, runs, span_lists, to_lists
 from tagtide.llm.recompression import anchors
 from tagtide.llm.relations import document_key, join_groups, stored, texts_of
 from tagtide.llm.tasks import Columns, map_texts
@@ -84,13 +84,17 @@ def _stretches(window: int, batch: pa.RecordBatch) -> Columns:
     hashes = words.hashes()
     fingerprints = Fingerprints(hashes)
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    names, places = (column[starts] for column in anchors(hashes, window))
-    firsts = np.flatnonzero(changes(places))
+    low, high = (edge[starts] for edge in anchors(hashes, window))
+    firsts = np.flatnonzero(changes(low, high))
+    names = fingerprints.of(low[firsts], high[firsts])
+    owners = np.searchsorted(words.bounds, starts[firsts], "right") - 1
+    # In periodic text one anchor follows itself. Two stretches are enough to show that it is shared.
+    other_anchor = changes(names, owners)
+    names, owners, firsts = (column[other_anchor | np.roll(other_anchor, 1)] for column in (names, owners, firsts))
     starts, n_windows = starts[firsts], np.diff(firsts, append=len(starts))
-    owners = np.searchsorted(words.bounds, starts, "right") - 1
     return (
         *batch["key"].take(owners).flatten(),
-        names[firsts].view(np.int64),
+        names.view(np.int64),
         fingerprints.of(starts, starts + n_windows + window - 1).view(np.int64),
         starts - words.bounds[owners],
         n_windows,
@@ -108,12 +112,15 @@ def _listed_windows(words: Words, listed: pa.Array) -> tuple[np.ndarray, np.ndar
 def _windows(window: int, batch: pa.RecordBatch) -> Columns:
     words, stretches = Words.of(batch["text"]), batch["stretches"].flatten()
     starts, which, owners = _listed_windows(words, batch["stretches"])
+    fingerprints = Fingerprints(words.hashes()).of(starts, starts + window)
+    equal = runs(fingerprints, which)
+    starts, which, owners, fingerprints = (column[equal[:-1]] for column in (starts, which, owners, fingerprints))
     return (
         *batch["key"].take(owners).flatten(),
         stretches.field("anchor").take(which),
-        Fingerprints(words.hashes()).of(starts, starts + window).view(np.int64),
+        fingerprints.view(np.int64),
         starts - words.bounds[owners],
-        stretches.field("n").take(which),
+        stretches.field("n").to_numpy()[which] * np.diff(equal),
     )
 
 

@@ -31,14 +31,16 @@ def test_equal_windows_have_equal_anchors_whatever_surrounds_them(window, n_diff
     passages = [chance.choices(range(n_different), k=chance.randrange(1, 2 * window + 2)) for _ in range(12)]
     words = [word for passage in chance.choices(passages, k=150) for word in passage[chance.randrange(3) :]]
 
-    names, _ = anchors(scrambled(np.array(words)), window)
+    low, high = anchors(scrambled(np.array(words)), window)
 
     windows = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-    assert len(set(zip(windows, names.tolist()))) == len(set(windows))
+    offsets = [(low[at] - at, high[at] - at) for at in range(len(windows))]
+    assert len(set(zip(windows, offsets))) == len(set(windows))
+    assert all(0 <= first < end <= window for first, end in offsets)
 
 
 def test_anchors_are_sparse():
-    _, places = anchors(scrambled(np.arange(20_000)), 35)
+    places, _ = anchors(scrambled(np.arange(20_000)), 35)
 
     assert len(set(places.tolist())) < 2_000
 
