@@ -6,6 +6,7 @@ Every document ends with the unit :data:`END`, and the state is zero at the star
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ END = 0
 _WINDOW = 16
 _MIN_STREAMS, _MAX_STREAMS, _WANTED_STEPS = 8, 512, 150
 _SCORED_AT_ONCE = 2**13
-_ADAM_DECAYS = 0.9, 0.99
+_ADAM_DECAYS, _ADAM_FLOOR, _LOWEST_RATE_SHARE = (0.9, 0.99), 1e-2, 0.05
 
 
 class Weights(NamedTuple):
@@ -27,9 +28,9 @@ class Weights(NamedTuple):
     # Along their first axis, these two feed the update gate, the reset gate and the proposed state.
     inputs: np.ndarray
     recurrent: np.ndarray
-    # Softmax 0 chooses the class, and softmax 1 + c the member of class c. Their logits are in bits.
+    # Softmax 0 chooses the class, and softmax 1 + c the member of class c. Their logits are in bits, and the last
+    # weight of each is its bias.
     outputs: np.ndarray
-    biases: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,27 +56,29 @@ class Network:
         weights.inputs[0] = np.linspace(-1.5, 0.5, self.n_hidden)
         weights.inputs[2] = random.normal(0, 0.3, weights.inputs[2].shape)
         weights.recurrent[:] = random.normal(0, 0.3 / math.sqrt(self.n_hidden), weights.recurrent.shape)
-        weights.biases[:, :, 0] = np.log2(np.vstack([counts.sum(axis=1), counts]))
+        weights.outputs[:, :, -1] = np.log2(np.vstack([counts.sum(axis=1), counts]))
         return flat
 
-    def trained(self, flat: np.ndarray, units: np.ndarray, rate: float) -> np.ndarray:
-        """The weights after one pass of Adam over documents laid end to end, by truncated backpropagation.
+    def trained(self, flat: np.ndarray, corpus: Iterable[np.ndarray], n_units: int, rate: float) -> np.ndarray:
+        """The weights after one pass of Adam over about ``n_units``, which come in runs of whole documents.
 
-        The units are read as parallel streams, a window at a time. The state goes on from window to window,
-        and gradients stop at a window's start.
+        Each run is read as parallel streams, a window at a time. The state goes on from window to window,
+        and backpropagation is truncated at a window's start. The rate eases off over the second half.
         """
         flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
-        n_streams = int(np.clip(len(units) // (_WINDOW * _WANTED_STEPS), _MIN_STREAMS, _MAX_STREAMS))
-        n_steps = math.ceil(len(units) / (_WINDOW * n_streams))
-        layout = n_streams, n_steps, _WINDOW
-        inputs, targets = (np.resize(sequence, layout).transpose(1, 2, 0) for sequence in (np.roll(units, 1), units))
-        state, (fast, slow) = np.zeros((n_streams, self.n_hidden), flat.dtype), _ADAM_DECAYS
-        for step, window in enumerate(zip(inputs, targets), start=1):
-            gradient, state = self.gradient(flat, state, *window)
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            eased = rate * min(1, 2 * (1 - (step - 1) / n_steps))
-            flat -= eased * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + 1e-2)
+        n_streams = int(np.clip(n_units // (_WINDOW * _WANTED_STEPS), _MIN_STREAMS, _MAX_STREAMS))
+        step, (fast, slow) = 0, _ADAM_DECAYS
+        for units in corpus:
+            layout = n_streams, math.ceil(len(units) / (_WINDOW * n_streams)), _WINDOW
+            inputs, targets = (np.resize(run, layout).transpose(1, 2, 0) for run in (np.roll(units, 1), units))
+            state = np.zeros((n_streams, self.n_hidden), flat.dtype)
+            for window in zip(inputs, targets):
+                gradient, state = self.gradient(flat, state, *window)
+                mean += (1 - fast) * (gradient - mean)
+                square += (1 - slow) * (gradient * gradient - square)
+                eased = rate * min(1, max(_LOWEST_RATE_SHARE, 2 - 2 * step * _WINDOW * n_streams / n_units))
+                step += 1
+                flat -= eased * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + _ADAM_FLOOR)
         return flat
 
     def gradient(self, flat: np.ndarray, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
@@ -85,32 +88,30 @@ class Network:
         states, trace = np.empty((*inputs.shape, self.n_hidden), flat.dtype), []
         for time, units in enumerate(inputs):
             before = state.copy()
-            before[units == END] = 0
+            before[np.flatnonzero(units == END)] = 0
             state, *inner = _advance(weights, before, units)
             states[time] = state
             trace.append((before, *inner))
 
         from_outputs = self._output_gradient(weights, gradient, states.reshape(-1, self.n_hidden), targets.ravel())
         from_outputs, flowing = from_outputs.reshape(states.shape), np.zeros_like(state)
-        at_inputs = np.empty((3, *states.shape), flat.dtype)
+        at_sums = np.empty((3, *state.shape), flat.dtype)
+        cells = np.arange(gradient.inputs.size).reshape(gradient.inputs.shape)
         backwards = np.ascontiguousarray(weights.recurrent.transpose(0, 2, 1))
-        for time, (before, gates, recalled, proposed) in reversed(list(enumerate(trace))):
+        for time, (before, (update, reset), recalled, proposed) in reversed(list(enumerate(trace))):
             flowing += from_outputs[time]
-            taken = flowing * gates[0]
-            at_proposed = taken * (1 - proposed * proposed)
-            at_sums = np.stack([flowing * (proposed - before), at_proposed * recalled, at_proposed])
-            at_sums[:2] *= 2 * gates * (1 - gates)
-            at_inputs[:, time] = at_sums
-            at_sums[2] *= gates[1]
+            taken = flowing * update
+            flowing -= taken
+            np.multiply(taken, 1 - proposed * proposed, out=at_sums[2])
+            at_recalled = at_sums[2] * reset
+            np.multiply(2 * flowing, states[time] - before, out=at_sums[0])
+            np.multiply(at_recalled * recalled, 2 - 2 * reset, out=at_sums[1])
+            np.add.at(gradient.inputs.ravel(), cells.take(inputs[time], axis=1).ravel(), at_sums.ravel())
+            at_sums[2] = at_recalled
             gradient.recurrent[:] += before.T @ at_sums
-            flowing += (at_sums @ backwards).sum(axis=0) - taken
-            flowing[inputs[time] == END] = 0
-
-        order = np.argsort(inputs.ravel(), kind="stable")
-        units = inputs.ravel()[order]
-        firsts = runs(units)[:-1]
-        by_unit = at_inputs.reshape(3, -1, self.n_hidden).take(order, axis=1)
-        gradient.inputs[:, units[firsts]] = np.add.reduceat(by_unit, firsts, axis=1)
+            for through_gate in at_sums @ backwards:
+                flowing += through_gate
+            flowing[np.flatnonzero(inputs[time] == END)] = 0
         return total, state
 
     def log10_likelihoods(self, flat: np.ndarray, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -135,18 +136,19 @@ class Network:
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
-        hidden, softmaxes = self.n_hidden, (1 + self.n_classes, self.n_classes)
-        return [(3, self.n_units, hidden), (3, hidden, hidden), (*softmaxes, hidden), (*softmaxes, 1)]
+        hidden, classes = self.n_hidden, self.n_classes
+        return [(3, self.n_units, hidden), (3, hidden, hidden), (1 + classes, classes, hidden + 1)]
 
     def _softmaxes(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
         """The chances of all classes, and of the members of the target's class, with the targets sorted by class."""
         order = np.argsort(targets, kind="stable")
-        states, choices = states.take(order, axis=0), np.array(np.divmod(targets[order], self.n_classes), np.int64)
+        states = np.hstack([states.take(order, axis=0), np.ones((len(order), 1), states.dtype)])
+        choices = np.array(np.divmod(targets[order], self.n_classes), np.int64)
         edges = np.searchsorted(choices[0], np.arange(self.n_classes + 1)).tolist()
         uses = [(0, slice(None)), *[(1, slice(*pair)) for pair in zip(edges, edges[1:])]]
         chances = np.empty((2, self.n_classes, len(states)), states.dtype)
-        for (level, rows), outputs, biases in zip(uses, weights.outputs, weights.biases):
-            np.add(outputs @ states[rows].T, biases, out=chances[level, :, rows])
+        for (level, rows), outputs in zip(uses, weights.outputs):
+            np.matmul(outputs, states[rows].T, out=chances[level, :, rows])
         chances -= chances.max(axis=1, keepdims=True)
         np.exp2(chances, out=chances)
         chances *= 1 / chances.sum(axis=1, keepdims=True)
@@ -157,19 +159,24 @@ class Network:
         """Fill in the gradient of the softmax layers, and return that of the states."""
         order, states, uses, errors, chosen = self._softmaxes(weights, states, targets)
         errors.ravel()[chosen] -= 1
-        at_states = np.zeros_like(states)
-        for number, (level, rows) in enumerate(uses):
+        at_states = np.empty((2, len(states), self.n_hidden), states.dtype)
+        for (level, rows), outputs, at_outputs in zip(uses, weights.outputs, gradient.outputs):
             error = errors[level, :, rows]
-            gradient.outputs[number], gradient.biases[number] = error @ states[rows], error.sum(axis=1, keepdims=True)
-            at_states[rows] += error.T @ weights.outputs[number]
+            np.matmul(error, states[rows], out=at_outputs)
+            np.matmul(error.T, outputs[:, :-1], out=at_states[level, rows])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return at_states.take(places, axis=0)
+        return (at_states[0] + at_states[1]).take(places, axis=0)
 
 
 def _advance(weights: Weights, state: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state, then what backpropagation needs: the two gates, what the state recalled and the proposal."""
     fed, recalled = weights.inputs.take(units, axis=1), state @ weights.recurrent
-    gates = 0.5 * np.tanh(fed[:2] + recalled[:2]) + 0.5
-    proposed = np.tanh(fed[2] + gates[1] * recalled[2])
+    gates, proposed = fed[:2], fed[2]
+    gates += recalled[:2]
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    proposed += gates[1] * recalled[2]
+    np.tanh(proposed, out=proposed)
     return state + gates[0] * (proposed - state), gates, recalled[2], proposed

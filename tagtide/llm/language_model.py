@@ -9,7 +9,7 @@ learns from its own share of the documents, and Spark averages what they arrive
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import portions, scrambled, sums, to_lists
 from tagtide.llm.gru import END, Network
 from tagtide.llm.relations import stored, texts_of
-from tagtide.llm.tasks import Batches, Columns, map_groups, map_partitions, map_texts
+from tagtide.llm.tasks import Batches, Columns, map_partitions, map_texts
 from tagtide.llm.words import Words, cut_bytes, joined_bytes
-from tagtide.session import spread
+from tagtide.session import shuffle_partitions, spread
 
 # The counts of so many of the commonest short words are broadcast, which is 12 MB at most. The others are joined.
 BROADCAST_WORDS, _BROADCAST_WORD_BYTES = 2**18, 32
@@ -33,7 +33,7 @@ BROADCAST_WORDS, _BROADCAST_WORD_BYTES = 2**18, 32
 _END_WORD = b""
 _UNIT = np.dtype("<u2")
 _ENDING_BYTES = 3
-_PORTION_BYTES = 6 * 2**20
+_PORTION_BYTES = 7 * 2**20
 _NOT_TRAINED_ON = -1
 _ENCODED = """doc_id long, draw long, round int, n_tokens long, n_known long, log_counts double,
     log_smoothed_counts double, units binary, other_words array<binary>"""
@@ -53,6 +53,7 @@ def score_documents(
     Tokens are runs of anything but ASCII white space, with A to Z in lower case, and then one end. The result has
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` of them that were seen in training, all ``train_tokens``,
     and the text's log10 probability twice: ``base_score`` by add-one unigram counts, and ``score`` by the model.
+    A round has a trainer for every ``tokens_per_trainer``, but no more than the session has shuffle partitions.
 
     A null or empty text is just its end. The state runs through a text of any length. Null ids and repeated rows
     are documents like any other, each counted and returned. With nothing to learn from every token is unknown,
@@ -80,8 +81,9 @@ def score_documents(
     weights = network.initial(masses)
     for number, n_tokens in enumerate(unit_counts.sum(axis=1).tolist()):
         if n_tokens:
-            share, n_trainers = encoded.where(F.col("round") == number), math.ceil(n_tokens / tokens_per_trainer)
-            weights = _after_round(share, n_trainers, network, weights, learning_rate / (1 + number))
+            n_trainers = min(math.ceil(n_tokens / tokens_per_trainer), shuffle_partitions(encoded))
+            train = partial(_train, network, weights, math.ceil(n_tokens / n_trainers), learning_rate / (1 + number))
+            weights = _averaged(train, encoded.where(F.col("round") == number), n_trainers)
 
     scored = map_partitions(
         spread(encoded.drop("draw", "other_words")),
@@ -124,13 +126,12 @@ def _unit_counts(encoded: DataFrame, network: Network, n_rounds: int) -> np.ndar
     return counts
 
 
-def _after_round(share: DataFrame, n_trainers: int, network: Network, weights: np.ndarray, rate: float) -> np.ndarray:
-    dealt = share.select(F.pmod(F.xxhash64("draw"), F.lit(n_trainers)).alias("trainer"), "draw", "units")
-    # Little data makes much work here, so the number of tasks is not left to adaptive execution.
-    trainers = dealt.repartition(n_trainers, "trainer").groupBy("trainer")
-    learnt = map_groups(partial(_train, network, weights, rate), "place int, weight double, n_tokens long", trainers)
-    averages = learnt.groupBy("place").agg(F.expr("sum(weight * n_tokens) / sum(n_tokens) as weight"))
-    return averages.toArrow().sort_by("place")["weight"].to_numpy().astype(weights.dtype)
+def _averaged(train: Callable, documents: DataFrame, n_trainers: int) -> np.ndarray:
+    """The mean of the weights that trainers arrive at, each on a random share of the documents in random order."""
+    trainer = F.pmod(F.xxhash64("draw"), F.lit(n_trainers)).cast("int")
+    dealt = documents.select("draw", "units").repartitionById(n_trainers, trainer).sortWithinPartitions("draw")
+    means = map_partitions(dealt, train, "place int, weight float").groupBy("place").agg(F.avg("weight").alias("mean"))
+    return means.toArrow().sort_by("place")["mean"].to_numpy().astype(np.float32)
 
 
 def _other_word_sums(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -185,9 +186,9 @@ def _count_units(network: Network, batches: Batches) -> Iterator[Columns]:
             yield [number] * network.n_units, np.arange(network.n_units), np.bincount(units, minlength=network.n_units)
 
 
-def _train(network: Network, weights: np.ndarray, rate: float, documents: pa.Table) -> Columns:
-    units, _ = _unpacked(documents.sort_by("draw")["units"])
-    return np.arange(len(weights)), network.trained(weights, units, rate), np.full(len(weights), len(units))
+def _train(network: Network, weights: np.ndarray, n_tokens: int, rate: float, batches: Batches) -> Iterator[Columns]:
+    corpus = (_unpacked(batch["units"])[0] for batch in batches)
+    yield np.arange(len(weights)), network.trained(weights, corpus, n_tokens, rate)
 
 
 def _score(network: Network, weights: np.ndarray, log_masses: np.ndarray, batches: Batches) -> Iterator[Columns]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import from_lists, owners_of, runs
-from tagtide.llm.tasks import Columns, map_groups
+from tagtide.llm.tasks import Columns, map_cogroups
 from tagtide.operators.grouping import top_per_group
 
 _QUERY_TILE, _CANDIDATE_TILE = 256, 4096
@@ -48,7 +48,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
         placed = df.withColumns({own: block, "length": F.size("embedding")})
         return placed.withColumn(other, every_other).groupBy("length", "query_block", "candidate_block")
 
-    found = map_groups(
+    found = map_cogroups(
         partial(_search_block, k),
         "query_id long, vec_id long, score double",
         in_blocks(queries.distinct(), "query_block", n_query_blocks, "candidate_block", n_candidate_blocks),

@@ -49,16 +49,16 @@ def map_texts(
     return map_partitions(df, lambda batches: map(work, text_portions(batches, portion_bytes)), schema)
 
 
-def map_groups(work: Callable[..., Columns], schema: str, left: GroupedData, right: GroupedData | None = None):
-    """``work`` takes a group as a table, or as two for two inputs. The caller sees to it that groups are bounded."""
+def map_cogroups(
+    work: Callable[[pa.Table, pa.Table], Columns], schema: str, left: GroupedData, right: GroupedData
+) -> DataFrame:
+    """``work`` takes the rows of one key from both sides. The caller sees to it that they are bounded."""
     as_batch = _batch_maker(left.session, schema)
 
-    def apply(*tables: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(work(*tables))])
+    def apply(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(work(first, second))])
 
-    if right is None:
-        return left.applyInArrow(lambda table: apply(table), schema)
-    return left.cogroup(right).applyInArrow(lambda first, second: apply(first, second), schema)
+    return left.cogroup(right).applyInArrow(apply, schema)
 
 
 def text_portions(batches: Batches, portion_bytes: int = PORTION_BYTES) -> Batches:
