@@ -318,7 +318,8 @@ def touched(
     The filter passes at least the spans that come within ``reach`` of the ``time`` of any of the rows.
     """
     edges = F.min(F.unix_micros(shifted(time, -reach))), F.max(F.unix_micros(shifted(time, reach)))
-    hours = rows.groupBy(F.unix_micros(window_start(time, HOUR)), day.cast("string")).agg(*edges).dropna().collect()
+    hour = F.unix_micros(window_start(time, HOUR))
+    hours = rows.where(time.isNotNull()).groupBy(hour, day.cast("string")).agg(*edges).collect()
     if not hours:
         return [], F.lit(False)
     _, days, firsts, lasts = zip(*sorted(hours))

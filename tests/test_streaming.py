@@ -9,13 +9,14 @@ import pytest
 
 from tagtide.jobs import serving
 from tagtide.models.lexicon import LexiconScorer
+from tagtide.operators.events import post_writes
 from tagtide.operators.wordlists import Keywords
 from tagtide.sources import folders
 from tagtide.sources.channels import from_kafka_records, open_channel, open_source
 from tagtide.sources.folders import AppendFolder, read_table
 from tagtide.sources.schemas import HASHTAGS, LEXICON, MESSAGES, POSTS, SENTIMENTS, TRACK_KEYWORDS
 from tagtide.sources.store import Store
-from tagtide.streaming import closing, collect, counts, trends
+from tagtide.streaming import activity, closing, collect, counts, trends
 from tagtide.streaming.chain import chain, hourly_account
 from tagtide.streaming.digest import digest
 from tagtide.streaming.run import Run
@@ -108,6 +109,9 @@ def test_a_later_line_wins_and_equal_lines_have_their_own_ids(spark, store, scor
 
     assert rows(store.table(POSTS).read().select("content")) == [("newest",)] * 200
     assert store.log(POSTS).writes.select("write_id").distinct().count() == 1000
+    posts, firsts = post_writes(open_source(spark, f"lines:{tmp_path}/lines").stream()), str(tmp_path / "firsts")
+    activity.deduplicate(posts, firsts, run.stage("firsts"))
+    assert rows(activity.open_first_deliveries(spark, firsts).read().select("content")) == [("old",)] * 200
 
 
 def test_the_collector_archives_repeated_fields_and_keeps_aside_what_it_cannot_read(spark, keywords, run, tmp_path):
