@@ -55,13 +55,15 @@ def fit_classifier(
     stands for an id that has several. A defect that the sample has no examples for, or none against, gets no detector.
     """
     votes = [(F.avg((F.col(name) == bad).cast("int")) > 0.5) for name, bad in defects.items()]
-    sample = (
+    known, n_known = materialize_with(
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.array(*votes).alias("flags"))
-        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
+        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi"),
+        F.count("*"),
     )
+    # About twice as many as are wanted pass the filter, so the exact cut is made on few rows.
+    draw = F.xxhash64("doc_id")
+    sample = known.where(F.pmod(draw, F.lit(n_known + 1)) < 2 * max_labelled).orderBy(draw).limit(max_labelled)
     labelled = texts_of(documents).join(F.broadcast(sample), "doc_id")
     schema = "doc_id long, flags array<boolean>, shape array<double>, buckets array<int>"
     examples = materialize(

@@ -9,7 +9,8 @@ from tagtide.operators.joins import MAX_BROADCAST_BYTES, MAX_HOT_KEYS
 from tagtide.session import materialize, materialize_with, scratch_folder, shuffle_partitions, spread
 
 _ROWS_PER_LANE = 64
-_BYTES_PER_KEY = 64
+# What a row of a key and a few numbers takes in a broadcast hash table.
+_BYTES_PER_FACT = 256
 
 
 def document_key() -> Column:
@@ -29,7 +30,7 @@ def join_documents(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     The facts are counted. A few are broadcast, which leaves the texts where they are; more are shuffled.
     """
     facts, n_facts = materialize_with(facts, F.count("*"))
-    fits = n_facts * _BYTES_PER_KEY * len(facts.columns) <= MAX_BROADCAST_BYTES
+    fits = n_facts * _BYTES_PER_FACT <= MAX_BROADCAST_BYTES
     return rows.join(F.broadcast(facts) if fits else facts, "key", how)
 
 
@@ -59,14 +60,13 @@ def join_groups(
 
     ``groups`` is computed already, and has one row per ``key`` with the group's ``size``. The rows of a
     large group are dealt over lanes by the columns ``deal_by``, and the group's row is copied to each lane.
-    Only the number of lanes is broadcast, for so many keys that any other has less than 0.01% of the rows.
+    Only the number of lanes is broadcast, for the keys with over 0.01% of the rows: 10,000 of them at most.
     """
     key_hash = F.xxhash64(key)
     n_lanes = F.least(F.ceil(F.max(size) / _ROWS_PER_LANE), F.lit(4 * shuffle_partitions(rows)))
-    hottest = groups.where(F.col(size) > _ROWS_PER_LANE).select(key_hash.alias("_hash"), size)
-    lanes = F.broadcast(
-        hottest.orderBy(F.desc(size), "_hash").limit(MAX_HOT_KEYS).groupBy("_hash").agg(n_lanes.alias("_n_lanes"))
-    )
+    hot_from = F.greatest(groups.agg(F.sum(size)).scalar() / MAX_HOT_KEYS, F.lit(_ROWS_PER_LANE))
+    hot = groups.where(F.col(size) > hot_from).select(key_hash.alias("_hash"), size).repartition(1)
+    lanes = F.broadcast(hot.groupBy("_hash").agg(n_lanes.alias("_n_lanes")))
 
     def in_lane(df: DataFrame, lane: Column) -> DataFrame:
         marked = df.withColumn("_hash", key_hash).join(lanes, "_hash", "left").fillna(1, "_n_lanes")

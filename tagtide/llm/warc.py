@@ -164,13 +164,13 @@ def _page_record(
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if not original:
         return _record(fields, b"%sContent-Length: %d\r\n\r\n%s" % (head, len(payload), payload))
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(**original),
         "WARC-Refers-To-Target-URI": quote(original["url"], _URI_CHARACTERS),
         "WARC-Refers-To-Date": date,
     }
-    return _record(fields | reference, head + b"\r\n")
+    return _record(fields | pointer, head + b"\r\n")
 
 
 def _record(fields: dict, block: bytes) -> bytes:
