@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.times import shifted, utc_date
 from tagtide.operators import users
+from tagtide.session import cached
 from tagtide.sources.folders import DailyFolder
 from tagtide.sources.schemas import ACTIVITY, POSTS, TableSpec
 from tagtide.sources.store import Store
@@ -61,9 +62,9 @@ def track_sessions(
     sessions = store.table(SESSIONS).create()
 
     def write(fresh: DataFrame, label: str) -> None:
-        near = _sessions_near(sessions, fresh, gap)
-        stored = near.where("not deleted").select(*SESSIONS.columns)
-        sessions.replace(near, users.merge_sessions(users.as_sessions(fresh).unionByName(stored), gap), label)
+        with cached(_sessions_near(sessions, fresh, gap)) as near:
+            stored = near.where("not deleted").select(*SESSIONS.columns)
+            sessions.replace(near, users.merge_sessions(users.as_sessions(fresh).unionByName(stored), gap), label)
 
     return run.for_each_change(first_seen(activity.where("user_name is not null"), ACTIVITY.columns), write, sessions)
 
