@@ -110,10 +110,15 @@ def _n_own_units(network: Network) -> int:
 
 
 def _commonest(vocabulary: DataFrame, n_words: int) -> pa.Table:
-    """The end, which so gets its unit, and then the commonest short words."""
+    """The end, which so gets its unit, and then at most ``n_words`` of the commonest short words.
+
+    The least count that qualifies is found first, since a plain top list would gather as many from every task.
+    """
     short = vocabulary.where(F.length("word") <= _BROADCAST_WORD_BYTES)
-    counts = F.when(F.col("word") == _END_WORD, F.lit(2**62)).otherwise(F.col("n"))
-    return short.withColumn("place", -counts).orderBy("place", "word").limit(n_words).toArrow().drop_columns("place")
+    sizes = short.groupBy("n").count().orderBy(F.desc("n")).limit(n_words + 1).toArrow()
+    too_rare = sizes["n"].to_numpy()[np.cumsum(sizes["count"]) > n_words].max(initial=0)
+    chosen = short.withColumn("is_end", F.col("word") == _END_WORD).where(f"is_end or n > {too_rare}").toArrow()
+    return chosen.sort_by([("is_end", "descending"), ("n", "descending"), ("word", "ascending")])
 
 
 def _unit_counts(encoded: DataFrame, network: Network, n_rounds: int) -> np.ndarray:
