@@ -29,6 +29,13 @@ def test_held_out_labels_are_predicted(spark, data_root, classifier):
     assert kept[good].mean() > 0.98
 
 
+def test_no_more_labels_than_the_bound_are_learnt_from(spark, medium_dir, monkeypatch):
+    documents, labels = (queries.table(spark, medium_dir, name) for name in ("documents", "labels"))
+    monkeypatch.setattr(quality, "_fit_detector", lambda examples: examples.count())
+
+    assert quality.fit_classifier(documents, labels, {"quality": 0}, max_labelled=60) == [60]
+
+
 def test_odd_rows_are_judged_and_filtered_alike(spark, classifier):
     documents, site = as_table(spark, odd_documents()), (F.col("source"), F.col("lang"))
 
