@@ -84,6 +84,19 @@ def test_a_backlog_in_four_batches_closes_whole_with_a_lexicon_of_any_size(spark
     assert_same_rows(rows(closed), [(at("00:01:00"), 2), (at("00:21:00"), 1)])
 
 
+def test_a_running_job_closes_minutes_after_it_has_caught_up(spark, post, run, tmp_path):
+    output, continuously = str(tmp_path / "closed"), replace(run, interval=timedelta(milliseconds=200))
+
+    query = closing.close_hashtag_windows(post(("00:00:05", "#a"), written="00:00:05"), output, continuously)
+    try:
+        post(("00:03:00", "#b"), written="00:03:00")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows(read_table(spark, output, HASHTAGS.schema)) == [("#a", at("00:01:00"), 1)]
+
+
 def test_every_date_that_a_timestamp_holds_is_digested(spark, store, scorer, run, tmp_path):
     limit, feed = (2**63 - 1) // 1000, open_channel(spark, str(tmp_path / "messages"))
     dates = [limit, 1741564800000000, 0, -limit, limit + 1]
