@@ -119,10 +119,11 @@ def write_token_shards(
     spark = documents.sparkSession
     folder = files.unused_folder(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    order = [F.asc_nulls_last("doc_id"), F.col("tie")]
+    # Equal rows may stand in any order. Their input partition splits them, and is the same if a task runs again.
+    order = [F.asc_nulls_last("doc_id"), F.col("tie"), F.col("origin")]
     texts = (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .withColumn("tie", F.xxhash64("text"))
+        .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", F.make_valid_utf8("text").alias("text"))

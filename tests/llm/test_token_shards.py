@@ -11,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tagtide.llm import queries
+from tagtide.llm import files, queries
 from tagtide.llm.encoding import Encoder
 from tagtide.llm.token_shards import write_token_shards
 from tagtide.llm.wavelet import WaveletMatrix
-from tests.llm.corpus import SCHEMA, as_table, odd_documents
+from tests.llm.corpus import SCHEMA, Document, as_table, odd_documents
 from tests.support import assert_same_rows, rows
 
 TRICKY = [*"aZé9.,' \n\t\r\x0b\x1c\x85  　😀", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "..."]
@@ -76,6 +76,16 @@ def test_odd_documents_come_back_in_order_and_can_be_searched(spark, tmp_path, i
         write_token_shards(as_table(spark, []), folder, tokenizer, end_id=0)
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path, ids_of, many_slices):
+    folder, ids = str(tmp_path / "tokens"), ids_of("once more", 0)
+    copies = as_table(spark, [Document(None, "once more")] * 900)
+
+    shards = write_token_shards(copies, folder, queries.vocabulary_file("byte_bpe_50k.json"), end_id=0)
+
+    assert_same_rows(rows(shards.documents().select("start", "ids")), [(n * len(ids), ids) for n in range(900)])
+    assert max(n for (n,) in rows(files.read_manifest(spark, folder).select("n_documents"))) < 450
+
+
 def test_places_and_checksums_of_a_corpus(spark, medium_dir, medium_rows, ids_of):
     expected, start = [], 0
     for doc_id, text in sorted(medium_rows("documents", "doc_id", "text")):
