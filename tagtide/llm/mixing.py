@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.relations import document_key, one_per_key, with_offsets
+from tagtide.llm.relations import document_key, hot_groups, join_groups, one_per_key, with_offsets
 from tagtide.operators.joins import Lookup
 from tagtide.session import materialize, materialize_with, spread
 
@@ -59,12 +59,12 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("spans"),
         )
         text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(F.array_join(_parts(), ""))
-        return self._rows().join(uses, "key").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return self._with_rows(uses).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix as training sequences: ``shard``, ``slot``, ``source``, and in order its ``(doc_id, text)`` parts."""
         spans = F.collect_list(F.struct("first_word", "end_word", "shard", "slot", "place")).alias("spans")
-        uses = self._rows().join(self.pieces.groupBy("row_id", "key").agg(spans), "key")
+        uses = self._with_rows(self.pieces.groupBy("row_id", "key").agg(spans))
         with_texts = F.zip_with("spans", _parts(), lambda span, text: span.withField("text", text))
         parts = uses.select("key.*", F.inline(with_texts))
         in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
@@ -72,8 +72,21 @@ class Mix:
             F.transform(in_order, lambda part: part.dropFields("place")).alias("parts")
         )
 
-    def _rows(self) -> DataFrame:
-        return one_per_key(self.documents.select(F.struct("*").alias("row"), _key()))
+    def _with_rows(self, uses: DataFrame) -> DataFrame:
+        """Give each use its document's ``row``. The uses of a much repeated row are dealt over many tasks."""
+        key_hash = F.xxhash64("key").alias("key_hash")
+        rows = self.documents.select(F.struct("*").alias("row"), _key())
+        copies = self.packed.where("size > 0").groupBy(key_hash).agg(F.count("*").alias("n_copies"))
+        hot, n_hot = materialize_with(hot_groups(copies, "n_copies"), F.count("*"))
+        if not n_hot:
+            return one_per_key(rows).join(uses, "key")
+
+        def among_hot(df: DataFrame, how: str) -> DataFrame:
+            return df.select("*", key_hash).join(F.broadcast(hot), "key_hash", how).drop("key_hash")
+
+        uses, repeated = materialize(uses), materialize(one_per_key(among_hot(rows, "inner")))
+        dealt = join_groups(among_hot(uses, "left_semi"), repeated, "key", "n_copies", ["row_id"]).drop("n_copies")
+        return one_per_key(rows).join(among_hot(uses, "left_anti"), "key").unionByName(dealt)
 
 
 def mix_sources(

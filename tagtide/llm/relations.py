@@ -53,6 +53,12 @@ def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def hot_groups(groups: DataFrame, size: str) -> DataFrame:
+    """Those of the ``groups`` that are worth splitting and have over 0.01% of all rows: 10,000 of them at most."""
+    hot_from = F.greatest(groups.agg(F.sum(size)).scalar() / MAX_HOT_KEYS, F.lit(_ROWS_PER_LANE))
+    return groups.where(F.col(size) > hot_from)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, size: str, deal_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -60,12 +66,11 @@ def join_groups(
 
     ``groups`` is computed already, and has one row per ``key`` with the group's ``size``. The rows of a
     large group are dealt over lanes by the columns ``deal_by``, and the group's row is copied to each lane.
-    Only the number of lanes is broadcast, for the keys with over 0.01% of the rows: 10,000 of them at most.
+    Only the number of lanes is broadcast, for the keys of :func:`hot_groups`.
     """
     key_hash = F.xxhash64(key)
     n_lanes = F.least(F.ceil(F.max(size) / _ROWS_PER_LANE), F.lit(4 * shuffle_partitions(rows)))
-    hot_from = F.greatest(groups.agg(F.sum(size)).scalar() / MAX_HOT_KEYS, F.lit(_ROWS_PER_LANE))
-    hot = groups.where(F.col(size) > hot_from).select(key_hash.alias("_hash"), size).repartition(1)
+    hot = hot_groups(groups, size).select(key_hash.alias("_hash"), size).repartition(1)
     lanes = F.broadcast(hot.groupBy("_hash").agg(n_lanes.alias("_n_lanes")))
 
     def in_lane(df: DataFrame, lane: Column) -> DataFrame:

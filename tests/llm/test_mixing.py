@@ -58,6 +58,19 @@ def test_odd_documents_are_mixed_alike_in_every_run_and_every_view(spark):
     assert len({(row["shard"], row["slot"]) for row in blocks}) == len(blocks)
 
 
+def test_a_much_repeated_row_is_mixed_by_many_tasks(spark, many_slices):
+    documents = [Document(n, prose(n, 20)) for n in range(1, 200)] + [Document(0, prose(0, 20))] * 3000
+    mix = mix_sources(as_table(spark, documents), (1,), budget=2, block_words=64)
+
+    texts = rows(mix.texts().select("doc_id", "text", F.spark_partition_id()))
+
+    assert_same_rows([row[:2] for row in texts], [(row.doc_id, row.text) for row in documents] * 2)
+    assert max(Counter(task for doc_id, _, task in texts if doc_id == 0).values()) < 2000
+    assert sum(len(words_of(text)) for (text,) in rows(mix.blocks().select(F.explode("parts.text")))) == sum(
+        len(words_of(text)) for _, text, _ in texts
+    )
+
+
 def test_the_counts_of_a_shard_vary_as_multinomial_ones_do(spark):
     documents = [Document(n, prose(n, 100), source="abc"[n % 3]) for n in range(300)]
 
