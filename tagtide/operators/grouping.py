@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import Lookup
+from tagtide.operators.joins import ROWS_PER_LANE, Lookup
 from tagtide.session import materialize
 
 Order = Sequence[Column | str]
@@ -87,6 +87,26 @@ def ranked_within(
     )
 
 
+def ranked_with_next(
+    df: DataFrame, group: str, order: Order, rank: str, look_ahead: Sequence[str], rows_per_task: int = ROWS_PER_LANE
+) -> DataFrame:
+    """The result of :func:`ranked_within`, with a single shuffle for groups of at most ``rows_per_task``.
+
+    Looking ahead across slices takes a second shuffle, so only the larger groups are sliced.
+    """
+    rows = materialize(df)
+    large = Lookup.of(rows.groupBy(group).count().where(F.col("count") > rows_per_task).select(group))
+    in_order = Window.partitionBy(group).orderBy(*order)
+    ranked = large.join_to(rows, [group], "left_anti").select(
+        *df.columns,
+        F.row_number().over(in_order).cast("long").alias(rank),
+        *[F.lead(column).over(in_order).alias(f"next_{column}") for column in look_ahead],
+    )
+    if not large.n_rows:
+        return ranked
+    return ranked.unionByName(ranked_within(large.join_to(rows, [group], "left_semi"), group, order, rank, look_ahead))
+
+
 def with_overall(df: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over the whole of ``df`` to each of its rows."""
     overall = df.agg(F.struct(*[value.alias(name) for name, value in aggregates.items()]))

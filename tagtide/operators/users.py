@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, micros, seconds_between, shifted, utc_date, window_start
-from tagtide.operators.grouping import ranked_within, top_per_group, with_share
+from tagtide.operators.grouping import ranked_with_next, top_per_group, with_share
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -15,7 +15,7 @@ def history(posts: DataFrame) -> DataFrame:
     """Every named user's posts, newest first, with the pause since the one before."""
     named = posts.where("user_name is not null").select("user_name", "post_id", "posted_at")
     newest_first = [F.desc("posted_at"), "post_id"]
-    ranked = ranked_within(named, "user_name", newest_first, "recency", look_ahead=["posted_at"])
+    ranked = ranked_with_next(named, "user_name", newest_first, "recency", look_ahead=["posted_at"])
     pause = F.floor(seconds_between("next_posted_at", "posted_at"))
     return ranked.select("user_name", "recency", "post_id", "posted_at", pause.alias("pause_seconds"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.models.lexicon import LexiconScorer
 from tagtide.operators import charts, cooccurrence, events, exports, geo, sentiment, series
-from tagtide.operators.grouping import ranked_within
+from tagtide.operators.grouping import ranked_with_next, ranked_within
 from tagtide.operators.wordlists import INLINE_LIMIT, Keywords
 from tagtide.sources.schemas import HASHTAGS, LEXICON, MAP_AREAS, STOP_WORDS, TRACK_KEYWORDS
 from tests.odd_rows import TEXTS
@@ -102,6 +102,18 @@ def test_a_hot_group_is_numbered_across_slices(spark, many_slices):
     assert len({task for team, task in rows(ranked.select("team", F.spark_partition_id())) if team == "h"}) > 1
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 400], ids=["one group sliced", "none sliced"])
+def test_ranks_and_successors_do_not_depend_on_which_groups_are_sliced(spark, many_slices, rows_per_task):
+    chance = random.Random(1)
+    records = [(chance.choice("abhhhhhhz"), place, chance.choice([None, place])) for place in range(400)]
+    df = frame(spark, "team string, place int, note int", records)
+    whole = Window.partitionBy("team").orderBy(F.desc("place"))
+
+    ranked = ranked_with_next(df, "team", [F.desc("place")], "rank", ["note"], rows_per_task)
+
+    assert_same_rows(rows(ranked), rows(df.select("*", F.row_number().over(whole), F.lead("note").over(whole))))
+
+
 def test_piles_of_tags_are_paired_exactly(spark):
     chance = random.Random(2)
     posts = [[f"#{int(chance.paretovariate(0.6))}" for _ in range(chance.randint(0, 20))] for _ in range(40)]

@@ -38,6 +38,14 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
+def test_the_histories_of_ordinary_users_are_shuffled_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
+
+    history = QUERIES["user_history"](spark, odd_dir)
+
+    assert final_plan(history).count("Exchange hashpartitioning") == 1
+
+
 def test_the_leaders_of_a_window_are_cut_before_the_shuffle(spark, odd_dir):
     leaders = hashtags.leaders(open_dataset(spark, odd_dir).read("hashtag_writes"), 5)
 
