@@ -19,6 +19,8 @@ END = 0
 _WINDOW = 16
 _MIN_STREAMS, _MAX_STREAMS, _WANTED_STEPS = 8, 512, 150
 _SCORED_AT_ONCE = 2**13
+# On fewer values than this, a call of numpy costs more than its arithmetic.
+_FEW_VALUES = 1024
 _ADAM_DECAYS, _ADAM_FLOOR, _LOWEST_RATE_SHARE = (0.9, 0.99), 1e-2, 0.05
 
 
@@ -96,7 +98,8 @@ class Network:
         from_outputs = self._output_gradient(weights, gradient, states.reshape(-1, self.n_hidden), targets.ravel())
         from_outputs, flowing = from_outputs.reshape(states.shape), np.zeros_like(state)
         at_sums = np.empty((3, *state.shape), flat.dtype)
-        cells = np.arange(gradient.inputs.size).reshape(gradient.inputs.shape)
+        at_inputs = _paired(gradient.inputs)
+        cells = np.arange(at_inputs.size).reshape(at_inputs.shape)
         backwards = np.ascontiguousarray(weights.recurrent.transpose(0, 2, 1))
         for time, (before, (update, reset), recalled, proposed) in reversed(list(enumerate(trace))):
             flowing += from_outputs[time]
@@ -106,7 +109,7 @@ class Network:
             at_recalled = at_sums[2] * reset
             np.multiply(2 * flowing, states[time] - before, out=at_sums[0])
             np.multiply(at_recalled * recalled, 2 - 2 * reset, out=at_sums[1])
-            np.add.at(gradient.inputs.ravel(), cells.take(inputs[time], axis=1).ravel(), at_sums.ravel())
+            np.add.at(at_inputs.ravel(), cells.take(inputs[time], axis=1).ravel(), _paired(at_sums).ravel())
             at_sums[2] = at_recalled
             gradient.recurrent[:] += before.T @ at_sums
             for through_gate in at_sums @ backwards:
@@ -147,10 +150,10 @@ class Network:
         edges = np.searchsorted(choices[0], np.arange(self.n_classes + 1)).tolist()
         uses = [(0, slice(None)), *[(1, slice(*pair)) for pair in zip(edges, edges[1:])]]
         chances = np.empty((2, self.n_classes, len(states)), states.dtype)
-        for (level, rows), outputs in zip(uses, weights.outputs):
+        for (level, rows), outputs in zip(uses, weights.outputs * math.log(2)):
             np.matmul(outputs, states[rows].T, out=chances[level, :, rows])
         chances -= chances.max(axis=1, keepdims=True)
-        np.exp2(chances, out=chances)
+        np.exp(chances, out=chances)
         chances *= 1 / chances.sum(axis=1, keepdims=True)
         chosen = (choices + [[0], [self.n_classes]]) * len(states) + np.arange(len(states))
         return order, states, uses, chances, chosen
@@ -174,9 +177,32 @@ def _advance(weights: Weights, state: np.ndarray, units: np.ndarray) -> tuple[np
     fed, recalled = weights.inputs.take(units, axis=1), state @ weights.recurrent
     gates, proposed = fed[:2], fed[2]
     gates += recalled[:2]
-    np.tanh(gates, out=gates)
-    gates += 1
-    gates *= 0.5
+    _squash(gates, signed=False)
     proposed += gates[1] * recalled[2]
-    np.tanh(proposed, out=proposed)
+    _squash(proposed, signed=True)
     return state + gates[0] * (proposed - state), gates, recalled[2], proposed
+
+
+def _squash(values: np.ndarray, signed: bool) -> None:
+    """Replace values by their tanh, which is scaled to lie between 0 and 1 unless ``signed``.
+
+    Without AVX-512, numpy's ``exp`` takes half the time of its ``tanh``, so many values go by that.
+    """
+    if values.size < _FEW_VALUES:
+        np.tanh(values, out=values)
+        if not signed:
+            values += 1
+            values *= 0.5
+        return
+    values *= -2
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(2 if signed else 1, values, out=values)
+    if signed:
+        values -= 1
+
+
+def _paired(values: np.ndarray) -> np.ndarray:
+    """Rows of even length seen as complex numbers, so that a scattered sum adds two values at each step."""
+    return values if values.shape[-1] % 2 else values.view(np.result_type(values, np.complex64))

@@ -45,6 +45,30 @@ def test_the_gradient_is_that_of_the_likelihood():
     assert gradient == pytest.approx(numerical, abs=1e-6)
 
 
+def test_the_gradient_of_many_streams_is_the_sum_of_each_one_alone():
+    network, chance = gru.Network(n_hidden=4, n_classes=3), np.random.default_rng(1)
+    weights = chance.normal(0, 0.7, len(network.initial(np.ones(network.n_units))))
+    units = chance.integers(0, network.n_units, (6, 300))
+
+    def gradient_of(streams):
+        return network.gradient(weights, np.zeros((streams.shape[1], 4)), streams[:-1], streams[1:])[0]
+
+    assert gradient_of(units) == pytest.approx(sum(gradient_of(stream[:, None]) for stream in units.T))
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("n_values", [11, 5001])
+def test_gates_and_proposals_follow_tanh_into_saturation(n_values):
+    sums = np.linspace(-6, 6, n_values, dtype=np.float32) ** 3
+    gates, proposals = sums.copy(), sums.copy()
+
+    gru._squash(gates, signed=False)
+    gru._squash(proposals, signed=True)
+
+    assert proposals == pytest.approx(np.tanh(sums), abs=1e-6)
+    assert gates == pytest.approx((np.tanh(sums) + 1) / 2, abs=1e-6)
+
+
 def test_the_chances_of_all_next_units_add_up_to_one():
     units = np.array([unit for pair in product(range(9), repeat=2) for unit in (*pair, gru.END)])
     bounds = np.unique([3 * np.arange(82), np.minimum(3 * np.arange(82) + 2, len(units))])
