@@ -85,8 +85,8 @@ class Mix:
             return df.select("*", key_hash).join(F.broadcast(hot), "key_hash", how).drop("key_hash")
 
         uses, repeated = materialize(uses), materialize(one_per_key(among_hot(rows, "inner")))
-        dealt = join_groups(among_hot(uses, "left_semi"), repeated, "key", "n_copies", ["row_id"]).drop("n_copies")
-        return one_per_key(rows).join(among_hot(uses, "left_anti"), "key").unionByName(dealt)
+        dealt = join_groups(among_hot(uses, "left_semi"), repeated, "key", "n_copies", ["row_id"], bulky=True)
+        return one_per_key(rows).join(among_hot(uses, "left_anti"), "key").unionByName(dealt.drop("n_copies"))
 
 
 def mix_sources(

@@ -60,13 +60,22 @@ def hot_groups(groups: DataFrame, size: str) -> DataFrame:
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, deal_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    size: str,
+    deal_by: Sequence[str],
+    how: str = "inner",
+    bulky: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its group, with no group left to one task.
 
     ``groups`` is computed already, and has one row per ``key`` with the group's ``size``. The rows of a
     large group are dealt over lanes by the columns ``deal_by``, and the group's row is copied to each lane.
     Only the number of lanes is broadcast, for the keys of :func:`hot_groups`.
+
+    Groups with ``bulky`` columns are always joined by a shuffle. Spark might otherwise broadcast a short list of
+    ``rows``, and the task that holds a group would make every copy of those columns.
     """
     key_hash = F.xxhash64(key)
     n_lanes = F.least(F.ceil(F.max(size) / _ROWS_PER_LANE), F.lit(4 * shuffle_partitions(rows)))
@@ -79,7 +88,7 @@ def join_groups(
 
     dealt = in_lane(rows, F.pmod(F.xxhash64(*deal_by), "_n_lanes"))
     copied = in_lane(groups, F.expr("explode(sequence(0L, _n_lanes - 1))"))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint("merge") if bulky else copied, [key, "_lane"], how).drop("_lane")
 
 
 def with_offsets(df: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
