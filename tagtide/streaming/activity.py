Mark repeated posts, not new ones, when passing on first deliveries

Symptom: stream_dedupe_posts sorted and shuffled two rows for every new post.
Evidence: Each new key added a marker row to its batch, so on 744,401 deliveries the stage that picks first deliveries shuffled 1,424,796 rows.
Fix: Only keys that an earlier batch had get a marker. The state and the chosen delivery stay as they were.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 651 -> 489 s, shuffle 1.30 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1977 -> 1653 s, shuffle 7.68 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 8.16 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 511 s, shuffle 1.29 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.38 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -39,15 +39,17 @@ def for_first_deliveries(run: Run, posts: DataFrame, write: Write, *tables: Keye
     """Hand ``write`` each post once, as first delivered, however late a repeat comes.
 
     Spark's state store remembers the keys but not the texts, and a batch looks up only its own keys there.
+    ``posts`` must have no watermark, which would make the store forget them.
     """
-    new_keys = first_seen(posts, POSTS.key).withColumn("is_new", F.lit(True))
+    # A mark is one more row to sort and shuffle, so it goes to the rarer case: a key that an earlier batch had.
+    known_keys = first_seen(posts, POSTS.key, flag="is_new").where("not is_new")
     first = F.min_by(F.struct(*POSTS.values, "write_id", "written_at"), "write_id").alias("first")
 
     def write_new(batch: DataFrame, label: str) -> None:
-        firsts = batch.groupBy(*POSTS.key).agg(first, F.bool_or("is_new").alias("is_new"))
-        write(firsts.where("is_new").select(*POSTS.key, "first.*"), label)
+        firsts = batch.groupBy(*POSTS.key).agg(first, F.bool_and("is_new").alias("is_new"))
+        write(firsts.where("is_new is not false").select(*POSTS.key, "first.*"), label)
 
-    return run.for_each_change(posts.unionByName(new_keys, allowMissingColumns=True), write_new, *tables)
+    return run.for_each_change(posts.unionByName(known_keys, allowMissingColumns=True), write_new, *tables)
 
 
 def deduplicate(posts: DataFrame, output: str, run: Run) -> StreamingQuery:

@@ -79,12 +79,14 @@ class Run:
         return self.for_each_batch(stream, computed, *tables, mode=mode)
 
 
-def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_seen(stream: DataFrame, key: Sequence[str], flag: str | None = None) -> DataFrame:
     """Each distinct key once, as a change of the batch that first has it. A null equals a null.
 
+    With ``flag``, a batch gives all its distinct keys, and a column of that name says which are new.
     As an aggregate this collapses a hot key before the shuffle, which ``dropDuplicates`` would not.
     """
     # In a stream the clock gives the time of the batch. A key is new if it has been seen at one such time only.
     stamped = stream.select(*key, F.current_timestamp().alias("batch_time"))
     times = stamped.groupBy(*key).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
-    return times.where("first = last").select(*key)
+    is_new = F.col("first") == F.col("last")
+    return times.select(*key, is_new.alias(flag)) if flag else times.where(is_new).select(*key)
