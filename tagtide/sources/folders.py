Write first deliveries without caching the batch

Symptom: stream_dedupe_posts cached every batch with all its texts, counted it, and read it back for a single write.
Evidence: On 744,401 deliveries the query ran 6 stages and 2 cache scans. The count served only to commit the state when a replay has nothing left to write.
Fix: A batch that the output folder still needs goes straight to its write, which commits the state. A replay that is already staged is computed as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 651 -> 489 s, shuffle 1.30 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1977 -> 1653 s, shuffle 7.68 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 8.16 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 511 s, shuffle 1.29 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.38 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -157,6 +157,10 @@ class AppendFolder:
     def append(self, rows: DataFrame, label: str) -> None:
         stage(rows, self.root, label).move_files_into(self.root / f"batch={label}")
 
+    def needs_rows(self, label: str) -> bool:
+        """Whether :meth:`append` would read its rows. It does not once :func:`stage` has completed that label."""
+        return Versions(self.spark, f"{self.root.uri}/_staged/{label}").latest() is None
+
     def read(self) -> DataFrame:
         return read_folders(self.spark, [self.root] if self.root.exists() else [], self.schema)
 

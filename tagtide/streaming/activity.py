@@ -13,7 +13,7 @@ from tagtide.sources.folders import DailyFolder
 from tagtide.sources.schemas import ACTIVITY, POSTS, TableSpec
 from tagtide.sources.store import Store
 from tagtide.sources.tables import KeyedTable, WriteLog, touched
-from tagtide.streaming.run import Run, Write, first_seen
+from tagtide.streaming.run import ReadsOnce, Run, Write, first_seen
 
 # Sessions are filed by their end: a new post can only touch those that end near or after it.
 SESSIONS = TableSpec(
@@ -35,7 +35,9 @@ def open_first_deliveries(spark: SparkSession, location: str) -> DailyFolder:
     return DailyFolder(spark, location, POSTS.write_schema, time="posted_at")
 
 
-def for_first_deliveries(run: Run, posts: DataFrame, write: Write, *tables: KeyedTable) -> StreamingQuery:
+def for_first_deliveries(
+    run: Run, posts: DataFrame, write: Write, *tables: KeyedTable, reads_once: ReadsOnce | None = None
+) -> StreamingQuery:
     """Hand ``write`` each post once, as first delivered, however late a repeat comes.
 
     Spark's state store remembers the keys but not the texts, and a batch looks up only its own keys there.
@@ -49,12 +51,14 @@ def for_first_deliveries(run: Run, posts: DataFrame, write: Write, *tables: Keye
         firsts = batch.groupBy(*POSTS.key).agg(first, F.bool_and("is_new").alias("is_new"))
         write(firsts.where("is_new is not false").select(*POSTS.key, "first.*"), label)
 
-    return run.for_each_change(posts.unionByName(known_keys, allowMissingColumns=True), write_new, *tables)
+    marked = posts.unionByName(known_keys, allowMissingColumns=True)
+    return run.for_each_change(marked, write_new, *tables, reads_once=reads_once)
 
 
 def deduplicate(posts: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append each post once, as first delivered."""
-    return for_first_deliveries(run, posts, open_first_deliveries(posts.sparkSession, output).append)
+    folder = open_first_deliveries(posts.sparkSession, output)
+    return for_first_deliveries(run, posts, folder.append, reads_once=folder.needs_rows)
 
 
 def track_sessions(

@@ -16,6 +16,8 @@ from tagtide.sources.tables import KeyedTable
 
 # Takes a micro-batch and its label.
 Write = Callable[[DataFrame, str], None]
+# Tells by a label whether a write is going to read that micro-batch whole, and only once.
+ReadsOnce = Callable[[str], bool]
 Mode = Literal["append", "update"]
 
 
@@ -66,15 +68,26 @@ class Run:
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(labelled))
 
     def for_each_change(
-        self, stream: DataFrame, write: Write, *tables: KeyedTable, mode: Mode = "update"
+        self,
+        stream: DataFrame,
+        write: Write,
+        *tables: KeyedTable,
+        mode: Mode = "update",
+        reads_once: ReadsOnce | None = None,
     ) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, for a stream with state, which is kept in RocksDB by default."""
+        """Like :meth:`for_each_batch`, for a stream with state, which is kept in RocksDB by default.
+
+        A batch is cached for ``write``, unless ``reads_once`` holds for its label.
+        """
         for name, value in STATE_SETTINGS.items():
             stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
 
         # Computing a batch commits its state. That must happen once, even if a replay finds nothing to write.
         def computed(batch: DataFrame, label: str) -> None:
-            fan_out(batch, lambda: write(batch, label))
+            if reads_once and reads_once(label):
+                write(batch, label)
+            else:
+                fan_out(batch, lambda: write(batch, label))
 
         return self.for_each_batch(stream, computed, *tables, mode=mode)
 

@@ -1,7 +1,10 @@
 """Streaming jobs go over a batch no more often than their outputs need, and still treat odd rows rightly."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from tagtide.sources.files import Location
 from tagtide.sources.folders import AppendFolder
 from tagtide.sources.schemas import POSTS
 from tagtide.streaming import activity
@@ -16,6 +19,24 @@ def run(tmp_path):
     return Run(str(tmp_path / "checkpoint"), interval=None)
 
 
+@pytest.fixture
+def calls(spark, monkeypatch):
+    """The name of each call that caches a DataFrame or goes over its rows."""
+    names, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record(*arguments):
+            names.append(action.__name__)
+            return action(*arguments)
+
+        return record
+
+    for name in ("persist", "count", "collect"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet))
+    return names
+
+
 @pytest.fixture
 def deliver(spark, run, tmp_path):
     """Deduplicate one more batch of post writes, and return all that has been passed on."""
@@ -61,3 +82,25 @@ def test_first_deliveries_of_null_keys_null_texts_copies_and_empty_batches(deliv
 
     repeats = [post("a", 1), post("a", 1, posted_at=None), post(None, 1), post("b", 1), *firsts]
     assert_same_rows(deliver(*repeats, post("A", 7)), [*passed, post("A", 7)])
+
+
+def test_first_deliveries_are_written_in_one_pass_without_a_cache(deliver, calls):
+    deliver(post("a", 1), post("a", 2))
+
+    # One write adds to the feed, and the other is the job's.
+    assert calls == ["parquet", "parquet"]
+
+
+def test_a_replay_with_nothing_left_to_write_still_remembers_its_posts(deliver, monkeypatch):
+    move = Location.move_files_into
+
+    def fail_on_output(source: Location, target: Location) -> None:
+        if "/day=" in target.uri:
+            raise OSError("planned interruption")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned interruption"):
+        patch.setattr(Location, "move_files_into", fail_on_output)
+        deliver(post("a", 2))
+
+    assert_same_rows(deliver(post("a", 1), post("b", 3)), [post("a", 2), post("b", 3)])
