@@ -126,8 +126,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
-def fan_out(df: DataFrame, *actions: Callable[[], T]) -> list[T]:
-    """Compute ``df`` once, then run several actions that are built on it at the same time."""
+def fan_out(df: DataFrame, *actions: Callable[[], T], first: Callable[[], Any] | None = None) -> list[T]:
+    """Compute ``df`` once, then run several actions that are built on it at the same time.
+
+    ``first`` is one more such action. It runs ahead of the others and fills the cache, which otherwise takes a count.
+    """
     with cached(df):
-        df.count()
+        (first or df.count)()
         return run_together(df.sparkSession, *actions)

@@ -51,10 +51,11 @@ def collect(
         kept, unreadable = (
             marked.where(f"payload is not null and is_object = {parsed}").drop("is_object") for parsed in (True, False)
         )
-        outputs = [(open_archive(spark, archive), kept), (forward, kept), (open_unreadable(spark, archive), unreadable)]
+        outputs = [(open_archive(spark, archive), kept), (forward, kept)]
         if intake:
             per_hour = marked.groupBy(window_start("received_at", HOUR)).count()
             outputs.append((open_intake(spark, intake), per_hour.toDF("hour_start", "received")))
-        fan_out(marked, *[partial(output.append, rows, label) for output, rows in outputs])
+        set_aside = partial(open_unreadable(spark, archive).append, unreadable, label)
+        fan_out(marked, *[partial(output.append, rows, label) for output, rows in outputs], first=set_aside)
 
     return run.for_each_batch(messages, write)

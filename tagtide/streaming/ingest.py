@@ -27,7 +27,7 @@ def ingest(source: Source, publish: Channel, quarantine: str, run: Run) -> Strea
         fan_out(
             checked,
             lambda: publish.append(events.encode_posts(events.accepted(checked)), label),
-            lambda: rejects.append(events.rejected(checked), label),
+            first=lambda: rejects.append(events.rejected(checked), label),
         )
 
     return run.for_each_batch(messages, write)

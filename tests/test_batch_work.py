@@ -4,12 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from tagtide.models.lexicon import LexiconScorer
+from tagtide.operators.wordlists import Keywords
+from tagtide.session import fan_out
 from tagtide.sources.files import Location
 from tagtide.sources.folders import AppendFolder
-from tagtide.sources.schemas import POSTS
+from tagtide.sources.schemas import LEXICON, MESSAGES, POSTS, TRACK_KEYWORDS
 from tagtide.streaming import activity
+from tagtide.streaming.chain import chain, hourly_account
+from tagtide.streaming.collect import collect, open_unreadable
+from tagtide.streaming.ingest import ingest
 from tagtide.streaming.run import Run
-from tests.support import assert_same_rows, at, frame, rows
+from tests.support import assert_same_rows, at, event, frame, messages, rows
 
 NOON = at("12:00:00")
 
@@ -19,6 +25,21 @@ def run(tmp_path):
     return Run(str(tmp_path / "checkpoint"), interval=None)
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    return AppendFolder(spark, str(tmp_path / "feed"), MESSAGES)
+
+
+@pytest.fixture
+def keywords(spark):
+    return Keywords(frame(spark, TRACK_KEYWORDS, [("rail",)]))
+
+
+@pytest.fixture
+def scorer(spark):
+    return LexiconScorer(frame(spark, LEXICON, [("bad", -1), ("good", 1)]))
+
+
 @pytest.fixture
 def calls(spark, monkeypatch):
     """The name of each call that caches a DataFrame or goes over its rows."""
@@ -104,3 +125,40 @@ def test_a_replay_with_nothing_left_to_write_still_remembers_its_posts(deliver,
         deliver(post("a", 2))
 
     assert_same_rows(deliver(post("a", 1), post("b", 3)), [post("a", 2), post("b", 3)])
+
+
+def test_a_first_action_that_keeps_no_row_still_fills_the_cache(spark, tmp_path):
+    spark.range(0, 100, numPartitions=4).write.parquet(str(tmp_path / "numbers"))
+    numbers = spark.read.parquet(str(tmp_path / "numbers"))
+
+    def first() -> None:
+        numbers.where("id < 0").write.parquet(str(tmp_path / "negative"))
+        # The source is corrupted on purpose, so that any further read of it would fail.
+        for file in (tmp_path / "numbers").glob("*.parquet"):
+            file.write_text("corrupted")
+
+    assert fan_out(numbers, lambda: rows(numbers.selectExpr("sum(id)")), first=first) == [[(4950,)]]
+
+
+def test_collection_and_ingestion_go_over_a_batch_once_for_each_output(spark, feed, keywords, run, calls, tmp_path):
+    collected, published = (AppendFolder(spark, str(tmp_path / name), MESSAGES) for name in ("collected", "published"))
+    feed.append(messages(spark, [event()]), "all")
+
+    calls.clear()
+    collect(feed, keywords, str(tmp_path / "archive"), collected, run.stage("collect"), str(tmp_path / "intake"))
+    assert calls == ["persist", *["parquet"] * 4]
+
+    calls.clear()
+    ingest(collected, published, str(tmp_path / "quarantine"), run.stage("ingest"))
+    assert calls == ["persist", *["parquet"] * 2]
+
+
+def test_a_chain_accounts_for_null_broken_and_repeated_messages(spark, feed, keywords, scorer, run, tmp_path):
+    # These payloads are made up for the test, and the last one is cut short on purpose.
+    payloads, root = [event(), event(), event(id_str=None), event(text=None), None, "", "{"], str(tmp_path / "chain")
+    for label, batch in {"empty": [], "odd": payloads}.items():
+        feed.append(messages(spark, batch), label)
+        chain(spark, feed, keywords, scorer, root, run)
+
+    assert rows(hourly_account(spark, root)) == [(at("00:00:00"), 7, 3, 1, 2, 2, 0, 0, 0, 2)]
+    assert rows(open_unreadable(spark, f"{root}/archive").read().select("payload")) == [("{",)]
