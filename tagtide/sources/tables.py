@@ -207,10 +207,14 @@ class KeyedTable:
         # Spark moves this join ahead of the aggregate if the scope is small enough to broadcast.
         return nearby.last_writes().join(scope, scope.columns, "left_semi")
 
-    def upsert(self, writes: DataFrame, label: str | None = None) -> None:
-        """Write rows that bring their own ``write_id``. ``written_at`` is now unless they bring that too."""
+    def upsert(self, writes: DataFrame, label: str | None = None, last_written: int | None = None) -> None:
+        """Write rows that bring their own ``write_id``. ``written_at`` is now unless they bring that too.
+
+        A table whose rows expire reads them back to note when each day was last written, unless it is given
+        ``last_written``: the latest ``written_at`` of all the rows, in epoch microseconds.
+        """
         label = label or new_label()
-        self._append(stage(self._completed(writes), self.root, label, self.spec.time), label)
+        self._append(stage(self._completed(writes), self.root, label, self.spec.time), label, last_written)
 
     def load(self, writes: DataFrame) -> None:
         """Upsert a log, which is scanned once, in one increment per UTC day of ``written_at``.
@@ -281,18 +285,20 @@ class KeyedTable:
             self.spec.day().alias("day"),
         )
 
-    def _append(self, staged: Location, label: str) -> None:
+    def _append(self, staged: Location, label: str, last_written: int | None = None) -> None:
         days = _days_in(staged)
         # Partial results are added to whatever row stands, so they are settled before another can take its place.
         if growing := [day for day in days if (self._current_folder(day) / _ADDED).exists()]:
             self.rewrite(self.writes_of(growing), growing)
-        self._note_writes(self._last_written(staged))
+        self._note_writes(self._last_written(staged, last_written))
         for day in days:
             (staged / f"day={day}").move_files_into(self._current_folder(day) / _APPENDED / f"batch={label}")
 
-    def _last_written(self, staged: Location) -> dict[str, int]:
+    def _last_written(self, staged: Location, known: int | None = None) -> dict[str, int]:
         if self.spec.retention is None:
             return {}
+        if known is not None:
+            return dict.fromkeys(_days_in(staged), known)
         writes = read_folders(self.spark, [staged], self.spec.write_schema).where("written_at is not null")
         return dict(writes.groupBy(self.spec.day().cast("string")).agg(F.max(F.unix_micros("written_at"))).collect())
 

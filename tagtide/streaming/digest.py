@@ -1,6 +1,8 @@
 """Digestion: turn the stream of post messages into the four stored tables."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,13 +30,15 @@ def digest(source: Source, store: Store, scorer: Scorer, run: Run) -> StreamingQ
     def write(batch: DataFrame, label: str) -> None:
         decoded = events.without_accepted_payloads(events.decode_posts(batch))
         posts = events.accepted(decoded).withColumnRenamed("msg_id", "write_id")
+        times = cache(lambda: _times_of(posts))
         fan_out(
             decoded,
             lambda: store.table(POSTS).upsert(posts, label),
-            lambda: store.table(ACTIVITY).upsert(posts, label),
+            lambda: store.table(ACTIVITY).upsert(posts, label, times().last_written),
             lambda: store.table(HASHTAGS).accumulate(_tag_counts(posts), label),
-            lambda: store.table(SENTIMENTS).accumulate(_sentiment_counts(posts, scorer, store), label),
+            lambda: store.table(SENTIMENTS).accumulate(_sentiment_counts(posts, times(), scorer, store), label),
             lambda: store.undecodable().append(events.rejected(decoded), label),
+            first=times,
         )
 
     # In a stream the clock gives the time of the batch, which stays the same when the batch is replayed.
@@ -42,20 +46,28 @@ def digest(source: Source, store: Store, scorer: Scorer, run: Run) -> StreamingQ
     return run.for_each_batch(messages, write, *map(store.table, STORED_TABLES))
 
 
+def _times_of(posts: DataFrame) -> Row:
+    """A batch's first and last arrival minute and its last write, in epoch microseconds. Null if it has no posts."""
+    minute = F.unix_micros(window_end("received_at"))
+    return posts.agg(
+        F.min(minute).alias("first_minute"),
+        F.max(minute).alias("last_minute"),
+        F.max(F.unix_micros("written_at")).alias("last_written"),
+    ).first()
+
+
 def _tag_counts(posts: DataFrame) -> DataFrame:
     return hashtags.count_per_window(hashtags.with_hashtags(posts), "received_at")
 
 
-def _sentiment_counts(posts: DataFrame, scorer: Scorer, store: Store) -> DataFrame:
+def _sentiment_counts(posts: DataFrame, times: Row, scorer: Scorer, store: Store) -> DataFrame:
     """A batch's class counts, with zeros for its empty minutes and for those between it and the stored series."""
-    table = store.table(SENTIMENTS)
+    # The result runs in the session of its span. Only the batch's own has the settings that it was cached with.
+    table = Store(posts.sparkSession, store.root).table(SENTIMENTS)
     days = table.days()
     stored = span_of(table.log(days[:1] + days[-1:]).writes, "window_end")
-    next_to_stored = stored.select(shifted("last", MINUTE), shifted("first", -MINUTE))
-    minute = window_end("received_at")
-    span = (
-        posts.select(minute.alias("first"), minute.alias("last"))
-        .union(next_to_stored)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    )
+    span = stored.select(
+        F.least(F.timestamp_micros(F.lit(times.first_minute)), shifted("last", MINUTE)),
+        F.greatest(F.timestamp_micros(F.lit(times.last_minute)), shifted("first", -MINUTE)),
+    ).toDF("first", "last")
     return fill_windows(sentiment.count_per_window(sentiment.score_posts(posts, scorer), "received_at"), span)

@@ -1,18 +1,24 @@
 """Streaming jobs go over a batch no more often than their outputs need, and still treat odd rows rightly."""
 
+import json
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from tagtide.functions.times import DAY
 from tagtide.models.lexicon import LexiconScorer
 from tagtide.operators.wordlists import Keywords
 from tagtide.session import fan_out
 from tagtide.sources.files import Location
 from tagtide.sources.folders import AppendFolder
-from tagtide.sources.schemas import LEXICON, MESSAGES, POSTS, TRACK_KEYWORDS
+from tagtide.sources.schemas import ACTIVITY, LEXICON, MESSAGES, POSTS, SENTIMENTS, TRACK_KEYWORDS
+from tagtide.sources.store import Store
 from tagtide.streaming import activity
 from tagtide.streaming.chain import chain, hourly_account
 from tagtide.streaming.collect import collect, open_unreadable
+from tagtide.streaming.digest import digest
 from tagtide.streaming.ingest import ingest
 from tagtide.streaming.run import Run
 from tests.support import assert_same_rows, at, event, frame, messages, rows
@@ -30,6 +36,11 @@ def feed(spark, tmp_path):
     return AppendFolder(spark, str(tmp_path / "feed"), MESSAGES)
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def keywords(spark):
     return Keywords(frame(spark, TRACK_KEYWORDS, [("rail",)]))
@@ -76,6 +87,11 @@ def post(post_id, write_id, content="text", posted_at=NOON) -> tuple:
     return post_id, posted_at, "Ann", content, write_id, NOON
 
 
+def message(post_id, date=0, content="good") -> str:
+    # The post message is made up for the tests.
+    return json.dumps({"id": post_id, "date": date, "content": content})
+
+
 def test_only_posts_of_earlier_batches_add_a_row_to_a_batch(deliver, monkeypatch):
     sizes, for_each_change = [], Run.for_each_change
 
@@ -162,3 +178,34 @@ def test_a_chain_accounts_for_null_broken_and_repeated_messages(spark, feed, key
 
     assert rows(hourly_account(spark, root)) == [(at("00:00:00"), 7, 3, 1, 2, 2, 0, 0, 0, 2)]
     assert rows(open_unreadable(spark, f"{root}/archive").read().select("payload")) == [("{",)]
+
+
+def test_the_digest_takes_one_pass_beside_its_five_writes(spark, feed, store, scorer, run, calls):
+    feed.append(messages(spark, [message("a")]), "all")
+
+    calls.clear()
+    query = digest(feed, store, scorer, run)
+
+    assert query.lastProgress.numInputRows == 1
+    assert calls == ["persist", "collect", *["parquet"] * 5]
+
+
+def test_the_digest_notes_days_and_fills_minutes_across_empty_and_odd_batches(spark, feed, store, scorer, run):
+    odd = [
+        (3, at("00:00:30"), message("a")),
+        (3, at("00:00:30"), message("a")),
+        (4, at("00:02:00"), message("b", date=-1, content=None)),
+        (5, at("00:09:00"), message(None)),
+        (6, at("00:00:40"), '{"id": "a", "date": 0, "content": "bad", "content": "good"}'),
+    ]
+    batches = [[], [(1, NOON, None)], [(2, None, message("c", date=86_400_000))], odd]
+    for label, batch in enumerate(batches):
+        feed.append(frame(spark, MESSAGES, batch), str(label))
+        digest(feed, store, scorer, run)
+
+    table, now = store.table(ACTIVITY), datetime.now(UTC)
+    written = dict(rows(table.log().writes.selectExpr("post_id", "string(unix_micros(written_at))")))
+    assert table.notes.read() == {"1969-12-31": written["b"], "1970-01-01": written["a"], "1970-01-02": written["c"]}
+    assert table.log().live(now).count() == 3 and table.log().live(now + DAY).isEmpty()
+    series = store.table(SENTIMENTS).read().select("window_end", "positive")
+    assert_same_rows(rows(series), [(at("00:01:00"), 3), (at("00:02:00"), 0), (at("00:03:00"), 0)])
