@@ -98,9 +98,13 @@ class StoredLog(WriteLog):
     def __init__(self, table: "KeyedTable", days: list[str]):
         self.spec, self._table, self._days = table.spec, table, days
 
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        return self._table.writes_of(self._days, flag="_is_total")
+
     @cached_property
     def writes(self) -> DataFrame:
-        return self._table.writes_of(self._days)
+        return self._flagged.drop("_is_total")
 
     @property
     def basis(self) -> Basis | None:
@@ -124,6 +128,11 @@ class StoredLog(WriteLog):
         ends = [_day_order(as_utc(time).date().isoformat()) for time in (first - MICROSECOND, last)]
         return StoredLog(self._table, [day for day in self._days if ends[0] <= _day_order(day) <= ends[1]])
 
+    def last_writes(self) -> DataFrame:
+        """A total is the only write of its key, so only the other writes are grouped to find the last."""
+        totals, others = (self._flagged.where(kind).drop("_is_total") for kind in ("_is_total", "not _is_total"))
+        return WriteLog(self.spec, others).last_writes().unionByName(totals)
+
     def live(self, as_of: datetime) -> DataFrame:
         """All writes of a key are in one day, so a day without a fresh write can be left out whole."""
         if self.spec.retention is None:
@@ -173,14 +182,22 @@ class KeyedTable:
         """The writes of a day and of all later ones."""
         return StoredLog(self, [stored for stored in self.days() if _day_order(stored) >= _day_order(day)])
 
-    def writes_of(self, days: Iterable[str]) -> DataFrame:
-        """The writes of stored days. Where a day has partial results, each of its keys is one write of their total."""
+    def writes_of(self, days: Iterable[str], flag: str | None = None) -> DataFrame:
+        """The writes of stored days. Where a day has partial results, each of its keys is one write of their total.
+
+        With ``flag``, a column of that name says which writes are such totals.
+        """
+
+        def flagged(writes: DataFrame, is_total: bool) -> DataFrame:
+            return writes.withColumn(flag, F.lit(is_total)) if flag else writes
+
         whole, growing = [], []
         for folder in map(self._current_folder, days):
             (growing if (folder / _ADDED).exists() else whole).append(folder)
         schema = f"{self.spec.write_schema}, deleted boolean"
+        settled = flagged(read_folders(self.spark, whole, schema), is_total=False)
         if not growing:
-            return read_folders(self.spark, whole, schema)
+            return settled
         parts = read_folders(self.spark, [folder / _ADDED for folder in growing], schema)
         mixed = read_folders(self.spark, [folder for folder in growing if folder.names() != [_ADDED]], schema)
         # A partial result is told from a whole row by having no ``deleted`` flag.
@@ -190,7 +207,7 @@ class KeyedTable:
             F.max("write_id").alias("write_id"),
             F.max("written_at").alias("written_at"),
         )
-        return totals.withColumn("deleted", F.lit(False)).unionByName(read_folders(self.spark, whole, schema))
+        return flagged(totals.withColumn("deleted", F.lit(False)), is_total=True).unionByName(settled)
 
     def read(self) -> DataFrame:
         """Keys and values of the standing rows, expiry ignored."""

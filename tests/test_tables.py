@@ -11,7 +11,7 @@ from tagtide.sources.files import Location
 from tagtide.sources.folders import read_table
 from tagtide.sources.schemas import ACTIVITY, HASHTAGS, POSTS, REJECTED_MESSAGES
 from tagtide.sources.store import Store
-from tests.support import assert_same_rows, at, event, frame, messages, rows
+from tests.support import assert_same_rows, at, event, final_plan, frame, messages, rows
 
 MINUTE_1 = at("00:01:00")
 NEXT_DAY = at("00:01:00", day=11)
@@ -115,6 +115,26 @@ def test_partial_results_add_to_the_standing_row_until_another_replaces_it(spark
     assert_same_rows(rows(table.read()), [("#a", MINUTE_1, 7), ("#b", MINUTE_1, 1)])
 
 
+def test_a_read_groups_partial_results_once(spark, table):
+    table.accumulate(counts(spark, ("#a", MINUTE_1, 1)), None)
+
+    plan = final_plan(table.read())
+
+    assert plan.count("FileScan") == 1 and "max_by" not in plan
+
+
+def test_totals_and_whole_rows_are_read_together_with_null_keys_and_copies(spark, table):
+    rewritten = ("#a", NEXT_DAY, 5, 2, AS_OF)
+    upsert(table, ("#a", NEXT_DAY, 9, 1, AS_OF), rewritten, rewritten, (None, NEXT_DAY, None, 3, None))
+    upsert(table, ("#unnumbered", NEXT_DAY, 1, None, AS_OF), ("#unnumbered", MINUTE_1, 1, None, AS_OF))
+    for _ in range(2):
+        table.accumulate(counts(spark, ("#a", MINUTE_1, None), (None, MINUTE_1, 1), ("#a", None, 2)), None)
+
+    totals = [("#a", MINUTE_1, None), (None, MINUTE_1, 2), ("#a", None, 4)]
+    assert_same_rows(rows(table.read()), [("#a", NEXT_DAY, 5), (None, NEXT_DAY, None), *totals])
+    assert table.log().last_writes().columns == [*HASHTAGS.columns, "written_at", "deleted", "write_id"]
+
+
 def test_a_log_that_is_loaded_again_adds_only_its_new_increments(spark, table):
     log = [("#a", MINUTE_1, 1, 1, MINUTE_1), ("#b", MINUTE_1, 1, 2, None), ("#a", MINUTE_1, 2, 3, NEXT_DAY)]
 
